@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableloupe.functions.constants import constant_array
+
 
 def locate(df: DataFrame, value: str, cuts: Column, max_cuts: int, into: str) -> DataFrame:
     """Add column ``into``: how many entries of the sorted array ``cuts`` are at or below ``value``.
@@ -47,6 +49,10 @@ class Bins:
         width = (self.high - self.low) / self.count
         return [self.low + i * width for i in range(self.count)] + [self.high]
 
+    @property
+    def edge_array(self) -> Column:
+        return constant_array(self.edges, "double")
+
     def assign(self, df: DataFrame, value: str, into: str = "bin") -> DataFrame:
         """Add each value's bin number. Values outside the range fall into the first or the last bin."""
-        return locate(df, value, F.lit(self.edges[1:-1]), self.count - 1, into)
+        return locate(df, value, constant_array(self.edges[1:-1], "double"), self.count - 1, into)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableloupe.functions.constants import constant_array
+
 
 class ColumnError(ValueError):
     """A named column is absent or has a type that the operation cannot use."""
@@ -51,4 +53,4 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def name_at(names: Sequence[str], index: str = "column_no") -> Column:
     """The name that the number in column ``index`` stands for. Jobs group by number and name the groups last."""
-    return F.get(F.lit(list(names)).cast("array<string>"), F.col(index).cast("int"))
+    return F.get(constant_array(names, "string"), F.col(index).cast("int"))

@@ -1,56 +1,60 @@
-"""Estimating a column for every row, without letting a model see the answer it is asked for.
+"""Estimating a column for every row, from models that saw no known value of the row's key.
 
-Rows are dealt into folds by a key, and each fold is estimated by a model fitted on the other folds. Rows with and
-without a known value are treated alike, so the error on the former is an honest forecast for the latter.
+Rows with and without a known value are treated alike, so the error on the former is an honest forecast for the latter.
 """
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.arithmetic import weighted_mean
 from tableloupe.functions.cells import all_finite, finite, number
-from tableloupe.functions.columns import column, quoted, text_columns
+from tableloupe.functions.constants import constant_array
 from tableloupe.functions.predicates import equal_to
-from tableloupe.models.features import MAX_SCORE, clip, fold_of, standard_scores
+from tableloupe.models.cross_fit import Folds, cross_fitted_scores
+from tableloupe.models.features import MAX_SCORE, clip, fit_features
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.reshape import melt
-from tableloupe.operators.sketches import approx_frequent_values
-from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
-
-# A code gets an indicator of its own if it has this share of its column's values and this many rows.
-_MIN_CODE_SHARE = 0.002
-_MIN_CODE_ROWS = 30
-# MLlib solves least squares in a single pass for up to 4096 inputs.
-_MAX_CODES = 2_000
-# Strength of the ridge penalty, counted in rows.
-_PRIOR_ROWS = 5.0
 
-# Adds a fitted model's estimate to a table, under the given column name.
-Scorer = Callable[[DataFrame, str], DataFrame]
+# Within this, the exponential of a score is finite and positive.
+_MAX_EXPONENT = 700.0
 
 
 def estimate_amount(df: DataFrame, target: str, key: str, folds: int = 3) -> DataFrame:
     """Add ``estimate``: a finite, positive value for ``target`` from a ridge regression on its logarithm.
 
-    It is null only if no other key has a finite target.
+    Token amounts, those at or below zero and absurdly high ones are pulled in to the usual range of the training
+    rows instead of being dropped. The estimate is null only if no other key has a finite target.
     """
-    return _cross_fit(df, finite(df, target), [target, key], key, folds, _fit_amount, "estimate")
+    amount = finite(df, target)
+    dealt = Folds.deal(df, key, amount, folds)
+    training_logs = [F.when(dealt.number != fold, F.log(amount)) for fold in range(dealt.count)]
+    summaries = (F.array(*(F.zeroifnull(summary(logs)) for logs in training_logs)) for summary in (F.avg, F.stddev_pop))
+    centres, spreads = map(np.array, df.agg(*summaries).first())
+    lows, highs = (np.clip(centres + sign * MAX_SCORE * spreads, -_MAX_EXPONENT, _MAX_EXPONENT) for sign in (-1, 1))
+
+    def squared_loss(fold: int, amounts: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.log(np.clip(amounts, np.exp(lows[fold]), np.exp(highs[fold]))) - scores, np.ones_like(scores)
+
+    score = cross_fitted_scores(df, fit_features(df, [target, key]), amount, dealt, squared_loss, max_steps=1)
+    low, high = (F.get(constant_array(limits, "double"), dealt.number) for limits in (lows, highs))
+    return df.withColumn("estimate", F.when(score.isNotNull(), F.exp(clip(score, low, high))))
 
 
 def estimate_chance(df: DataFrame, label: str, yes: str, no: str, key: str, folds: int = 3) -> DataFrame:
     """Add ``probability``: the chance that ``label`` is ``yes`` rather than ``no``, from a logistic regression.
 
-    Rows with any other label teach nothing. It is null only if no other key has one of the two labels.
+    Rows with any other label teach nothing. The chance is null only if no other key has one of the two labels.
     """
-    return _cross_fit(df, _outcome(df, label, yes, no), [label, key], key, folds, _fit_chance, "probability")
+
+    def logistic_loss(_: int, outcomes: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chances = (1 + np.tanh(scores / 2)) / 2
+        return outcomes - chances, chances * (1 - chances)
+
+    outcome = _outcome(df, label, yes, no)
+    dealt = Folds.deal(df, key, outcome, folds)
+    score = cross_fitted_scores(df, fit_features(df, [label, key]), outcome, dealt, logistic_loss, max_steps=12)
+    return df.withColumn("probability", (1 + F.tanh(score / 2)) / 2)
 
 
 def amount_quality(estimated: DataFrame, target: str) -> DataFrame:
@@ -85,90 +89,3 @@ def chance_quality(estimated: DataFrame, label: str, yes: str, no: str) -> DataF
 
 def _outcome(df: DataFrame, label: str, yes: str, no: str) -> Column:
     return F.when(equal_to(df, label, yes), 1.0).when(equal_to(df, label, no), 0.0)
-
-
-def _cross_fit(
-    df: DataFrame, label: Column, hidden: list[str], key: str, folds: int, fit: Callable[[DataFrame], Scorer], into: str
-) -> DataFrame:
-    if folds < 2:
-        raise ValueError(f"Estimating unseen rows needs at least two folds, not {folds}")
-    rows = _with_features(df, hidden).withColumns({"__key": column(df, key), "__label": label})
-    fold = fold_of(rows, "__key", folds)
-    labelled, seen = measured_checkpoint(
-        rows.where(F.col("__label").isNotNull()).select("__key", "__label", "__features"),
-        folds=F.collect_set(fold),
-        first_key=F.min("__key"),
-        last_key=F.max("__key"),
-    )
-    teachable = range(folds) if seen["folds"] else []
-    if len(seen["folds"]) == 1:
-        # The few keys with a label all fell into one fold, so one of them is set against the rest instead.
-        fold = F.col("__key").eqNullSafe(seen["first_key"]).cast("int")
-        teachable = [0] if seen["first_key"] == seen["last_key"] else [0, 1]
-
-    with ThreadPoolExecutor(folds) as pool:
-        training_sets = [labelled.where(fold != held_out) for held_out in teachable]
-        scorers = list(pool.map(inheritable_thread_target(df.sparkSession)(fit), training_sets))
-    estimate = F.lit(None).cast("double")
-    for held_out, scorer in zip(teachable, scorers):
-        rows = scorer(rows, f"__estimate_{held_out}")
-        estimate = F.when(fold == held_out, F.col(f"__estimate_{held_out}")).otherwise(estimate)
-    return rows.select(*map(quoted, df.columns), estimate.alias(into))
-
-
-def _with_features(df: DataFrame, hidden: list[str]) -> DataFrame:
-    """Add the vector ``__features``: standard scores, flags for their gaps, and indicators of the frequent codes."""
-    inputs = {"__constant": F.lit(1.0)}
-    for i, score in enumerate(standard_scores(df, hidden).values()):
-        inputs |= {f"__score_{i}": F.zeroifnull(score), f"__gap_{i}": F.isnull(score)}
-    codes = _frequent_codes(df, [name for name in text_columns(df) if name not in hidden])
-    raw, indexed, encoded = ([f"__{stage}_{i}" for i in range(len(codes))] for stage in ("code", "index", "flags"))
-    # MLlib rejects an empty label, so every code gets a prefix.
-    rows = df.withColumns(inputs | {alias: F.concat(F.lit("="), column(df, name)) for alias, name in zip(raw, codes)})
-    for values, code, index in zip(codes.values(), raw, indexed):
-        rows = StringIndexerModel.from_labels([f"={value}" for value in values], code, index, "keep").transform(rows)
-    if codes:
-        rows = OneHotEncoder(inputCols=indexed, outputCols=encoded).fit(rows).transform(rows)
-    return VectorAssembler(inputCols=[*inputs, *encoded], outputCol="__features").transform(rows)
-
-
-def _frequent_codes(df: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    codes: dict[str, list[str]] = {}
-    if names:
-        frequent = approx_frequent_values(df.select(*map(quoted, names)), _MIN_CODE_SHARE)
-        chosen = frequent.where(F.col("n_estimate") >= _MIN_CODE_ROWS).orderBy(F.desc("n_estimate")).limit(_MAX_CODES)
-        for name, value in sorted(chosen.select("column_name", "value").collect()):
-            codes.setdefault(name, []).append(value)
-    return codes
-
-
-def _fit_amount(training: DataFrame) -> Scorer:
-    logarithm = F.log("__label")
-    n, centre, spread = training.agg(F.count("*"), F.avg(logarithm), F.stddev_pop(logarithm)).first()
-    centre, reach = centre or 0.0, MAX_SCORE * (spread or 0.0)
-    # Token amounts and those at or below zero are pulled up to the lower limit instead of being dropped.
-    clipped = training.withColumn("__label", clip(logarithm, centre - reach, centre + reach))
-    model = LinearRegression(
-        featuresCol="__features", labelCol="__label", regParam=_PRIOR_ROWS / n, standardization=False
-    ).fit(clipped)
-    low, high = max(centre - 2 * reach, -700.0), min(centre + 2 * reach, 700.0)
-
-    def score(rows: DataFrame, into: str) -> DataFrame:
-        return model.setPredictionCol(into).transform(rows).withColumn(into, F.exp(clip(F.col(into), low, high)))
-
-    return score
-
-
-def _fit_chance(training: DataFrame) -> Scorer:
-    n, share = training.agg(F.count("*"), F.avg("__label")).first()
-    if share in (0.0, 1.0):
-        return lambda rows, into: rows.withColumn(into, F.lit(share))
-    model = LogisticRegression(
-        featuresCol="__features", labelCol="__label", regParam=_PRIOR_ROWS / n, standardization=False, maxIter=20, tol=1e-4
-    ).fit(training)
-
-    def score(rows: DataFrame, into: str) -> DataFrame:
-        scored = model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(into).transform(rows)
-        return scored.withColumn(into, vector_to_array(F.col(into))[1])
-
-    return score

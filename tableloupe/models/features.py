@@ -1,39 +1,101 @@
 """Turning the columns of a dirty table into model inputs that are always finite."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableloupe.functions.cells import finite
-from tableloupe.functions.columns import column, numeric_columns
+from tableloupe.functions.columns import column, numeric_columns, quoted, text_columns, type_of
+from tableloupe.operators.reshape import melt
+from tableloupe.operators.sketches import approx_frequent_values
 
 # Standard scores are clipped here, so that a mistyped value cannot pull a fit.
 MAX_SCORE = 3.0
 
+# A code gets an indicator of its own if it has about this share of its column's values, and this many rows.
+_MIN_CODE_SHARE = 0.001
+_MIN_CODE_ROWS = 30
 
-def standard_scores(df: DataFrame, exclude: Sequence[str]) -> dict[str, Column]:
-    """A clipped standard score for each numeric, date and time column; null where there is no finite value.
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-    Numbers go through the inverse hyperbolic sine first, which tames long tails like a logarithm and also accepts
-    zero and negative values. Dates and times count in days.
+
+@dataclass(frozen=True)
+class Features:
+    """How the columns of a table become the inputs of a linear model.
+
+    The dense inputs are a constant, and a standard score and a gap flag per numeric or time column. After them each
+    text column has an indicator per frequent code, and one that rare, unseen and missing codes share.
     """
-    values = {name: F.asinh(finite(df, name)) for name in numeric_columns(df, exclude)}
-    for field in df.schema:
-        if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) and field.name not in exclude:
-            values[field.name] = F.unix_date(column(df, field.name).cast("date")).cast("double")
-    if not values:
+
+    scales: dict[str, tuple[float, float]]
+    codes: dict[str, list[str]]
+
+    @property
+    def size(self) -> int:
+        return 1 + 2 * len(self.scales) + sum(len(codes) + 1 for codes in self.codes.values())
+
+    def encode(self, cells: Sequence[pa.Array], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """From a batch of :func:`feature_cells`: the dense inputs, and the place of each indicator that is on."""
+        dense = [np.ones(n_rows)]
+        for values, (mean, spread) in zip(cells, self.scales.values()):
+            scores = np.clip((np.arcsinh(values.to_numpy(zero_copy_only=False)) - mean) / spread, -MAX_SCORE, MAX_SCORE)
+            dense += [np.nan_to_num(scores), np.isnan(scores)]
+        places, first = np.empty((len(self.codes), n_rows), dtype=np.int64), len(dense)
+        for row, values, codes in zip(places, cells[len(self.scales) :], self.codes.values()):
+            row[:] = first + pc.index_in(values, pa.array(codes)).fill_null(len(codes)).to_numpy()
+            first += len(codes) + 1
+        return np.array(dense), places
+
+
+def fit_features(df: DataFrame, exclude: Sequence[str]) -> Features:
+    """Find scales and frequent codes in all rows, which involves no label."""
+    codes: dict[str, list[str]] = {}
+    if texts := [quoted(name) for name in text_columns(df) if name not in exclude]:
+        frequent = approx_frequent_values(df.select(*texts), _MIN_CODE_SHARE).where(f"n_estimate >= {_MIN_CODE_ROWS}")
+        for name, value in sorted(frequent.select("column_name", "value").collect()):
+            codes.setdefault(name, []).append(value)
+    return Features(fit_scales(df, measure_columns(df, exclude)), codes)
+
+
+def feature_cells(df: DataFrame, features: Features) -> list[Column]:
+    return [*(measure(df, name) for name in features.scales), *(column(df, name) for name in features.codes)]
+
+
+def measure_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
+    """Names of the numeric, date and time columns."""
+    times = [field.name for field in df.schema if isinstance(field.dataType, _TIMES) and field.name not in exclude]
+    return numeric_columns(df, exclude) + times
+
+
+def measure(df: DataFrame, name: str) -> Column:
+    """A finite number, or a date or time counted in days; otherwise null."""
+    if isinstance(type_of(df, name), _TIMES):
+        return F.unix_date(column(df, name).cast("date")).cast("double")
+    return finite(df, name)
+
+
+def fit_scales(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Mean and spread of each named column's :func:`tamed` values; the spread of a constant or empty one is 1."""
+    if not names:
         return {}
-    cells = df.select(F.posexplode(F.array(*values.values())))
-    scales = sorted(cells.groupBy("pos").agg(F.avg("col"), F.expr("if(min(col) < max(col), std(col), 1)")).collect())
-    return {
-        name: F.when(value.isNotNull(), clip((value - (mean or 0.0)) / (spread or 1.0), -MAX_SCORE, MAX_SCORE))
-        for (name, value), (_, mean, spread) in zip(values.items(), scales)
-    }
+    cells = melt(df, names, measure).withColumn("value", tamed(F.col("value")))
+    scales = cells.groupBy("column_no").agg(F.avg("value"), F.expr("if(min(value) < max(value), std(value), NULL)"))
+    return {names[i]: (mean or 0.0, spread or 1.0) for i, mean, spread in sorted(scales.collect())}
+
+
+def tamed(value: Column) -> Column:
+    """The inverse hyperbolic sine, which tames long tails like a logarithm and also takes zero and negative values."""
+    # Spark's own formula breaks down on large negative and on huge numbers.
+    return F.signum(value) * F.asinh(F.least(F.abs(value), F.lit(1e150)))
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` limited to a range; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableloupe.functions.cells import all_finite, category, number
 from tableloupe.functions.columns import quoted, text_columns
 from tableloupe.limits import TASK_ROWS
-from tableloupe.models.features import MAX_SCORE, fold_of, standard_scores
+from tableloupe.models.features import MAX_SCORE, clip, fit_scales, fold_of, measure, measure_columns, tamed
 from tableloupe.operators.reshape import for_each_column, melt
 from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
 from tableloupe.plans.lookup import Lookup
@@ -20,6 +20,8 @@ from tableloupe.plans.small import ranking, small_table
 _ROLES = ["encode", "encode", "train", "train", "test"]
 # A code's value is shrunk as if it also had this many average rows.
 _PRIOR_ROWS = 10
+# Stands for a gap. It lies below all real values, so that a tree can split gaps off.
+_GAP = -1e300
 
 
 def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: int = 8, seed: int = 0) -> DataFrame:
@@ -31,13 +33,13 @@ def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
     target of each code, however many codes it has. The figures are null if there are too few keys to learn from.
     """
     rows = df.where(all_finite(df, target))
-    scores = standard_scores(rows.withColumn(target, number(df, target)), [key])
-    label = scores.pop(target)
-    codes = [name for name in text_columns(df) if name != key]
-    names = [*scores, *codes]
+    mean, spread = fit_scales(rows, [target]).get(target, (0.0, 1.0))
+    label = clip((tamed(number(df, target)) - mean) / spread, -MAX_SCORE, MAX_SCORE)
+    measures, codes = measure_columns(df, [target, key]), [name for name in text_columns(df) if name != key]
+    names = [*measures, *codes]
     rows = rows.withColumns({"__label": label, "__role": F.get(F.lit(_ROLES), fold_of(df, key, len(_ROLES)))})
 
-    inputs = [F.coalesce(score, F.lit(-2 * MAX_SCORE)) for score in scores.values()]
+    inputs = [F.coalesce(measure(df, name), F.lit(_GAP)) for name in measures]
     inputs += [F.zeroifnull(f"__mean_{i}") for i in range(len(codes))]
     examples, sizes = measured_checkpoint(
         _with_code_means(rows, codes).select("__role", F.col("__label").alias("label"), F.array(*inputs).alias("inputs")),

@@ -75,12 +75,12 @@ class Distribution:
         for weight in weights:
             below, total = F.sum(weight).over(so_far) - F.col(weight), F.sum(weight).over(whole)
             if sliced:
-                below, total = below + F.zeroifnull(f"{weight}_before"), F.coalesce(f"{weight}_overall", total)
+                below, total = below + F.zeroifnull(f"{weight}_before"), F.coalesce(f"{weight}_total", total)
             sums += [below.alias(f"{weight}_below"), total.alias(f"{weight}_total")]
         return rows.select(*self.counts.columns, *sums)
 
     def _slices(self, weights: Sequence[str]) -> DataFrame:
-        """The finite counts with their ``slice`` and, in groups that were cut, the sums before, within and overall."""
+        """The finite counts with their ``slice`` and, in groups that were cut, the sums before, within and in total."""
         counts = self.finite_counts
         share = min(_SLICES_PER_TASK_LIMIT / TASK_ROWS.of(counts.sparkSession), _MAX_CUTS / self.size, 1.0)
         cuts = counts.sample(share, seed=0).groupBy(*self.keys).agg(F.sort_array(F.collect_list("value")).alias("cuts"))
@@ -95,7 +95,7 @@ class Distribution:
             totals = totals.withColumns(
                 {
                     f"{weight}_before": F.sum(size).over(group.orderBy("slice")) - size,
-                    f"{weight}_overall": F.sum(size).over(group),
+                    f"{weight}_total": F.sum(size).over(group),
                 }
             )
         return Lookup(totals, [*self.keys, "slice"]).attach(placed.drop("cuts"), "left")

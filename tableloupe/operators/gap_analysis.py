@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableloupe.functions.arithmetic import percent
 from tableloupe.functions.cells import all_finite, finite, is_missing, missing_bits, number
 from tableloupe.functions.columns import name_at, numeric_columns
+from tableloupe.functions.constants import constant_array
 from tableloupe.operators.missing import missing_mask
 from tableloupe.operators.reshape import for_each_column, melt
 
@@ -96,4 +97,4 @@ def dropped_rows_bias(df: DataFrame, target: str) -> DataFrame:
 
 
 def _names_of_bits(word: str, names: list[str]) -> Column:
-    return F.filter(F.lit(names), lambda _, bit: F.getbit(word, bit) == 1)
+    return F.filter(constant_array(names, "string"), lambda _, bit: F.getbit(word, bit) == 1)

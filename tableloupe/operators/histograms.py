@@ -26,7 +26,7 @@ def histogram(df: DataFrame, name: str, bins: int = 60) -> DataFrame:
     """
     values = df.where(is_present(df, name)).select(number(df, name).alias("value"))
     (fitted,) = fit_bins(values, [F.col("value")], bins)
-    return _every_bin(_counts_per_bin(fitted.assign(values, "value")), F.lit(fitted.edges), bins)
+    return _every_bin(_counts_per_bin(fitted.assign(values, "value")), fitted.edge_array, bins)
 
 
 def histogram_by_group(df: DataFrame, name: str, by: str, bins: int = 60) -> DataFrame:
@@ -35,7 +35,7 @@ def histogram_by_group(df: DataFrame, name: str, by: str, bins: int = 60) -> Dat
     values = usable.select(column(df, by).alias("key"), number(df, name).alias("value"))
     (fitted,) = fit_bins(values, [F.col("value")], bins)
     counts = _counts_per_bin(fitted.assign(values, "value"), "key")
-    rows = _every_bin(counts, F.lit(fitted.edges), bins, "key", "total")
+    rows = _every_bin(counts, fitted.edge_array, bins, "key", "total")
     return rows.withColumn("group_pct", percent("n", "total")).drop("total").withColumnRenamed("key", by)
 
 
@@ -60,8 +60,8 @@ def density_grid(df: DataFrame, x: str, y: str, bins: int = 60) -> DataFrame:
     return cells.select(
         F.col("x_bin").cast("long"),
         F.col("y_bin").cast("long"),
-        F.get(F.lit(x_bins.edges), "x_bin").alias("x_from"),
-        F.get(F.lit(y_bins.edges), "y_bin").alias("y_from"),
+        F.get(x_bins.edge_array, "x_bin").alias("x_from"),
+        F.get(y_bins.edge_array, "y_bin").alias("y_from"),
         F.col("count").alias("n"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableloupe.functions.arithmetic import percent
 from tableloupe.functions.cells import is_missing, is_present
 from tableloupe.functions.columns import column, name_at
+from tableloupe.functions.constants import constant_array
 
 
 def missing_mask(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +31,8 @@ def missing_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFra
 
 def rank_gaps(totals: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Expand each row of :func:`gap_totals` into its ranked report. The ranking happens within the row."""
-    entries = F.zip_with("gaps", F.lit(list(names)), lambda n, name: F.struct((-n).alias("minus"), name.alias("name")))
+    labels = constant_array(names, "string")
+    entries = F.zip_with("gaps", labels, lambda n, name: F.struct((-n).alias("minus"), name.alias("name")))
     worst_first = F.sort_array(F.filter(entries, lambda entry: entry["minus"] < 0))
     missing_count = -F.col("col.minus")
     return totals.select(*keys, "n_rows", F.posexplode(worst_first)).select(

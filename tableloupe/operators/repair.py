@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, is_missing, is_present, number, present
 from tableloupe.functions.columns import column, quoted
+from tableloupe.functions.constants import constant_array
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.missing import drop_missing, gap_totals
 from tableloupe.plans.lookup import Lookup
@@ -33,7 +34,7 @@ def complete_cases(df: DataFrame, max_missing_share: float = 0.5) -> CompleteCas
     flags = df.select(F.array(*(is_missing(df, name) for name in kept)).cast("array<boolean>").alias("gaps"))
     ends = flags.selectExpr("array_position(gaps, true) AS first", "array_position(reverse(gaps), true) AS from_end")
     sole_gaps = ends.where(F.col("first") + F.col("from_end") == len(kept) + 1).groupBy("first").count()
-    at_fault = F.element_at(F.lit(kept).cast("array<string>"), F.col("first").cast("int")).alias("column_name")
+    at_fault = F.element_at(constant_array(kept, "string"), F.col("first").cast("int")).alias("column_name")
     sole_gaps_per_column = F.broadcast(sole_gaps.select(at_fault, F.col("count").alias("n_sole_gap")))
     columns = small_table(df.sparkSession, verdicts, "column_name string, missing_count long, is_kept boolean")
     costs = columns.join(sole_gaps_per_column, "column_name", "left").fillna(0, "n_sole_gap")
@@ -79,7 +80,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("n_versions"),
         F.array(*map(F.expr, tests)).cast("array<boolean>").alias("differs"),
     )
-    differing = F.filter(F.lit(names).cast("array<string>"), lambda _, i: F.get("differs", i))
+    differing = F.filter(constant_array(names, "string"), lambda _, i: F.get("differs", i))
     return keys.select(
         F.col("key").alias(key), "n_rows", "n_versions", F.array_join(differing, ",").alias("differing_columns")
     )

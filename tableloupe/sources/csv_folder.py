@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions import csv_text
 from tableloupe.functions.columns import ColumnError
+from tableloupe.functions.constants import constant_array
 from tableloupe.plans.checkpoints import measured_checkpoint
 from tableloupe.session import case_sensitive_twin
 from tableloupe.sources.csv_blocks import read_blocks
@@ -186,5 +187,5 @@ def split_records(blocks: DataFrame) -> DataFrame:
 
 def slots_of(names: Iterable[str]) -> Column:
     """Where each name stands in a block's header, counted from 0; -1 if the header lacks it."""
-    wanted = F.lit(list(names)).cast("array<string>")
+    wanted = constant_array(names, "string")
     return F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))

@@ -152,10 +152,9 @@ class FolderStudy(Study):
 
     RESULTS = ("files", *Study.RESULTS)
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, plan: StudyPlan, pattern: str = "*.csv"):
-        self.source = CsvFolder(spark, folder, pattern)
-        super().__init__(self.source.load(), plan)
-        self.table = columnar_copy(self.table)
+    def __init__(self, source: CsvFolder, plan: StudyPlan):
+        super().__init__(source.load(), plan)
+        self.source, self.table = source, columnar_copy(self.table)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -180,6 +179,11 @@ class FolderStudy(Study):
         return reduce(DataFrame.union, gaps, super().figures())
 
 
+def study_folder(spark: SparkSession, folder: str | os.PathLike, plan: StudyPlan, pattern: str = "*.csv") -> FolderStudy:
+    """Load and study the matching files of a folder. Fails if there are none or the plan does not fit them."""
+    return FolderStudy(CsvFolder(spark, folder, pattern), plan)
+
+
 def _listed(result: DataFrame, section: str, item: Column, value: str) -> DataFrame:
     return result.select(F.lit(section), F.lit(""), item.cast("string"), F.col(value).cast("double"))
 
