@@ -24,6 +24,12 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return F.expr(_missing_test(df, name))
 
 
+def count_missing(df: DataFrame, names: Sequence[str]) -> Column:
+    """Aggregate: an array with the number of missing cells in each named column."""
+    counts = ", ".join(f"count(*) - count({_without_nan(df, name)})" for name in names)
+    return F.expr(f"array({counts})")
+
+
 def missing_bits(df: DataFrame, names: Sequence[str]) -> Column:
     """A bigint whose bit i tells whether the i-th of up to 63 named cells is missing."""
     return F.expr(" | ".join(f"if({_missing_test(df, name)}, {1 << bit}L, 0L)" for bit, name in enumerate(names)))
@@ -48,8 +54,7 @@ def all_finite(df: DataFrame, *names: str) -> Column:
 
 def present(df: DataFrame, name: str) -> Column:
     """The cell in its own type, with NaN turned into null."""
-    cell = quoted(name)
-    return F.expr(f"if(isnan({cell}), NULL, {cell})" if can_be_nan(df, name) else cell)
+    return F.expr(_without_nan(df, name))
 
 
 def number(df: DataFrame, name: str) -> Column:
@@ -71,6 +76,11 @@ def category(df: DataFrame, name: str) -> Column:
     return present(df, name).cast("string")
 
 
+def _without_nan(df: DataFrame, name: str) -> str:
+    cell = quoted(name)
+    return f"if(isnan({cell}), NULL, {cell})" if can_be_nan(df, name) else cell
+
+
 def _missing_test(df: DataFrame, name: str) -> str:
     cell = quoted(name)
     return f"{cell} IS NULL OR isnan({cell})" if can_be_nan(df, name) else f"{cell} IS NULL"

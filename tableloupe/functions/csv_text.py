@@ -10,7 +10,7 @@ any length.
 
 from collections.abc import Iterable
 
-# The spellings of a gap that pandas recognises by default in versions before 2.0, besides the empty field.
+# The usual spellings of a gap in CSV exports, besides the empty field.
 MISSING_TOKENS = (
     "NA",
     "N/A",
@@ -41,6 +41,8 @@ _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:infinity|inf)) *+\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
+# What a number or a boolean can start with, which spares most text the patterns.
+_FIRST_CHARACTERS = "0123456789+-. iItTfF"
 
 
 def records(text: str) -> str:
@@ -48,25 +50,26 @@ def records(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
+def first_record(text: str) -> str:
+    """The first record of a text, or null if it has none."""
+    return f"regexp_substr({text}, r'{_RECORD}')"
+
+
 def ends_inside_quotes(record: str) -> str:
     """Whether a record leaves a quote open, in which case it would swallow a further line."""
     return f"coalesce(size({records(f'''concat({record}, char(10), 'x')''')}) = 1, false)"
 
 
 def fields(record: str) -> str:
-    """The array of a record's fields as written, quotes included."""
-    by_pattern = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
-    return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ',', -1))"""
-
-
-def unquoted(field: str) -> str:
-    """A field without its enclosing quotes and with doubled quotes made single."""
-    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    return f"""if(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
+    """The array of a record's fields, without enclosing quotes and with doubled quotes made single."""
+    written = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
+    inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    unquoted = f"""if(ascii(field) = ascii('"'), concat(replace({inside}, '""', '"'), {after}), field)"""
+    return f"""if(contains({record}, '"'), transform({written}, field -> {unquoted}), split({record}, ',', -1))"""
 
 
 def is_gap(text: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
-    """Whether an unquoted field is absent, empty or exactly one of the tokens."""
+    """Whether a field is absent, empty or exactly one of the tokens."""
     spellings = ", ".join(f"string(X'{token.encode().hex()}')" for token in ("", *tokens))
     return f"coalesce({text} IN ({spellings}), true)"
 
@@ -77,6 +80,7 @@ def kind(text: str) -> str:
     Patterns decide this because casts are too generous: they take 'Y' for a boolean and '5D' for a number.
     """
     return f"""CASE
+        WHEN NOT contains('{_FIRST_CHARACTERS}', left({text}, 1)) THEN {TEXT}
         WHEN {text} RLIKE r'{_INTEGER}' AND (octet_length({text}) < 19 OR try_cast({text} AS bigint) IS NOT NULL)
             THEN {INTEGER}
         WHEN {text} RLIKE r'{_NUMBER}' THEN {FRACTION}

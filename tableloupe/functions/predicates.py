@@ -4,6 +4,8 @@ The conditions are null for a null cell, which a filter treats as false and a fi
 in :func:`flag` to store or negate it.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,15 @@ def equal_to(df: DataFrame, name: str, value: str | float | bool) -> Column:
     return (column(df, name) == value) & is_present(df, name)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """At least one condition holds. They are joined by halves, so that hundreds of them nest only a few deep."""
+    conditions = list(conditions)
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def flag(condition: Column) -> Column:
     """``condition`` as a value that is never null, so that it and its negation split a table completely."""
     return F.coalesce(condition, F.lit(False))

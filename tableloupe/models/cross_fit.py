@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.columns import column
-from tableloupe.models.features import Features, feature_cells, fold_of
+from tableloupe.models.features import Features, fold_of
 
 # Strength of the ridge penalty, counted in rows.
 _PRIOR_ROWS = 5.0
@@ -49,9 +49,8 @@ def cross_fitted_scores(
     df: DataFrame, features: Features, label: Column, folds: Folds, loss: Loss, max_steps: int
 ) -> Column:
     """A column of ``df``: the linear score of the model that left out the row's fold, or null if there is none."""
-    cells = feature_cells(df, features)
-    examples = df.where(label.isNotNull()).select(folds.number, label, *cells)
-    examples = examples.toDF("fold", "label", *(f"c{i}" for i in range(len(cells))))
+    cells = features.cells(df)
+    examples = df.where(label.isNotNull()).select(folds.number.alias("fold"), label.alias("label"), *cells)
 
     weights = np.zeros((folds.count, features.size))
     penalty = np.full(features.size, _PRIOR_ROWS)
@@ -70,9 +69,9 @@ def cross_fitted_scores(
     has_model = np.isin(np.arange(folds.count), folds.teachable)
 
     @F.arrow_udf("double")
-    def score(row_folds: pa.Array, *batch: pa.Array) -> pa.Array:
+    def score(row_folds: pa.Array, measures: pa.Array, codes: pa.Array) -> pa.Array:
         own = row_folds.to_numpy()
-        dense, places = features.encode(batch, len(own))
+        dense, places = features.encode(measures, codes)
         # Adding term by term gives equal rows equal scores, wherever they stand in a batch.
         scores = sum(weights[own, i] * values for i, values in enumerate(dense)) + sum(weights[own, places])
         return pa.array(scores, mask=~has_model[own])
@@ -90,7 +89,7 @@ def _newton_sums(
         totals = np.zeros((len(held_out), side, side))
         for batch in batches:
             row_folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
-            dense, places = features.encode(batch.columns[2:], batch.num_rows)
+            dense, places = features.encode(batch["measures"], batch["codes"])
             for sums, fold in zip(totals, held_out):
                 used = row_folds != fold
                 x, on = dense.compress(used, axis=1), places.compress(used, axis=1)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tableloupe.functions.cells import finite
 from tableloupe.functions.columns import column, numeric_columns, quoted, text_columns, type_of
+from tableloupe.functions.matrices import by_column
 from tableloupe.operators.reshape import melt
 from tableloupe.operators.sketches import approx_frequent_values
 
@@ -34,37 +35,40 @@ class Features:
     """
 
     scales: dict[str, tuple[float, float]]
-    codes: dict[str, list[str]]
+    code_hashes: dict[str, list[int]]
 
     @property
     def size(self) -> int:
-        return 1 + 2 * len(self.scales) + sum(len(codes) + 1 for codes in self.codes.values())
-
-    def encode(self, cells: Sequence[pa.Array], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """From a batch of :func:`feature_cells`: the dense inputs, and the place of each indicator that is on."""
-        dense = [np.ones(n_rows)]
-        for values, (mean, spread) in zip(cells, self.scales.values()):
-            scores = np.clip((np.arcsinh(values.to_numpy(zero_copy_only=False)) - mean) / spread, -MAX_SCORE, MAX_SCORE)
-            dense += [np.nan_to_num(scores), np.isnan(scores)]
-        places, first = np.empty((len(self.codes), n_rows), dtype=np.int64), len(dense)
-        for row, values, codes in zip(places, cells[len(self.scales) :], self.codes.values()):
-            row[:] = first + pc.index_in(values, pa.array(codes)).fill_null(len(codes)).to_numpy()
-            first += len(codes) + 1
+        return 1 + 2 * len(self.scales) + sum(len(hashes) + 1 for hashes in self.code_hashes.values())
+
+    def cells(self, df: DataFrame) -> list[Column]:
+        """What :meth:`encode` needs of a row: the array of its ``measures`` and that of the hashes of its ``codes``."""
+        measures = F.array(*(measure(df, name) for name in self.scales)).cast("array<double>")
+        codes = F.array(*(F.xxhash64(column(df, name)) for name in self.code_hashes)).cast("array<long>")
+        return [measures.alias("measures"), codes.alias("codes")]
+
+    def encode(self, measures: pa.ListArray, codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """From a batch of :meth:`cells`: the dense inputs, and the place of each indicator that is on."""
+        dense = [np.ones(len(measures))]
+        for values, (mean, spread) in zip(by_column(measures), self.scales.values()):
+            scores = np.clip((np.arcsinh(values) - mean) / spread, -MAX_SCORE, MAX_SCORE)
+            is_gap = np.isnan(scores)
+            dense += [np.where(is_gap, 0.0, scores), is_gap]
+        places, first = np.empty((len(self.code_hashes), len(codes)), dtype=np.int64), len(dense)
+        for row, hashes, known in zip(places, by_column(codes), self.code_hashes.values()):
+            row[:] = first + pc.index_in(hashes, pa.array(known)).fill_null(len(known)).to_numpy()
+            first += len(known) + 1
         return np.array(dense), places
 
 
 def fit_features(df: DataFrame, exclude: Sequence[str]) -> Features:
     """Find scales and frequent codes in all rows, which involves no label."""
-    codes: dict[str, list[str]] = {}
+    code_hashes: dict[str, list[int]] = {}
     if texts := [quoted(name) for name in text_columns(df) if name not in exclude]:
         frequent = approx_frequent_values(df.select(*texts), _MIN_CODE_SHARE).where(f"n_estimate >= {_MIN_CODE_ROWS}")
-        for name, value in sorted(frequent.select("column_name", "value").collect()):
-            codes.setdefault(name, []).append(value)
-    return Features(fit_scales(df, measure_columns(df, exclude)), codes)
-
-
-def feature_cells(df: DataFrame, features: Features) -> list[Column]:
-    return [*(measure(df, name) for name in features.scales), *(column(df, name) for name in features.codes)]
+        for name, code_hash in sorted(frequent.select("column_name", F.xxhash64("value")).collect()):
+            code_hashes.setdefault(name, []).append(code_hash)
+    return Features(fit_scales(df, measure_columns(df, exclude)), code_hashes)
 
 
 def measure_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:

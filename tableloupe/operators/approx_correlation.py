@@ -5,23 +5,24 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableloupe.functions.bins import locate
-from tableloupe.functions.cells import finite
+from tableloupe.functions.cells import all_finite, finite
 from tableloupe.functions.columns import column, numeric_columns
+from tableloupe.functions.predicates import any_of
 from tableloupe.operators.correlation import corr_pairs
-from tableloupe.operators.distribution import Distribution
-from tableloupe.operators.moments import pair_moments
 from tableloupe.operators.rank_statistics import target_pairs
-from tableloupe.operators.reshape import for_each_column
-from tableloupe.plans.checkpoints import checkpoint
+from tableloupe.operators.reshape import for_each_column, melt
+from tableloupe.operators.sketches import sketched_quantiles
+from tableloupe.plans.small import small_table
+from tableloupe.plans.wide import over_wide_rows
 
 # A value this many standard deviations from its column's mean can sway a correlation, so its row is never skipped.
 _USUAL_SPREAD = 4.0
-# With more sparse pairs than this, testing each row for them costs more than skipping rows saves.
-_MAX_SPARSE_PAIRS = 500
+# A pair that is filled in a smaller share of the rows is too thin to be judged from a sample.
+_MIN_FILLED_SHARE = 0.1
 
 
 def approx_corr_pairs(
@@ -29,54 +30,71 @@ def approx_corr_pairs(
 ) -> DataFrame:
     """Screen all pairs of the named columns: ``column_x``, ``column_y`` and an estimate of their Pearson ``corr``.
 
-    The work that grows with the square of the columns is spent on a stratified sample. Usual rows are drawn by a
-    hash of the unique ``row_key`` and weighted up. Rows that a plain sample would misjudge are all taken: those with
-    an extreme value, and those that fill a pair of columns which is rarely filled. A table of less than twice
-    ``sample_rows`` is computed exactly.
+    The work that grows with the square of the columns is spent on a stratified sample: usual rows are drawn by a
+    hash of the unique ``row_key`` and weighted up, and rows with an extreme value are all taken. Pairs that are
+    rarely filled together are then computed exactly, as is a table of less than twice ``sample_rows``.
     """
-    share = sample_rows / max(df.count(), 1)
-    if share > 0.5:
+    n_rows = df.count()
+    if n_rows < 2 * sample_rows:
         return corr_pairs(df, names).drop("n_pairs")
+
+    spreads = _spreads(df, names)
+    share = sample_rows / n_rows
     is_drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(df, row_key)), 11) < int(share * 2**53)
-    pilot = {(row.i, row.j): row for row in pair_moments(df.where(is_drawn), names).collect()}
-    seen = [i for i in range(len(names)) if (i, i) in pilot]
-    sparse = [pair for pair in combinations(seen, 2) if pair not in pilot or pilot[pair].n < sample_rows / 10]
-    if len(sparse) > _MAX_SPARSE_PAIRS:
-        return corr_pairs(df, names).drop("n_pairs")
+    is_extreme = any_of(_is_extreme(df, name, spread) for name, spread in spreads.items())
+    weight = F.when(is_extreme, 1.0).otherwise(1 / share)
+    screened = corr_pairs(df.where(is_drawn | is_extreme), list(spreads), weight).collect()
+    found = {pair[:2]: pair.corr for pair in screened}
 
-    tests = [f"c{i} IS NOT NULL" for i in range(len(names)) if i not in seen]
-    tests += [f"c{i} IS NOT NULL AND c{j} IS NOT NULL" for i, j in sparse]
-    for own in (pilot[i, i] for i in seen):
-        tests.append(f"abs(c{own.i} - {own.mean_x!r}D) > {_USUAL_SPREAD * (own.sxx / own.n) ** 0.5!r}D")
-    cells = [f"c{i}" for i in range(len(names))]
-    rows = df.select(*(finite(df, name) for name in names), is_drawn).toDF(*cells, "is_drawn")
-    special = " ".join(f"WHEN {test} THEN 1D" for test in tests)
-    weighted = rows.selectExpr(*cells, f"CASE {special} WHEN is_drawn THEN {1 / share!r}D ELSE 0D END")
-    sample = weighted.toDF(*names, "__weight").where(F.col("__weight") > 0)
-    return corr_pairs(sample, names, weight=F.col("__weight")).drop("n_pairs")
+    if thin := {pair[:2] for pair in screened if pair.n_pairs < _MIN_FILLED_SHARE * n_rows or pair.corr is None}:
+        rarer_sides = sorted({min(pair, key=lambda name: spreads[name].n) for pair in thin})
+        rows = df.where(any_of(all_finite(df, name) for name in rarer_sides))
+        exact = corr_pairs(rows, sorted({name for pair in thin for name in pair})).collect()
+        found |= {pair[:2]: pair.corr for pair in exact if pair[:2] in thin}
 
+    pairs = [(x, y, found.get((x, y))) for x, y in combinations(sorted(names), 2)]
+    return small_table(df.sparkSession, pairs, "column_x string, column_y string, corr double")
 
-def approx_kendall_with_target(df: DataFrame, target: str, resolution: int = 127) -> DataFrame:
+
+def approx_kendall_with_target(df: DataFrame, target: str, resolution: int = 128) -> DataFrame:
     """Per other numeric column: the exact ``n`` of its pairs with the target, and an estimate of Kendall's ``tau``-b.
 
-    Comparing all pairs of rows is out of the question, so both sides are coarsened to ranks in steps of
-    1 / ``resolution`` and tau is computed exactly on that grid. A value that fills a step or more keeps a grid line
-    of its own, so ties in grades are not blurred, and tau is null exactly when a side is constant.
+    Comparing all pairs of rows is out of the question. One scan sketches where to cut both sides into
+    ``resolution`` equally filled steps, a second counts the rows on that grid, and tau is exact for the grid. A cut
+    point has a grid line of its own, so ties in grades are not blurred, and tau is null only for a constant side.
     """
     names = numeric_columns(df, exclude=[target])
-    pairs = placed = target_pairs(df, target, names)
-    for side, line in (("value", "x"), ("target", "y")):
-        counts = Distribution.of(pairs.select("column_no", F.col(side).alias("value")), ["column_no"]).cumulative()
-        ends_a_step = f"({resolution:d} * (n_below + n)) div n_total > ({resolution:d} * n_below) div n_total"
-        cuts = counts.where(ends_a_step).groupBy("column_no").agg(F.sort_array(F.collect_list("value")).alias("cuts"))
-        # One row per column, each with at most `resolution` cut points.
-        placed = locate(placed.join(F.broadcast(checkpoint(cuts)), "column_no"), side, F.col("cuts"), resolution, line)
-        placed = placed.withColumn(line, F.expr(f"2 * {line} - int(get(cuts, {line} - 1) <=> {side})")).drop("cuts")
+    pairs = target_pairs(df, target, names)
+    steps = [step / resolution for step in range(1, resolution)]
+    sides = {"value": "x", "target": "y"}
+    cuts_per_column = pairs.groupBy("column_no").agg(
+        *(F.array_distinct(sketched_quantiles(side, steps, 0.25 / resolution)).alias(f"{side}_cuts") for side in sides)
+    )
+    placed = pairs.join(F.broadcast(cuts_per_column), "column_no")
+    for side, line in sides.items():
+        placed = locate(placed, side, F.col(f"{side}_cuts"), len(steps), line)
+        is_cut_point = F.get(f"{side}_cuts", F.col(line) - 1).eqNullSafe(F.col(side))
+        placed = placed.withColumn(line, 2 * F.col(line) - is_cut_point.cast("int"))
     grid = placed.groupBy("column_no", "x", "y").count()
     figures = grid.groupBy("column_no").applyInArrow(_tau_of_grid, "column_no int, n long, tau double")
     return for_each_column(figures, names, zero=["n"])
 
 
+def _spreads(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+    """Count, mean, standard deviation and extremes of the finite values of each named column that varies."""
+    summaries = {"n": F.count, "mean": F.avg, "std": F.stddev_pop, "low": F.min, "high": F.max}
+    aggregates = (summary("value").alias(name) for name, summary in summaries.items())
+    figures = melt(df, names, finite).groupBy("column_no").agg(*aggregates).where("low < high")
+    return {names[row.column_no]: row for row in sorted(over_wide_rows(figures, len(names)).collect())}
+
+
+def _is_extreme(df: DataFrame, name: str, spread: Row) -> Column:
+    reach = _USUAL_SPREAD * spread.std
+    if max(spread.high - spread.mean, spread.mean - spread.low) <= reach:
+        return F.lit(False)
+    return F.abs(finite(df, name) - spread.mean) > reach
+
+
 def _tau_of_grid(cells: pa.Table) -> pa.Table:
     x, y, times = (cells[name].to_numpy() for name in ("x", "y", "count"))
     grid = np.zeros((x.max() + 1, y.max() + 1))

@@ -26,15 +26,20 @@ _MAX_CUTS = 65_536
 
 
 class Distribution:
-    """Checkpointed counts: one row per group and distinct ``value``, with the number ``n`` of its occurrences."""
+    """Checkpointed counts: one row per group and distinct ``value``, with the number ``n`` of its occurrences.
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str]):
+    Without keys, all rows form one group.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str] = ()):
+        if not keys:
+            counts, keys = counts.withColumn("only_group", F.lit(0)), ["only_group"]
         self.keys = list(keys)
         self.counts, measures = measured_checkpoint(counts, size=F.count("*"))
         self.size: int = measures["size"]
 
     @classmethod
-    def of(cls, values: DataFrame, keys: Sequence[str], **aggregates: Column) -> "Distribution":
+    def of(cls, values: DataFrame, keys: Sequence[str] = (), **aggregates: Column) -> "Distribution":
         """Count the rows of ``values`` per key and ``value``, optionally with further aggregates."""
         extra = (aggregate.alias(name) for name, aggregate in aggregates.items())
         return cls(values.groupBy(*keys, "value").agg(F.count("*").alias("n"), *extra), keys)
@@ -45,7 +50,7 @@ class Distribution:
         return self.counts.where(F.abs("value") < math.inf)
 
     def cumulative(self, *weights: str) -> DataFrame:
-        """The finite counts with ``<weight>_below``, the sum over the group's smaller values, and ``<weight>_total``."""
+        """The finite counts with ``<weight>_below``, summed over the group's smaller values, and ``<weight>_total``."""
         return self._cumulative(weights or ("n",), lambda slices: slices)
 
     def quantiles(self, **probabilities: float) -> DataFrame:
@@ -65,6 +70,10 @@ class Distribution:
         figures = (interpolated(place).alias(name) for name, place in places.items())
         return ranked.groupBy(*self.keys).agg(F.max("n_total").alias("n"), *figures)
 
+    def median(self) -> float | None:
+        """The median of a distribution without keys, or None if it has no finite value."""
+        return next((row.median for row in self.quantiles(median=0.5).collect()), None)
+
     def _cumulative(self, weights: Sequence[str], choose_slices: Callable[[DataFrame], DataFrame]) -> DataFrame:
         sliced = self.size > TASK_ROWS.of(self.counts.sparkSession)
         rows = choose_slices(self._slices(weights)) if sliced else self.finite_counts

@@ -1,6 +1,7 @@
 """How gaps are spread over a table, and what they do to its other columns."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from tableloupe.functions.arithmetic import percent
 from tableloupe.functions.cells import all_finite, finite, is_missing, missing_bits, number
 from tableloupe.functions.columns import name_at, numeric_columns
 from tableloupe.functions.constants import constant_array
-from tableloupe.operators.missing import missing_mask
+from tableloupe.functions.matrices import by_column
 from tableloupe.operators.reshape import for_each_column, melt
+from tableloupe.plans.wide import over_wide_rows
 
 _BITS_PER_WORD = 63
 
@@ -24,7 +26,7 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     masks; names are spelled out only once per pattern.
     """
     names = sorted(df.columns)
-    chunks = [names[start : start + _BITS_PER_WORD] for start in range(0, len(names), _BITS_PER_WORD)]
+    chunks = list(batched(names, _BITS_PER_WORD))
     counts = df.groupBy(*(missing_bits(df, chunk).alias(f"word_{i}") for i, chunk in enumerate(chunks))).count()
     named = [_names_of_bits(f"word_{i}", chunk) for i, chunk in enumerate(chunks)]
     return counts.select(F.concat(*named).alias("gaps"), "count").select(
@@ -41,21 +43,21 @@ def missing_together(df: DataFrame) -> DataFrame:
     Each task multiplies its mask of gaps with itself and emits one row per pair of columns.
     """
     names = sorted(df.columns)
-    order = [df.columns.index(name) for name in names]
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros((len(order), len(order)), dtype=np.int64)
+        both = np.zeros((len(names), len(names)), dtype=np.int64)
+        word, bit = np.divmod(np.arange(len(names)), _BITS_PER_WORD)
         for batch in batches:
-            gaps = np.array([batch.column(i).to_numpy(zero_copy_only=False) for i in order], dtype=float)
+            gaps = (by_column(batch["words"])[word] >> bit[:, None] & 1).astype(float)
             both += (gaps @ gaps.T).astype(np.int64)
-        i, j = np.triu_indices(len(order), 1)
+        i, j = np.triu_indices(len(names), 1)
         either = both[i, i] + both[j, j] - both[i, j]
         yield pa.record_batch([i, j, both[i, j], either], names=["i", "j", "both", "either"]).filter(either > 0)
 
-    mask = missing_mask(df).toDF(*(f"c{i}" for i in range(len(names))))
-    parts = mask.mapInArrow(count_pairs, "i long, j long, both long, either long")
+    masks = df.select(F.array(*(missing_bits(df, chunk) for chunk in batched(names, _BITS_PER_WORD))).alias("words"))
+    parts = masks.mapInArrow(count_pairs, "i long, j long, both long, either long")
     pairs = parts.groupBy("i", "j").agg(F.sum("both").alias("n_both"), F.sum("either").alias("n_either"))
-    return pairs.where(F.col("n_both") > 0).select(
+    return over_wide_rows(pairs.where(F.col("n_both") > 0), len(names)).select(
         name_at(names, "i").alias("column_x"),
         name_at(names, "j").alias("column_y"),
         "n_both",
@@ -96,5 +98,5 @@ def dropped_rows_bias(df: DataFrame, target: str) -> DataFrame:
     return for_each_column(figures, names, zero=["n_kept", "n_dropped"])
 
 
-def _names_of_bits(word: str, names: list[str]) -> Column:
+def _names_of_bits(word: str, names: Sequence[str]) -> Column:
     return F.filter(constant_array(names, "string"), lambda _, bit: F.getbit(word, bit) == 1)

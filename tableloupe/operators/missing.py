@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.arithmetic import percent
-from tableloupe.functions.cells import is_missing, is_present
+from tableloupe.functions.cells import count_missing, is_missing, is_present
 from tableloupe.functions.columns import column, name_at
 from tableloupe.functions.constants import constant_array
+from tableloupe.plans.wide import over_wide_rows
 
 
 def missing_mask(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -19,13 +20,14 @@ def missing_mask(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def gap_totals(df: DataFrame, names: Sequence[str]) -> list[Column]:
     """Aggregates: ``n_rows``, and ``gaps`` with the missing count of each named column. They also work on streams."""
-    return [F.count("*").alias("n_rows"), F.array(*(F.count_if(is_missing(df, name)) for name in names)).alias("gaps")]
+    return [F.count("*").alias("n_rows"), count_missing(df, names).alias("gaps")]
 
 
 def missing_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``column_name``, ``missing_count`` and the table's ``n_rows`` for every (or each named) column."""
     names = df.columns if names is None else names
-    counts = df.agg(*gap_totals(df, names)).select("n_rows", F.posexplode("gaps").alias("column_no", "missing_count"))
+    totals = over_wide_rows(df.agg(*gap_totals(df, names)), len(names))
+    counts = totals.select("n_rows", F.posexplode("gaps").alias("column_no", "missing_count"))
     return counts.select(name_at(names).alias("column_name"), "missing_count", "n_rows")
 
 
@@ -51,7 +53,7 @@ def missing_report(df: DataFrame, by: str | None = None) -> DataFrame:
     """
     totals = gap_totals(df, df.columns)
     if by is None:
-        return rank_gaps(df.agg(*totals), df.columns)
+        return rank_gaps(over_wide_rows(df.agg(*totals), len(df.columns)), df.columns)
     per_group = df.where(is_present(df, by)).groupBy(column(df, by).alias("__key")).agg(*totals)
     return rank_gaps(per_group, df.columns, ["__key"]).withColumnRenamed("__key", by)
 

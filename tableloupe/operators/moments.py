@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import number
+from tableloupe.functions.matrices import by_column
+from tableloupe.plans.wide import over_wide_rows
 
 MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
 
@@ -67,18 +69,18 @@ def pair_moments(df: DataFrame, names: Sequence[str], weight: Column | None = No
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            *cells, weights = (cells.to_numpy(zero_copy_only=False) for cells in batch.columns)
-            part = _batch_moments(np.array(cells).reshape(len(names), batch.num_rows), weights)
+            cells = by_column(batch["cells"])
+            part = _batch_moments(cells[:-1], weights=cells[-1])
             total = part if total is None else _combined(total, part)
         if total is not None:
             n, mean, squares, products = total
             figures = [matrix[upper] for matrix in (n, mean, mean.T, squares, squares.T, products)]
             yield pa.record_batch([*upper, *figures], names=["i", "j", *MOMENTS]).filter(figures[0] > 0)
 
-    cells = df.select(*(number(df, name) for name in names), F.lit(1.0) if weight is None else weight.cast("double"))
+    weight = F.lit(1.0) if weight is None else weight.cast("double")
+    rows = df.select(F.array(*(number(df, name) for name in names), weight).alias("cells"))
     schema = "i long, j long, " + ", ".join(f"{moment} double" for moment in MOMENTS)
-    parts = cells.toDF(*(f"c{i}" for i in range(len(names) + 1))).mapInArrow(summarise, schema)
-    return merge_moments(parts, ["i", "j"])
+    return over_wide_rows(merge_moments(rows.mapInArrow(summarise, schema), ["i", "j"]), len(names))
 
 
 def _batch_moments(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -89,7 +91,9 @@ def _batch_moments(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     counted = (usable * weights).T
     n, sums, raw_squares = usable.astype(float) @ counted, offsets @ counted, np.square(offsets) @ counted
     shift = np.divide(sums, n, out=np.zeros_like(sums), where=n > 0)
-    mean, squares, products = centre + shift, raw_squares - sums * shift, (offsets * weights) @ offsets.T - sums * shift.T
+    mean = centre + shift
+    squares = raw_squares - sums * shift
+    products = (offsets * weights) @ offsets.T - sums * shift.T
 
     shaky = squares < _CANCELLATION * raw_squares
     for i, j in zip(*np.nonzero(np.triu(shaky | shaky.T))):
@@ -114,4 +118,6 @@ def _combined(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> tupl
     share = np.divide(n_b, n, out=np.zeros_like(n), where=n > 0)
     gap = mean_b - mean_a
     mean = np.where(n_a > 0, mean_a + gap * share, mean_b)
-    return n, mean, squares_a + squares_b + gap * gap * n_a * share, products_a + products_b + gap * gap.T * n_a * share
+    squares = squares_a + squares_b + gap * gap * n_a * share
+    products = products_a + products_b + gap * gap.T * n_a * share
+    return n, mean, squares, products

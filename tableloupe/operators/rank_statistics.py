@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.arithmetic import percent, weighted_mean
 from tableloupe.functions.cells import all_finite, finite, number
-from tableloupe.functions.columns import name_at, numeric_columns
+from tableloupe.functions.columns import name_at, numeric_columns, quoted
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.moments import pearson
 from tableloupe.operators.reshape import for_each_column, melt
@@ -23,18 +23,22 @@ def target_pairs(df: DataFrame, target: str, names: Sequence[str]) -> DataFrame:
 def rank_corr_with_target(df: DataFrame, target: str) -> DataFrame:
     """Spearman's ``rank_corr`` and ``n_pairs`` of every other numeric column with the target.
 
-    Both sides are ranked within exactly the rows of the pair, and ties share the mean of their ranks. Ranks are
-    worked out per distinct value and looked up from there, so the rows themselves are never sorted.
+    Both sides are ranked within exactly the rows of the pair, and ties share the mean of their ranks. The rows
+    themselves are never sorted: one scan ranks the distinct targets for all columns at once, and a second adds up
+    those ranks per distinct value of each column.
     """
     names = numeric_columns(df, exclude=[target])
-    pairs = ranked = target_pairs(df, target, names)
-    for side, rank in (("target", "y"), ("value", "x")):
-        counts = Distribution.of(pairs.select("column_no", F.col(side).alias("value")), ["column_no"]).cumulative()
-        # Measured from the middle rank, ranks add up to zero, so their plain sums of products are already centred.
-        ranks = counts.selectExpr("column_no", f"value AS {side}", "n", f"n_below + (n - n_total) / 2 AS {rank}")
-        ranked = Lookup(ranks, ["column_no", side], weight="n").attach(ranked).drop(side, "n")
-    sums = ranked.groupBy("column_no").agg(
-        F.count("*").alias("n_pairs"), *(F.expr(f"sum({a} * {b}) AS s{a}{b}") for a, b in ("xx", "yy", "xy"))
+    rows = df.where(all_finite(df, target)).select(number(df, target).alias("__target"), *map(quoted, names))
+    ranked = _target_ranks(rows, names).attach(rows)
+    cells = melt(ranked, names, finite, ranks=F.col("__ranks")).where(F.col("value").isNotNull())
+    y = F.get("ranks", F.col("column_no"))
+    values = Distribution.of(cells, ["column_no"], sum_y=F.sum(y), sum_yy=F.sum(y * y)).cumulative()
+    x = _centred_rank("n")
+    sums = values.groupBy("column_no").agg(
+        F.sum("n").alias("n_pairs"),
+        F.sum(x * x * F.col("n")).alias("sxx"),
+        F.sum("sum_yy").alias("syy"),
+        F.sum(x * F.col("sum_y")).alias("sxy"),
     )
     return for_each_column(sums.select("column_no", pearson().alias("rank_corr"), "n_pairs"), names, zero=["n_pairs"])
 
@@ -77,3 +81,18 @@ def compare_tables(left: DataFrame, right: DataFrame, labels: tuple[str, str] =
     figures = for_each_column(overview.join(F.broadcast(distance_per_column), "column_no", "left"), names)
     headings = [f"{label}_{figure}" for figure in ("missing_pct", "mean") for label in labels]
     return figures.toDF("column_name", *headings, "ks_distance")
+
+
+def _target_ranks(rows: DataFrame, names: Sequence[str]) -> Lookup:
+    """Per distinct ``__target``, the array ``__ranks``: its rank among the rows where each named column is finite."""
+    counts = {f"n{i}": F.count(F.col(f"c{i}")) for i in range(len(names))}
+    cells = (finite(rows, name).alias(f"c{i}") for i, name in enumerate(names))
+    targets = Distribution.of(rows.select(F.col("__target").alias("value"), *cells), **counts).cumulative(*counts)
+    ranks = F.array(*map(_centred_rank, counts)).alias("__ranks")
+    figures = targets.select(F.col("value").alias("__target"), F.col("n").alias("__rows"), ranks)
+    return Lookup(figures, ["__target"], weight="__rows")
+
+
+def _centred_rank(weight: str) -> Column:
+    """A value's mean rank, measured from the middle. Such ranks add up to zero, so their products need no centring."""
+    return F.expr(f"{weight}_below + ({weight} - {weight}_total) / 2")

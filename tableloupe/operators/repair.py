@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, is_missing, is_present, number, present
@@ -50,8 +50,8 @@ def fill_with_group_median(df: DataFrame, name: str, by: str) -> DataFrame:
     own = number(df, name)
     values = df.where(all_finite(df, name)).select(present(df, by).alias("__key"), own.alias("value"))
     per_group = Distribution.of(values, ["__key"])
-    pooled = per_group.counts.groupBy(F.lit(0).alias("table"), "value").agg(F.sum("n").alias("n"))
-    table_median = F.lit(Distribution(pooled, ["table"]).quantiles(median=0.5).agg(F.max("median")).first()[0])
+    pooled = Distribution(per_group.counts.groupBy("value").agg(F.sum("n").alias("n")))
+    table_median = F.lit(pooled.median())
     medians = Lookup(per_group.quantiles(median=0.5).select("__key", F.col("median").alias("__median")), ["__key"])
 
     # Only rows with a gap get a key, so no other row is ever shuffled.
@@ -74,13 +74,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     rows = rows.toDF("key", *cells)
     repeated = Lookup(rows.groupBy("key").count().where(F.col("count") > 1), ["key"], weight="count")
     versions = repeated.attach(rows).groupBy("key", *cells).agg(F.count("*").alias("copies"))
-    tests = (f"count({cell}) > 0 AND (count({cell}) < count(*) OR min({cell}) <> max({cell}))" for cell in cells)
+    differing = (F.when(_disagrees(cell), name) for cell, name in zip(cells, names))
     keys = versions.groupBy("key").agg(
         F.sum("copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
-        F.array(*map(F.expr, tests)).cast("array<boolean>").alias("differs"),
-    )
-    differing = F.filter(constant_array(names, "string"), lambda _, i: F.get("differs", i))
-    return keys.select(
-        F.col("key").alias(key), "n_rows", "n_versions", F.array_join(differing, ",").alias("differing_columns")
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )
+    return keys.withColumnRenamed("key", key)
+
+
+def _disagrees(cell: str) -> Column:
+    """Aggregate: whether a column holds two different values, or a value and a null."""
+    return F.expr(f"count({cell}) > 0 AND (count({cell}) < count(*) OR min({cell}) <> max({cell}))")

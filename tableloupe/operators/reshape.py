@@ -8,11 +8,10 @@ from pyspark.sql import types as T
 
 from tableloupe.functions.columns import ColumnError, column, quoted
 from tableloupe.plans.small import small_table
+from tableloupe.plans.wide import over_wide_rows
 
 
-def melt(
-    df: DataFrame, names: Sequence[str], cell: Callable[[DataFrame, str], Column], **carried: Column
-) -> DataFrame:
+def melt(df: DataFrame, names: Sequence[str], cell: Callable[[DataFrame, str], Column], **carried: Column) -> DataFrame:
     """One row per cell of the named columns: ``column_no``, ``value`` (as ``cell`` reads it) and ``carried``.
 
     Grouping this by ``column_no`` profiles any number of columns in one scan with one narrow aggregate. The long
@@ -20,10 +19,10 @@ def melt(
     """
     if not names:
         raise ColumnError(f"None of the columns {df.columns} has a type that this operation can use")
-    cells = F.posexplode(F.array(*(cell(df, name) for name in names))).alias("column_no", "value")
-    return df.select(*(value.alias(f"__{name}") for name, value in carried.items()), *map(quoted, names)).select(
-        *(F.col(f"__{name}").alias(name) for name in carried), cells
-    )
+    cells = F.array(*(cell(df, name) for name in names)).alias("cells")
+    packed = df.select(*(value.alias(name) for name, value in carried.items()), cells)
+    # The outer form keeps Catalyst from adding an emptiness test that would build every array a second time.
+    return packed.select(*carried, F.posexplode_outer("cells").alias("column_no", "value"))
 
 
 def for_each_column(figures: DataFrame, names: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +32,8 @@ def for_each_column(figures: DataFrame, names: Sequence[str], zero: Sequence[str
     """
     columns = small_table(figures.sparkSession, enumerate(names), "column_no int, column_name string")
     filled = (F.zeroifnull(name).alias(name) if name in zero else name for name in figures.drop("column_no").columns)
-    return columns.join(F.broadcast(figures), "column_no", "left").select("column_name", *filled)
+    figures = F.broadcast(over_wide_rows(figures, len(names)))
+    return columns.join(figures, "column_no", "left").select("column_name", *filled)
 
 
 def stats_to_table(stats: DataFrame, value_name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Approximate profiles from mergeable sketches: one scan, and a shuffle whose size does not depend on the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +11,26 @@ from tableloupe.functions.columns import column, name_at, numeric_columns, text_
 from tableloupe.operators.reshape import for_each_column, melt
 
 
+def sketched_quantiles(value: str, probabilities: Sequence[float], rank_error: float) -> Column:
+    """Aggregate: an array with one of a double column's values near each quantile. The group must have a value.
+
+    With 99% confidence, a rank is off by at most ``rank_error`` * n (Karnin, Lang and Liberty 2016).
+    """
+    # Apache DataSketches gives that error as 2.296 / k ** 0.9723 for a sketch of size k.
+    size = math.ceil((2.296 / rank_error) ** (1 / 0.9723))
+    sketch = F.kll_sketch_agg_double(value, size)
+    return F.kll_sketch_get_quantile_double(sketch, F.expr(f"array({', '.join(f'{p!r}D' for p in probabilities)})"))
+
+
 def approx_quantiles(
-    df: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), rank_error: float = 0.001
+    df: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), rank_error: float = 0.0005
 ) -> DataFrame:
     """Per integer, float or decimal column and ``pct``: the exact ``n`` of finite values and an ``estimate``.
 
-    The estimate is one of the values, and its rank is off by at most ``rank_error`` * n (Greenwald and Khanna 2001).
+    The estimate is one of the values, within the ``rank_error`` of :func:`sketched_quantiles`.
     """
     names = numeric_columns(df, booleans=False)
-    estimates = F.percentile_approx("value", [pct / 100 for pct in percents], round(1 / rank_error))
+    estimates = sketched_quantiles("value", [pct / 100 for pct in percents], rank_error)
     cells = melt(df, names, finite).where(F.col("value").isNotNull())
     sketched = cells.groupBy("column_no").agg(F.count("*").alias("n"), estimates.alias("estimates"))
     rows = for_each_column(sketched, names, zero=["n"]).select("*", F.posexplode(F.lit(list(percents))))

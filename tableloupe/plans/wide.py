@@ -1,0 +1,20 @@
+"""Summaries of tables with many columns."""
+
+from pyspark.sql import DataFrame
+
+from tableloupe.plans.checkpoints import checkpoint
+from tableloupe.session import settings
+
+_MAX_FUSED_COLUMNS = 48
+
+
+def over_wide_rows(summary: DataFrame, n_columns: int) -> DataFrame:
+    """A small ``summary`` that reads ``n_columns`` columns. If those are many, it is computed at once.
+
+    Spark fuses a scan of up to a hundred columns into one generated method. From about fifty on, the JVM compiles
+    that method late or never, and the scan runs several times slower than it does unfused.
+    """
+    if n_columns <= _MAX_FUSED_COLUMNS or summary.isStreaming:
+        return summary
+    with settings(summary.sparkSession, {"spark.sql.codegen.maxFields": _MAX_FUSED_COLUMNS}):
+        return checkpoint(summary)

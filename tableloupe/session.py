@@ -1,9 +1,12 @@
-"""Spark sessions. On a cluster, pass in the session that the cluster provides."""
+"""Spark sessions and their settings. On a cluster, pass in the session that the cluster provides."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
     """Start (or reuse) a local session with as many shuffle partitions as cores and no web page."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -14,12 +17,32 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Profiling runs many short jobs. These three cut what each pays for building and compiling its plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def case_sensitive_twin(spark: SparkSession) -> SparkSession:
     """A session with the same settings in which ``Id`` and ``id`` are different columns. ``spark`` is unchanged."""
     twin = spark.newSession()

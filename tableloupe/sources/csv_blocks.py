@@ -46,9 +46,10 @@ def read_blocks(spark: SparkSession, folder: str, files: Sequence[DataFile]) ->
         ranges = ranges.unionByName(_record_ranges(spark, folder, large, block_bytes))
 
     texts = _with_bytes(ranges, folder, files).withColumn("text", F.col("bytes").cast("string"))
-    blocks = texts.withColumn("records", F.expr(csv_text.records("text")))
-    names = csv_text.fields("coalesce(header_line, get(records, 0))")
-    blocks = blocks.withColumn("header", F.expr(f"transform({names}, name -> {csv_text.unquoted('name')})"))
+    texts = texts.withColumn("header_line", F.coalesce("header_line", F.expr(csv_text.first_record("text"))))
+    blocks = texts.selectExpr(
+        "*", f"{csv_text.records('text')} AS records", f"{csv_text.fields('header_line')} AS header"
+    )
     flaw = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
         .when(~F.is_valid_utf8("text"), NOT_UTF8)
@@ -84,7 +85,7 @@ def _record_ranges(spark: SparkSession, folder: str, files: Sequence[DataFile],
     first_no = (F.sum("n").over(in_file) - F.col("n")).alias("first_no")
     ranges = checkpoint(blocks.select("file_path", "start", end, first_no, "flaw"))
 
-    header_line = F.expr(f"get({csv_text.records('string(bytes)')}, 0)").alias("header_line")
+    header_line = F.expr(csv_text.first_record("string(bytes)")).alias("header_line")
     headers = _with_bytes(ranges.where("first_no = 0"), folder, files).select("file_path", header_line)
     return checkpoint(ranges.join(headers.hint("merge"), "file_path"))
 

@@ -85,9 +85,9 @@ class CsvFolder:
 
     def scan(self) -> DataFrame:
         """``file_path``, ``row_no`` and the unquoted, untyped ``fields``: one per header name, null if empty."""
-        text = csv_text.unquoted("field")
-        fields = f"transform(zip_with(fields, header, (field, name) -> {text}), text -> nullif(text, '')) AS fields"
-        return self.records().where("row_no > 0").selectExpr(*ORIGIN, fields)
+        is_complete = "size(fields) = size(header) AND NOT array_contains(fields, '')"
+        padded = "zip_with(fields, header, (field, name) -> if(field = '', NULL, field))"
+        return self.records().where("row_no > 0").selectExpr(*ORIGIN, f"if({is_complete}, fields, {padded}) AS fields")
 
     def cells(self) -> DataFrame:
         """One row per record and header name: ``place``, ``name``, the unquoted ``text`` and its ``kind``.
@@ -95,7 +95,7 @@ class CsvFolder:
         The kind is 0 for a gap and in the header line, which is included so that a file without records counts.
         """
         named = self.records().select(*ORIGIN, "fields", F.posexplode_outer("header").alias("place", "name"))
-        texts = named.selectExpr(*ORIGIN, "place", "name", f"{csv_text.unquoted('get(fields, place)')} AS text")
+        texts = named.selectExpr(*ORIGIN, "place", "name", "get(fields, place) AS text")
         is_gap = csv_text.is_gap("text", self.missing_tokens)
         return texts.withColumn("kind", F.expr(f"if(row_no = 0 OR {is_gap}, 0, {csv_text.kind('text')})"))
 
@@ -109,14 +109,16 @@ class CsvFolder:
     def profile(self) -> CsvProfile:
         """Names, types and counts, from one pass over all values. Only a row per column reaches the caller."""
         in_header = F.col("row_no") == 0
-        summaries = self.cells().groupBy("name", F.when(in_header, F.col("file_path")).alias("file_path")).agg(
+        # Values are pooled over all files. Only header lines keep their file, which puts the names in order.
+        header_of = F.when(in_header, F.col("file_path")).otherwise("").alias("file_path")
+        summaries = self.cells().groupBy("name", header_of).agg(
             F.bit_or("kind").alias("kinds"),
             F.count_if(F.col("kind") > 0).alias("n_values"),
             F.count_if(~in_header & (F.col("place") == 0)).alias("n_rows"),
             F.min("place").alias("place"),
         )
         found = summaries.groupBy("name").agg(
-            F.min(F.when(F.col("file_path").isNotNull(), F.struct("file_path", "place"))).alias("first_seen"),
+            F.min(F.when(F.col("file_path") != "", F.struct("file_path", "place"))).alias("first_seen"),
             F.bit_or("kinds").alias("kinds"),
             F.sum("n_values").alias("n_values"),
             F.sum("n_rows").alias("n_rows"),
@@ -163,11 +165,9 @@ class CsvFolder:
                 return first
 
     def with_texts(self, records: DataFrame, count: int, kept: Sequence[str]) -> DataFrame:
-        """The ``kept`` columns and the unquoted fields at the records' ``slots`` as ``c0``, ``c1``...; gaps are null."""
+        """The ``kept`` columns and the fields at the records' ``slots`` as ``c0``, ``c1``...; gaps are null."""
         cells = [f"c{i}" for i in range(count)]
-        texts = records.selectExpr(
-            *kept, *(f"{csv_text.unquoted(f'get(fields, slots[{i}])')} AS {cell}" for i, cell in enumerate(cells))
-        )
+        texts = records.selectExpr(*kept, *(f"get(fields, get(slots, {i})) AS {cell}" for i, cell in enumerate(cells)))
         values = (f"if({csv_text.is_gap(cell, self.missing_tokens)}, NULL, {cell}) AS {cell}" for cell in cells)
         return texts.selectExpr(*kept, *values)
 
@@ -177,7 +177,7 @@ class CsvFolder:
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
-    """One row per record, header lines included: its ``row_no``, the ``record`` as written and its raw ``fields``."""
+    """One row per record, header lines included: its ``row_no``, the ``record`` as written and its ``fields``."""
     kept = blocks.drop("text", "records").columns
     # The outer form keeps Catalyst from adding an emptiness test that would split every text a second time.
     lines = blocks.select(*kept, F.posexplode_outer("records").alias("place", "record"))

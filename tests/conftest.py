@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tableloupe.session import local_session
-from tests.support import TINY_LIMITS, settings
+from tableloupe.session import local_session, settings
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,8 @@ import pytest
 
 from tableloupe.operators import correlation
 from tableloupe.operators.rank_statistics import rank_corr_with_target
-from tests.support import INF, NAN, assert_ordered_rows, assert_rows, settings, table
+from tableloupe.session import settings
+from tests.support import INF, NAN, assert_ordered_rows, assert_rows, table
 
 
 @pytest.fixture(scope="module")

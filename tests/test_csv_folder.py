@@ -6,13 +6,14 @@ import pytest
 
 from tableloupe import limits
 from tableloupe.functions.columns import ColumnError
+from tableloupe.session import settings
 from tableloupe.sources import csv_audit
 from tableloupe.sources.csv_checked import checked_load
 from tableloupe.sources.csv_folder import CsvFolder
 from tableloupe.sources.folders import list_files
 from tests import plain_csv
 from tests.plain_csv import write_folder
-from tests.support import INF, assert_ordered_rows, assert_rows, settings
+from tests.support import INF, assert_ordered_rows, assert_rows
 
 EXPORTS = {
     "a.csv": 'id,x,y\r\n1,NA,"two\r\nlines"\r\n\r\n2,2.5\r\n',

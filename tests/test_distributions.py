@@ -11,7 +11,8 @@ from tableloupe.operators import boxes, histograms, summaries
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.rank_statistics import compare_tables, target_by_quantile
 from tableloupe.operators.trimming import trim_outliers
-from tests.support import INF, NAN, assert_ordered_rows, assert_rows, settings, table
+from tableloupe.session import settings
+from tests.support import INF, NAN, assert_ordered_rows, assert_rows, table
 
 
 def numbers(spark, values):

@@ -13,7 +13,8 @@ from tableloupe.reports import (
     rows,
     rows_sql,
 )
-from tests.support import assert_matches_sql, settings
+from tableloupe.session import settings
+from tests.support import assert_matches_sql
 
 STATED = {
     getattr(reports, name.lower()): sql

@@ -12,7 +12,8 @@ from tableloupe.operators import rows
 from tableloupe.operators.repair import repeated_keys
 from tableloupe.operators.reshape import stats_to_table, union_by_name
 from tableloupe.reports.rows import random_rows_per_neighborhood
-from tests.support import INF, NAN, as_pandas, assert_ordered_rows, assert_rows, settings, table
+from tableloupe.session import settings
+from tests.support import INF, NAN, as_pandas, assert_ordered_rows, assert_rows, table
 
 
 def test_missing_cells_never_match(spark):
