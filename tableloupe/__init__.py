@@ -4,5 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from tableloupe.functions.columns import ColumnError
+from tableloupe.session import local_session
+from tableloupe.sources.csv_folder import CsvFolder
+from tableloupe.study import Study, StudyPlan, study_folder
+
+__all__ = ["ColumnError", "CsvFolder", "Study", "StudyPlan", "local_session", "study_folder"]
+
 # The few Python functions that run inside tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,8 +16,9 @@ from tableloupe.study import FolderStudy, Study, StudyPlan
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    spark = SparkSession.builder.appName("tableloupe").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        options.run(SparkSession.builder.appName("tableloupe").getOrCreate(), options)
+        options.run(spark, options)
     except (FileNotFoundError, ValueError, SparkRuntimeException) as error:
         print(f"tableloupe: {error}", file=sys.stderr)
         return 1

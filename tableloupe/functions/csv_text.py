@@ -57,7 +57,8 @@ def first_record(text: str) -> str:
 
 def ends_inside_quotes(record: str) -> str:
     """Whether a record leaves a quote open, in which case it would swallow a further line."""
-    return f"coalesce(size({records(f'''concat({record}, char(10), 'x')''')}) = 1, false)"
+    followed_by_a_line = rf"concat({record}, ',\nx')"
+    return f"coalesce(size({records(followed_by_a_line)}) = 1, false)"
 
 
 def fields(record: str) -> str:

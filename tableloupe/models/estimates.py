@@ -65,7 +65,7 @@ def amount_quality(estimated: DataFrame, target: str) -> DataFrame:
     both = Distribution.of(melt(pairs, ["known", "error"], number), ["column_no"])
     medians = dict(both.quantiles(median=0.5).select("column_no", "median").collect())
     misses = both.counts.where("column_no = 0").withColumn("value", F.abs(F.col("value") - medians.get(0)))
-    guess = Distribution(misses.groupBy("column_no", "value").agg(F.sum("n").alias("n")), ["column_no"])
+    guess = Distribution(misses.groupBy("value").agg(F.sum("n").alias("n")))
     return guess.quantiles(median=0.5).agg(
         F.zeroifnull(F.max("n")).alias("n"),
         F.lit(medians.get(1)).cast("double").alias("median_error"),
@@ -75,10 +75,8 @@ def amount_quality(estimated: DataFrame, target: str) -> DataFrame:
 
 def chance_quality(estimated: DataFrame, label: str, yes: str, no: str) -> DataFrame:
     """One row on the ``n`` known labels: ``share_yes``, ``mean_probability`` and the exact area under the ROC curve."""
-    rows = estimated.select(
-        F.lit(0).alias("all"), F.col("probability").alias("value"), _outcome(estimated, label, yes, no).alias("outcome")
-    )
-    counts = Distribution.of(rows.dropna(), ["all"], yes=F.sum("outcome"), no=F.sum(1 - F.col("outcome")))
+    rows = estimated.select(F.col("probability").alias("value"), _outcome(estimated, label, yes, no).alias("outcome"))
+    counts = Distribution.of(rows.dropna(), yes=F.sum("outcome"), no=F.sum(1 - F.col("outcome")))
     return counts.cumulative("no").agg(
         F.zeroifnull(F.sum("n")).alias("n"),
         F.expr("sum(yes) / sum(n) AS share_yes"),

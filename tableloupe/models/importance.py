@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, category, number
 from tableloupe.functions.columns import quoted, text_columns
-from tableloupe.limits import TASK_ROWS
 from tableloupe.models.features import MAX_SCORE, clip, fit_scales, fold_of, measure, measure_columns, tamed
 from tableloupe.operators.reshape import for_each_column, melt
 from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
@@ -22,6 +21,9 @@ _ROLES = ["encode", "encode", "train", "train", "test"]
 _PRIOR_ROWS = 10
 # Stands for a gap. It lies below all real values, so that a tree can split gaps off.
 _GAP = -1e300
+# Test rows swap values within random piles of about this size.
+_PILE_ROWS = 500
+_PILES_PER_TASK = 200
 
 
 def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: int = 8, seed: int = 0) -> DataFrame:
@@ -41,19 +43,22 @@ def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
 
     inputs = [F.coalesce(measure(df, name), F.lit(_GAP)) for name in measures]
     inputs += [F.zeroifnull(f"__mean_{i}") for i in range(len(codes))]
+    encoded = _with_code_means(rows, codes).select("__role", "__label", F.array(*inputs))
     examples, sizes = measured_checkpoint(
-        _with_code_means(rows, codes).select("__role", F.col("__label").alias("label"), F.array(*inputs).alias("inputs")),
-        **{role: F.count_if(F.col("__role") == role) for role in ("train", "test")},
+        encoded.toDF("role", "label", "inputs"),
+        n_train=F.count_if(F.col("role") == "train"),
+        n_test=F.count_if(F.col("role") == "test"),
     )
-    figures = small_table(df.sparkSession, [], "column_no int, importance double, model_r_squared double")
+    losses = []
     if names and min(sizes.values()) > 1:
-        training = examples.where("__role = 'train'").withColumn("features", array_to_vector("inputs"))
+        training = examples.where("role = 'train'").withColumn("features", array_to_vector("inputs"))
         forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed).fit(training)
-        variants = _with_one_input_swapped(examples.where("__role = 'test'"), sizes["test"], seed)
+        variants = _with_one_input_swapped(examples.where("role = 'test'"), sizes["n_test"], seed)
         unexplained = F.expr("try_divide(avg(pow(prediction - label, 2)), var_pop(label))")
         lost = dict(forest.transform(variants).groupBy("column_no").agg(unexplained).collect())
         if (baseline := lost.pop(-1)) is not None:
-            figures = small_table(df.sparkSession, [(i, lost[i] - baseline, 1 - baseline) for i in lost], figures.schema.toDDL())
+            losses = [(column_no, share - baseline, 1 - baseline) for column_no, share in lost.items()]
+    figures = small_table(df.sparkSession, losses, "column_no int, importance double, model_r_squared double")
     return ranking(for_each_column(figures, names), -F.col("importance"), "column_name")
 
 
@@ -65,7 +70,8 @@ def _with_code_means(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
     cells = melt(rows.where("__role = 'encode'"), codes, category, label=F.col("__label"))
     shrunk_mean = F.sum("label") / (F.count("*") + _PRIOR_ROWS)
     grouped = cells.groupBy("column_no", F.xxhash64("value").alias("__code"))
-    means = checkpoint(grouped.agg(F.count("*").alias("__rows"), shrunk_mean.alias("mean")))
+    # A code seen once, such as a free text, is as good as unseen.
+    means = checkpoint(grouped.agg(F.count("*").alias("__rows"), shrunk_mean.alias("mean")).where("__rows > 1"))
     for i, name in enumerate(codes):
         own = means.where(F.col("column_no") == i).select("__code", "__rows", F.col("mean").alias(f"__mean_{i}"))
         hashed = encoded.withColumn("__code", F.xxhash64(quoted(name)))
@@ -75,12 +81,12 @@ def _with_code_means(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 def _with_one_input_swapped(examples: DataFrame, n_rows: int, seed: int) -> DataFrame:
     """Each example unchanged (``column_no`` -1), and once per input with that input taken from a random other row."""
-    spark = examples.sparkSession
-    piles = max(min(spark.sparkContext.defaultParallelism, n_rows // 100), n_rows // TASK_ROWS.of(spark)) + 1
+    piles = n_rows // _PILE_ROWS + 1
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, piles // _PILES_PER_TASK)
     shuffled = examples.withColumn("draw", F.rand(seed) * piles).withColumn("pile", F.floor("draw"))
     pile = Window.partitionBy("pile").orderBy("draw")
     donor = F.coalesce(F.lead("inputs").over(pile), F.first("inputs").over(pile))
-    variants = shuffled.repartition(4 * piles, "pile").withColumn("donor", donor)
-    variants = variants.withColumn("column_no", F.expr("explode(sequence(-1, size(inputs) - 1))"))
-    swapped = F.expr("transform(inputs, (own, i) -> if(i = column_no, donor[i], own))")
-    return variants.select("column_no", "label", array_to_vector(swapped).alias("features"))
+    variants = shuffled.repartition(tasks, "pile").withColumn("donor", donor)
+    variants = variants.withColumn("i", F.expr("explode(sequence(-1, size(inputs) - 1))"))
+    swapped = "if(i < 0, inputs, concat(slice(inputs, 1, i), array(donor[i]), slice(inputs, i + 2, size(inputs))))"
+    return variants.select(F.col("i").alias("column_no"), "label", array_to_vector(F.expr(swapped)).alias("features"))

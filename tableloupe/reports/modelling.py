@@ -66,7 +66,9 @@ def estimated_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A price estimate for every row, priced or not. The error on unseen houses is logged beside the median guess's."""
     estimated = estimates.estimate_amount(houses(spark, sf_dir), PRICE, "house_id")
     result = checkpoint(estimated.select("house_id", PRICE, "estimate"))
-    log.info("Price estimates on unseen houses: %s", estimates.amount_quality(result, PRICE).first().asDict())
+    # Judging rounded estimates leaves few distinct values to rank, however many rows there are.
+    quality = estimates.amount_quality(result.withColumn("estimate", F.rint(F.col("estimate") / 100) * 100), PRICE)
+    log.info("Price estimates on unseen houses: %s", quality.first().asDict())
     return result
 
 
@@ -75,7 +77,8 @@ def estimated_central_air(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = ("central_air", "Y", "N")
     estimated = estimates.estimate_chance(houses(spark, sf_dir), *labels, "house_id")
     result = checkpoint(estimated.select("house_id", "central_air", "probability"))
-    log.info("Central air estimates on unseen houses: %s", estimates.chance_quality(result, *labels).first().asDict())
+    rounded = result.withColumn("probability", F.rint(F.col("probability") * 10_000) / 10_000)
+    log.info("Central air estimates on unseen houses: %s", estimates.chance_quality(rounded, *labels).first().asDict())
     return result
 
 

@@ -19,17 +19,15 @@ def inferred_types(folder: CsvFolder) -> DataFrame:
 
 def missing_counts(folder: CsvFolder) -> DataFrame:
     """``column_name``, ``missing_count`` and ``n_rows`` of every column. A file that lacks a column counts as gaps."""
-    n_rows = folder.profile.n_rows
-    rows = [(column.name, n_rows - column.n_values, n_rows) for column in folder.profile.columns]
+    rows = [(name, n_missing, folder.profile.n_rows) for name, n_missing in folder.profile.missing_counts.items()]
     return small_table(folder.spark, rows, "column_name string, missing_count long, n_rows long")
 
 
 def missing_report(folder: CsvFolder) -> DataFrame:
     """The ranked gap report of the stacked files. It comes from the pass that infers types and needs no load."""
-    profile = folder.profile
-    gaps = [profile.n_rows - column.n_values for column in profile.columns]
-    totals = small_table(folder.spark, [(profile.n_rows, gaps)], "n_rows long, gaps array<long>")
-    return rank_gaps(totals, list(profile.types))
+    gaps = folder.profile.missing_counts
+    totals = small_table(folder.spark, [(folder.profile.n_rows, list(gaps.values()))], "n_rows long, gaps array<long>")
+    return rank_gaps(totals, list(gaps))
 
 
 def gap_spellings(folder: CsvFolder) -> DataFrame:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableloupe.functions import csv_text
 from tableloupe.functions.columns import ColumnError
-from tableloupe.sources.csv_folder import ORIGIN, CsvFolder, slots_of, split_records
+from tableloupe.sources.csv_columns import TypedColumns
+from tableloupe.sources.csv_folder import ORIGIN, CsvFolder, split_records
 from tableloupe.stores.parts import Parts
 
 
@@ -52,34 +52,33 @@ def checked_load(folder: CsvFolder, types: Mapping[str, str], key: str, destinat
 
 
 def _verdicts(folder: CsvFolder, types: Mapping[str, str], key: str) -> DataFrame:
+    columns = TypedColumns(types, folder.missing_tokens)
     no_key = F.when(~F.array_contains("header", key), f"its header lacks {key}")
     blocks = folder.blocks.withColumn("flaw", F.coalesce("flaw", no_key))
     # Each block of a bad file passes through as a single line, which keeps its text as it was written.
     is_bad = F.col("flaw").isNotNull()
-    blocks = blocks.withColumns(
-        {"records": F.when(is_bad, F.array(F.make_valid_utf8("text"))).otherwise(F.col("records")), "slots": slots_of(types)}
-    )
-    records = split_records(blocks).where(is_bad | (F.col("row_no") > 0))
-    records = records.withColumn("surplus", F.size("fields") - F.size("header"))
-    texts = folder.with_texts(records, len(types), [*ORIGIN, "start", "flaw", "record", "surplus"])
-    rows = texts.selectExpr("*", *(f"{csv_text.typed(f'c{i}', kind)} AS v{i}" for i, kind in enumerate(types.values())))
+    lines = F.when(is_bad, F.array(F.make_valid_utf8("text"))).otherwise(F.col("records"))
+    records = split_records(blocks.withColumns({"records": lines, **columns.places}))
+    rows = columns.convert(records.where(is_bad | (F.col("row_no") > 0)))
 
+    surplus = F.size("fields") - F.size("header")
     rules = [
         (is_bad, "bad_file", F.col("flaw")),
-        (F.col("surplus") > 0, "too_long", F.format_string("%d more fields than the header", "surplus")),
-        (F.isnull(f"c{list(types).index(key)}"), "no_id", F.lit(f"{key} is missing")),
+        (surplus > 0, "too_long", F.format_string("%d more fields than the header", surplus)),
+        (columns.is_gap(key), "no_id", F.lit(f"{key} is missing")),
     ]
-    for i, (name, kind) in enumerate(types.items()):
-        rules.append((F.expr(f"c{i} IS NOT NULL AND v{i} IS NULL"), "bad_number", F.lit(f"{name} is not a {kind}")))
+    for name, data_type in types.items():
+        is_misfit = columns.value(name).isNull() & ~columns.is_gap(name)
+        rules.append((is_misfit, "bad_number", F.lit(f"{name} is not a {data_type}")))
     status = F.coalesce(*(F.when(applies, status) for applies, status, _ in rules), F.lit("ok"))
     reason = F.coalesce(*(F.when(applies, reason) for applies, _, reason in rules))
     is_ok = F.col("status") == "ok"
-    return rows.withColumns({"status": status, "reason": reason}).select(
+    return rows.withColumn("status", status).select(
         "file_path",
         F.when(is_bad, 0).otherwise(F.col("row_no")),
         F.when(is_bad, F.col("start")),
         "status",
-        "reason",
+        F.when(~is_ok, reason),
         F.when(~is_ok, F.col("record")),
-        *(F.when(is_ok, F.col(f"v{i}")) for i in range(len(types))),
+        *(F.when(is_ok, columns.value(name)) for name in types),
     )

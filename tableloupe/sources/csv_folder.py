@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions import csv_text
 from tableloupe.functions.columns import ColumnError
-from tableloupe.functions.constants import constant_array
 from tableloupe.plans.checkpoints import measured_checkpoint
 from tableloupe.session import case_sensitive_twin
 from tableloupe.sources.csv_blocks import read_blocks
+from tableloupe.sources.csv_columns import TypedColumns
 from tableloupe.sources.folders import DataFile, list_files, manifest, qualified
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,11 @@ class CsvProfile:
     def types(self) -> dict[str, str]:
         return {column.name: column.data_type for column in self.columns}
 
+    @property
+    def missing_counts(self) -> dict[str, int]:
+        """The gaps of each column, which include all records of the files that lack it."""
+        return {column.name: self.n_rows - column.n_values for column in self.columns}
+
 
 class CsvFolder:
     """The CSV files of a folder, listed once. Reading the records of a malformed file fails and names the file."""
@@ -150,9 +155,9 @@ class CsvFolder:
 
     def numbered_columns(self, types: Mapping[str, str]) -> DataFrame:
         """The ``ORIGIN`` and the named, typed columns as ``c0``, ``c1`` and so on, which suits any header names."""
-        texts = self.with_texts(self.records(slots=slots_of(types)).where("row_no > 0"), len(types), ORIGIN)
-        values = (f"{csv_text.typed(f'c{i}', data_type)} AS c{i}" for i, data_type in enumerate(types.values()))
-        return texts.selectExpr(*ORIGIN, *values)
+        columns = TypedColumns(types, self.missing_tokens)
+        records = columns.convert(self.records(**columns.places).where("row_no > 0"))
+        return records.select(*ORIGIN, *(columns.value(name).alias(f"c{i}") for i, name in enumerate(types)))
 
     def first_records(self, types: Mapping[str, str], n: int) -> DataFrame:
         """The first ``n`` rows of :meth:`numbered_columns` by file name and place, from as few files as hold them."""
@@ -164,13 +169,6 @@ class CsvFolder:
             if found["n"] == n or count >= len(self.files):
                 return first
 
-    def with_texts(self, records: DataFrame, count: int, kept: Sequence[str]) -> DataFrame:
-        """The ``kept`` columns and the fields at the records' ``slots`` as ``c0``, ``c1``...; gaps are null."""
-        cells = [f"c{i}" for i in range(count)]
-        texts = records.selectExpr(*kept, *(f"get(fields, get(slots, {i})) AS {cell}" for i, cell in enumerate(cells)))
-        values = (f"if({csv_text.is_gap(cell, self.missing_tokens)}, NULL, {cell}) AS {cell}" for cell in cells)
-        return texts.selectExpr(*kept, *values)
-
     def with_files(self, files: Sequence[DataFile], spark: SparkSession | None = None) -> "CsvFolder":
         """The same folder and rules, for other files or another session."""
         return CsvFolder(spark or self.spark, self.path, missing_tokens=self.missing_tokens, files=files)
@@ -183,9 +181,3 @@ def split_records(blocks: DataFrame) -> DataFrame:
     lines = blocks.select(*kept, F.posexplode_outer("records").alias("place", "record"))
     fields = f"if(flaw IS NULL, {csv_text.fields('record')}, NULL) AS fields"
     return lines.selectExpr(*kept, "first_no + place AS row_no", "record", fields).where("row_no >= 0")
-
-
-def slots_of(names: Iterable[str]) -> Column:
-    """Where each name stands in a block's header, counted from 0; -1 if the header lacks it."""
-    wanted = constant_array(names, "string")
-    return F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))

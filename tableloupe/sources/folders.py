@@ -57,3 +57,9 @@ def is_data_file(name: str, pattern: str) -> bool:
 def manifest(spark: SparkSession, files: Iterable[DataFile]) -> DataFrame:
     """A listing as a table of ``file_path`` within the folder and ``size_bytes``."""
     return small_table(spark, files, "file_path string, size_bytes long")
+
+
+def files_not_in(seen: DataFrame, files: Iterable[DataFile]) -> list[DataFile]:
+    """The listed files whose names a table does not hold in its ``file_path`` column."""
+    unseen = manifest(seen.sparkSession, files).join(seen, "file_path", "left_anti")
+    return [DataFile(*row) for row in unseen.collect()]

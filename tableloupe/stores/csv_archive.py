@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableloupe.functions import csv_text
 from tableloupe.plans.small import small_table
 from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
-from tableloupe.sources.folders import DataFile, list_files, manifest
+from tableloupe.sources.folders import files_not_in, list_files
 from tableloupe.stores.parts import Parts
 
 _LEDGER = "file_path string, size_bytes long, load_no long"
@@ -31,7 +31,9 @@ class CsvArchive:
 
     def sync(self, folder: str | os.PathLike, pattern: str = "*.csv") -> int:
         """Load the files whose names are not in the ledger yet, and return how many there were."""
-        files = self._unseen(list_files(self._spark, folder, pattern))
+        files = list_files(self._spark, folder, pattern)
+        if self._ledger.last_number():
+            files = files_not_in(self.loaded_files(), files)
         if not files:
             return 0
         source = CsvFolder(self._spark, folder, files=files)
@@ -67,9 +69,3 @@ class CsvArchive:
         last_load = self._ledger.last_number()
         rows = self._columns.read([last_load]).collect() if last_load else []
         return {name: kinds for _, name, kinds in sorted(rows)}
-
-    def _unseen(self, files: list[DataFile]) -> list[DataFile]:
-        if not self._ledger.last_number():
-            return files
-        unseen = manifest(self._spark, files).join(self.loaded_files(), "file_path", "left_anti")
-        return [DataFile(*row) for row in unseen.collect()]

@@ -11,6 +11,11 @@ from tableloupe.operators.moments import merge_moments, moment_aggregates, pears
 from tableloupe.operators.reshape import for_each_column, melt
 from tableloupe.stores.parts import Parts
 
+_STATE = """
+    delivery string, column_name string, n_rows long, n_present long, n_finite long, total double,
+    min_value double, max_value double, n long, mean_x double, mean_y double, sxx double, syy double, sxy double
+"""
+
 
 class StoredProfile:
     """Counts, means, extremes and correlations with a target, for a table that arrives in named deliveries.
@@ -20,20 +25,17 @@ class StoredProfile:
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, target: str):
-        self._versions = Parts(spark, path)
+        self._versions = Parts(spark, path, _STATE)
         self._target = target
 
     def update(self, delivery: str, rows: DataFrame) -> None:
         """Take in a delivery, in place of an earlier one of the same name."""
-        state = self._statistics(rows).withColumn("delivery", F.lit(delivery))
-        if self._versions.last_number():
-            state = state.unionByName(self._versions.latest().where(F.col("delivery") != delivery))
-        self._versions.write(state.repartition(1))
+        others = self._versions.latest().where(F.col("delivery") != delivery)
+        state = others.unionByName(self._statistics(rows).withColumn("delivery", F.lit(delivery)))
+        self._versions.write(state.coalesce(1))
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries taken in so far."""
-        if not self._versions.last_number():
-            return []
         return sorted(name for (name,) in self._versions.latest().select("delivery").distinct().collect())
 
     def read(self) -> DataFrame:

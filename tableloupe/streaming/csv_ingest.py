@@ -1,6 +1,7 @@
 """Watching a folder and appending the records of arriving CSV files to a typed table."""
 
 import os
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableloupe.functions.columns import quoted
+from tableloupe.session import settings
 from tableloupe.sources.csv_folder import CsvFolder
-from tableloupe.sources.folders import DataFile, is_data_file, list_files, open_folder, qualified
+from tableloupe.sources.folders import DataFile, files_not_in, is_data_file, list_files, open_folder, qualified
 from tableloupe.streaming.job import StreamJob
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class CsvIngest:
     """Appends ``file_path``, ``row_no`` and the declared columns of every record, matched by header name.
@@ -28,33 +32,43 @@ class CsvIngest:
         self._batches, self._underscored = job.parts("table", schema), job.parts("underscored", schema)
 
     def start(self, files_per_batch: int = 10_000) -> StreamingQuery:
-        source = self._job.spark.readStream.format("binaryFile")
-        source = source.schema("path string, modificationTime timestamp, length long, content binary")
+        """Start the stream, or resume it where it stopped."""
         # A recursive listing switches off partition discovery, which a subfolder such as year=2025 would set off.
-        arrivals = source.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        arrivals = self._job.spark.readStream.load(self._folder, "binaryFile", _FILE_SCHEMA, **options)
         self._store_underscored()
-        return self._job.start(arrivals.load(self._folder).select("path", "length").writeStream.foreachBatch(self._store))
+        return self._job.start(arrivals.select("path", "length").writeStream.foreachBatch(self._store))
+
+    def run(self) -> None:
+        """Run the stream until it ends, which by default is when it has stored all that has arrived."""
+        spark = self._job.spark
+        # Left alone, Spark starts a task for each file of a batch just to look up its size.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        with settings(spark, listing):
+            self.start().awaitTermination()
 
     def table(self) -> DataFrame:
         """The records stored so far."""
         return self._batches.read().union(self._underscored.read())
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
+        by_folder = defaultdict(list)
+        for path, size in arrivals.collect():
+            folder, name = path.rsplit("/", 1)
+            by_folder[folder].append(DataFile(name, size))
         root = open_folder(self._folder)[1]
-        places = [(*path.rsplit("/", 1), size) for path, size in arrivals.collect()]
-        at_top = {parent for parent in {parent for parent, _, _ in places} if open_folder(parent)[1] == root}
-        files = [DataFile(name, size) for parent, name, size in places if parent in at_top]
-        self._batches.write(self._records([file for file in files if is_data_file(file.name, self._pattern)]), batch_id + 1)
+        at_top = [file for folder, files in by_folder.items() if open_folder(folder)[1] == root for file in files]
+        self._batches.write(self._records(at_top), batch_id + 1)
         self._store_underscored()
 
     def _store_underscored(self) -> None:
         """Spark's listing hides names that start with an underscore, so those are sought at each start and batch."""
-        files = [file for file in list_files(self._job.spark, self._folder, "_*") if is_data_file(file.name, self._pattern)]
-        if files:
-            stored = {name for (name,) in self._underscored.read().select("file_path").distinct().collect()}
-            records = self._records([file for file in files if file.name not in stored])
+        if files := list_files(self._job.spark, self._folder, "_*"):
+            stored = self._underscored.read().select("file_path").distinct()
+            records = self._records(files_not_in(stored, files))
             if not records.isEmpty():
                 self._underscored.write(records)
 
     def _records(self, files: list[DataFile]) -> DataFrame:
-        return CsvFolder(self._job.spark, self._folder, files=files).select(self._types, with_origin=True)
+        data_files = [file for file in files if is_data_file(file.name, self._pattern)]
+        return CsvFolder(self._job.spark, self._folder, files=data_files).select(self._types, with_origin=True)

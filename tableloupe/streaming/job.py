@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tableloupe.session import settings
 from tableloupe.sources.folders import qualified
 from tableloupe.stores.parts import Parts
 
@@ -86,11 +87,6 @@ class StreamJob:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream with this job's checkpoint and trigger."""
         # A query copies the session's settings when it starts, so the defaults need to hold only for that moment.
-        unset = [key for key in _STATE_DEFAULTS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, _STATE_DEFAULTS[key])
+        unset = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        with settings(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**self._trigger).start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)

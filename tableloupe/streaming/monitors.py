@@ -4,7 +4,8 @@
 copies are dropped, so only the keys of rows that matter are remembered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,16 @@ from tableloupe.plans.small import small_table
 from tableloupe.streaming.job import StreamJob, first_deliveries
 
 
+@dataclass(frozen=True)
+class EventTimes:
+    """A feed's two time columns, the hours between them beyond which a row is late, and a name for the event's day."""
+
+    happened_at: str
+    received_at: str
+    late_after_hours: int = 720
+    day: str = "day"
+
+
 def track_missing(job: StreamJob, feed: DataFrame) -> StreamingQuery:
     """Publish the ranked gap report of all delivered rows, copies included. The state is a single row."""
     return job.publish(feed.agg(*gap_totals(feed, feed.columns)), lambda totals: rank_gaps(totals, feed.columns))
@@ -57,35 +68,33 @@ def track_histogram(
 
 
 def track_daily_means(
-    job: StreamJob,
-    feed: DataFrame,
-    key: str,
-    by: str,
-    names: Sequence[str],
-    happened_at: str,
-    received_at: str,
-    late_after_hours: int = 720,
+    job: StreamJob, feed: DataFrame, key: str, by: str, means: Mapping[str, str], times: EventTimes
 ) -> StreamingQuery:
-    """Publish, per ``day`` of ``happened_at`` and group, ``n`` timely rows, ``n_late`` others and ``mean_<name>``.
+    """Publish, per day and group, ``n`` timely rows, ``n_late`` others, and the mean of each column in ``means``.
 
-    A row is late if it was received more than the given hours after it happened; it is counted, however old its day
-    is, but left out of the means. First deliveries must come in the order of ``received_at``, give or take a day,
-    which keeps the state at a day's keys plus one row per day and group.
+    ``means`` maps result names to columns. A late row is counted, however old its day is, but left out of the means.
+    First deliveries must come in order of receipt, give or take a day, which keeps the state at a day's keys plus
+    one row per day and group.
     """
-    usable = feed.where(is_present(feed, by) & is_present(feed, happened_at))
-    rows = first_deliveries(_narrowed(usable, key, by, happened_at, received_at, *names), key, arrives_by=received_at)
-    is_late = column(rows, received_at) > column(rows, happened_at) + F.expr(f"INTERVAL {late_after_hours:d} HOURS")
-    days = rows.groupBy(column(rows, happened_at).cast("date").alias("day"), column(rows, by)).agg(
+    usable = feed.where(is_present(feed, by) & is_present(feed, times.happened_at))
+    narrow = _narrowed(usable, key, by, times.happened_at, times.received_at, *means.values())
+    rows = first_deliveries(narrow, key, arrives_by=times.received_at)
+    happened_at = column(rows, times.happened_at)
+    is_late = column(rows, times.received_at) > happened_at + F.expr(f"INTERVAL {times.late_after_hours:d} HOURS")
+    days = rows.groupBy(happened_at.cast("date").alias(times.day), column(rows, by)).agg(
         F.count_if(~is_late).alias("n"),
         F.count_if(is_late).alias("n_late"),
-        *(F.avg(F.when(~is_late, number(rows, name))).alias(f"mean_{name}") for name in names),
+        *(F.avg(F.when(~is_late, number(rows, name))).alias(heading) for heading, name in means.items()),
     )
     return job.publish(days)
 
 
-def announce_matches(job: StreamJob, feed: DataFrame, key: str, condition: Column) -> StreamingQuery:
-    """Append each row that meets the condition, once."""
-    return job.append(first_deliveries(feed.where(condition), key))
+def announce_matches(
+    job: StreamJob, feed: DataFrame, key: str, condition: Column, shown: Sequence[str] | None = None
+) -> StreamingQuery:
+    """Append each row that meets the condition, once: its key and the ``shown`` columns, by default all."""
+    matches = _narrowed(feed.where(condition), key, *(feed.columns if shown is None else shown))
+    return job.append(first_deliveries(matches, key))
 
 
 def announce_outliers(

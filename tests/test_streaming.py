@@ -89,7 +89,8 @@ def test_daily_means_revise_old_days_and_count_late_reports(job):
         [first, (4, "a", 20, sold, sold + limit), (5, "a", None, sold, sold + limit)],
         [first, (6, "a", 99, sold, sold + limit + timedelta(minutes=1)), (7, "b", 5, sold - 9 * limit, sold + limit)],
     ]
-    start = partial(monitors.track_daily_means, key="id", by="g", names=["y"], happened_at="sold", received_at="got")
+    times = monitors.EventTimes(happened_at="sold", received_at="got")
+    start = partial(monitors.track_daily_means, key="id", by="g", means={"mean_y": "y"}, times=times)
     for rows in deliveries:
         deliver(job, start, rows, "id long, g string, y double, sold timestamp_ntz, got timestamp_ntz", None)
     assert_rows(job.published(), [(date(2025, 1, 1), "a", 3, 1, 15), (date(2024, 4, 6), "b", 0, 1, None)])
