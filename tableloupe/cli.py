@@ -2,9 +2,9 @@
 
 import argparse
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -13,13 +13,16 @@ from tableloupe.sources import csv_audit
 from tableloupe.sources.csv_folder import CsvFolder
 from tableloupe.study import FolderStudy, Study, StudyPlan
 
+_PRINTED_ROWS = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. A fault in the input or the options is reported in one line and gives exit status 1."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("tableloupe").config("spark.ui.enabled", "false").getOrCreate()
     try:
         options.run(spark, options)
-    except (FileNotFoundError, ValueError, SparkRuntimeException) as error:
+    except (FileNotFoundError, ValueError, AnalysisException, SparkRuntimeException) as error:
         print(f"tableloupe: {error}", file=sys.stderr)
         return 1
     return 0
@@ -28,12 +31,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableloupe", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    study, audit, load = (commands.add_parser(run.__name__.strip("_"), help=run.__doc__) for run in _COMMANDS)
-    for command, run in zip((study, audit, load), _COMMANDS):
-        command.set_defaults(run=run)
-        command.add_argument("source", help="folder of CSV files")
-        command.add_argument("--pattern", default="*.csv", help="which files to read (default: %(default)s)")
 
+    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(run=run)
+        added.add_argument("source", help="folder of CSV files")
+        added.add_argument("--pattern", default="*.csv", help="which files to read (default: %(default)s)")
+        return added
+
+    study = command("study", _study, "gaps, histogram, correlations, box plot, selected rows and group means")
     study.add_argument("--parquet", action="store_true", help="the source is a Parquet table instead")
     study.add_argument("--target", required=True, help="the numeric column to study")
     study.add_argument("--box-by", required=True, help="the column whose values each get a box plot")
@@ -42,18 +48,21 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--where", action="append", default=[], metavar="COLUMN=VALUE", help="and that match this")
     study.add_argument("--bins", type=int, default=60, help="number of histogram bins (default: %(default)s)")
     study.add_argument("--output", help="write the results to this folder as Parquet instead of printing them")
+
+    command("audit", _audit, "header layouts, copies, types, type conflicts and gaps of the files")
+
+    load = command("load", _load, "stack the files into one typed Parquet table")
     load.add_argument("output", help="the Parquet table to create")
     return parser
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
-    """gaps, histogram, correlations, box plot, selected rows and group means"""
-    source = spark.read.parquet(options.source) if options.parquet else CsvFolder(spark, options.source, options.pattern)
-    typed = source if options.parquet else source.load()
-    conditions = (condition.partition("=") for condition in options.where)
-    matching = {name: _as_type(text, type_of(typed, name)) for name, _, text in conditions}
-    plan = StudyPlan(options.target, options.box_by, options.mean_by, options.above, matching, options.bins)
-    study = Study(source, plan) if options.parquet else FolderStudy(source, plan)
+    if options.parquet:
+        table = spark.read.parquet(options.source)
+        study = Study(table, _plan(options, table))
+    else:
+        folder = CsvFolder(spark, options.source, options.pattern)
+        study = FolderStudy(folder, _plan(options, folder.load()))
     if options.output:
         study.write(options.output)
     else:
@@ -61,10 +70,10 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """header layouts, types, type conflicts and gaps of the files"""
     folder = CsvFolder(spark, options.source, options.pattern)
     audits = (
         csv_audit.header_layouts,
+        csv_audit.copied_files,
         csv_audit.inferred_types,
         csv_audit.type_conflicts,
         csv_audit.missing_report,
@@ -74,13 +83,19 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """stack the files into one typed Parquet table"""
     folder = CsvFolder(spark, options.source, options.pattern)
     folder.load().write.parquet(options.output)
     print(f"Wrote {folder.profile.n_rows} rows and {len(folder.profile.columns)} columns to {options.output}")
 
 
-_COMMANDS = (_study, _audit, _load)
+def _plan(options: argparse.Namespace, table: DataFrame) -> StudyPlan:
+    matching = {}
+    for condition in options.where:
+        name, equals, text = condition.partition("=")
+        if not equals:
+            raise ValueError(f"--where takes COLUMN=VALUE, not {condition!r}")
+        matching[name] = _as_type(text, type_of(table, name))
+    return StudyPlan(options.target, options.box_by, options.mean_by, options.above, matching, options.bins)
 
 
 def _as_type(text: str, data_type: T.DataType) -> str | float | bool:
@@ -94,4 +109,4 @@ def _as_type(text: str, data_type: T.DataType) -> str | float | bool:
 def _print(results: Mapping[str, DataFrame]) -> None:
     for name, result in results.items():
         print(name.replace("_", " ").capitalize())
-        result.show(100, truncate=40)
+        result.show(_PRINTED_ROWS, truncate=40)

@@ -105,7 +105,7 @@ def _newton_sums(
 
 
 def _add_rows(sums: np.ndarray, x: np.ndarray, on: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> None:
-    """Add rows given as dense inputs ``x`` and as the places ``on`` of their indicators, which are never spelled out."""
+    """Add rows given as dense inputs ``x`` and as the places ``on`` of their indicators."""
     side, weighted = len(sums), x * curvatures
     sums[: len(x), : len(x)] += np.triu(weighted @ x.T)
     sums[: len(x), -1] += x @ residuals

@@ -63,7 +63,7 @@ def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
 
 
 def _with_code_means(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The training and test rows with ``__mean_<i>``: the mean label of their code among the rows set aside for that."""
+    """The training and test rows with ``__mean_<i>``: the mean label of their code among the other rows."""
     encoded = rows.where("__role <> 'encode'")
     if not codes:
         return encoded

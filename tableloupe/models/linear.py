@@ -92,9 +92,9 @@ def stepwise_selection(df: DataFrame, target: str, candidates: Sequence[str], st
 
 
 def principal_components(df: DataFrame, names: Sequence[str], count: int = 3) -> DataFrame:
-    """The strongest eigenvectors of the correlation matrix: ``component``, ``column_name``, ``loading``, ``variance_pct``.
+    """The strongest eigenvectors of the correlation matrix, each signed so that its largest entry is positive.
 
-    Each is signed so that its largest entry is positive. There are no rows if a column is constant.
+    Gives ``component``, ``column_name``, ``loading`` and ``variance_pct``. There are no rows if a column is constant.
     """
     scatter = Scatter.of(df, names)
     rows = []

@@ -95,8 +95,12 @@ def _seed_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 
 def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
-    squares = ((f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centre)) for centre in centres.tolist())
-    return F.array(*(F.expr(" + ".join(terms)) for terms in squares))
+    """An array with a row's squared distance from each centre."""
+    distances = []
+    for centre in centres.tolist():
+        offsets = [f"({axis} - {at!r}D)" for axis, at in zip(axes, centre)]
+        distances.append(F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets)))
+    return F.array(*distances)
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:

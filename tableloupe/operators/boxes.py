@@ -7,12 +7,12 @@ but never inside the box.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, category, finite, is_present, number
 from tableloupe.functions.columns import column, name_at, numeric_columns, quoted
-from tableloupe.operators.distribution import Distribution
+from tableloupe.operators.distribution import Distribution, holds_quantile
 from tableloupe.operators.reshape import for_each_column, melt
 from tableloupe.plans.lookup import Lookup
 
@@ -104,14 +104,13 @@ def box_stats_per_category(df: DataFrame, name: str, categories: Sequence[str],
 def outliers_per_column(df: DataFrame, reach: float = 1.5) -> DataFrame:
     """Per integer, float or decimal column: ``n``, its fences, and ``n_low`` and ``n_high`` values beyond them."""
     names = numeric_columns(df, booleans=False)
-    distribution = Distribution.of(melt(df, names, finite).where(F.col("value").isNotNull()), ["column_no"])
-    fences_per_column = F.broadcast(with_fences(distribution.quantiles(q1=0.25, q3=0.75), reach).drop("n"))
-    figures = distribution.counts.join(fences_per_column, "column_no").groupBy("column_no").agg(
-        F.sum("n").alias("n"),
-        F.max("lower_fence").alias("lower_fence"),
-        F.max("upper_fence").alias("upper_fence"),
-        _count_where(F.col("value") < F.col("lower_fence"), "n").alias("n_low"),
-        _count_where(F.col("value") > F.col("upper_fence"), "n").alias("n_high"),
+    cells = melt(df, names, finite).where(F.col("value").isNotNull())
+    quartiles = Distribution.zoomed(cells, ["column_no"], holds_quantile([0.25, 0.75])).quantiles(q1=0.25, q3=0.75)
+    fences_per_column = F.broadcast(with_fences(quartiles, reach))
+    figures = cells.join(fences_per_column, "column_no").groupBy("column_no").agg(
+        *(F.first(figure).alias(figure) for figure in ("n", "lower_fence", "upper_fence")),
+        F.count_if(F.col("value") < F.col("lower_fence")).alias("n_low"),
+        F.count_if(F.col("value") > F.col("upper_fence")).alias("n_high"),
     )
     return for_each_column(figures, names, zero=["n", "n_low", "n_high"])
 
@@ -135,9 +134,5 @@ def _box_figures(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(F.max(figure).alias(figure) for figure in ("n", *QUARTILES)),
         F.least(F.min(F.when(~low, value)), F.max("q1")).alias("lower_whisker"),
         F.greatest(F.max(F.when(~high, value)), F.max("q3")).alias("upper_whisker"),
-        _count_where(low | high, "times").alias("n_outliers"),
+        F.sum(F.when(low | high, F.col("times")).otherwise(0)).alias("n_outliers"),
     )
-
-
-def _count_where(condition: Column, frequency: str) -> Column:
-    return F.sum(F.when(condition, F.col(frequency)).otherwise(0))

@@ -46,7 +46,10 @@ def corr_by_group(df: DataFrame, target: str, by: str) -> DataFrame:
     names = numeric_columns(df, exclude=[target, by])
     moments = target_moments(df.where(is_present(df, by)), target, names, key=column(df, by))
     return moments.select(
-        F.col("key").alias(by), name_at(names).alias("column_name"), pearson().alias("corr"), F.col("n").alias("n_pairs")
+        F.col("key").alias(by),
+        name_at(names).alias("column_name"),
+        pearson().alias("corr"),
+        F.col("n").alias("n_pairs"),
     )
 
 

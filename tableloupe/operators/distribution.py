@@ -7,14 +7,13 @@ then the sum of the earlier slices plus a running total inside one slice.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableloupe.functions.bins import locate
+from tableloupe.functions.predicates import any_of
 from tableloupe.limits import TASK_ROWS
 from tableloupe.plans.checkpoints import measured_checkpoint
 from tableloupe.plans.lookup import Lookup
@@ -23,6 +22,11 @@ from tableloupe.plans.lookup import Lookup
 _SLICES_PER_TASK_LIMIT = 8
 # Expected number of cut points over all groups is at most this, which bounds each group's list of them.
 _MAX_CUTS = 65_536
+# The values in a stretch differ by at most this share of their size.
+_STRETCH_WIDTH = 0.002
+# No positive, finite double has a logarithm this far from zero.
+_LOG_OFFSET = 750
+_LAST_STRETCH = round(2 * _LOG_OFFSET / _STRETCH_WIDTH)
 
 
 class Distribution:
@@ -41,8 +45,25 @@ class Distribution:
     @classmethod
     def of(cls, values: DataFrame, keys: Sequence[str] = (), **aggregates: Column) -> "Distribution":
         """Count the rows of ``values`` per key and ``value``, optionally with further aggregates."""
-        extra = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return cls(values.groupBy(*keys, "value").agg(F.count("*").alias("n"), *extra), keys)
+        return cls(values.groupBy(*keys, "value").agg(*_count_and(aggregates)), keys)
+
+    @classmethod
+    def zoomed(cls, values: DataFrame, keys: Sequence[str], matters: Column, **aggregates: Column) -> "Distribution":
+        """Like :meth:`of`, but with single values only where they matter, for columns in which few values repeat.
+
+        A first scan counts narrow stretches of the number line, and ``matters`` picks some by their
+        :meth:`cumulative` counts. A second scan counts the values inside those, and no others are shuffled. Every
+        other stretch stays one row, which runs from its smallest ``value`` to its ``highest``.
+        """
+        figures = _count_and({"highest": F.max("value"), **aggregates})
+        rows = values.withColumn("stretch", _stretch_of(F.col("value")))
+        coarse = cls(rows.groupBy(*keys, "stretch").agg(F.min("value").alias("value"), *figures), keys)
+
+        picked = coarse.cumulative().where(matters).where("value < highest")
+        opened = Lookup(picked.select(*keys, "stretch", F.col("n").alias("size")), [*keys, "stretch"], weight="size")
+        inside = opened.attach(rows).groupBy(*keys, "value").agg(*figures)
+        outside = opened.attach(coarse.counts, "left").where("size IS NULL")
+        return cls(inside.union(outside.select(*inside.columns)), keys)
 
     @property
     def finite_counts(self) -> DataFrame:
@@ -50,33 +71,25 @@ class Distribution:
         return self.counts.where(F.abs("value") < math.inf)
 
     def cumulative(self, *weights: str) -> DataFrame:
-        """The finite counts with ``<weight>_below``, summed over the group's smaller values, and ``<weight>_total``."""
-        return self._cumulative(weights or ("n",), lambda slices: slices)
+        """The finite counts with ``<weight>_below``, summed over the group's smaller values, and ``<weight>_total``.
+
+        The weights are columns of the counts, by default just ``n``.
+        """
+        return self._cumulative(weights or ["n"], needed_slices=F.lit(True))
 
     def quantiles(self, **probabilities: float) -> DataFrame:
         """Per group: ``n`` and each named quantile, interpolated linearly at position p * (n - 1) counted from 0."""
-        places = {name: (F.col("n_total") - 1) * float(p) for name, p in probabilities.items()}
-
-        def holding_a_place(slices: DataFrame) -> DataFrame:
-            first, after = F.col("n_before"), F.col("n_before") + F.col("n_within")
-            tests = ((first <= F.ceil(place)) & (F.floor(place) < after) for place in places.values())
-            return slices.where(reduce(or_, tests, first.isNull()))
-
-        def interpolated(place: Column) -> Column:
-            low, high = (F.max(F.when(F.col("n_below") <= cut(place), F.col("value"))) for cut in (F.floor, F.ceil))
-            return low + (high - low) * F.max(place - F.floor(place))
-
-        ranked = self._cumulative(["n"], holding_a_place)
-        figures = (interpolated(place).alias(name) for name, place in places.items())
-        return ranked.groupBy(*self.keys).agg(F.max("n_total").alias("n"), *figures)
+        needed_slices = F.isnull("n_before") | holds_quantile(probabilities.values(), "n_before", "n_within")
+        figures = (_interpolated(p).alias(name) for name, p in probabilities.items())
+        return self._cumulative(["n"], needed_slices).groupBy(*self.keys).agg(F.max("n_total").alias("n"), *figures)
 
     def median(self) -> float | None:
         """The median of a distribution without keys, or None if it has no finite value."""
         return next((row.median for row in self.quantiles(median=0.5).collect()), None)
 
-    def _cumulative(self, weights: Sequence[str], choose_slices: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _cumulative(self, weights: Sequence[str], needed_slices: Column) -> DataFrame:
         sliced = self.size > TASK_ROWS.of(self.counts.sparkSession)
-        rows = choose_slices(self._slices(weights)) if sliced else self.finite_counts
+        rows = self._slices(weights).where(needed_slices) if sliced else self.finite_counts
         in_order = Window.partitionBy(*self.keys, *(["slice"] if sliced else [])).orderBy("value")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,13 +111,35 @@ class Distribution:
 
         within = (F.sum(weight).alias(f"{weight}_within") for weight in weights)
         totals = placed.where(F.col("cuts").isNotNull()).groupBy(*self.keys, "slice").agg(*within)
-        group = Window.partitionBy(*self.keys)
+        group, sums = Window.partitionBy(*self.keys), {}
         for weight in weights:
             size = F.col(f"{weight}_within")
-            totals = totals.withColumns(
-                {
-                    f"{weight}_before": F.sum(size).over(group.orderBy("slice")) - size,
-                    f"{weight}_total": F.sum(size).over(group),
-                }
-            )
-        return Lookup(totals, [*self.keys, "slice"]).attach(placed.drop("cuts"), "left")
+            sums[f"{weight}_before"] = F.sum(size).over(group.orderBy("slice")) - size
+            sums[f"{weight}_total"] = F.sum(size).over(group)
+        return Lookup(totals.withColumns(sums), [*self.keys, "slice"]).attach(placed.drop("cuts"), "left")
+
+
+def holds_quantile(probabilities: Iterable[float], first: str = "n_below", size: str = "n") -> Column:
+    """Whether the ``size`` positions from ``first`` on include one that a quantile of ``n_total`` values needs."""
+    places = map(_place_of, probabilities)
+    return any_of(F.expr(f"{first} <= ceil({place}) AND floor({place}) < {first} + {size}") for place in places)
+
+
+def _interpolated(probability: float) -> Column:
+    place = _place_of(probability)
+    low, high = (F.expr(f"max(if(n_below <= {rounded}({place}), value, NULL))") for rounded in ("floor", "ceil"))
+    return low + (high - low) * F.expr(f"max({place} - floor({place}))")
+
+
+def _place_of(probability: float) -> str:
+    return f"(n_total - 1) * {float(probability)!r}D"
+
+
+def _stretch_of(value: Column) -> Column:
+    """The number of the stretch that a value lies in. Zero, null and each infinity have one of their own."""
+    steps = F.least((F.log(F.abs(value)) + _LOG_OFFSET) / _STRETCH_WIDTH, F.lit(_LAST_STRETCH))
+    return F.coalesce((F.signum(value) * steps).cast("int"), F.lit(_LAST_STRETCH + 1))
+
+
+def _count_and(aggregates: dict[str, Column]) -> list[Column]:
+    return [F.count("*").alias("n"), *(aggregate.alias(name) for name, aggregate in aggregates.items())]

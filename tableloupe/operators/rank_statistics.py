@@ -48,11 +48,14 @@ def target_by_quantile(df: DataFrame, target: str, names: Sequence[str], bands:
 
     Equal values share a band, so some bands may be absent. Also gives ``n``, ``min_value`` and ``max_value``.
     """
-    counts = Distribution.of(target_pairs(df, target, names), ["column_no"], target_sum=F.sum("target")).cumulative()
-    figures = counts.groupBy("column_no", F.expr(f"1 + ({bands:d} * n_below) div n_total").alias("band")).agg(
+    first_band = F.expr(f"1 + ({bands:d} * n_below) div n_total")
+    last_band = F.expr(f"1 + ({bands:d} * (n_below + n - 1)) div n_total")
+    pairs = target_pairs(df, target, names)
+    distribution = Distribution.zoomed(pairs, ["column_no"], first_band < last_band, target_sum=F.sum("target"))
+    figures = distribution.cumulative().groupBy("column_no", first_band.alias("band")).agg(
         F.sum("n").alias("n"),
         F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        F.max("highest").alias("max_value"),
         (F.sum("target_sum") / F.sum("n")).alias("mean_target"),
     )
     return figures.select(name_at(names).alias("column_name"), *figures.columns[1:])

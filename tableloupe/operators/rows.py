@@ -40,7 +40,8 @@ def with_position(ordered: DataFrame) -> DataFrame:
     A row's position is its place in its partition plus the sizes of the partitions before it. The table is
     checkpointed first because a sort may draw other partition bounds each time it runs.
     """
-    placed = checkpoint(ordered.withColumns({"__part": F.spark_partition_id(), "__id": F.monotonically_increasing_id()}))
+    places = {"__part": F.spark_partition_id(), "__id": F.monotonically_increasing_id()}
+    placed = checkpoint(ordered.withColumns(places))
     parts = sorted(placed.groupBy("__part").agg(F.min("__id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in parts), initial=1)
     shifts = [(part, start - first_id) for (part, first_id, _), start in zip(parts, starts)]

@@ -1,18 +1,16 @@
-"""Summaries per column and per category."""
+"""Summaries per column and per group."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.arithmetic import percent, weighted_mean
-from tableloupe.functions.cells import all_finite, category, finite, is_present, number
-from tableloupe.functions.columns import column, name_at, numeric_columns, quoted
+from tableloupe.functions.cells import all_finite, finite, is_present, number
+from tableloupe.functions.columns import column, numeric_columns, quoted
 from tableloupe.operators.boxes import QUARTILES
-from tableloupe.operators.distribution import Distribution
+from tableloupe.operators.distribution import Distribution, holds_quantile
 from tableloupe.operators.reshape import for_each_column, melt
-from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.plans.lookup import Lookup
 
 
@@ -28,27 +26,32 @@ def group_mean(df: DataFrame, by: str) -> DataFrame:
 
 
 def column_summary(df: DataFrame) -> DataFrame:
-    """Per numeric column: counts of finite, missing and infinite cells, mean, spread, extremes and exact quartiles.
-
-    The table is scanned once; everything else works on the counts per distinct value.
-    """
+    """Per numeric column: counts of finite, missing and infinite cells, mean, spread, extremes and exact quartiles."""
     names = numeric_columns(df)
-    distribution = Distribution.of(melt(df, names, number), ["column_no"])
+    distribution = Distribution.zoomed(
+        melt(df, names, number),
+        ["column_no"],
+        matters=holds_quantile(QUARTILES.values()),
+        centre=F.expr("if(min(value) < max(value), avg(value), min(value))"),
+        variance=F.expr("if(min(value) < max(value), var_pop(value), 0)"),
+    )
     quartiles_per_column = F.broadcast(distribution.quantiles(**QUARTILES).drop("n"))
     counts = distribution.counts.join(quartiles_per_column, "column_no", "left")
-    value, times = finite(counts, "value"), F.col("n")
+    is_finite = all_finite(counts, "value")
+    times = F.when(is_finite, F.col("n"))
     # The median lies within one standard deviation of the mean, so sums taken around it do not cancel.
-    offset = value - F.col("median")
-    n, shift = F.sum(F.when(value.isNotNull(), times)), weighted_mean(offset, times)
+    offset = F.col("centre") - F.col("median")
+    n, shift = F.sum(times), weighted_mean(offset, times)
+    squares = F.sum((F.col("variance") + offset * offset) * times) - n * shift * shift
     figures = counts.groupBy("column_no").agg(
         n.alias("n"),
-        F.sum(F.when(F.col("value").isNull(), times)).alias("n_missing"),
-        F.sum(F.when(F.abs("value") == math.inf, times)).alias("n_infinite"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing"),
+        F.sum(F.when(F.abs("value") == math.inf, F.col("n"))).alias("n_infinite"),
         (F.max("median") + shift).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(offset * offset * times) - n * shift * shift, n - 1)).alias("stddev"),
-        F.min(value).alias("min_value"),
+        F.sqrt(F.try_divide(squares, n - 1)).alias("stddev"),
+        F.min(F.when(is_finite, F.col("value"))).alias("min_value"),
         *(F.max(quartile).alias(quartile) for quartile in QUARTILES),
-        F.max(value).alias("max_value"),
+        F.max(F.when(is_finite, F.col("highest"))).alias("max_value"),
     )
     return for_each_column(figures, names, zero=["n", "n_missing", "n_infinite"])
 
@@ -63,61 +66,3 @@ def percent_of_total(df: DataFrame, name: str, by: str) -> DataFrame:
     return groups.attach(keyed, "left").select(
         *map(quoted, df.columns), percent(value, "__sum").alias("group_pct"), percent(value, overall).alias("total_pct")
     )
-
-
-def category_profile(df: DataFrame, target: str, names: Sequence[str]) -> DataFrame:
-    """For each ``category`` of each named column: ``n_rows``, ``row_pct``, and count and mean of the finite target."""
-    cells = melt(df, names, category, target=finite(df, target)).where(F.col("value").isNotNull())
-    figures = cells.groupBy("column_no", "value").agg(
-        F.count("*").alias("n_rows"), F.count("target").alias("n_target"), F.avg("target").alias("mean_target")
-    )
-    return figures.select(
-        name_at(names).alias("column_name"),
-        F.col("value").alias("category"),
-        "n_rows",
-        percent("n_rows", df.agg(F.count("*")).scalar()).alias("row_pct"),
-        "n_target",
-        "mean_target",
-    )
-
-
-def category_strength(df: DataFrame, target: str, names: Sequence[str]) -> DataFrame:
-    """Per named column: ``n``, ``n_categories`` and ``eta_squared``, the share of the target's variance it explains."""
-    cells = melt(df.where(all_finite(df, target)), names, category, target=number(df, target))
-    categories = cells.where(F.col("value").isNotNull()).groupBy("column_no", "value").agg(
-        F.count("*").alias("n"),
-        F.avg("target").alias("mean"),
-        (F.var_pop("target") * F.count("*")).alias("within"),
-        F.min("target").alias("low"),
-        F.max("target").alias("high"),
-    )
-    categories = checkpoint(categories.drop("value"))
-    mean_per_column = categories.groupBy("column_no").agg(weighted_mean(F.col("mean"), F.col("n")).alias("overall"))
-    between = F.expr("sum(n * (mean - overall) * (mean - overall))")
-    figures = categories.join(F.broadcast(mean_per_column), "column_no").groupBy("column_no").agg(
-        F.sum("n").alias("n"),
-        F.count("*").alias("n_categories"),
-        F.when(F.min("low") < F.max("high"), F.try_divide(between, between + F.sum("within"))).alias("eta_squared"),
-    )
-    return for_each_column(figures, names, zero=["n", "n_categories"])
-
-
-def threshold_crosstab(df: DataFrame, target: str, threshold: float, rows: str, columns: str) -> DataFrame:
-    """Cross two code columns, with totals: ``n``, ``mean_target``, and ``n_above`` and ``above_pct`` for a threshold.
-
-    ``level`` is 'cell', 'row', 'column' or 'total', and a code that the level sums over is null. The totals are
-    rolled up from the cells, so each input row is aggregated once.
-    """
-    value = number(df, target)
-    usable = df.where(all_finite(df, target) & is_present(df, rows) & is_present(df, columns))
-    cells = usable.groupBy(column(df, rows).alias("r"), column(df, columns).alias("c")).agg(
-        F.count("*").alias("size"), F.sum(value).alias("sum"), F.count_if(value > threshold).alias("above")
-    )
-    figures = cells.cube("r", "c").agg(
-        F.get(F.lit(["cell", "row", "column", "total"]), F.grouping_id().cast("int")).alias("level"),
-        F.sum("size").alias("n"),
-        (F.sum("sum") / F.sum("size")).alias("mean_target"),
-        F.sum("above").alias("n_above"),
-        percent(F.sum("above"), F.sum("size")).alias("above_pct"),
-    )
-    return figures.select("level", F.col("r").alias(rows), F.col("c").alias(columns), *figures.columns[3:])

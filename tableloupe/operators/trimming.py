@@ -68,7 +68,8 @@ def _trim_across_tasks(values: Distribution, reach: float) -> Iterator[DataFrame
     for n_passes in count():
         if values.size == 0:
             return
-        fences = Lookup(with_fences(values.quantiles(q1=0.25, q3=0.75), reach).withColumnRenamed("n", "n_start"), ["key"])
+        quartiles = values.quantiles(q1=0.25, q3=0.75).withColumnRenamed("n", "n_start")
+        fences = Lookup(with_fences(quartiles, reach), ["key"])
         sizes = sizes or fences
         fenced = fences.attach(values.counts)
         state = fenced.groupBy("key").agg(

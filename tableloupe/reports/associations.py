@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite
 from tableloupe.functions.columns import numeric_columns
-from tableloupe.operators import correlation, missing, rank_statistics, rows, summaries
+from tableloupe.operators import categories, correlation, missing, rank_statistics, rows
 from tableloupe.reports.housing import CODE_COLUMNS, PRICE, houses, inspection_items, inspections
 
 
@@ -39,7 +39,13 @@ def price_per_decile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_variance_per_code(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of the price variance that each code column explains, since correlations skip text."""
-    return summaries.category_strength(houses(spark, sf_dir), PRICE, CODE_COLUMNS)
+    return categories.category_strength(houses(spark, sf_dir), PRICE, CODE_COLUMNS)
+
+
+def code_associations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How strongly each two code columns go together. Blocks are left out, being too small to tell from chance."""
+    codes = [name for name in CODE_COLUMNS if name != "block_code"]
+    return categories.category_associations(houses(spark, sf_dir), codes)
 
 
 def house_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:

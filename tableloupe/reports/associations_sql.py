@@ -66,6 +66,22 @@ PRICE_VARIANCE_PER_CODE = f"""
           FROM (SELECT sale_price AS y, {cells(HOUSE_CODES)} FROM {FINITELY_PRICED}) WHERE x IS NOT NULL)
     GROUP BY ALL"""
 
+CODE_ASSOCIATIONS = f"""
+    WITH codes AS MATERIALIZED (
+        SELECT row_no, {cells(HOUSE_CODES, but=["block_code"])}
+        FROM (SELECT *, row_number() OVER () AS row_no FROM houses)),
+    observed AS (
+        SELECT a.column_name AS column_x, b.column_name AS column_y, a.x, b.x AS y, count(*) AS n
+        FROM codes a JOIN codes b ON a.row_no = b.row_no AND a.column_name < b.column_name
+        WHERE a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY ALL)
+    SELECT column_x, column_y, sum(n)::BIGINT AS n_pairs,
+           sqrt(greatest(sum(n * n / margins) - 1, 0) / nullif(least(count(DISTINCT x), count(DISTINCT y)) - 1, 0))
+               AS cramers_v
+    FROM (SELECT *, sum(n) OVER (PARTITION BY column_x, column_y, x) * sum(n) OVER (PARTITION BY column_x, column_y, y)
+                        AS margins
+          FROM observed)
+    GROUP BY column_x, column_y"""
+
 HOUSE_CORRELATION_MATRIX = _matrix(PRICED, HOUSE_NUMBERS)
 
 INSPECTION_CORRELATION_PAIRS = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableloupe.operators import boxes, histograms, missing, rank_statistics, summaries, trimming
+from tableloupe.operators import boxes, categories, histograms, missing, rank_statistics, summaries, trimming
 from tableloupe.reports.housing import CODE_COLUMNS, EXPENSIVE, PRICE, TABLE_STUDY, houses, listings
 from tableloupe.study import Study
 
@@ -72,13 +72,18 @@ def zone_means(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_per_code(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Frequency and mean price of every category of every code column."""
-    profile = summaries.category_profile(houses(spark, sf_dir), PRICE, CODE_COLUMNS)
+    profile = categories.category_profile(houses(spark, sf_dir), PRICE, CODE_COLUMNS)
     return profile.withColumnsRenamed({"n_target": "n_priced", "mean_target": "mean_price"})
 
 
+def misspelled_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The codes, such as 'y' beside 'Y', that split a box plot or a group mean and slip through the filter."""
+    return categories.spelling_variants(houses(spark, sf_dir), CODE_COLUMNS)
+
+
 def expensive_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean price and share of expensive sales by zoning class and central air, with totals whose codes are ''."""
-    table = summaries.threshold_crosstab(houses(spark, sf_dir), PRICE, EXPENSIVE, "ms_zoning", "central_air")
+    table = categories.threshold_crosstab(houses(spark, sf_dir), PRICE, EXPENSIVE, "ms_zoning", "central_air")
     table = table.replace({"row": "zone", "column": "air"}, subset="level").fillna("")
     return table.toDF("level", "ms_zoning", "central_air", "n", "mean_price", "n_expensive", "expensive_pct")
 

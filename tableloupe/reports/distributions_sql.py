@@ -105,6 +105,14 @@ PRICE_PER_CODE = f"""
     FROM (SELECT {finite("sale_price")} AS y, {cells(HOUSE_CODES)} FROM houses)
     WHERE x IS NOT NULL GROUP BY column_name, x"""
 
+MISSPELLED_CODES = f"""
+    SELECT *, first(spelling) OVER usual_first AS usual_spelling, first(n_rows) OVER usual_first AS n_usual
+    FROM (SELECT column_name, x AS spelling, count(*) AS n_rows
+          FROM (SELECT {cells(HOUSE_CODES)} FROM houses) GROUP BY ALL)
+    WINDOW usual_first AS (
+        PARTITION BY column_name, lower(nfc_normalize(trim(spelling))) ORDER BY n_rows DESC, spelling)
+    QUALIFY spelling <> usual_spelling"""
+
 EXPENSIVE_SHARE = f"""
     SELECT ['cell', 'zone', 'air', 'total'][grouping(zone_code, air_code) + 1] AS level,
            coalesce(zone_code, '') AS ms_zoning, coalesce(air_code, '') AS central_air,

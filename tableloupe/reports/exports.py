@@ -8,6 +8,7 @@ from tableloupe.reports.housing import EXPORT_COLUMNS, EXPORT_STUDY, export_type
 from tableloupe.sources import csv_audit
 from tableloupe.sources.csv_checked import checked_load
 from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
+from tableloupe.sources.folders import list_files
 from tableloupe.study import study_folder
 
 log = logging.getLogger(__name__)
@@ -35,4 +36,5 @@ def export_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def checked_uploads(spark: SparkSession, folder: str, destination: str) -> DataFrame:
     """Store the good records of hand-edited files and quarantine the rest; return what became of each."""
     declared = export_types("Id", "MSZoning", "CentralAir", "LotArea", "SalePrice")
-    return with_table_names(checked_load(CsvFolder(spark, folder), declared, "Id", destination).outcomes())
+    uploads = CsvFolder(spark, folder, files=list_files(spark, folder))
+    return with_table_names(checked_load(uploads, declared, "Id", destination).outcomes())

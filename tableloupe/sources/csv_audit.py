@@ -7,8 +7,9 @@ from tableloupe.functions import csv_text
 from tableloupe.functions.columns import name_at
 from tableloupe.operators.missing import rank_gaps
 from tableloupe.plans.checkpoints import checkpoint
+from tableloupe.plans.lookup import Lookup
 from tableloupe.plans.small import ranking, small_table
-from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
+from tableloupe.sources.csv_folder import ORIGIN, CsvFolder, split_records
 
 
 def inferred_types(folder: CsvFolder) -> DataFrame:
@@ -81,6 +82,22 @@ def type_conflicts(folder: CsvFolder) -> DataFrame:
     return per_column.where(F.size("types") > 1).select("column_name", F.inline("types"))
 
 
+def copied_files(folder: CsvFolder) -> DataFrame:
+    """The files with the same records and header as an earlier one, whose ``n_records`` a load would count again.
+
+    Gives ``file_path`` and the file it is a ``copy_of``. Line ends, blank lines and byte order marks do not matter.
+    A file's fingerprint combines 128 bits per numbered record, so it adds up over blocks in any order.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "row_no", "record")) for seed in (1, 2))
+    files = split_records(folder.blocks).groupBy("file_path").agg(
+        F.array(*halves).alias("fingerprint"), F.max("row_no").alias("n_records")
+    )
+    files = checkpoint(files.where("n_records > 0"))
+    originals = files.groupBy("fingerprint").agg(F.min("file_path").alias("copy_of"), F.count("*").alias("n_files"))
+    repeated = Lookup(originals.where("n_files > 1"), ["fingerprint"], weight="n_files")
+    return repeated.attach(files).where("file_path <> copy_of").select("file_path", "copy_of", "n_records")
+
+
 def preview(folder: CsvFolder, n: int = 5) -> DataFrame:
     """The first ``n`` records in load order, as one row per record and column of any header.
 

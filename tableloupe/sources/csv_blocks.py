@@ -8,7 +8,7 @@ summarises each piece under both assumptions. Windows over those summaries then
 where each block's first record starts and how many records precede it.
 """
 
-import codecs
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -135,8 +135,10 @@ def _with_bytes(ranges: DataFrame, folder: str, files: Sequence[DataFile]) -> Da
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:
     """The first line start at or after ``offset``, or the end of the file. A byte order mark is stepped over."""
-    if offset == 0:
-        return len(codecs.BOM_UTF8) if file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
+    if offset <= len(BOM_UTF8) and file.read_at(len(BOM_UTF8), 0) == BOM_UTF8:
+        return len(BOM_UTF8)
+    if offset in (0, file.size()):
+        return offset
     position = offset - 1
     while position < file.size():
         ahead = file.read_at(16 * 1024, position)

@@ -53,7 +53,10 @@ class CsvProfile:
 
 
 class CsvFolder:
-    """The CSV files of a folder, listed once. Reading the records of a malformed file fails and names the file."""
+    """The CSV files of a folder, listed once. Reading the records of a malformed file fails and names the file.
+
+    It is an error if no file matches ``pattern``. A listing passed as ``files`` is taken as it is, even if empty.
+    """
 
     def __init__(
         self,

@@ -59,7 +59,7 @@ class CsvArchive:
         kinds = self._kinds()
         types = {name: csv_text.column_type(found) for name, found in kinds.items()} if types is None else types
         stored = {name: f"c{place}" for place, name in enumerate(kinds)}
-        schema = ", ".join(["file_path string, row_no long, load_no long", *(f"{cell} string" for cell in stored.values())])
+        schema = "file_path string, row_no long, load_no long" + "".join(f", {cell} string" for cell in stored.values())
         records = Parts(self._spark, self._records.folder, schema).read(loads)
         values = (csv_text.typed(stored.get(name, "string(NULL)"), data_type) for name, data_type in types.items())
         return records.selectExpr(*ORIGIN, "load_no", *values).toDF(*ORIGIN, "load_no", *types)

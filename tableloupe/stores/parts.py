@@ -35,7 +35,7 @@ class Parts:
         return next(self._finished(), (0, None))[0]
 
     def write(self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as the part with this number, by default the next one. Numbers must rise: a repeat is skipped."""
+        """Write ``df`` as the part with this number, by default the next. Numbers must rise: a repeat is skipped."""
         last = self.last_number()
         number = last + 1 if number is None else number
         if number > last:

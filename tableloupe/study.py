@@ -175,11 +175,14 @@ class FolderStudy(Study):
 
     def figures(self) -> DataFrame:
         """The figures of :meth:`Study.figures`, plus count and percentage of the gaps of each column that has any."""
-        gaps = (_listed(self.missing_report, name, F.col("column_name"), name) for name in ("missing_count", "missing_pct"))
+        sections = ("missing_count", "missing_pct")
+        gaps = (_listed(self.missing_report, name, F.col("column_name"), name) for name in sections)
         return reduce(DataFrame.union, gaps, super().figures())
 
 
-def study_folder(spark: SparkSession, folder: str | os.PathLike, plan: StudyPlan, pattern: str = "*.csv") -> FolderStudy:
+def study_folder(
+    spark: SparkSession, folder: str | os.PathLike, plan: StudyPlan, pattern: str = "*.csv"
+) -> FolderStudy:
     """Load and study the matching files of a folder. Fails if there are none or the plan does not fit them."""
     return FolderStudy(CsvFolder(spark, folder, pattern), plan)
 

@@ -29,7 +29,7 @@ class PlainFile:
 
 
 def parse(text: str) -> PlainFile:
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\N{BOM}")
     lines, fields, line_start, at, in_quotes, at_field_start = [], [""], 0, 0, False, True
     while at <= len(text):
         char, step = text[at : at + 1], 1

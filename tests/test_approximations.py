@@ -90,7 +90,8 @@ def test_kendall_on_the_houses(spark, data_dir):
     frame = as_pandas(data_dir / "sf0.001", "houses")
     result = screening.approx_price_concordance(spark, str(data_dir / "sf0.001")).collect()
     assert len(result) == 16
-    expected = [(name, *plain_tau(frame[name].astype(float).to_numpy(), frame.sale_price.to_numpy())) for name, *_ in result]
+    prices = frame.sale_price.to_numpy()
+    expected = [(name, *plain_tau(frame[name].astype(float).to_numpy(), prices)) for name, *_ in result]
     assert_rows(result, expected, tolerance=0.01)
 
 
@@ -117,7 +118,8 @@ def test_screened_correlations(spark, data_dir, copies, sample_rows, tolerance):
     names = sorted(inspection_items(forms))
     frame = as_pandas(data_dir / "sf0.1", "house_inspections")[names].astype(float).replace([INF, -INF], NAN)
     exact = (frame - frame.median()).corr()
-    copied = forms.selectExpr(*names, f"explode(sequence({copies} * inspection_id, {copies} * (inspection_id + 1) - 1))")
+    new_ids = f"sequence({copies} * inspection_id, {copies} * (inspection_id + 1) - 1)"
+    copied = forms.selectExpr(*names, f"explode({new_ids})")
     expected = [(x, y, None if np.isnan(exact[x][y]) else exact[x][y]) for x in names for y in names if x < y]
     assert_rows(approx_corr_pairs(copied, names, "col", sample_rows), expected, tolerance=tolerance)
 

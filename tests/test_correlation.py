@@ -60,13 +60,16 @@ def test_rank_correlations_agree_with_pandas_ranks(spark, awkward, either_plan):
 
 
 def test_ranking_breaks_ties_by_name_and_puts_undefined_last(spark):
-    df = spark.range(0, 343, 1, 7).selectExpr("id AS y", "1D AS flat", "id * 0.1D AS z", "id * 7 AS a", "id < 100 AS low")
+    df = spark.range(0, 343, 1, 7).selectExpr(
+        "id AS y", "1D AS flat", "id * 0.1D AS z", "id * 7 AS a", "id < 100 AS low"
+    )
     ranked = correlation.corr_with_target(df, "y").select("column_name", "position")
     assert_ordered_rows(ranked, [("low", 1), ("a", 2), ("y", 3), ("z", 4), ("flat", 5)])
 
 
 def test_groups_keep_their_rows_for_columns_without_pairs(spark):
-    df = table(spark, "g string, x long, y double", [("a", 1, 1), ("a", 2, 3), ("b", None, 1), ("c", 1, NAN), (None, 1, 1)])
+    values = [("a", 1, 1), ("a", 2, 3), ("b", None, 1), ("c", 1, NAN), (None, 1, 1)]
+    df = table(spark, "g string, x long, y double", values)
     assert_rows(correlation.corr_by_group(df, "y", "g"), [("a", "x", 1.0, 2), ("b", "x", None, 0)])
 
 
@@ -78,7 +81,8 @@ def test_an_outlier_can_make_a_correlation(spark):
 
 def test_chains_of_links_form_one_group(spark):
     turns = np.linspace(0, 2 * np.pi, 100, endpoint=False)
-    frame = pd.DataFrame({name: np.sin(turns + 0.5 * step) for step, name in enumerate("dbca")} | {"e": np.sin(2 * turns)})
+    chain = {name: np.sin(turns + 0.5 * step) for step, name in enumerate("dbca")}
+    frame = pd.DataFrame(chain | {"e": np.sin(2 * turns)})
     frame["c"] *= -1
     expected = [("a", "a", 4, 1), ("b", "a", 4, 2), ("c", "a", 4, 2), ("d", "a", 4, 1), ("e", "e", 1, 0)]
     assert_rows(correlation.correlated_groups(as_table(spark, frame)), expected)

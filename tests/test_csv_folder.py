@@ -17,7 +17,7 @@ from tests.support import INF, assert_ordered_rows, assert_rows
 
 EXPORTS = {
     "a.csv": 'id,x,y\r\n1,NA,"two\r\nlines"\r\n\r\n2,2.5\r\n',
-    "b.csv": '﻿\n"id","y","x"\n3,"a ""b"", c",7\n  \n3,,"N/A"',
+    "b.csv": '\N{BOM}\n"id","y","x"\n3,"a ""b"", c",7\n  \n3,,"N/A"',
     "c.csv": "id,only here\n",
     "d.csv": "",
     "e.csv": "id,x,y\n4,null,None\n",
@@ -32,9 +32,10 @@ def exports(spark, tmp_path):
 def random_texts(count: int, seed: int) -> dict[str, str]:
     """Deliberately garbled files, dense in everything that the rules give a meaning to."""
     pieces = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\n\n", "\r\n", "\r", " ", "a", "é🏡", "7", "NA", "\\"]
-    headers = ["Id,a,b,c,d,e,f,g,h\n", '﻿ \r\n"Id","a\nb",c,d,e,f,g\r\n', "a,Id\n", ""]
+    headers = ["Id,a,b,c,d,e,f,g,h\n", '\N{BOM} \r\n"Id","a\nb",c,d,e,f,g\r\n', "a,Id\n", "\N{BOM}Id,a,c\n", ""]
     draw = random.Random(seed)
-    return {f"{i}.csv": draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randrange(60))) for i in range(count)}
+    texts = (draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(count))
+    return {f"{i}.csv": text for i, text in enumerate(texts)}
 
 
 def test_listing_takes_data_files_only(spark, tmp_path):
@@ -189,13 +190,22 @@ def test_type_conflicts(exports):
     assert_rows(csv_audit.type_conflicts(exports), [("x", "double", 1, "a.csv"), ("x", "bigint", 1, "b.csv")])
 
 
+def test_copies_are_found_whatever_their_line_ends(spark, tmp_path, either_plan):
+    text = "a,b\n" + "".join(f"{i},{i}\n" for i in range(20))
+    texts = {"1.csv": text, "2.csv": "\N{BOM}" + text.replace("\n", "\r\n\n"), "3.csv": text + "0,0\n0,0\n"}
+    texts |= {"4.csv": "a\n1\n2", "5.csv": "a\n2\n1", "6.csv": "a\n", "7.csv": "a\n"}
+    assert_rows(csv_audit.copied_files(CsvFolder(spark, write_folder(tmp_path, texts))), [("2.csv", "1.csv", 20)])
+
+
 def test_preview_reaches_past_files_without_records(spark, tmp_path, either_plan):
-    texts = {f"{i:02}.csv": "a\n" for i in range(20)} | {"B.csv": "a\n1", "a.csv": "a\nNA\n" + "3\n" * 20, "é.csv": "b\n"}
+    texts = {f"{i:02}.csv": "a\n" for i in range(20)}
+    texts |= {"B.csv": "a\n1", "a.csv": "a\nNA\n" + "3\n" * 20, "é.csv": "b\n"}
+    first = [("B.csv", 1, "1"), ("a.csv", 1, None), ("a.csv", 2, "3")]
     assert_rows(
         csv_audit.preview(CsvFolder(spark, write_folder(tmp_path, texts)), 3),
         [
             (position, name, path, row_no, field if name == "a" else None)
-            for position, (path, row_no, field) in enumerate([("B.csv", 1, "1"), ("a.csv", 1, None), ("a.csv", 2, "3")], 1)
+            for position, (path, row_no, field) in enumerate(first, 1)
             for name in "ab"
         ],
     )

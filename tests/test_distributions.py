@@ -1,13 +1,14 @@
 """Histograms, quantiles, box plots and summaries."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tableloupe import limits
-from tableloupe.operators import boxes, histograms, summaries
+from tableloupe.operators import boxes, categories, histograms, summaries
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.rank_statistics import compare_tables, target_by_quantile
 from tableloupe.operators.trimming import trim_outliers
@@ -24,7 +25,8 @@ def filled_bins(df):
 
 
 def test_a_value_on_an_edge_belongs_to_the_upper_bin(spark):
-    assert filled_bins(histograms.histogram(numbers(spark, [0, 31 * (1 / 60), 1, NAN, None]), "x")) == {0: 1, 31: 1, 59: 1}
+    df = numbers(spark, [0, 31 * (1 / 60), 1, NAN, None])
+    assert filled_bins(histograms.histogram(df, "x")) == {0: 1, 31: 1, 59: 1}
 
 
 @pytest.mark.parametrize(("values", "low", "high", "counts"), [([5, 5, 5], 4.5, 5.5, {30: 3}), ([None], 0, 1, {})])
@@ -48,11 +50,13 @@ def test_an_infinite_value_has_no_histogram(spark, values):
 @given(st.lists(st.integers(-300, 300).map(lambda n: n / 10), min_size=1, max_size=200), st.integers(1, 70))
 def test_histogram_agrees_with_numpy(spark, values, bins):
     counts, edges = np.histogram(values, bins)
-    assert_ordered_rows(histograms.histogram(numbers(spark, values), "x", bins), zip(range(bins), edges, edges[1:], counts))
+    result = histograms.histogram(numbers(spark, values), "x", bins)
+    assert_ordered_rows(result, zip(range(bins), edges, edges[1:], counts))
 
 
 def test_histograms_per_group_and_column(spark):
-    df = table(spark, "g string, x double, none long", [("a", 0, None), ("a", 4, None), ("b", 1, None), ("b", INF, None)])
+    values = [("a", 0, None), ("a", 4, None), ("b", 1, None), ("b", INF, None)]
+    df = table(spark, "g string, x double, none long", values)
     per_group = [("a", 0, 0, 2, 1, 50), ("a", 1, 2, 4, 1, 50), ("b", 0, 0, 2, 1, 100), ("b", 1, 2, 4, 0, 0)]
     assert_rows(histograms.histogram_by_group(df, "x", "g", 2), per_group)
     per_column = [("x", 0, 0, 2, 2), ("x", 1, 2, 4, 1), ("none", 0, 0, 0.5, 0), ("none", 1, 0.5, 1, 0)]
@@ -63,12 +67,13 @@ def test_histograms_per_group_and_column(spark):
 
 def test_quantiles_and_ranks_agree_with_numpy_under_skew(spark, either_plan):
     random = np.random.default_rng(1)
-    groups = {"hot": random.normal(1e8, 1, 3000), "ties": random.integers(0, 40, 900) ** 3.0, "one": np.array([-0.0, 0.0])}
+    groups = {"hot": random.normal(1e8, 1, 3000), "ties": random.integers(0, 40, 900) ** 3.0}
+    groups["one"] = np.array([-0.0, 0.0])
     groups |= {f"small {i}": random.normal(size=i + 1) for i in range(30)}
-    rows = table(spark, "key string, value double", [(key, value) for key, values in groups.items() for value in values])
+    rows = table(spark, "key string, value double", [(key, value) for key in groups for value in groups[key]])
     distribution = Distribution.of(rows, ["key"])
     probabilities = {"least": 0, "third": 1 / 3, "median": 0.5, "most": 1}
-    expected = [(key, len(values), *np.quantile(values, list(probabilities.values()))) for key, values in groups.items()]
+    expected = [(key, len(groups[key]), *np.quantile(groups[key], list(probabilities.values()))) for key in groups]
     assert_rows(distribution.quantiles(**probabilities), expected, tolerance=1e-15)
     for key, value, n, below, total in distribution.cumulative().collect():
         assert (n, below, total) == ((groups[key] == value).sum(), (groups[key] < value).sum(), len(groups[key]))
@@ -88,7 +93,8 @@ def test_box_figures(spark, values, figures):
 
 
 def test_outliers_keep_their_copies_and_skip_rows_without_a_group(spark, either_plan):
-    values = [(1.0, x) for x in [-50, *range(20), 90, 90, INF]] + [(key, x) for key in (None, NAN) for x in [1] * 9 + [99]]
+    values = [(1.0, x) for x in [-50, *range(20), 90, 90, INF]]
+    values += [(key, x) for key in (None, NAN) for x in [1] * 9 + [99]]
     df = table(spark, "n double, q1 double", values)
     assert_rows(boxes.box_outliers(df, "q1", "n"), [(1, -50, "low"), (1, 90, "high"), (1, 90, "high")])
 
@@ -111,8 +117,30 @@ def test_summaries_of_odd_columns(spark):
     assert_rows(boxes.outliers_per_column(df), fences)
 
 
+def test_summaries_and_deciles_agree_with_pandas_at_any_magnitude(spark, either_plan):
+    random = np.random.default_rng(4)
+    frame = pd.DataFrame(
+        {
+            "crowded": random.normal(-100, 1, 2002),
+            "narrow": 1e8 + random.random(2002),
+            "tiny": random.normal(5e-100, 1e-101, 2002),
+            "signed": np.round(random.normal(0, 300, 2002)) * 1e100,
+        }
+    )
+    df = table(spark, ", ".join(f"{name} double" for name in frame), frame.to_numpy().tolist())
+    summary = summaries.column_summary(df).drop("n_missing", "n_infinite").toPandas().set_index("column_name")
+    np.testing.assert_allclose(summary.loc[frame.columns], frame.describe().T, rtol=1e-9)
+
+    expected = []
+    for name in frame:
+        for band, rows in frame.groupby(1 + 10 * (frame[name].rank(method="min") - 1) // len(frame)):
+            expected.append((name, band, len(rows), rows[name].min(), rows[name].max(), rows.crowded.mean()))
+    assert_rows(target_by_quantile(df, "crowded", df.columns), expected)
+
+
 def test_group_means(spark):
-    values = [(2, True, INF), (2, False, 1), (1, None, INF), (1, None, -INF), (3, True, NAN), (None, True, 1), (NAN, True, 1)]
+    values = [(2, True, INF), (2, False, 1), (1, None, INF), (1, None, -INF), (3, True, NAN)]
+    values += [(None, True, 1), (NAN, True, 1)]
     means = summaries.group_mean(table(spark, "key double, means boolean, x double", values), "key")
     assert means.columns == ["key", "means", "x"]
     assert_ordered_rows(means, [(1, None, None), (2, 0.5, INF), (3, 1.0, None)])
@@ -120,17 +148,11 @@ def test_group_means(spark):
 
 def test_shares_of_totals(spark, either_plan):
     df = table(spark, "g string, x double", [("a", 1), ("a", 3), ("a", INF), ("zero", 2), ("zero", -2), (None, 4)])
-    expected = [("a", 1, 25, 12.5), ("a", 3, 75, 37.5), ("a", INF, None, None), ("zero", 2, None, 25), ("zero", -2, None, -25)]
+    expected = [("a", 1, 25, 12.5), ("a", 3, 75, 37.5), ("a", INF, None, None)]
+    expected += [("zero", 2, None, 25), ("zero", -2, None, -25)]
     assert_rows(summaries.percent_of_total(df, "x", "g"), [*expected, (None, 4, None, 50)])
 
 
-def test_strength_of_categories(spark):
-    values = [("a", 1, "p", None, 0.1), ("a", 1, "q", None, 0.1), ("b", 1, None, None, 3), ("b", 1, None, None, 3)]
-    df = table(spark, "all string, one long, flat string, none string, y double", values)
-    expected = [("all", 4, 2, 1.0), ("one", 4, 1, 0.0), ("flat", 2, 2, None), ("none", 0, 0, None)]
-    assert_rows(summaries.category_strength(df, "y", df.columns[:-1]), expected)
-
-
 def test_equal_values_share_a_band(spark):
     df = table(spark, "x double, y double", [(1, 1), (1, 2), (1, 3), (2, 10), (None, 0), (3, NAN)])
     assert_rows(target_by_quantile(df, "y", ["x"]), [("x", 1, 3, 1, 1, 2), ("x", 8, 1, 2, 2, 10)])
@@ -162,7 +184,8 @@ def test_trimming_agrees_with_a_plain_loop(spark, task_rows):
 
 def test_a_table_without_usable_rows(spark):
     df = numbers(spark, [None])
-    for operator in (boxes.box_stats, boxes.approx_box_stats, boxes.box_outliers, histograms.histogram_by_group, trim_outliers):
+    box_operators = (boxes.box_stats, boxes.approx_box_stats, boxes.box_outliers)
+    for operator in (*box_operators, histograms.histogram_by_group, trim_outliers):
         assert_rows(operator(df, "x", "g"), [])
-    assert_rows(summaries.threshold_crosstab(df, "x", 0, "g", "g"), [])
+    assert_rows(categories.threshold_crosstab(df, "x", 0, "g", "g"), [])
     assert_rows(boxes.box_stats_per_category(df, "x", ["g"]), [])

@@ -12,7 +12,8 @@ SCHEMA = "x double, `t.u` string, list array<int>, y long"
 
 @pytest.fixture
 def gappy(spark):
-    return table(spark, SCHEMA, [(INF, "", [None], 1), (None, "NaN", None, 3), (NAN, None, [], 8), (1, None, [1], None)])
+    values = [(INF, "", [None], 1), (None, "NaN", None, 3), (NAN, None, [], 8), (1, None, [1], None)]
+    return table(spark, SCHEMA, values)
 
 
 def test_only_null_and_nan_are_missing(gappy):

@@ -70,7 +70,9 @@ def test_multivariate_outliers(spark, folder):
 
 
 def test_constant_and_dependent_columns(spark):
-    df = spark.range(30).selectExpr("id AS a", "0.1D * id + 7 AS twin", "id * id AS b", "0.1D AS flat", "sin(id) + id AS y")
+    df = spark.range(30).selectExpr(
+        "id AS a", "0.1D * id + 7 AS twin", "id * id AS b", "0.1D AS flat", "sin(id) + id AS y"
+    )
     assert_rows(linear.linear_model(df, "y", ["a", "twin"]), [])
     assert_rows(linear.linear_model(df, "y", ["a", "flat"]), [])
     assert_rows(linear.linear_model(df.limit(3), "y", ["a", "b"]), [])
@@ -85,7 +87,8 @@ def test_constant_and_dependent_columns(spark):
 def test_segments_beat_price_bands(spark, folder):
     names = ["living_area", "quality", "year_built", "sale_price"]
     result = modelling.house_classes(spark, str(folder)).toPandas()
-    assert_rows(result[["house_id", *names]].to_numpy().tolist(), complete(folder, names).reset_index().to_numpy().tolist())
+    usable = complete(folder, names).reset_index()
+    assert_rows(result[["house_id", *names]].to_numpy().tolist(), usable.to_numpy().tolist())
     points = (result[names] - result[names].mean()) / result[names].std()
     means = points.groupby(result.segment).mean()
     assert list(means.index) == [1, 2, 3, 4, 5, 6] and means.sale_price.is_monotonic_increasing
@@ -112,7 +115,8 @@ def test_price_estimates_beat_the_median(spark, folder):
     frame = result.toPandas()
     assert frame.estimate.between(0, INF, inclusive="neither").all()
     priced = frame.dropna()
-    error, guess = ((priced.sale_price - other).abs().median() for other in (priced.estimate, priced.sale_price.median()))
+    error = (priced.sale_price - priced.estimate).abs().median()
+    guess = (priced.sale_price - priced.sale_price.median()).abs().median()
     assert error <= 0.7 * guess
     assert_rows(estimates.amount_quality(result, "sale_price"), [(len(priced), error, guess)])
 
@@ -154,9 +158,8 @@ def test_estimates_with_little_or_nothing_to_learn_from(spark):
 
 
 def test_drivers_include_curved_joint_and_coded_effects(spark):
-    inputs = spark.range(6000).selectExpr(
-        "id", *(f"rand({seed}) - 0.5 AS {name}" for seed, name in [(11, "curved"), (222, "a"), (3333, "b"), (44444, "noise")])
-    )
+    seeds = {"curved": 11, "a": 222, "b": 3333, "noise": 44444}
+    inputs = spark.range(6000).selectExpr("id", *(f"rand({seed}) - 0.5 AS {name}" for name, seed in seeds.items()))
     df = inputs.selectExpr(
         "*",
         "string(id % 50) AS code",

@@ -53,7 +53,8 @@ def test_shape_head_and_position_of_an_empty_table(spark):
 
 
 def test_top_rows_per_group(spark):
-    values = [("a", 2, 5), ("a", 1, 5), ("a", 1, 5), ("a", 3, 1), ("a", 4, INF), ("z", 5, 1), ("z", 6, -1), (None, 7, 9)]
+    values = [("a", 2, 5), ("a", 1, 5), ("a", 1, 5), ("a", 3, 1), ("a", 4, INF)]
+    values += [("z", 5, 1), ("z", 6, -1), (None, 7, 9)]
     top = rows.top_per_group(table(spark, "g string, id long, x double", values), "x", "g", ["id"], n=2)
     assert_rows(top, [("a", 1, 5.0, 1, 1.25), ("a", 1, 5.0, 2, 1.25), ("z", 5, 1.0, 1, None), ("z", 6, -1.0, 2, None)])
 
@@ -84,14 +85,16 @@ def test_random_preview_is_complete_and_unbiased(spark, data_dir):
     drawn = random_rows_per_neighborhood(spark, str(data_dir / "sf0.01")).collect()
     expected = [(name, no + 1, len(group)) for name, group in ids.items() for no in range(min(5, len(group)))]
     assert_rows([row[:3] for row in drawn], expected)
-    assert not Counter((row.neighborhood, row.house_id) for row in drawn) - Counter(zip(houses.neighborhood, houses.house_id))
+    available = Counter(zip(houses.neighborhood, houses.house_id))
+    assert not Counter((row.neighborhood, row.house_id) for row in drawn) - available
     shares = [((ids[row[0]] < row.house_id).mean() + (ids[row[0]] <= row.house_id).mean()) / 2 for row in drawn]
     assert abs(sum(shares) / len(shares) - 0.5) < 1.5 / len(shares) ** 0.5
 
 
 def test_stacking_aligns_names_and_widens_types(spark):
     first = table(spark, "a int, b long, c long, d decimal(4,1), e boolean", [(1, 2, 3, Decimal("0.5"), True)] * 2)
-    second = table(spark, "`f.g` date, e long, d long, c string, b double, a long", [(date(2024, 1, 2), 7, 1, "", NAN, 4)])
+    schema = "`f.g` date, e long, d long, c string, b double, a long"
+    second = table(spark, schema, [(date(2024, 1, 2), 7, 1, "", NAN, 4)])
     stacked = union_by_name([first, second, first.limit(0)])
     assert [kind for _, kind in stacked.dtypes] == ["bigint", "double", "string", "double", "string", "date"]
     assert_rows(stacked, [(1, 2.0, "3", 0.5, "true", None)] * 2 + [(4, NAN, "", 1.0, "7", date(2024, 1, 2))])

@@ -63,7 +63,11 @@ def test_archive_takes_each_file_once_and_accepts_new_columns(spark, tmp_path):
 @pytest.mark.parametrize(("order", "max_pending"), [([0, 1, 2], 16), ([2, 1, 0, 1, 0], 2), ([1, 0, 2], 1)])
 def test_corrections_do_not_depend_on_order_replays_or_compaction(spark, tmp_path, order, max_pending):
     history = [(1, 10, 1), (1, 12, 2), (1, 11, 2), (1, 99, None), (1, INF, 3), (2, NAN, 1), (3, 30, 1), (4, None, 1)]
-    batches = [[(1, 2, 20, 5), (2, 3, 31, 9), (3, None, 1, 9)], [(4, 2, 21, 4), (5, 3, 30, 9), (6, 1, NAN, 9), (7, 5, 50, 1)], []]
+    batches = [
+        [(1, 2, 20, 5), (2, 3, 31, 9), (3, None, 1, 9)],
+        [(4, 2, 21, 4), (5, 3, 30, 9), (6, 1, NAN, 9), (7, 5, 50, 1)],
+        [],
+    ]
     prices = CorrectedValues(spark, tmp_path, "id", "price", max_pending=max_pending)
     for batch in order:
         prices.start(table(spark, "id long, price double, at long", history), "at")
@@ -73,7 +77,8 @@ def test_corrections_do_not_depend_on_order_replays_or_compaction(spark, tmp_pat
 
 
 def test_a_stopped_merge_leaves_a_readable_table(spark, tmp_path):
-    prices, batch = CorrectedValues(spark, tmp_path, "id", "price", max_pending=1), table(spark, REPORT, [(7, 1, 11, 0)])
+    prices = CorrectedValues(spark, tmp_path, "id", "price", max_pending=1)
+    batch = table(spark, REPORT, [(7, 1, 11, 0)])
     with pytest.raises(FileNotFoundError, match="Start the table"):
         prices.merge(batch)
     prices.start(table(spark, "id long, price double, at long", [(1, 10, 0)]), "at")

@@ -109,5 +109,6 @@ def test_arriving_files_are_stored_once(job, tmp_path):
     with failing_after_its_write(), pytest.raises(StreamingQueryException):
         ingest.start().awaitTermination()
     ingest.start().awaitTermination()
-    expected = [("á [1] 5%.csv", 1, 1, 2.5), ("á [1] 5%.csv", 2, None, None), ("_a.csv", 1, 3, None), ("b.csv", 1, 4, 7)]
+    expected = [("á [1] 5%.csv", 1, 1, 2.5), ("á [1] 5%.csv", 2, None, None)]
+    expected += [("_a.csv", 1, 3, None), ("b.csv", 1, 4, 7)]
     assert_rows(ingest.table(), expected)

@@ -140,7 +140,8 @@ def test_an_empty_table(spark):
 
 
 def test_command_line_prints_and_writes_a_study(spark, folder, tmp_path, capsys):
-    plan = "--target SalePrice --box-by CentralAir --mean-by MSZoning --above 600000 --where CentralAir=Y --where Floors=1"
+    plan = "--target SalePrice --box-by CentralAir --mean-by MSZoning"
+    plan += " --above 600000 --where CentralAir=Y --where Floors=1"
     assert main(["study", str(folder), *plan.split()]) == 0
     assert "700000" in capsys.readouterr().out
     assert main(["load", str(folder), str(tmp_path / "typed")]) == 0
