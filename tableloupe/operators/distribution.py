@@ -80,7 +80,7 @@ class Distribution:
     def quantiles(self, **probabilities: float) -> DataFrame:
         """Per group: ``n`` and each named quantile, interpolated linearly at position p * (n - 1) counted from 0."""
         needed_slices = F.isnull("n_before") | holds_quantile(probabilities.values(), "n_before", "n_within")
-        figures = (_interpolated(p).alias(name) for name, p in probabilities.items())
+        figures = (quantile_of_ranked(p).alias(name) for name, p in probabilities.items())
         return self._cumulative(["n"], needed_slices).groupBy(*self.keys).agg(F.max("n_total").alias("n"), *figures)
 
     def median(self) -> float | None:
@@ -125,7 +125,8 @@ def holds_quantile(probabilities: Iterable[float], first: str = "n_below", size:
     return any_of(F.expr(f"{first} <= ceil({place}) AND floor({place}) < {first} + {size}") for place in places)
 
 
-def _interpolated(probability: float) -> Column:
+def quantile_of_ranked(probability: float) -> Column:
+    """Aggregate: a quantile of rows that hold ``value``, ``n_below`` and ``n_total``."""
     place = _place_of(probability)
     low, high = (F.expr(f"max(if(n_below <= {rounded}({place}), value, NULL))") for rounded in ("floor", "ceil"))
     return low + (high - low) * F.expr(f"max({place} - floor({place}))")

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from tableloupe.functions.arithmetic import weighted_mean
 from tableloupe.limits import TASK_ROWS
 from tableloupe.operators.boxes import grouped_values, with_fences
-from tableloupe.operators.distribution import Distribution
+from tableloupe.operators.distribution import Distribution, quantile_of_ranked
+from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.plans.lookup import Lookup
 
 _FIGURES = "n_start long, n_kept long, n_passes long, min_value double, max_value double, mean_value double"
@@ -61,26 +62,37 @@ def _trim_within_tasks(counts: DataFrame, reach: float) -> DataFrame:
 
 
 def _trim_across_tasks(values: Distribution, reach: float) -> Iterator[DataFrame]:
-    """Yield the figures of the groups that settle in each pass."""
-    value = F.col("value")
-    inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
-    sizes = None
-    for n_passes in count():
-        if values.size == 0:
-            return
-        quartiles = values.quantiles(q1=0.25, q3=0.75).withColumnRenamed("n", "n_start")
-        fences = Lookup(with_fences(quartiles, reach), ["key"])
-        sizes = sizes or fences
-        fenced = fences.attach(values.counts)
-        state = fenced.groupBy("key").agg(
-            F.every(inside).alias("is_settled"),
-            F.sum("n").alias("n_kept"),
-            F.lit(n_passes).cast("long").alias("n_passes"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            weighted_mean(value, F.col("n")).alias("mean_value"),
+    """Yield the figures of the groups that settle in each pass.
+
+    What a group keeps is always one run of its sorted values. So the values are ranked once, and a pass only moves
+    the ends of each run, without shuffling them again.
+    """
+    ranked = checkpoint(values.cumulative().withColumnRenamed("n_total", "n_start"))
+    unsettled = Lookup(_runs(ranked), ["key"], weight="n_kept")
+    n_passes = 0
+    while unsettled.n_keys:
+        kept = unsettled.attach(ranked).where("value BETWEEN min_value AND max_value")
+        within_run = kept.selectExpr("key", "value", "n_below - first_rank AS n_below", "n_kept AS n_total")
+        quartiles = within_run.groupBy("key", "n_total").agg(
+            quantile_of_ranked(0.25).alias("q1"),
+            quantile_of_ranked(0.75).alias("q3"),
+            F.min("value").alias("start"),
+            F.max("value").alias("end"),
         )
-        groups = Lookup(state, ["key"], weight="n_kept")
-        yield sizes.attach(groups.figures.where("is_settled")).select("key", *T.StructType.fromDDL(_FIGURES).names)
-        remaining = groups.attach(fenced.where(inside)).where(~F.col("is_settled"))
-        values = Distribution(remaining.select("key", "value", "n"), ["key"])
+        fences = Lookup(with_fences(quartiles, reach), ["key"], weight="n_total")
+        inside = fences.attach(ranked).where("value BETWEEN greatest(lower_fence, start) AND least(upper_fence, end)")
+        runs = checkpoint(_runs(inside, "n_start", "n_total"))
+        yield runs.where("n_kept = n_total").withColumn("n_passes", F.lit(n_passes)).drop("first_rank", "n_total")
+        unsettled = Lookup(runs.where("n_kept < n_total").drop("n_start", "n_total"), ["key"], weight="n_kept")
+        n_passes += 1
+
+
+def _runs(ranked: DataFrame, *carried: str) -> DataFrame:
+    """Where each group's values start among its ranks, how many they are, and their extremes and mean."""
+    return ranked.groupBy("key", *carried).agg(
+        F.min("n_below").alias("first_rank"),
+        F.sum("n").alias("n_kept"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        weighted_mean(F.col("value"), F.col("n")).alias("mean_value"),
+    )

@@ -27,7 +27,9 @@ class Lookup:
 
     def __init__(self, figures: DataFrame, keys: Sequence[str], weight: str | None = None):
         row_bytes = _row_bytes(figures.schema)
-        self.figures, size = measured_checkpoint(figures, total=F.sum(row_bytes), widest=F.max(row_bytes))
+        measures = {"n_keys": F.count("*"), "total": F.sum(row_bytes), "widest": F.max(row_bytes)}
+        self.figures, size = measured_checkpoint(figures, **measures)
+        self.n_keys: int = size["n_keys"]
         self._keys = list(keys)
         self._weight = weight
         limit = BROADCAST_BYTES.of(figures.sparkSession)

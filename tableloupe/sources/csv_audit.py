@@ -103,8 +103,9 @@ def preview(folder: CsvFolder, n: int = 5) -> DataFrame:
 
     Gives ``position``, ``column_name``, ``file_path``, ``row_no`` and the untyped ``field``, null for a gap.
     """
-    names = folder.names
-    first = ranking(folder.first_records(dict.fromkeys(names, "string"), n), *ORIGIN)
+    opening = folder.opening(n)
+    names = opening.names
+    first = ranking(opening.numbered_columns(dict.fromkeys(names, "string")).orderBy(*ORIGIN).limit(n), *ORIGIN)
     fields = F.array(*(f"c{i}" for i in range(len(names)))).cast("array<string>")
     cells = first.select("position", *ORIGIN, F.posexplode(fields).alias("column_no", "field"))
     return cells.select("position", name_at(names).alias("column_name"), *ORIGIN, "field")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tableloupe.functions import csv_text
 from tableloupe.limits import CSV_BLOCK_BYTES
-from tableloupe.plans.checkpoints import checkpoint
+from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
 from tableloupe.plans.small import small_table
 from tableloupe.sources.folders import DataFile, open_folder
 
@@ -30,6 +30,7 @@ _BLOCKS_PER_TASK = 8
 # Opening a file takes about as long as parsing this many bytes.
 _OPEN_COST_BYTES = 32 * 1024
 _RANGE = "file_path string, start long, end long"
+_PLACED_RANGE = f"{_RANGE}, first_no long, header_line string, flaw string"
 
 
 def read_blocks(spark: SparkSession, folder: str, files: Sequence[DataFile]) -> DataFrame:
@@ -41,22 +42,42 @@ def read_blocks(spark: SparkSession, folder: str, files: Sequence[DataFile]) ->
     """
     block_bytes = CSV_BLOCK_BYTES.of(spark)
     whole = [(file.name, 0, file.size, 0, None, None) for file in files if file.size <= block_bytes]
-    ranges = small_table(spark, whole, f"{_RANGE}, first_no long, header_line string, flaw string")
+    ranges = small_table(spark, whole, _PLACED_RANGE)
     if large := [file for file in files if file.size > block_bytes]:
         ranges = ranges.unionByName(_record_ranges(spark, folder, large, block_bytes))
+    return _as_blocks(_with_records(ranges, folder, files))
 
+
+def read_openings(spark: SparkSession, folder: str, files: Sequence[DataFile], n: int) -> DataFrame:
+    """Like :func:`read_blocks`, but with one block per file that holds only its header and first ``n`` records."""
+    reach = min(_OPEN_COST_BYTES, CSV_BLOCK_BYTES.of(spark))
+    while True:
+        cuts = [(name, 0, min(reach, size), 0, None, None, reach >= size) for name, size in files]
+        texts = _with_records(small_table(spark, cuts, f"{_PLACED_RANGE}, is_whole boolean"), folder, files)
+        # A record is known to be complete once another follows it or the file ends.
+        texts = texts.withColumn("is_enough", F.col("is_whole") | (F.size("records") > n + 1))
+        blocks = _as_blocks(texts.withColumn("records", F.slice("records", 1, n + 1)), "is_enough")
+        openings, found = measured_checkpoint(blocks.drop("text"), n_short=F.count_if(~F.col("is_enough")))
+        if not found["n_short"]:
+            return openings.drop("is_enough")
+        reach *= 16
+
+
+def _with_records(ranges: DataFrame, folder: str, files: Sequence[DataFile]) -> DataFrame:
     texts = _with_bytes(ranges, folder, files).withColumn("text", F.col("bytes").cast("string"))
+    return texts.withColumn("records", F.expr(csv_text.records("text")))
+
+
+def _as_blocks(texts: DataFrame, *carried: str) -> DataFrame:
     texts = texts.withColumn("header_line", F.coalesce("header_line", F.expr(csv_text.first_record("text"))))
-    blocks = texts.selectExpr(
-        "*", f"{csv_text.records('text')} AS records", f"{csv_text.fields('header_line')} AS header"
-    )
+    blocks = texts.withColumn("header", F.expr(csv_text.fields("header_line")))
     flaw = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
         .when(~F.is_valid_utf8("text"), NOT_UTF8)
         .when(F.expr(csv_text.ends_inside_quotes("try_element_at(records, -1)")), UNCLOSED_QUOTE)
         .when(F.array_size(F.array_distinct("header")) < F.array_size("header"), REPEATED_NAME)
     )
-    return blocks.select("file_path", "start", "text", "first_no", "records", "header", flaw.alias("flaw"))
+    return blocks.select("file_path", "start", "text", "first_no", "records", "header", flaw.alias("flaw"), *carried)
 
 
 def _record_ranges(spark: SparkSession, folder: str, files: Sequence[DataFile], block_bytes: int) -> DataFrame:

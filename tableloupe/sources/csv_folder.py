@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions import csv_text
 from tableloupe.functions.columns import ColumnError
-from tableloupe.plans.checkpoints import measured_checkpoint
 from tableloupe.session import case_sensitive_twin
-from tableloupe.sources.csv_blocks import read_blocks
+from tableloupe.sources.csv_blocks import read_blocks, read_openings
 from tableloupe.sources.csv_columns import TypedColumns
 from tableloupe.sources.folders import DataFile, list_files, manifest, qualified
 
@@ -162,15 +161,11 @@ class CsvFolder:
         records = columns.convert(self.records(**columns.places).where("row_no > 0"))
         return records.select(*ORIGIN, *(columns.value(name).alias(f"c{i}") for i, name in enumerate(types)))
 
-    def first_records(self, types: Mapping[str, str], n: int) -> DataFrame:
-        """The first ``n`` rows of :meth:`numbered_columns` by file name and place, from as few files as hold them."""
-        count = 1
-        while True:
-            count *= 8
-            leading = self.with_files(self.files[:count]).numbered_columns(types).where(F.col("row_no") <= n)
-            first, found = measured_checkpoint(leading.orderBy(*ORIGIN).limit(n), n=F.count("*"))
-            if found["n"] == n or count >= len(self.files):
-                return first
+    def opening(self, n: int) -> "CsvFolder":
+        """The same folder with each file cut off after ``n`` records. The rest of a large file is not read."""
+        opening = self.with_files(self.files)
+        opening.blocks = read_openings(self.spark, self.path, self.files, n)
+        return opening
 
     def with_files(self, files: Sequence[DataFile], spark: SparkSession | None = None) -> "CsvFolder":
         """The same folder and rules, for other files or another session."""

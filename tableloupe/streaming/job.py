@@ -4,9 +4,11 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tableloupe.functions.columns import column
 from tableloupe.session import settings
 from tableloupe.sources.folders import qualified
 from tableloupe.stores.parts import Parts
@@ -37,7 +39,9 @@ def first_deliveries(feed: DataFrame, key: str, arrives_by: str | None = None, d
     """
     if arrives_by is None:
         return feed.dropDuplicates([key])
-    timed = feed.withColumn("__arrival", feed[arrives_by].cast("timestamp")).withWatermark("__arrival", disorder)
+    # A watermark starts in 1970 and would drop any earlier row as late.
+    arrival = F.greatest(column(feed, arrives_by).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+    timed = feed.withColumn("__arrival", arrival).withWatermark("__arrival", disorder)
     return timed.dropDuplicates([key, "__arrival"]).drop("__arrival")
 
 

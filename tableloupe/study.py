@@ -22,6 +22,8 @@ from tableloupe.plans.checkpoints import columnar_copy
 from tableloupe.sources import csv_audit
 from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
 
+_PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class StudyPlan:
@@ -70,7 +72,7 @@ class Study:
 
     @cached_property
     def preview(self) -> DataFrame:
-        return head(self.table)
+        return head(self.table, _PREVIEW_ROWS)
 
     @cached_property
     def missing_counts(self) -> DataFrame:
@@ -163,7 +165,8 @@ class FolderStudy(Study):
     @cached_property
     def preview(self) -> DataFrame:
         types = self.source.profile.types
-        return self.source.first_records(types, 5).drop(*ORIGIN).toDF(*types)
+        records = self.source.opening(_PREVIEW_ROWS).numbered_columns(types)
+        return head(records, _PREVIEW_ROWS, order_by=ORIGIN).drop(*ORIGIN).toDF(*types)
 
     @cached_property
     def missing_counts(self) -> DataFrame:

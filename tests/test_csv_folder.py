@@ -211,6 +211,13 @@ def test_preview_reaches_past_files_without_records(spark, tmp_path, either_plan
     )
 
 
+def test_preview_reads_long_records_whole_and_stops_there(spark, tmp_path):
+    field = "line\n" * 20_000
+    text = f'a\n"{field}"\n' + "1\n" * 500_000 + '"a quote that is never reached'
+    preview = csv_audit.preview(CsvFolder(spark, write_folder(tmp_path, {"a.csv": text})), 2)
+    assert_rows(preview.select("field"), [(field,), ("1",)])
+
+
 @pytest.mark.parametrize("text", ["", "a,b\n"])
 def test_a_folder_without_records(spark, tmp_path, text):
     folder = CsvFolder(spark, write_folder(tmp_path, {"a.csv": text}))

@@ -182,6 +182,15 @@ def test_trimming_agrees_with_a_plain_loop(spark, task_rows):
         assert_rows(trim_outliers(df, "x", "g"), expected)
 
 
+def test_a_large_group_can_take_many_passes(spark):
+    """Each value is four times the one before, so every pass removes about a quarter of those left."""
+    df = spark.range(120).selectExpr("0 AS g", "pow(4, id) AS x")
+    expected = trim_outliers(df, "x", "g").collect()
+    assert expected[0].n_passes > 10
+    with settings(spark, {limits.TASK_ROWS.key: 2}):
+        assert_rows(trim_outliers(df, "x", "g"), expected)
+
+
 def test_a_table_without_usable_rows(spark):
     df = numbers(spark, [None])
     box_operators = (boxes.box_stats, boxes.approx_box_stats, boxes.box_outliers)

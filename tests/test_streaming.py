@@ -96,6 +96,14 @@ def test_daily_means_revise_old_days_and_count_late_reports(job):
     assert_rows(job.published(), [(date(2025, 1, 1), "a", 3, 1, 15), (date(2024, 4, 6), "b", 0, 1, None)])
 
 
+def test_reports_from_before_1970_count_once(job):
+    long_ago = datetime(1965, 1, 1)
+    start = partial(monitors.track_daily_means, key="id", by="g", means={}, times=monitors.EventTimes("at", "at"))
+    for ids in ([1, 2], [2, 3], [3, 4]):
+        deliver(job, start, [(i, "a", long_ago) for i in ids], "id long, g string, at timestamp_ntz", None)
+    assert_rows(job.published(), [(long_ago.date(), "a", 4, 0)])
+
+
 def test_arriving_files_are_stored_once(job, tmp_path):
     folder = write_folder(tmp_path / "in box", {})
     ingest = CsvIngest(job, folder, {"Id": "bigint", "Price": "double"})
