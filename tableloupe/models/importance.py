@@ -26,7 +26,7 @@ _PILE_ROWS = 500
 _PILES_PER_TASK = 200
 
 
-def rank_drivers(df: DataFrame, target: str, key: str, trees: int = 12, depth: int = 8, seed: int = 0) -> DataFrame:
+def rank_columns(df: DataFrame, target: str, key: str, trees: int = 12, depth: int = 8, seed: int = 0) -> DataFrame:
     """Rank the numeric, time and text columns by permutation importance in a random forest (Breiman 2001).
 
     ``importance`` is the fall in the share of variance explained, on keys that the model never saw, when a column

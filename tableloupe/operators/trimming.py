@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableloupe.functions.arithmetic import weighted_mean
 from tableloupe.limits import TASK_ROWS
@@ -41,7 +42,7 @@ def trim_outliers(df: DataFrame, name: str, by: str, reach: float = 1.5) -> Data
 
 def _trim_within_tasks(counts: DataFrame, reach: float) -> DataFrame:
     schema = T.StructType([counts.schema["key"], *T.StructType.fromDDL(_FIGURES)])
-    headings = schema.names
+    arrow_schema = to_arrow_schema(schema)
 
     def trim(group: pa.Table) -> pa.Table:
         group = group.sort_by("value")
@@ -55,7 +56,7 @@ def _trim_within_tasks(counts: DataFrame, reach: float) -> DataFrame:
             inside = (values >= q1 - (q3 - q1) * reach) & (values <= q3 + (q3 - q1) * reach)
             if inside.all():
                 figures = [n_start, ends[-1], n_passes, values[0], values[-1], np.average(values, weights=times)]
-                return pa.table([group["key"][:1], *([figure] for figure in figures)], names=headings)
+                return pa.table([group["key"][:1], *([figure] for figure in figures)], schema=arrow_schema)
             values, times = values[inside], times[inside]
 
     return counts.groupBy("key").applyInArrow(trim, schema)

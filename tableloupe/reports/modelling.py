@@ -82,6 +82,6 @@ def estimated_central_air(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
-def price_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def price_influences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All columns, codes included, ranked by how much a learned price model relies on them."""
-    return importance.rank_drivers(houses(spark, sf_dir), PRICE, "house_id")
+    return importance.rank_columns(houses(spark, sf_dir), PRICE, "house_id")

@@ -13,12 +13,16 @@ from tableloupe.session import settings
 from tableloupe.sources.folders import qualified
 from tableloupe.stores.parts import Parts
 
-# The keys seen so far can outgrow the heap, so state lives in RocksDB unless the session says otherwise.
-_STATE_DEFAULTS = {
+# These hold unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # The keys seen so far can outgrow the heap, so state lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result here waits for a watermark, so old keys can be forgotten along with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -93,6 +97,6 @@ class StreamJob:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream with this job's checkpoint and trigger."""
         # A query copies the session's settings when it starts, so the defaults need to hold only for that moment.
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         with settings(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**self._trigger).start()

@@ -157,7 +157,7 @@ def test_estimates_with_little_or_nothing_to_learn_from(spark):
     assert_rows(estimates.estimate_chance(df.limit(0), "air", "Y", "N", "id"), [])
 
 
-def test_drivers_include_curved_joint_and_coded_effects(spark):
+def test_importance_catches_curved_joint_and_coded_effects(spark):
     seeds = {"curved": 11, "a": 222, "b": 3333, "noise": 44444}
     inputs = spark.range(6000).selectExpr("id", *(f"rand({seed}) - 0.5 AS {name}" for name, seed in seeds.items()))
     df = inputs.selectExpr(
@@ -166,13 +166,13 @@ def test_drivers_include_curved_joint_and_coded_effects(spark):
         "string(id) AS serial",
         "20 + 12 * curved * curved + 3 * int(a > 0 AND b > 0) + 2 * (id % 2) AS y",
     )
-    ranked = importance.rank_drivers(df, "y", "id").collect()
+    ranked = importance.rank_columns(df, "y", "id").collect()
     assert {row.column_name for row in ranked[:4]} == {"curved", "a", "b", "code"}
     assert ranked[3].importance > 0.1 > 0.02 > abs(ranked[4].importance) and ranked[0].model_r_squared > 0.8
-    assert {row.importance for row in importance.rank_drivers(df.limit(1), "y", "id").collect()} == {None}
+    assert {row.importance for row in importance.rank_columns(df.limit(1), "y", "id").collect()} == {None}
 
 
 def test_living_area_drives_the_price(spark, data_dir):
-    ranked = modelling.price_drivers(spark, str(data_dir / "sf0.01")).collect()
+    ranked = modelling.price_influences(spark, str(data_dir / "sf0.01")).collect()
     assert [row.position for row in ranked] == list(range(1, 26))
     assert "living_area" in [row.column_name for row in ranked[:4]]

@@ -17,16 +17,63 @@ from tableloupe.session import settings
 from tests.support import assert_matches_sql
 
 STATED = {
-    getattr(reports, name.lower()): sql
-    for reports, statements in [
-        (rows, rows_sql),
-        (gaps, gaps_sql),
-        (distributions, distributions_sql),
-        (associations, associations_sql),
-    ]
-    for name, sql in vars(statements).items()
-    if name.isupper() and hasattr(reports, name.lower())
-} | {gaps.write_complete_houses: gaps_sql.COMPLETE_HOUSES_COSTS}
+    distributions.price_study: distributions_sql.PRICE_STUDY,
+    rows.prices: rows_sql.PRICES,
+    rows.house_count: rows_sql.HOUSE_COUNT,
+    rows.priced_shape: rows_sql.PRICED_SHAPE,
+    rows.first_houses: rows_sql.FIRST_HOUSES,
+    rows.price_against_threshold: rows_sql.PRICE_AGAINST_THRESHOLD,
+    rows.priced_houses: rows_sql.PRICED_HOUSES,
+    rows.expensive_houses: rows_sql.EXPENSIVE_HOUSES,
+    rows.houses_with_air: rows_sql.HOUSES_WITH_AIR,
+    rows.expensive_houses_with_air: rows_sql.EXPENSIVE_HOUSES_WITH_AIR,
+    rows.filter_flags: rows_sql.FILTER_FLAGS,
+    rows.price_shares: rows_sql.PRICE_SHARES,
+    rows.cheapest_first: rows_sql.CHEAPEST_FIRST,
+    rows.widest_frontage_first: rows_sql.WIDEST_FRONTAGE_FIRST,
+    rows.houses_and_listings: rows_sql.HOUSES_AND_LISTINGS,
+    rows.top_sales_per_neighborhood: rows_sql.TOP_SALES_PER_NEIGHBORHOOD,
+    rows.repeated_houses: rows_sql.REPEATED_HOUSES,
+    gaps.house_gap_flags: gaps_sql.HOUSE_GAP_FLAGS,
+    gaps.unpriced_count: gaps_sql.UNPRICED_COUNT,
+    gaps.inspection_gap_counts: gaps_sql.INSPECTION_GAP_COUNTS,
+    gaps.house_gap_counts: gaps_sql.HOUSE_GAP_COUNTS,
+    gaps.inspection_columns_with_gaps: gaps_sql.INSPECTION_COLUMNS_WITH_GAPS,
+    gaps.house_gap_report: gaps_sql.HOUSE_GAP_REPORT,
+    gaps.gap_report_per_agency: gaps_sql.GAP_REPORT_PER_AGENCY,
+    gaps.house_gap_patterns: gaps_sql.HOUSE_GAP_PATTERNS,
+    gaps.items_skipped_together: gaps_sql.ITEMS_SKIPPED_TOGETHER,
+    gaps.price_with_and_without_gaps: gaps_sql.PRICE_WITH_AND_WITHOUT_GAPS,
+    gaps.unpriced_rows_bias: gaps_sql.UNPRICED_ROWS_BIAS,
+    gaps.filled_frontage: gaps_sql.FILLED_FRONTAGE,
+    gaps.write_complete_houses: gaps_sql.COMPLETE_HOUSES_COSTS,
+    distributions.price_histogram: distributions_sql.PRICE_HISTOGRAM,
+    distributions.price_histogram_per_zone: distributions_sql.PRICE_HISTOGRAM_PER_ZONE,
+    distributions.measure_histograms: distributions_sql.MEASURE_HISTOGRAMS,
+    distributions.area_price_grid: distributions_sql.AREA_PRICE_GRID,
+    distributions.price_box_per_air: distributions_sql.PRICE_BOX_PER_AIR,
+    distributions.price_outliers: distributions_sql.PRICE_OUTLIERS,
+    distributions.price_box_per_place: distributions_sql.PRICE_BOX_PER_PLACE,
+    distributions.measure_outlier_counts: distributions_sql.MEASURE_OUTLIER_COUNTS,
+    distributions.trimmed_prices: distributions_sql.TRIMMED_PRICES,
+    distributions.measure_summary: distributions_sql.MEASURE_SUMMARY,
+    distributions.zone_means: distributions_sql.ZONE_MEANS,
+    distributions.price_per_code: distributions_sql.PRICE_PER_CODE,
+    distributions.misspelled_codes: distributions_sql.MISSPELLED_CODES,
+    distributions.expensive_share: distributions_sql.EXPENSIVE_SHARE,
+    distributions.listings_against_sales: distributions_sql.LISTINGS_AGAINST_SALES,
+    associations.price_correlations: associations_sql.PRICE_CORRELATIONS,
+    associations.price_correlations_per_neighborhood: associations_sql.PRICE_CORRELATIONS_PER_NEIGHBORHOOD,
+    associations.price_correlations_without_outliers: associations_sql.PRICE_CORRELATIONS_WITHOUT_OUTLIERS,
+    associations.price_rank_correlations: associations_sql.PRICE_RANK_CORRELATIONS,
+    associations.price_per_decile: associations_sql.PRICE_PER_DECILE,
+    associations.price_variance_per_code: associations_sql.PRICE_VARIANCE_PER_CODE,
+    associations.code_associations: associations_sql.CODE_ASSOCIATIONS,
+    associations.house_correlation_matrix: associations_sql.HOUSE_CORRELATION_MATRIX,
+    associations.inspection_correlation_pairs: associations_sql.INSPECTION_CORRELATION_PAIRS,
+    associations.redundant_items: associations_sql.REDUNDANT_ITEMS,
+    associations.item_price_correlations: associations_sql.ITEM_PRICE_CORRELATIONS,
+}
 
 # One inspection reading lies near 1e8 with a small spread, which leaves its correlations about eight digits.
 TOLERANCES = {associations.inspection_correlation_pairs: 1e-7, associations.item_price_correlations: 1e-7}
@@ -45,6 +92,7 @@ SIZE_DEPENDENT = [
     associations.price_correlations_without_outliers,
     associations.price_rank_correlations,
     associations.price_per_decile,
+    associations.code_associations,
 ]
 
 
