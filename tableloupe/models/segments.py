@@ -11,7 +11,10 @@ from tableloupe.functions.cells import all_finite, number
 from tableloupe.functions.columns import quoted
 from tableloupe.plans.small import small_table
 
+# The starting centres are the best of a few attempts on this many random points.
 _SEED_POINTS = 5_000
+_SEED_ATTEMPTS = 4
+_SEED_ITERATIONS = 25
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,15 @@ class Segmentation:
     summary: DataFrame
 
 
+@dataclass(frozen=True)
+class _Assignment:
+    """The centres that are nearest to some point, with the number and the mean of their points."""
+
+    centres: np.ndarray
+    sizes: list[int]
+    means: np.ndarray
+
+
 def segment(
     df: DataFrame, names: Sequence[str], order_by: str, count: int = 6, tolerance: float = 0.02, seed: int = 0
 ) -> Segmentation:
@@ -29,50 +41,51 @@ def segment(
 
     Each of Lloyd's iterations is one scan that shuffles a row per task and segment. They stop once at most
     ``tolerance`` of the rows are nearer to another segment's mean than to their own. The starting centres are
-    already settled on a small sample, so two or three scans usually do where a cold start needs twenty.
+    already settled on a small sample, so two or three scans usually do.
     """
     usable = df.where(all_finite(df, *names))
     values = [number(df, name) for name in names]
-    spreads = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in values)
+    spreads = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in values)
     means, scales = usable.agg(F.array(*map(F.avg, values)), F.array(*spreads)).first()
     axes = [f"__z{i}" for i in range(len(names))]
     scaled = ((value - mean) / scale if scale else F.lit(0.0) for value, mean, scale in zip(values, means, scales))
     points = usable.withColumns(dict(zip(axes, scaled)))
 
     sample = points.select(*axes, F.rand(seed).alias("__draw")).orderBy("__draw").limit(_SEED_POINTS).drop("__draw")
-    seeds = np.array(sample.collect())
     label, summary = F.lit(None), []
-    if len(seeds):
-        centres, sizes, middles = _settle(points, axes, _seed_centres(seeds, count, seed), count, tolerance)
-        order = np.argsort(middles[:, list(names).index(order_by)], kind="stable")
-        label = F.get(F.lit((np.argsort(order) + 1).tolist()), _nearest(axes, centres))
-        unscaled = middles * [scale or 0.0 for scale in scales] + means
-        summary = [(place + 1, sizes[i], *unscaled[i]) for place, i in enumerate(order)]
+    if seeds := sample.collect():
+        final = _settle(points, axes, _seed_centres(np.array(seeds), count, seed), count, tolerance)
+        order = np.argsort(final.means[:, list(names).index(order_by)], kind="stable")
+        label = F.get(F.lit((np.argsort(order) + 1).tolist()), _nearest(axes, final.centres))
+        summary = [(place, final.sizes[i], *(final.means[i] * scales + means)) for place, i in enumerate(order, 1)]
     schema = "segment long, n_rows long, " + ", ".join(f"{quoted(name)} double" for name in names)
     rows = points.withColumn("segment", label.cast("long")).drop(*axes)
     return Segmentation(rows, small_table(df.sparkSession, summary, schema))
 
 
-def _settle(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, count: int, tolerance: float
-) -> tuple[np.ndarray, list[int], np.ndarray]:
-    """Iterate over all points; return the final centres with the sizes and means of their segments."""
+def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray, count: int, tolerance: float) -> _Assignment:
+    """Iterate over all points. While segments are left unused, the point farthest from any centre starts one."""
     previous = None
     while True:
-        moved = F.col("__nearest") != _nearest(axes, previous[0]) if previous else F.lit(True)
-        assigned = points.withColumn("__nearest", _nearest(axes, centres))
-        found = assigned.groupBy("__nearest").agg(F.count("*"), F.count_if(moved), F.array(*map(F.avg, axes))).collect()
-        used, sizes, n_moved, middles = map(list, zip(*sorted(found)))
-        if previous and sum(n_moved) <= tolerance * sum(sizes):
+        current, n_moved = _assign(points, axes, centres, previous)
+        if previous and n_moved <= tolerance * sum(current.sizes):
             return previous
-        centres = centres[used]
-        if len(used) < count:
-            gap = F.array_min(_distances(axes, centres))
-            farthest = points.where(gap > 0).orderBy(gap.desc()).select(*axes).first()
-            if farthest:
-                previous, centres = None, np.vstack([centres, farthest])
-                continue
-        previous, centres = (centres, sizes, np.array(middles)), np.array(middles)
+        previous, centres = current, current.means
+        if len(centres) < count:
+            gap = F.array_min(_distances(axes, current.centres))
+            if farthest := points.where(gap > 0).orderBy(gap.desc()).select(*axes).first():
+                previous, centres = None, np.vstack([current.centres, farthest])
+
+
+def _assign(
+    points: DataFrame, axes: Sequence[str], centres: np.ndarray, previous: _Assignment | None
+) -> tuple[_Assignment, int]:
+    """One scan: give each point to its nearest centre, and count the points that change their segment."""
+    has_moved = F.col("__nearest") != _nearest(axes, previous.centres) if previous else F.lit(True)
+    segments = points.withColumn("__nearest", _nearest(axes, centres)).groupBy("__nearest")
+    found = segments.agg(F.count("*"), F.count_if(has_moved), F.array(*map(F.avg, axes))).collect()
+    used, sizes, n_moved, means = map(list, zip(*sorted(found)))
+    return _Assignment(centres[used], sizes, np.array(means)), sum(n_moved)
 
 
 def _seed_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -86,12 +99,12 @@ def _seed_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
         centres = random.choice(sample, 1)
         while len(centres) < count and (gaps := distances(centres).min(axis=0)).any():
             centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(25):
+        for _ in range(_SEED_ITERATIONS):
             nearest = distances(centres).argmin(axis=0)
             centres = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
         return centres
 
-    return min((attempt() for _ in range(4)), key=lambda centres: distances(centres).min(axis=0).sum())
+    return min((attempt() for _ in range(_SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=0).sum())
 
 
 def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:

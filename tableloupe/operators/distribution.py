@@ -48,18 +48,20 @@ class Distribution:
         return cls(values.groupBy(*keys, "value").agg(*_count_and(aggregates)), keys)
 
     @classmethod
-    def zoomed(cls, values: DataFrame, keys: Sequence[str], matters: Column, **aggregates: Column) -> "Distribution":
+    def zoomed(
+        cls, values: DataFrame, keys: Sequence[str], matters: Column, weights: Sequence[str] = (), **aggregates: Column
+    ) -> "Distribution":
         """Like :meth:`of`, but with single values only where they matter, for columns in which few values repeat.
 
         A first scan counts narrow stretches of the number line, and ``matters`` picks some by their
-        :meth:`cumulative` counts. A second scan counts the values inside those, and no others are shuffled. Every
-        other stretch stays one row, which runs from its smallest ``value`` to its ``highest``.
+        :meth:`cumulative` ``weights``. A second scan counts the values inside those, and no others are shuffled.
+        Every other stretch stays one row, which runs from its smallest ``value`` to its ``highest``.
         """
         figures = _count_and({"highest": F.max("value"), **aggregates})
         rows = values.withColumn("stretch", _stretch_of(F.col("value")))
         coarse = cls(rows.groupBy(*keys, "stretch").agg(F.min("value").alias("value"), *figures), keys)
 
-        picked = coarse.cumulative().where(matters).where("value < highest")
+        picked = coarse.cumulative(*weights).withColumn("matters", matters).where("matters AND value < highest")
         opened = Lookup(picked.select(*keys, "stretch", F.col("n").alias("size")), [*keys, "stretch"], weight="size")
         inside = opened.attach(rows).groupBy(*keys, "value").agg(*figures)
         outside = opened.attach(coarse.counts, "left").where("size IS NULL")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableloupe.functions.arithmetic import percent, weighted_mean
+from tableloupe.functions.arithmetic import percent
 from tableloupe.functions.cells import all_finite, finite, number
 from tableloupe.functions.columns import name_at, numeric_columns, quoted
 from tableloupe.operators.distribution import Distribution
@@ -69,17 +69,25 @@ def compare_tables(left: DataFrame, right: DataFrame, labels: tuple[str, str] =
     """
     in_right = set(numeric_columns(right))
     names = [name for name in numeric_columns(left) if name in in_right]
-    cells = melt(left, names, number, is_left=F.lit(True)).union(melt(right, names, number, is_left=F.lit(False)))
-    sides = {"a": F.count_if("is_left"), "b": F.count_if(~F.col("is_left"))}
-    distribution = Distribution.of(cells, ["column_no"], **sides)
-
-    counts = distribution.counts
-    missing = {side: F.sum(F.when(F.col("value").isNull(), F.col(side)).otherwise(0)) for side in sides}
-    overview = counts.groupBy("column_no").agg(
-        *(percent(missing[side], F.sum(side)).alias(f"{side}_missing_pct") for side in sides),
-        *(weighted_mean(finite(counts, "value"), F.col(side)).alias(f"{side}_mean") for side in sides),
+    cells = melt(left, names, number, in_a=F.lit(True)).union(melt(right, names, number, in_a=F.lit(False)))
+    sides = {"a": F.col("in_a"), "b": ~F.col("in_a")}
+    counts = {side: F.count_if(in_side) for side, in_side in sides.items()}
+    sums = {f"{side}_sum": F.sum(F.when(in_side, finite(cells, "value"))) for side, in_side in sides.items()}
+
+    before = {side: F.expr(f"try_divide({side}_below, {side}_total)") for side in sides}
+    after = {side: F.expr(f"try_divide({side}_below + {side}, {side}_total)") for side in sides}
+    gap = F.abs(after["a"] - after["b"])
+    # Inside a stretch of values the gap is widest if all those of one table come first.
+    widest_inside = F.greatest(after["a"] - before["b"], after["b"] - before["a"])
+    may_hold_widest = widest_inside > F.max(gap).over(Window.partitionBy("column_no"))
+    distribution = Distribution.zoomed(cells, ["column_no"], may_hold_widest, list(sides), **counts, **sums)
+
+    n_missing = {side: F.expr(f"sum(if(value IS NULL, {side}, 0))") for side in sides}
+    n_finite = {side: F.expr(f"sum(if({side}_sum IS NULL, 0, {side}))") for side in sides}
+    overview = distribution.counts.groupBy("column_no").agg(
+        *(percent(n_missing[side], F.sum(side)).alias(f"{side}_missing_pct") for side in sides),
+        *(F.try_divide(F.sum(f"{side}_sum"), n_finite[side]).alias(f"{side}_mean") for side in sides),
     )
-    gap = F.expr("abs(try_divide(a_below + a, a_total) - try_divide(b_below + b, b_total))")
     distance_per_column = distribution.cumulative(*sides).groupBy("column_no").agg(F.max(gap).alias("ks_distance"))
     figures = for_each_column(overview.join(F.broadcast(distance_per_column), "column_no", "left"), names)
     headings = [f"{label}_{figure}" for figure in ("missing_pct", "mean") for label in labels]

@@ -38,13 +38,17 @@ def gap_spellings(folder: CsvFolder) -> DataFrame:
     column. Absent cells are never spelled out: they are the folder's totals minus those of the files with the column.
     """
     spelling = F.expr("CASE WHEN kind > 0 OR row_no = 0 THEN NULL WHEN text <> '' THEN text ELSE '(empty)' END")
-    keys = ["file_path", F.col("name").alias("column_name"), "place", spelling.alias("spelling")]
-    per_file = checkpoint(folder.cells().groupBy(*keys).agg(F.count_if(F.col("row_no") > 0).alias("n")))
-    sizes = [F.sum("n").alias("n_cells"), F.count_distinct(F.when(F.col("n") > 0, F.col("file_path"))).alias("n_files")]
-    written = per_file.where(F.col("spelling").isNotNull()).groupBy("column_name", "spelling").agg(*sizes)
-    n_rows, n_files = per_file.where("place = 0").agg(*sizes).first()
-    absent = per_file.groupBy("column_name").agg(*sizes).select(
-        "column_name", F.lit("(absent)"), F.lit(n_rows) - F.col("n_cells"), F.lit(n_files) - F.col("n_files")
+    cells = folder.cells().withColumn("spelling", spelling).withColumnRenamed("name", "column_name")
+    n_records = F.count_if(F.col("row_no") > 0).alias("n")
+    per_file = checkpoint(cells.groupBy("file_path", "column_name", "place", "spelling").agg(n_records))
+    sizes = [F.expr("sum(n) AS n_cells"), F.expr("count(DISTINCT if(n > 0, file_path, NULL)) AS n_files")]
+
+    written = per_file.where("spelling IS NOT NULL").groupBy("column_name", "spelling").agg(*sizes)
+    # Every record has exactly one cell in the first place of its header.
+    all_rows, all_files = per_file.where("place = 0").agg(*sizes).first()
+    having_column = per_file.groupBy("column_name").agg(*sizes)
+    absent = having_column.select(
+        "column_name", F.lit("(absent)"), F.lit(all_rows) - F.col("n_cells"), F.lit(all_files) - F.col("n_files")
     )
     return written.union(absent).where("n_cells > 0")
 

@@ -14,10 +14,13 @@ class TypedColumns:
 
     Names are looked up once per block, not per record. All columns of a type are then converted in one loop over an
     array, which keeps the generated code small enough for the JVM to compile, however many columns there are.
+    ``all_fit`` says that every value is already known to fit its type, which saves testing it again.
     """
 
-    def __init__(self, types: Mapping[str, str], missing_tokens: Sequence[str]):
-        self._types, self._missing_tokens = dict(types), missing_tokens
+    def __init__(self, types: Mapping[str, str], missing_tokens: Sequence[str], all_fit: bool = False):
+        self._types = dict(types)
+        self._missing_tokens = missing_tokens
+        self._all_fit = all_fit
         self._names_by_type: dict[str, list[str]] = {}
         for name, data_type in types.items():
             self._names_by_type.setdefault(data_type, []).append(name)
@@ -29,13 +32,17 @@ class TypedColumns:
 
     def convert(self, records: DataFrame) -> DataFrame:
         """Prepare records that hold ``fields`` and the :attr:`places` for :meth:`value` and :meth:`is_gap`."""
+        if not self._types:
+            return records
         is_gap = csv_text.is_gap("text", self._missing_tokens)
         texts, values = [], []
         for data_type in self._names_by_type:
-            value = f"if({is_gap}, NULL, {csv_text.typed('text', data_type)})"
+            typed = f"try_cast(text AS {data_type})" if self._all_fit else csv_text.typed("text", data_type)
+            value = f"if({is_gap}, NULL, {typed})"
             texts.append(f"transform({data_type}_places, place -> get(fields, place)) AS {data_type}_texts")
             values.append(f"transform({data_type}_texts, text -> {value}) AS {data_type}_values")
-        return records.selectExpr("*", *texts).selectExpr("*", *values)
+        # Catalyst would copy the whole parse into each condition of a later filter. It cannot pass a generator.
+        return records.selectExpr("*", *texts).selectExpr("*", f"inline(array(struct({', '.join(values)})))")
 
     def value(self, name: str) -> Column:
         """The typed field; null if it is a gap or does not fit its type."""

@@ -138,7 +138,8 @@ class CsvFolder:
 
     def load(self, declared: Mapping[str, str] | None = None, with_origin: bool = False) -> DataFrame:
         """The stacked table with every column of any header, typed from all its values unless ``declared``."""
-        return self.select(self.profile.types | dict(declared or {}), with_origin)
+        types = self.profile.types | dict(declared or {})
+        return self._named_columns(types, with_origin, all_fit=types == self.profile.types)
 
     def select(self, types: Mapping[str, str], with_origin: bool = False) -> DataFrame:
         """The named columns as bigint, double, boolean or string, with no pass to infer anything.
@@ -146,18 +147,11 @@ class CsvFolder:
         A gap, and a field that does not fit its type, is null. ``with_origin`` puts ``file_path`` and ``row_no``
         first. If two names differ only by case, the result belongs to a case-sensitive twin of the session.
         """
-        origin = ORIGIN if with_origin else ()
-        if clash := set(origin) & set(types):
-            raise ColumnError(f"The files already have a column {min(clash)!r}")
-        names = [*origin, *types]
-        source = self
-        if len({name.lower() for name in names}) < len(names):
-            source = self.with_files(self.files, case_sensitive_twin(self.spark))
-        return source.numbered_columns(types).drop(*(() if with_origin else ORIGIN)).toDF(*names)
+        return self._named_columns(types, with_origin, all_fit=False)
 
-    def numbered_columns(self, types: Mapping[str, str]) -> DataFrame:
+    def numbered_columns(self, types: Mapping[str, str], all_fit: bool = False) -> DataFrame:
         """The ``ORIGIN`` and the named, typed columns as ``c0``, ``c1`` and so on, which suits any header names."""
-        columns = TypedColumns(types, self.missing_tokens)
+        columns = TypedColumns(types, self.missing_tokens, all_fit)
         records = columns.convert(self.records(**columns.places).where("row_no > 0"))
         return records.select(*ORIGIN, *(columns.value(name).alias(f"c{i}") for i, name in enumerate(types)))
 
@@ -171,6 +165,16 @@ class CsvFolder:
         """The same folder and rules, for other files or another session."""
         return CsvFolder(spark or self.spark, self.path, missing_tokens=self.missing_tokens, files=files)
 
+    def _named_columns(self, types: Mapping[str, str], with_origin: bool, all_fit: bool) -> DataFrame:
+        if with_origin and (clash := set(ORIGIN) & set(types)):
+            raise ColumnError(f"The files already have a column {min(clash)!r}")
+        names = [*ORIGIN, *types] if with_origin else list(types)
+        source = self
+        if len({name.lower() for name in names}) < len(names):
+            source = self.with_files(self.files, case_sensitive_twin(self.spark))
+        numbered = source.numbered_columns(types, all_fit)
+        return (numbered if with_origin else numbered.drop(*ORIGIN)).toDF(*names)
+
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """One row per record, header lines included: its ``row_no``, the ``record`` as written and its ``fields``."""

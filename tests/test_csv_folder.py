@@ -13,7 +13,7 @@ from tableloupe.sources.csv_folder import CsvFolder
 from tableloupe.sources.folders import list_files
 from tests import plain_csv
 from tests.plain_csv import write_folder
-from tests.support import INF, assert_ordered_rows, assert_rows
+from tests.support import INF, assert_ordered_rows, assert_rows, plan_of
 
 EXPORTS = {
     "a.csv": 'id,x,y\r\n1,NA,"two\r\nlines"\r\n\r\n2,2.5\r\n',
@@ -67,6 +67,13 @@ def test_columns_match_by_name(exports, either_plan):
     )
 
 
+def test_a_filter_neither_sees_header_lines_nor_repeats_the_parse(exports):
+    loaded = exports.load()
+    filtered = loaded.where("id > 1 AND x IS NOT NULL AND y IS NOT NULL")
+    assert plan_of(filtered).count("split(") == plan_of(loaded).count("split(") == 2
+    assert_rows(filtered.select("id", "x"), [(3, 7)])
+
+
 def test_types_come_from_all_values(spark, tmp_path):
     columns = {
         "spaced": ([" +7 ", "-007"], "bigint", [7, -7]),

@@ -165,6 +165,16 @@ def test_comparing_tables(spark):
     assert_rows(compare_tables(left, right.limit(0)), [("x", 25, None, 1.5, None, None)])
 
 
+@pytest.mark.parametrize("centre", [0, 100, 1e8])
+def test_the_widest_gap_between_distributions_is_exact(spark, centre):
+    random = np.random.default_rng(6)
+    a, b = np.sort(random.normal(centre, 1, 1500)), np.sort(random.normal(centre + 0.1, 1.1, 700))
+    at = np.concatenate([a, b])
+    widest = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
+    compared = compare_tables(table(spark, "x double", zip(a)), table(spark, "x double", zip(b)))
+    assert_rows(compared, [("x", 0, 0, a.mean(), b.mean(), widest)])
+
+
 @pytest.mark.parametrize("task_rows", [30, 1000])
 def test_trimming_agrees_with_a_plain_loop(spark, task_rows):
     random = np.random.default_rng(3)

@@ -101,6 +101,11 @@ def test_means_see_only_priced_rows(study):
     assert_ordered_rows(study.group_means, expected)
 
 
+def test_a_folder_studied_without_a_columnar_copy_gives_the_same_figures(study):
+    parsed_each_time = Study(study.source.load(), EXPORT_STUDY)
+    assert_rows(parsed_each_time.figures(), Study(study.table, EXPORT_STUDY).figures())
+
+
 def test_figures_gather_all_sections(study):
     figures = {row[:3]: row.value for row in study.figures().collect()}
     assert len(figures) == 5 + 60 + 5 + 2 * 7 + 1 + 3 * 5 + 2 * 5
