@@ -1,8 +1,8 @@
 """What a cell holds. Null and NaN both mean missing; infinity and the empty string are values.
 
 Spark treats NaN as an ordinary number above infinity, so every operator goes through these functions. Each one
-is parsed from a single SQL string, which builds plans over wide tables some twenty times faster than chaining
-``Column`` methods does.
+is parsed from a single SQL string, because chained ``Column`` methods each cost several calls into the JVM, which
+adds up over a wide table.
 """
 
 from collections.abc import Sequence
@@ -57,6 +57,12 @@ def present(df: DataFrame, name: str) -> Column:
     return F.expr(_without_nan(df, name))
 
 
+def comparable(df: DataFrame, name: str) -> Column:
+    """Like :func:`present`, with a map as its sorted entries, because Spark neither hashes nor orders maps."""
+    cell = present(df, name)
+    return F.sort_array(F.map_entries(cell)) if isinstance(type_of(df, name), T.MapType) else cell
+
+
 def number(df: DataFrame, name: str) -> Column:
     """A numeric or boolean (0/1) cell as a double, null if missing."""
     require_numeric(df, name)

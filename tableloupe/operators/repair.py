@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableloupe.functions.cells import all_finite, is_missing, is_present, number, present
+from tableloupe.functions.cells import all_finite, comparable, is_missing, is_present, number, present
 from tableloupe.functions.columns import column, quoted
 from tableloupe.functions.constants import constant_array
 from tableloupe.operators.distribution import Distribution
@@ -70,7 +70,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """
     names = sorted(name for name in df.columns if name != key)
     cells = [f"c{i}" for i in range(len(names))]
-    rows = df.where(is_present(df, key)).select(column(df, key), *(present(df, name) for name in names))
+    rows = df.where(is_present(df, key)).select(column(df, key), *(comparable(df, name) for name in names))
     rows = rows.toDF("key", *cells)
     repeated = Lookup(rows.groupBy("key").count().where(F.col("count") > 1), ["key"], weight="count")
     versions = repeated.attach(rows).groupBy("key", *cells).agg(F.count("*").alias("copies"))

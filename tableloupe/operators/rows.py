@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableloupe.functions.cells import all_finite, finite, is_present, present
+from tableloupe.functions.cells import all_finite, comparable, finite, is_present, present
 from tableloupe.functions.columns import column, quoted
 from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.plans.small import small_table
@@ -90,8 +90,9 @@ def random_per_group(df: DataFrame, by: str, n: int = 5, seed: int = 0) -> DataF
     names = [quoted(name) for name in df.columns]
     rows = df.where(is_present(df, by))
     distinct = rows.groupBy(*names).agg(F.count("*").alias("__copies"))
-    # A hash skips nulls, so their places are hashed too.
-    hashed = distinct.withColumn("__hash", F.xxhash64(F.lit(seed), *names, *map(F.isnull, names)))
+    cells = [comparable(df, name) for name in df.columns]
+    # A hash skips nulls, so the places of the missing cells, and of the nulls among them, are hashed too.
+    hashed = distinct.withColumn("__hash", F.xxhash64(F.lit(seed), *cells, *map(F.isnull, [*cells, *names])))
     copies = F.col("__copies")
 
     def waited(so_far: Column, copy: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableloupe.functions.cells import finite, is_present
+from tableloupe.functions.cells import comparable, finite, is_present
 from tableloupe.functions.columns import column, name_at, numeric_columns, text_columns
 from tableloupe.operators.reshape import for_each_column, melt
 
@@ -43,11 +43,8 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
     A theta sketch keeps the 2 ** ``precision`` smallest hashes. It is exact up to that many values, has a relative
     standard error of 2 ** (-``precision`` / 2) beyond, and depends on neither the order nor the repetition of rows.
     """
-
-    def hashed(table: DataFrame, name: str) -> Column:
-        return F.when(is_present(table, name), F.xxhash64(column(table, name)))
-
-    hashes = df.select(*(hashed(df, name) for name in df.columns)).toDF(*(f"c{i}" for i in range(len(df.columns))))
+    hashed = (F.when(is_present(df, name), F.xxhash64(comparable(df, name))) for name in df.columns)
+    hashes = df.select(*(cell.alias(f"c{i}") for i, cell in enumerate(hashed)))
     figures = (
         F.expr(f"struct(count({cell}) AS n_values, theta_sketch_agg({cell}, {precision:d}) AS sketch)")
         for cell in hashes.columns

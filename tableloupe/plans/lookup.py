@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableloupe.functions.columns import quoted
-from tableloupe.limits import BROADCAST_BYTES
+from tableloupe.limits import BROADCAST_BYTES, TASK_ROWS
 from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
 
-_MAX_BUSY_KEYS = 50_000
+# A key that fills less than this share of a task is never treated as busy.
+_BUSY_TASK_SHARE = 0.01
 _KEY_SAMPLE_SHARE = 0.01
 
 
 class Lookup:
     """Figures with one row per key, computed once and measured.
 
-    If they fit the broadcast limit, rows are joined where they lie. Otherwise only the figures of the busiest keys
-    are broadcast, as many as are sure to fit, and the remaining rows are shuffled. No key among those holds more
-    than a small share of the rows, so no task receives a hot group.
+    If they fit the broadcast limit, rows are joined where they lie. Otherwise the rows are shuffled, except for those
+    of busy keys. If the figures of k keys fit the limit, a busy key is one with more than a k-th of the rows. There
+    are fewer than k of them, so their figures can be broadcast, and no task receives a hot group.
 
-    ``weight`` names a figure that tells how many rows each key has. Without one, the busiest keys are found in a
-    sample of the rows, which decides only the route that a row takes.
+    ``weight`` names a figure that tells how many rows each key has. Without one, busy keys are found in a sample of
+    the rows, which decides only the route that a row takes.
     """
 
     def __init__(self, figures: DataFrame, keys: Sequence[str], weight: str | None = None):
@@ -34,14 +35,21 @@ class Lookup:
         self._weight = weight
         limit = BROADCAST_BYTES.of(figures.sparkSession)
         self._fits = (size["total"] or 0) <= limit
-        self._n_busy_keys = min(limit // (size["widest"] or 1), _MAX_BUSY_KEYS)
+        self._busy_share = (size["widest"] or 0) / limit
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the figures to ``rows``; ``how`` is ``inner`` or ``left``. A null key matches nothing."""
         if self._fits:
             return rows.join(F.broadcast(self.figures), self._keys, how)
-        busy = F.broadcast(self._busy_hashes(rows))
-        is_busy = F.xxhash64(*self._keys) == F.col("__busy_hash")
+        hashes = self._busy_hashes(rows)
+        if how == "left":
+            # Rows without a key are kept but match nothing, so they need no shuffle however many they are.
+            hashes = hashes.union(rows.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.lit(None))))
+        hashes, found = measured_checkpoint(hashes, n=F.count("*"))
+        if not found["n"]:
+            return rows.join(self.figures.hint("merge"), self._keys, how)
+
+        busy, is_busy = F.broadcast(hashes), F.xxhash64(*self._keys) == F.col("__busy_hash")
         busy_figures = F.broadcast(self.figures.join(busy, is_busy, "left_semi"))
         in_place = rows.join(busy, is_busy, "left_semi").join(busy_figures, self._keys, how)
         shuffled = rows.join(busy, is_busy, "left_anti").join(self.figures.hint("merge"), self._keys, how)
@@ -50,13 +58,13 @@ class Lookup:
     def _busy_hashes(self, rows: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*self._keys).alias("__busy_hash")
         if self._weight:
-            sizes = self.figures.select(key_hash, F.col(self._weight).alias("count"))
+            sizes = self.figures.select(key_hash, F.col(self._weight).alias("n_rows"))
         else:
-            sizes = rows.select(key_hash).sample(_KEY_SAMPLE_SHARE, seed=0).groupBy("__busy_hash").count()
-        busiest = sizes.orderBy(F.desc("count")).limit(self._n_busy_keys).select("__busy_hash")
-        # Rows without a key match nothing, so they need no shuffle however many they are.
-        no_key = rows.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.lit(None)))
-        return checkpoint(busiest.union(no_key))
+            sample = rows.select(key_hash).sample(_KEY_SAMPLE_SHARE, seed=0)
+            sizes = checkpoint(sample.groupBy("__busy_hash").agg((F.count("*") / _KEY_SAMPLE_SHARE).alias("n_rows")))
+        (n_rows,) = sizes.agg(F.zeroifnull(F.sum("n_rows"))).first()
+        threshold = max(n_rows * self._busy_share, TASK_ROWS.of(rows.sparkSession) * _BUSY_TASK_SHARE)
+        return sizes.where(F.col("n_rows") > threshold).select("__busy_hash")
 
 
 def _row_bytes(schema: T.StructType) -> Column:

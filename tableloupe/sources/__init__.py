@@ -1 +1 @@
-"""Reading folders of CSV files and Parquet tables."""
+"""Listing, reading, typing and auditing folders of CSV files."""

@@ -64,6 +64,14 @@ def test_figures_too_large_to_broadcast_put_no_hot_key_into_one_task(spark, weig
         assert_rows(joined.groupBy("count").count(), [(10_000, 10_000), (1, 10_000), (None, 10_000)])
 
 
+def test_rows_without_a_hot_key_are_read_once_and_nothing_is_broadcast(spark):
+    keyed = spark.range(3000).selectExpr("id div 3 AS key")
+    with settings(spark, {limits.BROADCAST_BYTES.key: 1000}):
+        joined = Lookup(keyed.groupBy("key").count(), ["key"], "count").attach(keyed)
+    assert not re.search("Broadcast|Union", plan_of(joined))
+    assert_rows(joined.groupBy("count").count(), [(3, 3000)])
+
+
 def test_one_large_group_is_ranked_by_many_tasks(spark):
     with settings(spark, NO_COALESCING | {limits.TASK_ROWS.key: 1000}):
         ranked = Distribution.of(spark.range(20_000).selectExpr("double(id) AS value")).cumulative()

@@ -104,6 +104,13 @@ def test_a_row_of_statistics_becomes_a_table(spark):
     assert_rows(stats_to_table(table(spark, "`a.b` long, c long", [(1, None)]), "n"), [("a.b", 1), ("c", None)])
 
 
+def test_rows_with_maps_can_be_compared_and_drawn(spark):
+    maps = [(1, [("a", 1), ("b", 2)]), (1, [("b", 2), ("a", 1)]), (2, [("a", 1)]), (2, None)]
+    df = table(spark, "id long, tags map<string, int>", maps)
+    assert_rows(repeated_keys(df, "id"), [(1, 2, 1, ""), (2, 2, 2, "tags")])
+    assert_rows(rows.random_per_group(df, "id", n=1).select("id", "n_rows"), [(1, 2), (2, 2)])
+
+
 def test_repeated_keys_tell_copies_from_conflicts(spark, either_plan):
     values = [(1, NAN, "a"), (1, None, "a"), (2, 0.0, "a"), (2, -0.0, "A"), (2, 0.0, "a"), (3, 1, None), (3, None, "")]
     df = table(spark, "id long, x double, t string", [*values, (4, 1, "once")])

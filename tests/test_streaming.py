@@ -54,6 +54,18 @@ def test_gap_report_is_current_after_each_delivery_and_survives_a_failure(job):
     assert_rows(job.published(), [("x", 3, 30, 1), ("g", 2, 20, 2), ("y", 1, 10, 3)])
 
 
+def test_a_job_that_keeps_running_publishes_after_each_batch(spark, tmp_path):
+    job, inbox = StreamJob(spark, tmp_path / "job", every="100 milliseconds"), write_folder(tmp_path / "inbox", {})
+    query = monitors.track_missing(job, read_feed(spark, inbox, "x long"))
+    try:
+        for value, missing_pct in [(None, 100), (1, 50)]:
+            table(spark, "x long", [(value,)]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert_rows(job.published(), [("x", 1, missing_pct, 1)])
+    finally:
+        query.stop()
+
+
 def test_correlations_count_each_report_once(job):
     for rows in DELIVERIES:
         deliver(job, partial(monitors.track_correlations, key="id", target="y", names=["x"]), rows)
