@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tableloupe.session import settings
 from tableloupe.stores.parts import Parts
 from tableloupe.streaming import monitors
 from tableloupe.streaming.csv_ingest import CsvIngest
@@ -22,6 +23,13 @@ DELIVERIES = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start opens a state store per shuffle partition, and two are enough to split the state."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     return StreamJob(spark, tmp_path / "job")
