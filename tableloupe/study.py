@@ -127,7 +127,12 @@ class Study:
             result.write.parquet(f"{folder}/{name}")
 
     def figures(self) -> DataFrame:
-        """All figures of the study in one long table: ``section``, ``category``, ``item`` and ``value``."""
+        """All figures of the study in one long table: ``section``, ``category``, ``item`` and ``value``.
+
+        The sections are 'loaded' and 'priced' (the size before and after dropping rows without a target),
+        'histogram', 'corr', 'box', 'expensive' (the number of selected rows) and 'mean'. Only 'box' and 'mean' have
+        categories; elsewhere the category is ''.
+        """
         sizes = """stack(5,
             'loaded', '', 'rows', rows_before,
             'loaded', '', 'columns', columns_before,
