@@ -66,9 +66,9 @@ def estimated_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A price estimate for every row, priced or not. The error on unseen houses is logged beside the median guess's."""
     estimated = estimates.estimate_amount(houses(spark, sf_dir), PRICE, "house_id")
     result = checkpoint(estimated.select("house_id", PRICE, "estimate"))
-    # Judging rounded estimates leaves few distinct values to rank, however many rows there are.
-    quality = estimates.amount_quality(result.withColumn("estimate", F.rint(F.col("estimate") / 100) * 100), PRICE)
-    log.info("Price estimates on unseen houses: %s", quality.first().asDict())
+    # Judging in whole hundreds leaves few distinct values to rank, however many rows there are.
+    rounded = result.withColumns({name: F.rint(F.col(name) / 100) * 100 for name in (PRICE, "estimate")})
+    log.info("Price estimates on unseen houses: %s", estimates.amount_quality(rounded, PRICE).first().asDict())
     return result
 
 
