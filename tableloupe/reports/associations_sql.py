@@ -60,10 +60,11 @@ PRICE_PER_DECILE = f"""
     GROUP BY ALL"""
 
 PRICE_VARIANCE_PER_CODE = f"""
-    SELECT column_name, count(*) AS n, count(DISTINCT x) AS n_categories,
+    SELECT column_name, count(x) AS n, count(DISTINCT x) AS n_categories,
            if(min(y) < max(y), sum((own - overall) ** 2) / sum((y - overall) ** 2), NULL) AS eta_squared
     FROM (SELECT *, avg(y) OVER (PARTITION BY column_name, x) AS own, avg(y) OVER (PARTITION BY column_name) AS overall
-          FROM (SELECT sale_price AS y, {cells(HOUSE_CODES)} FROM {FINITELY_PRICED}) WHERE x IS NOT NULL)
+          FROM (SELECT *, if(x IS NULL, NULL, sale_price) AS y
+                FROM (SELECT sale_price, {cells(HOUSE_CODES)} FROM {FINITELY_PRICED})))
     GROUP BY ALL"""
 
 CODE_ASSOCIATIONS = f"""
@@ -104,5 +105,5 @@ ITEM_PRICE_CORRELATIONS = f"""
         SELECT * FROM house_inspections
         QUALIFY row_number() OVER (PARTITION BY house_id ORDER BY inspected_at DESC, inspection_id DESC) = 1),
     prices AS (SELECT house_id, avg(sale_price) AS y FROM {FINITELY_PRICED} GROUP BY ALL)
-    SELECT column_name, {corr("x", "y")} AS corr, count(x) AS n_pairs
-    FROM (SELECT y, {cells(ITEMS, finite)} FROM latest JOIN prices USING (house_id)) GROUP BY ALL"""
+    SELECT column_name, {corr("x", "y")} AS corr, count(x + y) AS n_pairs
+    FROM (SELECT y, {cells(ITEMS, finite)} FROM latest LEFT JOIN prices USING (house_id)) GROUP BY ALL"""
