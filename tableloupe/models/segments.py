@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, number
 from tableloupe.functions.columns import quoted
+from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.plans.small import small_table
 
-# The starting centres are the best of a few attempts on this many random points.
-_SEED_POINTS = 5_000
-_SEED_ATTEMPTS = 4
-_SEED_ITERATIONS = 25
+# The starting centres are the best of a few short runs of k-means||.
+_STARTS = 3
+_START_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ def segment(
 ) -> Segmentation:
     """Split the rows where all named columns are finite into ``count`` segments, numbered by mean ``order_by``.
 
-    Each of Lloyd's iterations is one scan that shuffles a row per task and segment. They stop once at most
-    ``tolerance`` of the rows are nearer to another segment's mean than to their own. The starting centres are
-    already settled on a small sample, so two or three scans usually do.
+    The starting centres and all later ones come from all rows. Each of Lloyd's iterations is one pass that shuffles a
+    row per task and segment. They stop once at most ``tolerance`` of the rows are nearer to another segment's mean
+    than to their own.
     """
     usable = df.where(all_finite(df, *names))
     values = [number(df, name) for name in names]
@@ -51,10 +53,10 @@ def segment(
     scaled = ((value - mean) / scale if scale else F.lit(0.0) for value, mean, scale in zip(values, means, scales))
     points = usable.withColumns(dict(zip(axes, scaled)))
 
-    sample = points.select(*axes, F.rand(seed).alias("__draw")).orderBy("__draw").limit(_SEED_POINTS).drop("__draw")
     label, summary = F.lit(None), []
-    if seeds := sample.collect():
-        final = _settle(points, axes, _seed_centres(np.array(seeds), count, seed), count, tolerance)
+    if None not in means:
+        narrow = checkpoint(points.select(*axes))
+        final = _settle(narrow, axes, _starting_centres(narrow, count, seed), count, tolerance)
         order = np.argsort(final.means[:, list(names).index(order_by)], kind="stable")
         label = F.get(F.lit((np.argsort(order) + 1).tolist()), _nearest(axes, final.centres))
         summary = [(place, final.sizes[i], *(final.means[i] * scales + means)) for place, i in enumerate(order, 1)]
@@ -88,23 +90,12 @@ def _assign(
     return _Assignment(centres[used], sizes, np.array(means)), sum(n_moved)
 
 
-def _seed_centres(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts (Arthur and Vassilvitskii 2007); fewer centres if the points are few."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres])
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < count and (gaps := distances(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_SEED_ITERATIONS):
-            nearest = distances(centres).argmin(axis=0)
-            centres = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-        return centres
-
-    return min((attempt() for _ in range(_SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=0).sum())
+def _starting_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """At most ``count`` centres; fewer if the distinct points are few."""
+    vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
+    starts = (KMeans(k=max(count, 2), maxIter=_START_ITERATIONS, seed=seed + start) for start in range(_STARTS))
+    best = min((start.fit(vectors) for start in starts), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters()[:count])
 
 
 def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
