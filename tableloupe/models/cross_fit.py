@@ -1,8 +1,12 @@
 """Ridge-penalised linear and logistic models that never see the row they are asked about.
 
 Rows are dealt into folds by a key, and each fold is scored by a model fitted on the other folds. MLlib would scan
-the table anew for each of these models and each of its iterations. Here one scan takes a Newton step for all of
-them, which settles a linear model at once and a logistic one in a handful of scans.
+the table anew for each of these models and each of its iterations. Here the table is read once into narrow examples,
+and one pass over those takes a Newton step for all models, which settles a linear one at once and a logistic one in
+a handful of passes.
+
+The inputs are a constant, a standard score and a gap flag per measure, and per text column the mean label of the
+row's code. Every code takes part, however rare. Its mean leaves out the row's own fold and the one being scored.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,108 +14,139 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.columns import column
-from tableloupe.models.features import Features, fold_of
+from tableloupe.functions.constants import constant_array
+from tableloupe.functions.matrices import by_column
+from tableloupe.models.features import CODE_PRIOR_ROWS, MAX_SCORE, Inputs, clip, fit_scales, fold_of, tamed
+from tableloupe.plans.checkpoints import measured_checkpoint
 
 # Strength of the ridge penalty, counted in rows.
 _PRIOR_ROWS = 5.0
 # A model is settled once a step has improved its loss by less than this per row.
 _SETTLED = 1e-3
+# Codes are hashed into this many buckets, whose totals take 4 MiB per fold.
+_CODE_BUCKETS = 1 << 19
 
 # From a held-out fold's number, the labels and the linear scores: each row's residual and the curvature of its loss.
 Loss = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-@dataclass(frozen=True)
-class Folds:
-    """Each row's fold ``number``, and the folds that have labelled rows outside them to learn from."""
+class Examples:
+    """A table's checkpointed ``rows`` of ``fold``, ``label``, ``measures`` and ``codes``.
+
+    ``fold`` gives the same number on the table itself. ``teachable`` folds have labelled rows outside them.
+    """
+
+    def __init__(self, df: DataFrame, key: str, label: Column, inputs: Inputs, n_folds: int):
+        if n_folds < 3:
+            raise ValueError(f"Scoring unseen rows by their codes needs at least three folds, not {n_folds}")
+        keys, known = F.col("key"), F.col("label").isNotNull()
+        rows, found = measured_checkpoint(
+            df.select(column(df, key).alias("key"), label.alias("label"), *inputs.cells),
+            filled=F.collect_set(F.when(known, fold_of(keys, n_folds))),
+            first=F.min(F.when(known, keys)),
+            last=F.max(F.when(known, keys)),
+        )
+        folds = [fold_of(each, n_folds) for each in (keys, column(df, key))]
+        self.n_folds, self.teachable = n_folds, list(range(n_folds)) if found["filled"] else []
+        if len(found["filled"]) == 1:
+            # The few keys with a label all fell into one fold, so one of them is set against the rest instead.
+            folds = [each.eqNullSafe(found["first"]).cast("int") for each in (keys, column(df, key))]
+            self.n_folds, self.teachable = 2, [0] if found["first"] == found["last"] else [0, 1]
+        self.inputs, self.rows, self.fold = inputs, rows.withColumn("fold", folds[0]).drop("key"), folds[1]
 
-    number: Column
-    count: int
-    teachable: Sequence[int]
+    @property
+    def labelled(self) -> DataFrame:
+        return self.rows.where(F.col("label").isNotNull())
 
-    @classmethod
-    def deal(cls, df: DataFrame, key: str, label: Column, count: int) -> "Folds":
-        if count < 2:
-            raise ValueError(f"Scoring unseen rows needs at least two folds, not {count}")
-        keys, number = column(df, key), fold_of(df, key, count)
-        filled, first, last = df.where(label.isNotNull()).agg(F.collect_set(number), F.min(keys), F.max(keys)).first()
-        if len(filled) == 1:
-            # The few keys with a label all fell into one fold, so one of them is set against the rest instead.
-            return cls(keys.eqNullSafe(first).cast("int"), 2, [0] if first == last else [0, 1])
-        return cls(number, count, range(count) if filled else [])
 
+@dataclass(frozen=True)
+class _Encoder:
+    """The ``scales`` of the measures, and per code bucket and fold the ``totals``: the sum and number of labels."""
 
-def cross_fitted_scores(
-    df: DataFrame, features: Features, label: Column, folds: Folds, loss: Loss, max_steps: int
-) -> Column:
-    """A column of ``df``: the linear score of the model that left out the row's fold, or null if there is none."""
-    cells = features.cells(df)
-    examples = df.where(label.isNotNull()).select(folds.number.alias("fold"), label.alias("label"), *cells)
+    scales: np.ndarray
+    totals: Broadcast
 
-    weights = np.zeros((folds.count, features.size))
-    penalty = np.full(features.size, _PRIOR_ROWS)
+    @classmethod
+    def fit(cls, examples: Examples) -> "_Encoder":
+        labelled = examples.labelled
+        # Labels are standardised within their own fold, so that a fold's totals owe nothing to any other.
+        per_fold = fit_scales(labelled.select("fold", "label"), examples.n_folds)
+        mean, spread = (F.get(constant_array(figures, "double"), "fold") for figures in per_fold)
+        standard = clip((tamed(F.col("label")) - mean) / spread, -MAX_SCORE, MAX_SCORE)
+        cells = labelled.withColumn("label", standard).select("fold", "label", F.explode("codes").alias("code"))
+        found = cells.groupBy(F.pmod("code", F.lit(_CODE_BUCKETS)), "fold").agg(F.sum("label"), F.count("*")).toArrow()
+        buckets, folds, *figures = (cells.to_numpy() for cells in found.columns)
+        totals = np.zeros((examples.n_folds, 2, _CODE_BUCKETS), np.float32)
+        totals[folds, :, buckets] = np.column_stack(figures)
+        scales = fit_scales(examples.rows.select(F.posexplode("measures")), len(examples.inputs.measures))
+        return cls(scales, labelled.sparkSession.sparkContext.broadcast(totals))
+
+    def inputs(
+        self, folds: np.ndarray, measures: pa.ListArray, codes: pa.ListArray, held_out: Sequence[int]
+    ) -> Iterator[np.ndarray]:
+        """For each held-out fold, the inputs of its model, with a line per input."""
+        scores = (np.arcsinh(by_column(measures)) - self.scales[0, :, None]) / self.scales[1, :, None]
+        dense = [np.ones(len(folds)), np.nan_to_num(scores.clip(-MAX_SCORE, MAX_SCORE)), np.isnan(scores)]
+        totals = self.totals.value.take(by_column(codes) % _CODE_BUCKETS, axis=2)
+        totals *= (np.arange(len(totals))[:, None] != folds)[:, None, None]
+        for fold in held_out:
+            sums, counts = sum(own for other, own in enumerate(totals) if other != fold)
+            yield np.vstack([*dense, sums / (counts + CODE_PRIOR_ROWS)])
+
+
+def cross_fitted_scores(examples: Examples, loss: Loss, max_steps: int) -> Column:
+    """A column of the table: the linear score of the model that left out the row's fold, or null if there is none."""
+    encoder, teachable = _Encoder.fit(examples), examples.teachable
+    weights = np.zeros((examples.n_folds, 1 + 2 * len(examples.inputs.measures) + len(examples.inputs.codes)))
+    penalty = np.full(weights.shape[1], _PRIOR_ROWS)
     penalty[0] = 1e-6
-    unsettled = list(folds.teachable)
+    unsettled = list(teachable)
     for _ in range(max_steps):
         if not unsettled:
             break
-        for fold, sums in zip(list(unsettled), _newton_sums(examples, features, weights, unsettled, loss)):
+        for fold, sums in zip(list(unsettled), _newton_sums(examples.labelled, encoder, weights, unsettled, loss)):
             curvature, slope, n = sums[:-1, :-1], sums[:-1, -1] - penalty * weights[fold], sums[-1, -1]
-            step = np.linalg.solve(curvature + np.triu(curvature, 1).T + np.diag(penalty), slope)
+            step = np.linalg.solve(curvature + np.diag(penalty), slope)
             weights[fold] += step
             if step @ slope / 2 < _SETTLED * n:
                 unsettled.remove(fold)
 
-    has_model = np.isin(np.arange(folds.count), folds.teachable)
-
     @F.arrow_udf("double")
     def score(row_folds: pa.Array, measures: pa.Array, codes: pa.Array) -> pa.Array:
-        own = row_folds.to_numpy()
-        dense, places = features.encode(measures, codes)
-        # Adding term by term gives equal rows equal scores, wherever they stand in a batch.
-        scores = sum(weights[own, i] * values for i, values in enumerate(dense)) + sum(weights[own, places])
-        return pa.array(scores, mask=~has_model[own])
+        own, scores = row_folds.to_numpy(), np.zeros(len(row_folds))
+        for fold, x in zip(teachable, encoder.inputs(own, measures, codes, teachable)):
+            # Adding term by term gives equal rows equal scores, wherever they stand in a batch.
+            scores[own == fold] = sum(weights[fold, :, None] * x.compress(own == fold, axis=1))
+        return pa.array(scores, mask=~np.isin(own, teachable))
 
-    return score(folds.number, *cells)
+    return score(examples.fold, *examples.inputs.cells)
 
 
 def _newton_sums(
-    examples: DataFrame, features: Features, weights: np.ndarray, held_out: Sequence[int], loss: Loss
+    labelled: DataFrame, encoder: _Encoder, weights: np.ndarray, held_out: Sequence[int], loss: Loss
 ) -> np.ndarray:
-    """Per held-out fold: the upper triangle of the curvature matrix, bordered by the slope and the row count."""
-    side = features.size + 1
+    """Per held-out fold: the curvature matrix, bordered by the slope and the row count."""
+    shape = len(held_out), weights.shape[1] + 1, weights.shape[1] + 1
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(held_out), side, side))
+        totals = np.zeros(shape)
         for batch in batches:
-            row_folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
-            dense, places = features.encode(batch["measures"], batch["codes"])
-            for sums, fold in zip(totals, held_out):
-                used = row_folds != fold
-                x, on = dense.compress(used, axis=1), places.compress(used, axis=1)
-                scores = weights[fold, : len(x)] @ x + weights[fold][on].sum(axis=0)
-                _add_rows(sums, x, on, *loss(fold, labels[used], scores))
+            own, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
+            inputs = encoder.inputs(own, batch["measures"], batch["codes"], held_out)
+            for sums, fold, x in zip(totals, held_out, inputs):
+                x = x.compress(own != fold, axis=1)
+                residuals, curvatures = loss(fold, labels[own != fold], weights[fold] @ x)
+                sums[:-1, :-1] += (x * curvatures) @ x.T
+                sums[:, -1] += np.append(x @ residuals, len(residuals))
         filled = np.flatnonzero(totals)
         yield pa.record_batch({"cell": filled, "value": totals.ravel()[filled]})
 
-    cells = examples.mapInArrow(accumulate, "cell long, value double").groupBy("cell").sum("value").toArrow()
-    totals = np.zeros(len(held_out) * side * side)
-    totals[cells[0].to_numpy()] = cells[1].to_numpy()
-    return totals.reshape(-1, side, side)
-
-
-def _add_rows(sums: np.ndarray, x: np.ndarray, on: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> None:
-    """Add rows given as dense inputs ``x`` and as the places ``on`` of their indicators."""
-    side, weighted = len(sums), x * curvatures
-    sums[: len(x), : len(x)] += np.triu(weighted @ x.T)
-    sums[: len(x), -1] += x @ residuals
-    sums[-1, -1] += len(residuals)
-    for place, slots in enumerate(on):
-        sums[: len(x)] += [np.bincount(slots, values, side) for values in weighted]
-        sums[:, -1] += np.bincount(slots, residuals, side)
-        for later in on[place:]:
-            np.add.at(sums.ravel(), slots * side + later, curvatures)
+    cells = labelled.mapInArrow(accumulate, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    totals = np.zeros(shape)
+    totals.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    return totals

@@ -3,6 +3,10 @@
 Rows with and without a known value are treated alike, so the error on the former is an honest forecast for the latter.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +15,8 @@ from tableloupe.functions.arithmetic import weighted_mean
 from tableloupe.functions.cells import all_finite, finite, number
 from tableloupe.functions.constants import constant_array
 from tableloupe.functions.predicates import equal_to
-from tableloupe.models.cross_fit import Folds, cross_fitted_scores
-from tableloupe.models.features import MAX_SCORE, clip, fit_features
+from tableloupe.models.cross_fit import Examples, cross_fitted_scores
+from tableloupe.models.features import MAX_SCORE, Inputs, clip
 from tableloupe.operators.distribution import Distribution
 from tableloupe.operators.reshape import melt
 
@@ -20,28 +24,39 @@ from tableloupe.operators.reshape import melt
 _MAX_EXPONENT = 700.0
 
 
-def estimate_amount(df: DataFrame, target: str, key: str, folds: int = 3) -> DataFrame:
+@dataclass(frozen=True)
+class Estimates:
+    """Estimated ``rows``, and their ``quality`` on unseen keys, which is worked out when it is first asked for."""
+
+    rows: DataFrame
+    judge: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        return self.judge(self.rows)
+
+
+def estimate_amount(df: DataFrame, target: str, key: str, folds: int = 5) -> DataFrame:
     """Add ``estimate``: a finite, positive value for ``target`` from a ridge regression on its logarithm.
 
     Token amounts, those at or below zero and absurdly high ones are pulled in to the usual range of the training
     rows instead of being dropped. The estimate is null only if no other key has a finite target.
     """
-    amount = finite(df, target)
-    dealt = Folds.deal(df, key, amount, folds)
-    training_logs = [F.when(dealt.number != fold, F.log(amount)) for fold in range(dealt.count)]
+    examples = Examples(df, key, finite(df, target), Inputs(df, [target, key]), folds)
+    training_logs = [F.when(F.col("fold") != fold, F.log("label")) for fold in range(examples.n_folds)]
     summaries = (F.array(*(F.zeroifnull(summary(logs)) for logs in training_logs)) for summary in (F.avg, F.stddev_pop))
-    centres, spreads = map(np.array, df.agg(*summaries).first())
+    centres, spreads = map(np.array, examples.rows.agg(*summaries).first())
     lows, highs = (np.clip(centres + sign * MAX_SCORE * spreads, -_MAX_EXPONENT, _MAX_EXPONENT) for sign in (-1, 1))
 
     def squared_loss(fold: int, amounts: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.log(np.clip(amounts, np.exp(lows[fold]), np.exp(highs[fold]))) - scores, np.ones_like(scores)
 
-    score = cross_fitted_scores(df, fit_features(df, [target, key]), amount, dealt, squared_loss, max_steps=1)
-    low, high = (F.get(constant_array(limits, "double"), dealt.number) for limits in (lows, highs))
+    score = cross_fitted_scores(examples, squared_loss, max_steps=1)
+    low, high = (F.get(constant_array(limits, "double"), examples.fold) for limits in (lows, highs))
     return df.withColumn("estimate", F.when(score.isNotNull(), F.exp(clip(score, low, high))))
 
 
-def estimate_chance(df: DataFrame, label: str, yes: str, no: str, key: str, folds: int = 3) -> DataFrame:
+def estimate_chance(df: DataFrame, label: str, yes: str, no: str, key: str, folds: int = 5) -> DataFrame:
     """Add ``probability``: the chance that ``label`` is ``yes`` rather than ``no``, from a logistic regression.
 
     Rows with any other label teach nothing. The chance is null only if no other key has one of the two labels.
@@ -51,9 +66,8 @@ def estimate_chance(df: DataFrame, label: str, yes: str, no: str, key: str, fold
         chances = (1 + np.tanh(scores / 2)) / 2
         return outcomes - chances, chances * (1 - chances)
 
-    outcome = _outcome(df, label, yes, no)
-    dealt = Folds.deal(df, key, outcome, folds)
-    score = cross_fitted_scores(df, fit_features(df, [label, key]), outcome, dealt, logistic_loss, max_steps=12)
+    examples = Examples(df, key, _outcome(df, label, yes, no), Inputs(df, [label, key]), folds)
+    score = cross_fitted_scores(examples, logistic_loss, max_steps=12)
     return df.withColumn("probability", (1 + F.tanh(score / 2)) / 2)
 
 

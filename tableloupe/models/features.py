@@ -1,96 +1,50 @@
 """Turning the columns of a dirty table into model inputs that are always finite."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableloupe.functions.cells import finite
-from tableloupe.functions.columns import column, numeric_columns, quoted, text_columns, type_of
-from tableloupe.functions.matrices import by_column
-from tableloupe.operators.reshape import melt
-from tableloupe.operators.sketches import approx_frequent_values
+from tableloupe.functions.columns import column, numeric_columns, text_columns, type_of
 
 # Standard scores are clipped here, so that a mistyped value cannot pull a fit.
 MAX_SCORE = 3.0
 
-# A code gets an indicator of its own if it has about this share of its column's values, and this many rows.
-_MIN_CODE_SHARE = 0.001
-_MIN_CODE_ROWS = 30
+# The mean label of a code is shrunk as if the code also had this many average rows.
+CODE_PRIOR_ROWS = 10
 
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-@dataclass(frozen=True)
-class Features:
-    """How the columns of a table become the inputs of a linear model.
+class Inputs:
+    """The columns that a model can use: numbers, dates and times as ``measures``, and text as ``codes``.
 
-    The dense inputs are a constant, and a standard score and a gap flag per numeric or time column. After them each
-    text column has an indicator per frequent code, and one that rare, unseen and missing codes share.
+    ``cells`` are two arrays of those names. They hold all that a model needs of a row, with each code as a hash.
     """
 
-    scales: dict[str, tuple[float, float]]
-    code_hashes: dict[str, list[int]]
-
-    @property
-    def size(self) -> int:
-        return 1 + 2 * len(self.scales) + sum(len(hashes) + 1 for hashes in self.code_hashes.values())
-
-    def cells(self, df: DataFrame) -> list[Column]:
-        """What :meth:`encode` needs of a row: the array of its ``measures`` and that of the hashes of its ``codes``."""
-        measures = F.array(*(measure(df, name) for name in self.scales)).cast("array<double>")
-        codes = F.array(*(F.xxhash64(column(df, name)) for name in self.code_hashes)).cast("array<long>")
-        return [measures.alias("measures"), codes.alias("codes")]
-
-    def encode(self, measures: pa.ListArray, codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """From a batch of :meth:`cells`: the dense inputs, and the place of each indicator that is on."""
-        dense = [np.ones(len(measures))]
-        for values, (mean, spread) in zip(by_column(measures), self.scales.values()):
-            scores = np.clip((np.arcsinh(values) - mean) / spread, -MAX_SCORE, MAX_SCORE)
-            is_gap = np.isnan(scores)
-            dense += [np.where(is_gap, 0.0, scores), is_gap]
-        places, first = np.empty((len(self.code_hashes), len(codes)), dtype=np.int64), len(dense)
-        for row, hashes, known in zip(places, by_column(codes), self.code_hashes.values()):
-            row[:] = first + pc.index_in(hashes, pa.array(known)).fill_null(len(known)).to_numpy()
-            first += len(known) + 1
-        return np.array(dense), places
-
-
-def fit_features(df: DataFrame, exclude: Sequence[str]) -> Features:
-    """Find scales and frequent codes in all rows, which involves no label."""
-    code_hashes: dict[str, list[int]] = {}
-    if texts := [quoted(name) for name in text_columns(df) if name not in exclude]:
-        frequent = approx_frequent_values(df.select(*texts), _MIN_CODE_SHARE).where(f"n_estimate >= {_MIN_CODE_ROWS}")
-        for name, code_hash in sorted(frequent.select("column_name", F.xxhash64("value")).collect()):
-            code_hashes.setdefault(name, []).append(code_hash)
-    return Features(fit_scales(df, measure_columns(df, exclude)), code_hashes)
-
-
-def measure_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    """Names of the numeric, date and time columns."""
-    times = [field.name for field in df.schema if isinstance(field.dataType, _TIMES) and field.name not in exclude]
-    return numeric_columns(df, exclude) + times
-
-
-def measure(df: DataFrame, name: str) -> Column:
-    """A finite number, or a date or time counted in days; otherwise null."""
-    if isinstance(type_of(df, name), _TIMES):
-        return F.unix_date(column(df, name).cast("date")).cast("double")
-    return finite(df, name)
+    def __init__(self, df: DataFrame, exclude: Sequence[str]):
+        times = [field.name for field in df.schema if isinstance(field.dataType, _TIMES) and field.name not in exclude]
+        self.measures = numeric_columns(df, exclude) + times
+        self.codes = [name for name in text_columns(df) if name not in exclude]
+        values = F.array(*(_measure(df, name) for name in self.measures))
+        hashes = F.array(*(F.xxhash64(F.lit(place), column(df, name)) for place, name in enumerate(self.codes)))
+        self.cells = [values.cast("array<double>").alias("measures"), hashes.cast("array<long>").alias("codes")]
+
 
+def fit_scales(values: DataFrame, count: int) -> np.ndarray:
+    """The means and the spreads of the :func:`tamed` values in rows of a number below ``count`` and a value.
 
-def fit_scales(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and spread of each named column's :func:`tamed` values; the spread of a constant or empty one is 1."""
-    if not names:
-        return {}
-    cells = melt(df, names, measure).withColumn("value", tamed(F.col("value")))
-    scales = cells.groupBy("column_no").agg(F.avg("value"), F.expr("if(min(value) < max(value), std(value), NULL)"))
-    return {names[i]: (mean or 0.0, spread or 1.0) for i, mean, spread in sorted(scales.collect())}
+    The spread of constant or no values is 1.
+    """
+    numbered = values.toDF("number", "value").withColumn("value", tamed(F.col("value")))
+    found = numbered.groupBy("number").agg(F.avg("value"), F.expr("if(min(value) < max(value), std(value), NULL)"))
+    scales = np.array([np.zeros(count), np.ones(count)])
+    for number, mean, spread in found.collect():
+        scales[:, number] = mean or 0.0, spread or 1.0
+    return scales
 
 
 def tamed(value: Column) -> Column:
@@ -104,6 +58,13 @@ def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def fold_of(df: DataFrame, key: str, folds: int) -> Column:
+def fold_of(key: Column, folds: int) -> Column:
     """A number below ``folds`` that all rows with the same key share, so that no split separates them."""
-    return F.pmod(F.xxhash64(column(df, key)), F.lit(folds)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(folds)).cast("int")
+
+
+def _measure(df: DataFrame, name: str) -> Column:
+    """A finite number, or a date or time counted in days; otherwise null."""
+    if isinstance(type_of(df, name), _TIMES):
+        return F.unix_date(column(df, name).cast("date")).cast("double")
+    return finite(df, name)

@@ -1,24 +1,20 @@
 """Ranking columns by how much a learned model of the target relies on them."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableloupe.functions.cells import all_finite, category, number
-from tableloupe.functions.columns import quoted, text_columns
-from tableloupe.models.features import MAX_SCORE, clip, fit_scales, fold_of, measure, measure_columns, tamed
-from tableloupe.operators.reshape import for_each_column, melt
+from tableloupe.functions.cells import all_finite, number
+from tableloupe.functions.columns import column
+from tableloupe.models.features import CODE_PRIOR_ROWS, MAX_SCORE, Inputs, clip, fit_scales, fold_of, tamed
+from tableloupe.operators.reshape import for_each_column
 from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
 from tableloupe.plans.lookup import Lookup
 from tableloupe.plans.small import ranking, small_table
 
 # Keys are dealt into five folds: two give the codes their values, two train the forest and one tests it.
 _ROLES = ["encode", "encode", "train", "train", "test"]
-# A code's value is shrunk as if it also had this many average rows.
-_PRIOR_ROWS = 10
 # Stands for a gap. It lies below all real values, so that a tree can split gaps off.
 _GAP = -1e300
 # Test rows swap values within random piles of about this size.
@@ -34,18 +30,18 @@ def rank_columns(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
     on a logarithm-like scale. Trees catch curved and joint effects, and a text column takes part through the mean
     target of each code, however many codes it has. The figures are null if there are too few keys to learn from.
     """
-    rows = df.where(all_finite(df, target))
-    mean, spread = fit_scales(rows, [target]).get(target, (0.0, 1.0))
-    label = clip((tamed(number(df, target)) - mean) / spread, -MAX_SCORE, MAX_SCORE)
-    measures, codes = measure_columns(df, [target, key]), [name for name in text_columns(df) if name != key]
-    names = [*measures, *codes]
-    rows = rows.withColumns({"__label": label, "__role": F.get(F.lit(_ROLES), fold_of(df, key, len(_ROLES)))})
+    inputs = Inputs(df, [target, key])
+    names = [*inputs.measures, *inputs.codes]
+    role = F.get(F.lit(_ROLES), fold_of(column(df, key), len(_ROLES))).alias("role")
+    rows = df.where(all_finite(df, target)).select(role, number(df, target).alias("label"), *inputs.cells)
+    rows = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    mean, spread = fit_scales(rows.select(F.lit(0), "label"), 1).ravel().tolist()
+    rows = rows.withColumn("label", clip((tamed(F.col("label")) - mean) / spread, -MAX_SCORE, MAX_SCORE))
 
-    inputs = [F.coalesce(measure(df, name), F.lit(_GAP)) for name in measures]
-    inputs += [F.zeroifnull(f"__mean_{i}") for i in range(len(codes))]
-    encoded = _with_code_means(rows, codes).select("__role", "__label", F.array(*inputs))
+    values = [f"coalesce(measures[{i}], {_GAP}D)" for i in range(len(inputs.measures))]
+    values += [f"zeroifnull(means[{i}])" for i in range(len(inputs.codes))]
     examples, sizes = measured_checkpoint(
-        encoded.toDF("role", "label", "inputs"),
+        _with_code_means(rows, len(inputs.codes)).selectExpr("role", "label", f"array({', '.join(values)}) AS inputs"),
         n_train=F.count_if(F.col("role") == "train"),
         n_test=F.count_if(F.col("role") == "test"),
     )
@@ -53,7 +49,7 @@ def rank_columns(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
     if names and min(sizes.values()) > 1:
         training = examples.where("role = 'train'").withColumn("features", array_to_vector("inputs"))
         forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed).fit(training)
-        variants = _with_one_input_swapped(examples.where("role = 'test'"), sizes["n_test"], seed)
+        variants = _with_one_input_swapped(examples.where("role = 'test'"), sizes["n_test"], len(names), seed)
         unexplained = F.expr("try_divide(avg(pow(prediction - label, 2)), var_pop(label))")
         lost = dict(forest.transform(variants).groupBy("column_no").agg(unexplained).collect())
         if (baseline := lost.pop(-1)) is not None:
@@ -62,24 +58,21 @@ def rank_columns(df: DataFrame, target: str, key: str, trees: int = 12, depth: i
     return ranking(for_each_column(figures, names), -F.col("importance"), "column_name")
 
 
-def _with_code_means(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The training and test rows with ``__mean_<i>``: the mean label of their code among the other rows."""
-    encoded = rows.where("__role <> 'encode'")
-    if not codes:
-        return encoded
-    cells = melt(rows.where("__role = 'encode'"), codes, category, label=F.col("__label"))
-    shrunk_mean = F.sum("label") / (F.count("*") + _PRIOR_ROWS)
-    grouped = cells.groupBy("column_no", F.xxhash64("value").alias("__code"))
-    # A code seen once, such as a free text, is as good as unseen.
-    means = checkpoint(grouped.agg(F.count("*").alias("__rows"), shrunk_mean.alias("mean")).where("__rows > 1"))
-    for i, name in enumerate(codes):
-        own = means.where(F.col("column_no") == i).select("__code", "__rows", F.col("mean").alias(f"__mean_{i}"))
-        hashed = encoded.withColumn("__code", F.xxhash64(quoted(name)))
-        encoded = Lookup(own, ["__code"], weight="__rows").attach(hashed, "left").drop("__code", "__rows")
-    return encoded
+def _with_code_means(rows: DataFrame, n_codes: int) -> DataFrame:
+    """The training and test rows with ``means``: the mean label of each of their codes among the other rows.
+
+    The codes of all columns are looked up in one join, which moves only hashes and row numbers.
+    """
+    cells = rows.select("row_no", "role", "label", F.posexplode("codes").alias("column_no", "code"))
+    shrunk_mean = F.sum("label") / (F.count("*") + CODE_PRIOR_ROWS)
+    means = cells.where("role = 'encode'").groupBy("code").agg(F.count("*").alias("n"), shrunk_mean.alias("mean"))
+    found = Lookup(means, ["code"], weight="n").attach(cells.where("role <> 'encode'").drop("role", "label"))
+    by_place = (F.max(F.when(F.col("column_no") == i, F.col("mean"))) for i in range(n_codes))
+    per_row = found.groupBy("row_no").agg(F.array(*by_place).alias("means"))
+    return rows.where("role <> 'encode'").join(per_row.hint("merge"), "row_no", "left")
 
 
-def _with_one_input_swapped(examples: DataFrame, n_rows: int, seed: int) -> DataFrame:
+def _with_one_input_swapped(examples: DataFrame, n_rows: int, n_inputs: int, seed: int) -> DataFrame:
     """Each example unchanged (``column_no`` -1), and once per input with that input taken from a random other row."""
     piles = n_rows // _PILE_ROWS + 1
     tasks = max(examples.sparkSession.sparkContext.defaultParallelism, piles // _PILES_PER_TASK)
@@ -87,6 +80,6 @@ def _with_one_input_swapped(examples: DataFrame, n_rows: int, seed: int) -> Data
     pile = Window.partitionBy("pile").orderBy("draw")
     donor = F.coalesce(F.lead("inputs").over(pile), F.first("inputs").over(pile))
     variants = shuffled.repartition(tasks, "pile").withColumn("donor", donor)
-    variants = variants.withColumn("i", F.expr("explode(sequence(-1, size(inputs) - 1))"))
-    swapped = "if(i < 0, inputs, concat(slice(inputs, 1, i), array(donor[i]), slice(inputs, i + 2, size(inputs))))"
-    return variants.select(F.col("i").alias("column_no"), "label", array_to_vector(F.expr(swapped)).alias("features"))
+    variants = variants.withColumn("i", F.explode(F.sequence(F.lit(-1), F.lit(n_inputs - 1))))
+    swapped = F.array(*(F.expr(f"if(i = {i}, donor[{i}], inputs[{i}])") for i in range(n_inputs)))
+    return variants.select(F.col("i").alias("column_no"), "label", array_to_vector(swapped).alias("features"))

@@ -1,17 +1,12 @@
 """Reports that fit models to the houses."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableloupe.functions.predicates import equal_to
 from tableloupe.models import estimates, importance, linear, segments
-from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.reports.housing import PRICE, has_air, houses
 
-log = logging.getLogger(__name__)
-
 # The 99.9% point of the chi-squared distribution with five degrees of freedom.
 _UNUSUAL_DISTANCE_SQ = 20.515
 
@@ -54,32 +49,39 @@ def house_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linear.principal_components(houses(spark, sf_dir), measures)
 
 
-def house_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each house's class among six found from size, quality, age and price. Their sizes and means are logged."""
+def house_segmentation(spark: SparkSession, sf_dir: str) -> segments.Segmentation:
+    """Six classes found from size, quality, age and price: each house's class, and their sizes and means."""
     measures = ["living_area", "quality", "year_built", PRICE]
-    classes = segments.segment(houses(spark, sf_dir).select("house_id", *measures), measures, order_by=PRICE)
-    log.info("House classes: %s", [row.asDict() for row in classes.summary.collect()])
-    return classes.rows
+    return segments.segment(houses(spark, sf_dir).select("house_id", *measures), measures, order_by=PRICE)
+
+
+def house_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of :func:`house_segmentation`."""
+    return house_segmentation(spark, sf_dir).rows
+
+
+def price_estimation(spark: SparkSession, sf_dir: str) -> estimates.Estimates:
+    """A price estimate for every row, priced or not, and the error on unseen houses beside the median guess's."""
+    rows = estimates.estimate_amount(houses(spark, sf_dir), PRICE, "house_id").select("house_id", PRICE, "estimate")
+    return estimates.Estimates(rows, lambda estimated: estimates.amount_quality(estimated, PRICE))
 
 
 def estimated_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A price estimate for every row, priced or not. The error on unseen houses is logged beside the median guess's."""
-    estimated = estimates.estimate_amount(houses(spark, sf_dir), PRICE, "house_id")
-    result = checkpoint(estimated.select("house_id", PRICE, "estimate"))
-    # Judging in whole hundreds leaves few distinct values to rank, however many rows there are.
-    rounded = result.withColumns({name: F.rint(F.col(name) / 100) * 100 for name in (PRICE, "estimate")})
-    log.info("Price estimates on unseen houses: %s", estimates.amount_quality(rounded, PRICE).first().asDict())
-    return result
+    """The rows of :func:`price_estimation`."""
+    return price_estimation(spark, sf_dir).rows
 
 
-def estimated_central_air(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every row's chance of having central air. The quality on unseen houses is logged."""
+def central_air_estimation(spark: SparkSession, sf_dir: str) -> estimates.Estimates:
+    """Every row's chance of having central air, and the quality of those chances on unseen houses."""
     labels = ("central_air", "Y", "N")
-    estimated = estimates.estimate_chance(houses(spark, sf_dir), *labels, "house_id")
-    result = checkpoint(estimated.select("house_id", "central_air", "probability"))
-    rounded = result.withColumn("probability", F.rint(F.col("probability") * 10_000) / 10_000)
-    log.info("Central air estimates on unseen houses: %s", estimates.chance_quality(rounded, *labels).first().asDict())
-    return result
+    rows = estimates.estimate_chance(houses(spark, sf_dir), *labels, "house_id")
+    rows = rows.select("house_id", "central_air", "probability")
+    return estimates.Estimates(rows, lambda estimated: estimates.chance_quality(estimated, *labels))
+
+
+def estimated_central_air(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of :func:`central_air_estimation`."""
+    return central_air_estimation(spark, sf_dir).rows
 
 
 def price_influences(spark: SparkSession, sf_dir: str) -> DataFrame:

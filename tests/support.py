@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -55,6 +55,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counted_scans(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same table, and a function that tells how many times over its rows have been read."""
+    n_rows, n_read = df.count(), df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator) -> Iterator:
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), lambda: n_read.value / n_rows
+
+
 def _tuples(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 

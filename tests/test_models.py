@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tableloupe.models import estimates, importance, linear
 from tableloupe.models.segments import segment
 from tableloupe.reports import modelling
 from tableloupe.reports.housing import houses
-from tests.support import INF, NAN, as_pandas, assert_ordered_rows, assert_rows, table
+from tests.support import INF, NAN, as_pandas, assert_ordered_rows, assert_rows, counted_scans, table
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
@@ -89,6 +90,19 @@ def test_segments_beat_price_bands(spark, folder):
     result = modelling.house_classes(spark, str(folder)).toPandas()
     usable = complete(folder, names).reset_index()
     assert_rows(result[["house_id", *names]].to_numpy().tolist(), usable.to_numpy().tolist())
+    assert_tight_segments(result, names)
+
+
+def test_a_few_mistyped_cells_do_not_spoil_the_segments(spark, data_dir):
+    mistyped = {"living_area": 9_999_999, "quality": 5, "year_built": 19_990_101, "sale_price": 999_999_999}
+    usable = complete(data_dir / "sf0.1", list(mistyped)).reset_index(drop=True)
+    for row, (name, value) in enumerate(mistyped.items()):
+        usable.loc[20_000 * row + 7, name] = value
+    found = segment(spark.createDataFrame(pa.table(usable)), list(mistyped), order_by="sale_price")
+    assert_tight_segments(found.rows.toPandas(), list(mistyped))
+
+
+def assert_tight_segments(result: pd.DataFrame, names: list[str]) -> None:
     points = (result[names] - result[names].mean()) / result[names].std()
     means = points.groupby(result.segment).mean()
     assert list(means.index) == [1, 2, 3, 4, 5, 6] and means.sale_price.is_monotonic_increasing
@@ -121,15 +135,31 @@ def test_price_estimates_beat_the_median(spark, folder):
     assert_rows(estimates.amount_quality(result, "sale_price"), [(len(priced), error, guess)])
 
 
+def test_the_reported_error_is_exact_for_prices_in_thousands(spark, data_dir, tmp_path):
+    sales = houses(spark, str(data_dir / "sf0.001")).withColumn("sale_price", F.col("sale_price") / 1000)
+    sales.write.parquet(str(tmp_path / "houses.parquet"))
+    estimation = modelling.price_estimation(spark, str(tmp_path))
+    _, prices, guesses = estimation.rows.toPandas().dropna().to_numpy().T
+    errors = (np.median(np.abs(prices - guess)) for guess in (guesses, np.median(prices)))
+    assert_rows(estimation.quality, [(len(prices), *errors)])
+
+
+def test_rare_codes_shape_estimates_and_the_table_is_read_twice(spark):
+    df = spark.range(20_000).selectExpr("id", "string(id % 1000) AS block", "if(id % 2 = 0, 'Y', 'N') AS air")
+    df, n_scans = counted_scans(df)
+    rows = estimates.estimate_chance(df, "air", "Y", "N", "id").toPandas()
+    assert ((rows.probability > 0.5) == (rows.air == "Y")).all() and n_scans() == 2
+
+
 def test_central_air_estimates_separate_the_labels(spark, folder):
-    result = modelling.estimated_central_air(spark, str(folder))
-    frame = result.toPandas()
+    estimation = modelling.central_air_estimation(spark, str(folder))
+    frame = estimation.rows.toPandas()
     assert len(frame) == len(as_pandas(folder, "houses")) and frame.probability.between(0, 1).all()
     yes, no = (frame.probability[frame.central_air == label].to_numpy() for label in "YN")
     area = ((yes[:, None] > no).mean() + (yes[:, None] >= no).mean()) / 2
     n, mean = len(yes) + len(no), np.concatenate([yes, no]).mean()
     assert area >= 0.78 and abs(mean - len(yes) / n) <= 0.02
-    assert_rows(estimates.chance_quality(result, "central_air", "Y", "N"), [(n, len(yes) / n, mean, area)])
+    assert_rows(estimation.quality, [(n, len(yes) / n, mean, area)])
 
 
 def test_a_house_never_sees_its_own_answers(spark, data_dir):
@@ -157,7 +187,7 @@ def test_estimates_with_little_or_nothing_to_learn_from(spark):
     assert_rows(estimates.estimate_chance(df.limit(0), "air", "Y", "N", "id"), [])
 
 
-def test_importance_catches_curved_joint_and_coded_effects(spark):
+def test_importance_catches_curved_joint_and_coded_effects(spark, either_plan):
     seeds = {"curved": 11, "a": 222, "b": 3333, "noise": 44444}
     inputs = spark.range(6000).selectExpr("id", *(f"rand({seed}) - 0.5 AS {name}" for name, seed in seeds.items()))
     df = inputs.selectExpr(
