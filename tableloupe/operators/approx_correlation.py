@@ -1,59 +1,27 @@
 """Correlations that trade a small error for much less work."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.bins import locate
-from tableloupe.functions.cells import all_finite, finite
-from tableloupe.functions.columns import column, numeric_columns
-from tableloupe.functions.predicates import any_of
+from tableloupe.functions.columns import numeric_columns
 from tableloupe.operators.correlation import corr_pairs
 from tableloupe.operators.rank_statistics import target_pairs
-from tableloupe.operators.reshape import for_each_column, melt
+from tableloupe.operators.reshape import for_each_column
 from tableloupe.operators.sketches import sketched_quantiles
-from tableloupe.plans.small import small_table
-from tableloupe.plans.wide import over_wide_rows
 
-# A value this many standard deviations from its column's mean can sway a correlation, so its row is never skipped.
-_USUAL_SPREAD = 4.0
-# A pair that is filled in a smaller share of the rows is too thin to be judged from a sample.
-_MIN_FILLED_SHARE = 0.1
 
-
-def approx_corr_pairs(
-    df: DataFrame, names: Sequence[str], row_key: str, sample_rows: int = 200_000, seed: int = 0
-) -> DataFrame:
+def approx_corr_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Screen all pairs of the named columns: ``column_x``, ``column_y`` and an estimate of their Pearson ``corr``.
 
-    The work that grows with the square of the columns is spent on a stratified sample: usual rows are drawn by a
-    hash of the unique ``row_key`` and weighted up, and rows with an extreme value are all taken. Pairs that are
-    rarely filled together are then computed exactly, as is a table of less than twice ``sample_rows``.
+    One scan covers all rows. The matrix products, whose cost grows with the square of the columns, are taken on
+    centred values in single precision. That halves their work and leaves about four correct decimals.
     """
-    n_rows = df.count()
-    if n_rows < 2 * sample_rows:
-        return corr_pairs(df, names).drop("n_pairs")
-
-    spreads = _spreads(df, names)
-    share = sample_rows / n_rows
-    is_drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(df, row_key)), 11) < int(share * 2**53)
-    is_extreme = any_of(_is_extreme(df, name, spread) for name, spread in spreads.items())
-    weight = F.when(is_extreme, 1.0).otherwise(1 / share)
-    screened = corr_pairs(df.where(is_drawn | is_extreme), list(spreads), weight).collect()
-    found = {pair[:2]: pair.corr for pair in screened}
-
-    if thin := {pair[:2] for pair in screened if pair.n_pairs < _MIN_FILLED_SHARE * n_rows or pair.corr is None}:
-        rarer_sides = sorted({min(pair, key=lambda name: spreads[name].n) for pair in thin})
-        rows = df.where(any_of(all_finite(df, name) for name in rarer_sides))
-        exact = corr_pairs(rows, sorted({name for pair in thin for name in pair})).collect()
-        found |= {pair[:2]: pair.corr for pair in exact if pair[:2] in thin}
-
-    pairs = [(x, y, found.get((x, y))) for x, y in combinations(sorted(names), 2)]
-    return small_table(df.sparkSession, pairs, "column_x string, column_y string, corr double")
+    return corr_pairs(df, names, np.float32).drop("n_pairs")
 
 
 def approx_kendall_with_target(df: DataFrame, target: str, resolution: int = 128) -> DataFrame:
@@ -80,21 +48,6 @@ def approx_kendall_with_target(df: DataFrame, target: str, resolution: int = 128
     return for_each_column(figures, names, zero=["n"])
 
 
-def _spreads(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
-    """Count, mean, standard deviation and extremes of the finite values of each named column that varies."""
-    summaries = {"n": F.count, "mean": F.avg, "std": F.stddev_pop, "low": F.min, "high": F.max}
-    aggregates = (summary("value").alias(name) for name, summary in summaries.items())
-    figures = melt(df, names, finite).groupBy("column_no").agg(*aggregates).where("low < high")
-    return {names[row.column_no]: row for row in sorted(over_wide_rows(figures, len(names)).collect())}
-
-
-def _is_extreme(df: DataFrame, name: str, spread: Row) -> Column:
-    reach = _USUAL_SPREAD * spread.std
-    if max(spread.high - spread.mean, spread.mean - spread.low) <= reach:
-        return F.lit(False)
-    return F.abs(finite(df, name) - spread.mean) > reach
-
-
 def _tau_of_grid(cells: pa.Table) -> pa.Table:
     x, y, times = (cells[name].to_numpy() for name in ("x", "y", "count"))
     grid = np.zeros((x.max() + 1, y.max() + 1))

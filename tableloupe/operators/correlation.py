@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +69,15 @@ def corr_without_outliers(df: DataFrame, target: str, by: str, reach: float = 1.
     return for_each_column(figures, names, zero=["n_all", "n_inner"])
 
 
-def corr_pairs(df: DataFrame, names: Sequence[str] | None = None, weight: Column | None = None) -> DataFrame:
+def corr_pairs(df: DataFrame, names: Sequence[str] | None = None, precision: type = np.float64) -> DataFrame:
     """``corr`` and ``n_pairs`` once for each two different columns, ``column_x`` before ``column_y`` by name."""
-    return _upper_triangle(df, names, weight).where("column_x <> column_y")
+    return _upper_triangle(df, names, precision).where("column_x <> column_y")
 
 
 def corr_matrix(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The whole symmetric matrix in long form, diagonal included: ``column_x``, ``column_y``, ``corr``, ``n_pairs``."""
     both_ways = "explode(array_distinct(array(array(column_x, column_y), array(column_y, column_x)))) AS pair"
-    mirrored = _upper_triangle(df, names, None).selectExpr(both_ways, "corr", "n_pairs")
+    mirrored = _upper_triangle(df, names).selectExpr(both_ways, "corr", "n_pairs")
     return mirrored.selectExpr("pair[0] AS column_x", "pair[1] AS column_y", "corr", "n_pairs")
 
 
@@ -100,12 +101,12 @@ def correlated_groups(df: DataFrame, names: Sequence[str] | None = None, thresho
     return small_table(df.sparkSession, rows, "column_name string, group_name string, group_size long, n_links long")
 
 
-def _upper_triangle(df: DataFrame, names: Sequence[str] | None, weight: Column | None) -> DataFrame:
+def _upper_triangle(df: DataFrame, names: Sequence[str] | None, precision: type = np.float64) -> DataFrame:
     names = sorted(numeric_columns(df) if names is None else names)
     cells = [(i, j, x, y) for (i, x), (j, y) in combinations_with_replacement(enumerate(names), 2)]
     triangle = small_table(df.sparkSession, cells, "i long, j long, column_x string, column_y string")
     on_diagonal = (F.col("i") == F.col("j")) & (F.col("sxx") > 0)
-    return triangle.join(pair_moments(df, names, weight).hint("shuffle_hash"), ["i", "j"], "left").select(
+    return triangle.join(pair_moments(df, names, precision).hint("shuffle_hash"), ["i", "j"], "left").select(
         "column_x",
         "column_y",
         F.when(on_diagonal, 1.0).otherwise(pearson()).alias("corr"),

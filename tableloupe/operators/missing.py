@@ -9,7 +9,6 @@ from tableloupe.functions.arithmetic import percent
 from tableloupe.functions.cells import count_missing, is_missing, is_present
 from tableloupe.functions.columns import column, name_at
 from tableloupe.functions.constants import constant_array
-from tableloupe.plans.wide import over_wide_rows
 
 
 def missing_mask(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +25,7 @@ def gap_totals(df: DataFrame, names: Sequence[str]) -> list[Column]:
 def missing_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """``column_name``, ``missing_count`` and the table's ``n_rows`` for every (or each named) column."""
     names = df.columns if names is None else names
-    totals = over_wide_rows(df.agg(*gap_totals(df, names)), len(names))
+    totals = df.agg(*gap_totals(df, names))
     counts = totals.select("n_rows", F.posexplode("gaps").alias("column_no", "missing_count"))
     return counts.select(name_at(names).alias("column_name"), "missing_count", "n_rows")
 
@@ -53,7 +52,7 @@ def missing_report(df: DataFrame, by: str | None = None) -> DataFrame:
     """
     totals = gap_totals(df, df.columns)
     if by is None:
-        return rank_gaps(over_wide_rows(df.agg(*totals), len(df.columns)), df.columns)
+        return rank_gaps(df.agg(*totals), df.columns)
     per_group = df.where(is_present(df, by)).groupBy(column(df, by).alias("__key")).agg(*totals)
     return rank_gaps(per_group, df.columns, ["__key"]).withColumnRenamed("__key", by)
 
@@ -66,8 +65,11 @@ def drop_missing(df: DataFrame, *names: str) -> DataFrame:
     return df.where(complete)
 
 
-def drop_summary(df: DataFrame, name: str) -> DataFrame:
-    """One row on what dropping the gaps of a column costs: their number, and the table's size before and after."""
+def drop_summary(df: DataFrame, name: str, *others: Column) -> DataFrame:
+    """One row on what dropping the gaps of a column costs: their number, and the table's size before and after.
+
+    The ``others`` aggregates are taken in the same scan and follow those columns.
+    """
     width = F.lit(len(df.columns)).cast("long")
     return df.agg(
         F.count_if(is_missing(df, name)).alias("missing_count"),
@@ -75,4 +77,5 @@ def drop_summary(df: DataFrame, name: str) -> DataFrame:
         width.alias("columns_before"),
         F.count_if(is_present(df, name)).alias("rows_after"),
         width.alias("columns_after"),
+        *others,
     )

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import number
 from tableloupe.functions.matrices import by_column
-from tableloupe.plans.wide import over_wide_rows
 
 MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
 
 # A centred sum below this share of the uncentred one has lost too many digits and is computed again directly.
-_CANCELLATION = 1e-5
+_CANCELLATION = {np.float64: 1e-5, np.float32: 1e-2}
 
 
 def moment_aggregates(x: Column, y: Column) -> list[Column]:
@@ -58,51 +57,52 @@ def merge_moments(parts: DataFrame, keys: Sequence[str], *others: Column) -> Dat
     return anchored.groupBy(*keys).agg(F.sum("n").alias("n"), *map(F.expr, means + sums), *others)
 
 
-def pair_moments(df: DataFrame, names: Sequence[str], weight: Column | None = None) -> DataFrame:
+def pair_moments(df: DataFrame, names: Sequence[str], precision: type = np.float64) -> DataFrame:
     """The ``MOMENTS`` of every pair of column numbers ``i <= j``, from one scan. A pair without rows has none.
 
     Each task turns its Arrow batches into a few matrix products and emits one row per pair, so the work per row is
-    done by BLAS and the shuffle does not grow with the rows. ``weight`` counts a row that many times.
+    done by BLAS and the shuffle does not grow with the rows. ``precision`` is that of the products.
     """
     upper = np.triu_indices(len(names))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            cells = by_column(batch["cells"])
-            part = _batch_moments(cells[:-1], weights=cells[-1])
+            part = _batch_moments(by_column(batch["cells"]), precision)
             total = part if total is None else _combined(total, part)
         if total is not None:
             n, mean, squares, products = total
             figures = [matrix[upper] for matrix in (n, mean, mean.T, squares, squares.T, products)]
             yield pa.record_batch([*upper, *figures], names=["i", "j", *MOMENTS]).filter(figures[0] > 0)
 
-    weight = F.lit(1.0) if weight is None else weight.cast("double")
-    rows = df.select(F.array(*(number(df, name) for name in names), weight).alias("cells"))
+    rows = df.select(F.array(*(number(df, name) for name in names)).cast("array<double>").alias("cells"))
     schema = "i long, j long, " + ", ".join(f"{moment} double" for moment in MOMENTS)
-    return over_wide_rows(merge_moments(rows.mapInArrow(summarise, schema), ["i", "j"]), len(names))
+    return merge_moments(rows.mapInArrow(summarise, schema), ["i", "j"])
 
 
-def _batch_moments(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+def _batch_moments(cells: np.ndarray, precision: type) -> tuple[np.ndarray, ...]:
     """Matrices whose entry [i, j] describes column i over the rows it shares with column j; ``cells`` is by column."""
     usable = np.isfinite(cells)
     centre = np.array([_middle_value(values[mask]) for values, mask in zip(cells, usable)])[:, None]
     offsets = np.where(usable, cells - centre, 0.0)
-    counted = (usable * weights).T
-    n, sums, raw_squares = usable.astype(float) @ counted, offsets @ counted, np.square(offsets) @ counted
+    # In units of a column's largest offset no product overflows. Those that underflow are computed again.
+    reach = np.abs(offsets).max(axis=1, keepdims=True)
+    units, counted = (offsets / np.where(reach > 0, reach, 1)).astype(precision), usable.astype(precision)
+    n, sums, unit_squares = ((left @ counted.T).astype(float) for left in (counted, units, np.square(units)))
+    sums, raw_squares = sums * reach, unit_squares * reach * reach
     shift = np.divide(sums, n, out=np.zeros_like(sums), where=n > 0)
     mean = centre + shift
     squares = raw_squares - sums * shift
-    products = (offsets * weights) @ offsets.T - sums * shift.T
+    products = (units @ units.T) * reach * reach.T - sums * shift.T
 
-    shaky = squares < _CANCELLATION * raw_squares
+    underflows = (n > 0) & (reach > 0) & (unit_squares < np.sqrt(np.finfo(precision).tiny))
+    shaky = underflows | (squares < _CANCELLATION[precision] * raw_squares)
     for i, j in zip(*np.nonzero(np.triu(shaky | shaky.T))):
-        shared = usable[i] & usable[j]
-        pair, pair_weights = cells[[i, j]][:, shared], weights[shared]
-        pair_mean = pair[:, 0] + np.average(pair - pair[:, :1], axis=1, weights=pair_weights)
+        pair = cells[[i, j]].compress(usable[i] & usable[j], axis=1)
+        pair_mean = pair[:, 0] + np.mean(pair - pair[:, :1], axis=1)
         centred = pair - pair_mean[:, None]
         mean[i, j], mean[j, i] = pair_mean
-        (squares[i, j], products[i, j]), (products[j, i], squares[j, i]) = (centred * pair_weights) @ centred.T
+        (squares[i, j], products[i, j]), (products[j, i], squares[j, i]) = centred @ centred.T
     return n, mean, squares, products
 
 

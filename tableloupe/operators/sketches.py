@@ -10,6 +10,9 @@ from tableloupe.functions.cells import comparable, finite, is_present
 from tableloupe.functions.columns import column, name_at, numeric_columns, text_columns
 from tableloupe.operators.reshape import for_each_column, melt
 
+# The sketches of this many tasks are merged first, so that no task has to merge those of all.
+_TASKS_PER_MERGE = 256
+
 
 def sketched_quantiles(value: str, probabilities: Sequence[float], rank_error: float) -> Column:
     """Aggregate: an array with one of a double column's values near each quantile. The group must have a value.
@@ -49,9 +52,11 @@ def approx_distinct_counts(df: DataFrame, precision: int = 14) -> DataFrame:
         F.expr(f"struct(count({cell}) AS n_values, theta_sketch_agg({cell}, {precision:d}) AS sketch)")
         for cell in hashes.columns
     )
-    rows = hashes.agg(F.array(*figures).alias("figures")).select(F.posexplode("figures").alias("column_no", "of"))
-    n_distinct = F.theta_sketch_estimate("of.sketch").alias("n_distinct")
-    return rows.select(name_at(df.columns).alias("column_name"), "of.n_values", n_distinct)
+    bundles = hashes.withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy("bundle")
+    rows = bundles.agg(F.array(*figures).alias("figures")).select(F.posexplode("figures").alias("column_no", "of"))
+    n_distinct = F.theta_sketch_estimate(F.theta_union_agg("of.sketch", precision)).alias("n_distinct")
+    merged = rows.groupBy("column_no").agg(F.sum("of.n_values").alias("n_values"), n_distinct)
+    return for_each_column(merged, df.columns, zero=["n_values", "n_distinct"])
 
 
 def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:

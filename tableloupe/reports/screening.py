@@ -27,9 +27,9 @@ def approx_dominant_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_item_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The correlation of every two inspection items, from a stratified sample once the table is large."""
+    """The correlation of every two inspection items, from products in single precision."""
     forms = inspections(spark, sf_dir)
-    return approx_correlation.approx_corr_pairs(forms, inspection_items(forms), "inspection_id")
+    return approx_correlation.approx_corr_pairs(forms, inspection_items(forms))
 
 
 def approx_price_concordance(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        # From about fifty columns on, the JVM compiles a fused scan late or never, and it runs slower than unfused.
+        .config("spark.sql.codegen.maxFields", 48)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

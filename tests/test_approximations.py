@@ -111,9 +111,9 @@ def test_kendall_with_heavy_ties(spark):
         assert_rows(approx_kendall_with_target(df, target), expected, tolerance=0.01)
 
 
-@pytest.mark.parametrize(("copies", "sample_rows", "tolerance"), [(1, 200_000, 1e-6), (10, 60_000, 0.03)])
-def test_screened_correlations(spark, data_dir, copies, sample_rows, tolerance):
-    """Copies of a table have its correlations, and enough of them make the screening draw a sample."""
+@pytest.mark.parametrize("copies", [1, 30])
+def test_screened_correlations_are_equally_close_at_every_size(spark, data_dir, copies):
+    """Copies of a table have its correlations."""
     forms = inspections(spark, str(data_dir / "sf0.1"))
     names = sorted(inspection_items(forms))
     frame = as_pandas(data_dir / "sf0.1", "house_inspections")[names].astype(float).replace([INF, -INF], NAN)
@@ -121,7 +121,7 @@ def test_screened_correlations(spark, data_dir, copies, sample_rows, tolerance):
     new_ids = f"sequence({copies} * inspection_id, {copies} * (inspection_id + 1) - 1)"
     copied = forms.selectExpr(*names, f"explode({new_ids})")
     expected = [(x, y, None if np.isnan(exact[x][y]) else exact[x][y]) for x in names for y in names if x < y]
-    assert_rows(approx_corr_pairs(copied, names, "col", sample_rows), expected, tolerance=tolerance)
+    assert_rows(approx_corr_pairs(copied, names), expected, tolerance=1e-4)
 
 
 def test_screening_never_skips_extreme_values_or_rare_pairs(spark):
@@ -131,6 +131,9 @@ def test_screening_never_skips_extreme_values_or_rare_pairs(spark):
         "if(id = 7, 1e6, cos(id)) AS b",
         "if(id < 100003, id, NULL) AS early",
         "if(id > 99999, -id, NULL) AS late",
+        "if(id = 100001, 1e60, id) AS mistyped",
+        "if(id = 100001, NULL, id) AS plain",
     )
-    found = {row[:2]: row.corr for row in approx_corr_pairs(df, df.columns[1:], "id", sample_rows=5000).collect()}
+    found = {row[:2]: row.corr for row in approx_corr_pairs(df, df.columns[1:]).collect()}
     assert (found["a", "b"], found["early", "late"]) == pytest.approx((1, -1), abs=1e-3)
+    assert found["mistyped", "plain"] == pytest.approx(1, abs=1e-6)
