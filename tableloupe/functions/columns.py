@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, with as many underscores after it as make it differ from all ``taken`` names in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def type_of(df: DataFrame, name: str) -> T.DataType:
     """The type of the column called exactly ``name``."""
     try:

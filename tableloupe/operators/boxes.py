@@ -2,7 +2,7 @@
 
 Only finite values with a group count. The fences lie ``reach`` times the interquartile range outside the
 quartiles, and an outlier lies strictly outside them. A whisker ends at the most extreme value within its fence,
-but never inside the box.
+but never inside the box. A result column whose name the table already uses gets an underscore after it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import all_finite, category, finite, is_present, number
-from tableloupe.functions.columns import column, name_at, numeric_columns, quoted
+from tableloupe.functions.columns import column, free_name, name_at, numeric_columns, quoted
 from tableloupe.operators.distribution import Distribution, holds_quantile
 from tableloupe.operators.reshape import for_each_column, melt
 from tableloupe.plans.lookup import Lookup
@@ -30,11 +30,12 @@ class BoxPlot:
 
     def stats(self) -> DataFrame:
         """One row per group, in key order, with the ``BOX_FIGURES``."""
-        return self.fences.box_figures(self._values.counts).orderBy("key").withColumnRenamed("key", self._by)
+        return _by_key(self.fences.box_figures(self._values.counts), self._by)
 
     def outliers(self) -> DataFrame:
         """The whole rows beyond the fences of their group, with ``side`` 'low' or 'high'."""
-        return self.fences.outliers(self._df, self._name, self._by).drop("__fence").withColumnRenamed("__side", "side")
+        rows = self.fences.outliers(self._df, self._name, self._by).drop("__fence")
+        return rows.withColumnRenamed("__side", free_name("side", self._df.columns))
 
 
 class Fences:
@@ -87,7 +88,7 @@ def approx_box_stats(df: DataFrame, name: str, by: str, reach: float = 1.5, rank
     sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     estimates = (sketch[i].alias(quartile) for i, quartile in enumerate(QUARTILES))
     fences = Fences(with_fences(values.groupBy("key").agg(F.count("*").alias("n"), *estimates), reach))
-    return fences.box_figures(values.withColumn("n", F.lit(1))).orderBy("key").withColumnRenamed("key", by)
+    return _by_key(fences.box_figures(values.withColumn("n", F.lit(1))), by)
 
 
 def box_stats_per_category(df: DataFrame, name: str, categories: Sequence[str], reach: float = 1.5) -> DataFrame:
@@ -127,6 +128,10 @@ def with_fences(quartiles: DataFrame, reach: float) -> DataFrame:
     return quartiles.withColumns({"lower_fence": F.col("q1") - margin, "upper_fence": F.col("q3") + margin})
 
 
+def _by_key(figures: DataFrame, by: str) -> DataFrame:
+    return figures.orderBy("key").toDF(by, *(free_name(figure, [by]) for figure in BOX_FIGURES))
+
+
 def _box_figures(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
     value = F.col("value")
     low, high = value < F.col("lower_fence"), value > F.col("upper_fence")

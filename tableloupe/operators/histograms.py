@@ -24,9 +24,13 @@ def histogram(df: DataFrame, name: str, bins: int = 60) -> DataFrame:
 
     Missing values are left out. An infinite value is an error, because no finite bins can hold it.
     """
+    return histogram_in(df, name, *fit_bins(df, [number(df, name)], bins))
+
+
+def histogram_in(df: DataFrame, name: str, bins: Bins) -> DataFrame:
+    """The :func:`histogram` of a column whose range is already known, which takes a single scan."""
     values = df.where(is_present(df, name)).select(number(df, name).alias("value"))
-    (fitted,) = fit_bins(values, [F.col("value")], bins)
-    return _every_bin(_counts_per_bin(fitted.assign(values, "value")), fitted.edge_array, bins)
+    return _every_bin(_counts_per_bin(bins.assign(values, "value")), bins.edge_array, bins.count)
 
 
 def histogram_by_group(df: DataFrame, name: str, by: str, bins: int = 60) -> DataFrame:

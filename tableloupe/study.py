@@ -8,17 +8,18 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableloupe.functions.bins import Bins
 from tableloupe.functions.cells import number
 from tableloupe.functions.columns import column, name_at, require_numeric, type_of
 from tableloupe.functions.predicates import equal_to, greater_than
 from tableloupe.operators.boxes import BOX_FIGURES, BoxPlot
 from tableloupe.operators.correlation import corr_with_target
-from tableloupe.operators.histograms import histogram
+from tableloupe.operators.histograms import histogram_in
 from tableloupe.operators.missing import drop_missing, drop_summary, missing_counts, missing_report
 from tableloupe.operators.reshape import melt
 from tableloupe.operators.rows import head
 from tableloupe.operators.summaries import group_mean
-from tableloupe.plans.checkpoints import columnar_copy
+from tableloupe.plans.checkpoints import checkpoint, columnar_copy
 from tableloupe.sources import csv_audit
 from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
 
@@ -84,11 +85,12 @@ class Study:
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return drop_summary(self.table, self.plan.target)
+        return self._totals.drop("low", "high", "n_selected")
 
     @cached_property
     def histogram(self) -> DataFrame:
-        return histogram(self.table, self.plan.target, self.plan.bins)
+        low, high = self._totals.select("low", "high").first()
+        return histogram_in(self.table, self.plan.target, Bins.spanning(low, high, self.plan.bins))
 
     @cached_property
     def correlations(self) -> DataFrame:
@@ -104,14 +106,26 @@ class Study:
 
     @cached_property
     def selected_rows(self) -> DataFrame:
+        return self.table.where(self._is_selected)
+
+    @cached_property
+    def group_means(self) -> DataFrame:
+        return group_mean(self.kept_rows, self.plan.mean_by)
+
+    @property
+    def _is_selected(self) -> Column:
         condition = greater_than(self.table, self.plan.target, self.plan.above)
         for name, value in self.plan.matching.items():
             condition &= equal_to(self.table, name, value)
-        return self.table.where(condition)
+        return condition
 
     @cached_property
-    def group_means(self) -> DataFrame:
-        return group_mean(self.kept_rows, self.plan.mean_by)
+    def _totals(self) -> DataFrame:
+        """One row from one scan: the sizes, the range of the target and the number of selected rows."""
+        target = number(self.table, self.plan.target)
+        extremes = F.min(target).alias("low"), F.max(target).alias("high")
+        n_selected = F.count_if(self._is_selected).alias("n_selected")
+        return checkpoint(drop_summary(self.table, self.plan.target, *extremes, n_selected))
 
     @cached_property
     def _box_plot(self) -> BoxPlot:
@@ -144,7 +158,7 @@ class Study:
             _listed(self.histogram, "histogram", F.col("bin"), "n"),
             _listed(self.correlations, "corr", F.col("column_name"), "corr"),
             _per_category(self.box_stats.toDF("key", *BOX_FIGURES), "box"),
-            _listed(self.selected_rows.groupBy().count(), "expensive", F.lit("rows"), "count"),
+            _listed(self._totals, "expensive", F.lit("rows"), "n_selected"),
         ]
         if len(self.group_means.columns) > 1:
             sections.append(_per_category(self.group_means, "mean"))

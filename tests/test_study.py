@@ -9,7 +9,7 @@ from tableloupe.functions.columns import ColumnError
 from tableloupe.reports.housing import EXPORT_STUDY
 from tableloupe.study import Study, StudyPlan, study_folder
 from tests.plain_csv import write_folder
-from tests.support import assert_ordered_rows, assert_rows, table
+from tests.support import assert_ordered_rows, assert_rows, counted_scans, table
 
 EXPORTS = {
     "houses_a.csv": """\
@@ -138,6 +138,21 @@ def test_awkward_header_names(spark, tmp_path):
     assert [result.count() for result in study.results().values()] == [1, 2, 9, 0, 1, 60, 8, 1, 0, 1, 1]
 
 
+@pytest.mark.parametrize("key", ["n", "Median"])
+def test_columns_named_like_results_can_be_written(spark, tmp_path, key):
+    rows = [(price, "k", "east") for price in (1, 2, 3, 4, 99)]
+    sales = table(spark, f"price double, {key} string, Side string", rows)
+    Study(sales, StudyPlan("price", key, "Side", 0)).write(tmp_path)
+    assert_rows(spark.read.parquet(f"{tmp_path}/box_outliers").select("Side", "side_"), [("east", "high")])
+    assert spark.read.parquet(f"{tmp_path}/box_stats").select(key, f"{key}_").first() == ("k", 5 if key == "n" else 3)
+
+
+def test_all_figures_take_five_scans(study):
+    sales, n_scans = counted_scans(study.table)
+    Study(sales, EXPORT_STUDY).figures().collect()
+    assert n_scans() == 5
+
+
 def test_an_empty_table(spark):
     study = Study(table(spark, "price double, code string"), StudyPlan("price", "code", "code", 0))
     values = {row[:3]: row.value for row in study.figures().collect() if row.value != 0}
