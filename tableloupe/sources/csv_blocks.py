@@ -9,18 +9,18 @@ where each block's first record starts and how many records precede it.
 """
 
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableloupe.functions import csv_text
 from tableloupe.limits import CSV_BLOCK_BYTES
 from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
-from tableloupe.plans.small import small_table
-from tableloupe.sources.folders import DataFile, open_folder
+from tableloupe.sources.folders import Listing, open_folder
 
 UNCLOSED_QUOTE = "it ends inside quotes"
 NOT_UTF8 = "it is not UTF-8 text"
@@ -29,41 +29,53 @@ REPEATED_NAME = "its header repeats a name"
 _BLOCKS_PER_TASK = 8
 # Opening a file takes about as long as parsing this many bytes.
 _OPEN_COST_BYTES = 32 * 1024
-_RANGE = "file_path string, start long, end long"
-_PLACED_RANGE = f"{_RANGE}, first_no long, header_line string, flaw string"
 
 
-def read_blocks(spark: SparkSession, folder: str, files: Sequence[DataFile]) -> DataFrame:
+def read_blocks(folder: str, files: Listing) -> DataFrame:
     """One row per block of the given files in a qualified folder.
 
     ``text`` starts at byte ``start`` of ``file_path`` and holds ``records``, the first of which has number
     ``first_no`` in its file; the header is number 0. ``header`` is the array of the file's names, null if the file
     is empty. ``flaw`` says why the whole file is malformed, or is null.
     """
-    block_bytes = CSV_BLOCK_BYTES.of(spark)
-    whole = [(file.name, 0, file.size, 0, None, None) for file in files if file.size <= block_bytes]
-    ranges = small_table(spark, whole, _PLACED_RANGE)
-    if large := [file for file in files if file.size > block_bytes]:
-        ranges = ranges.unionByName(_record_ranges(spark, folder, large, block_bytes))
+    block_bytes = CSV_BLOCK_BYTES.of(files.table.sparkSession)
+    ranges = _from_the_start(files.table.where(F.col("size_bytes") <= block_bytes), F.col("size_bytes"))
+    ranges = ranges.drop("size_bytes")
+    if files.largest > block_bytes:
+        ranges = ranges.unionByName(_record_ranges(folder, files, block_bytes))
     return _as_blocks(_with_records(ranges, folder, files))
 
 
-def read_openings(spark: SparkSession, folder: str, files: Sequence[DataFile], n: int) -> DataFrame:
-    """Like :func:`read_blocks`, but with one block per file that holds only its header and first ``n`` records."""
-    reach = min(_OPEN_COST_BYTES, CSV_BLOCK_BYTES.of(spark))
-    while True:
-        cuts = [(name, 0, min(reach, size), 0, None, None, reach >= size) for name, size in files]
-        texts = _with_records(small_table(spark, cuts, f"{_PLACED_RANGE}, is_whole boolean"), folder, files)
+def read_openings(folder: str, files: Listing, n: int) -> DataFrame:
+    """Like :func:`read_blocks`, but without ``text`` and with only each file's header and first ``n`` records.
+
+    Only the files whose opening was cut short are read further. Beyond one block they are read in blocks.
+    """
+    block_bytes, done = CSV_BLOCK_BYTES.of(files.table.sparkSession), []
+    reach = min(_OPEN_COST_BYTES, block_bytes)
+    first_records = F.expr(f"slice(records, 1, int({n + 1:d} - first_no))")
+    while reach <= block_bytes:
+        cuts = _from_the_start(files.table, F.least(F.lit(reach), "size_bytes"))
+        texts = _with_records(cuts, folder, files._replace(n_bytes=min(files.n_bytes, files.n_files * reach)))
         # A record is known to be complete once another follows it or the file ends.
-        texts = texts.withColumn("is_enough", F.col("is_whole") | (F.size("records") > n + 1))
-        blocks = _as_blocks(texts.withColumn("records", F.slice("records", 1, n + 1)), "is_enough")
-        openings, found = measured_checkpoint(blocks.drop("text"), n_short=F.count_if(~F.col("is_enough")))
+        texts = texts.withColumn("is_short", (F.col("end") < F.col("size_bytes")) & (F.size("records") <= n + 1))
+        blocks = _as_blocks(texts.withColumn("records", first_records), "size_bytes", "is_short").drop("text")
+        openings, found = measured_checkpoint(blocks, n_short=F.count_if("is_short"))
+        done.append(openings.where("NOT is_short").drop("size_bytes", "is_short"))
         if not found["n_short"]:
-            return openings.drop("is_enough")
-        reach *= 16
+            return reduce(DataFrame.union, done)
+        files, reach = Listing.measured(openings.where("is_short").select("file_path", "size_bytes")), reach * 16
+    rest = read_blocks(folder, files).where(F.col("first_no") <= n).withColumn("records", first_records).drop("text")
+    return reduce(DataFrame.union, done, checkpoint(rest))
+
+
+def _from_the_start(files: DataFrame, end: Column) -> DataFrame:
+    """A range per file from its first byte to ``end``."""
+    zero, unknown = F.lit(0).cast("long"), F.lit(None).cast("string")
+    return files.withColumns({"start": zero, "end": end, "first_no": zero, "header_line": unknown, "flaw": unknown})
 
 
-def _with_records(ranges: DataFrame, folder: str, files: Sequence[DataFile]) -> DataFrame:
+def _with_records(ranges: DataFrame, folder: str, files: Listing) -> DataFrame:
     texts = _with_bytes(ranges, folder, files).withColumn("text", F.col("bytes").cast("string"))
     return texts.withColumn("records", F.expr(csv_text.records("text")))
 
@@ -80,10 +92,12 @@ def _as_blocks(texts: DataFrame, *carried: str) -> DataFrame:
     return blocks.select("file_path", "start", "text", "first_no", "records", "header", flaw.alias("flaw"), *carried)
 
 
-def _record_ranges(spark: SparkSession, folder: str, files: Sequence[DataFile], block_bytes: int) -> DataFrame:
+def _record_ranges(folder: str, files: Listing, block_bytes: int) -> DataFrame:
     """Byte ranges of large files that start and end at records. The windows see one short row per block."""
-    cuts = [(name, at, min(at + block_bytes, size)) for name, size in files for at in range(0, size, block_bytes)]
-    pieces = _summarise(_with_bytes(small_table(spark, cuts, _RANGE), folder, files).where("start < end"))
+    large = files.table.where(F.col("size_bytes") > block_bytes)
+    starts = large.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {block_bytes}L)) AS start")
+    cuts = starts.selectExpr("file_path", "start", f"least(start + {block_bytes}, size_bytes) AS end")
+    pieces = _summarise(_with_bytes(cuts, folder, files).where("start < end"))
     in_file, whole_file = Window.partitionBy("file_path").orderBy("start"), Window.partitionBy("file_path")
 
     # A piece fixes the quote state, keeps it or flips it. So the state is the parity of the flips since the last fix.
@@ -131,11 +145,11 @@ def _summarise(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_bytes(ranges: DataFrame, folder: str, files: Sequence[DataFile]) -> DataFrame:
+def _with_bytes(ranges: DataFrame, folder: str, files: Listing) -> DataFrame:
     """Move ``start`` and ``end`` on to the next line start, and add the ``bytes`` between them."""
     spark = ranges.sparkSession
     block_bytes = CSV_BLOCK_BYTES.of(spark)
-    work = sum(file.size + _OPEN_COST_BYTES for file in files)
+    work = files.n_bytes + files.n_files * _OPEN_COST_BYTES
     tasks = max(work // (_BLOCKS_PER_TASK * CSV_BLOCK_BYTES.default), spark.sparkContext.defaultParallelism)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

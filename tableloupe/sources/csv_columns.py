@@ -1,6 +1,6 @@
 """Picking named, typed columns out of records whose files order their columns differently."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,51 +12,32 @@ from tableloupe.functions.constants import constant_array
 class TypedColumns:
     """Header names with the type to read each as: bigint, double, boolean or string.
 
-    Names are looked up once per block, not per record. All columns of a type are then converted in one loop over an
-    array, which keeps the generated code small enough for the JVM to compile, however many columns there are.
-    ``all_fit`` says that every value is already known to fit its type, which saves testing it again.
+    Names are looked up once per block, not per record. Each column is an expression of its own, so a query converts
+    only those that it uses. ``all_fit`` says that every value is known to fit its type, which saves testing it again.
     """
 
     def __init__(self, types: Mapping[str, str], missing_tokens: Sequence[str], all_fit: bool = False):
         self._types = dict(types)
         self._missing_tokens = missing_tokens
         self._all_fit = all_fit
-        self._names_by_type: dict[str, list[str]] = {}
-        for name, data_type in types.items():
-            self._names_by_type.setdefault(data_type, []).append(name)
+        self._texts = {name: f"get(split_fields, get(places, {number}))" for number, name in enumerate(types)}
 
     @property
     def places(self) -> dict[str, Column]:
-        """Columns to add to blocks: where the names stand in the block's ``header``."""
-        return {f"{data_type}_places": _places(names) for data_type, names in self._names_by_type.items()}
+        """The column to add to blocks: where the names stand in the ``header``, from 0, or -1 if it lacks them."""
+        wanted = constant_array(self._types, "string")
+        return {"places": F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))}
 
     def convert(self, records: DataFrame) -> DataFrame:
         """Prepare records that hold ``fields`` and the :attr:`places` for :meth:`value` and :meth:`is_gap`."""
-        if not self._types:
-            return records
-        is_gap = csv_text.is_gap("text", self._missing_tokens)
-        texts, values = [], []
-        for data_type in self._names_by_type:
-            typed = f"try_cast(text AS {data_type})" if self._all_fit else csv_text.typed("text", data_type)
-            value = f"if({is_gap}, NULL, {typed})"
-            texts.append(f"transform({data_type}_places, place -> get(fields, place)) AS {data_type}_texts")
-            values.append(f"transform({data_type}_texts, text -> {value}) AS {data_type}_values")
-        # Catalyst would copy the whole parse into each condition of a later filter. It cannot pass a generator.
-        return records.selectExpr("*", *texts).selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+        # Catalyst would copy the split into each column and each condition of a filter. It cannot pass a generator.
+        return records.selectExpr("*", "explode(array(fields)) AS split_fields")
 
     def value(self, name: str) -> Column:
         """The typed field; null if it is a gap or does not fit its type."""
-        return F.expr(self._entry("values", name))
+        text, data_type = self._texts[name], self._types[name]
+        typed = f"try_cast({text} AS {data_type})" if self._all_fit else csv_text.typed(text, data_type)
+        return F.expr(f"if({csv_text.is_gap(text, self._missing_tokens)}, NULL, {typed})")
 
     def is_gap(self, name: str) -> Column:
-        return F.expr(csv_text.is_gap(self._entry("texts", name), self._missing_tokens))
-
-    def _entry(self, array: str, name: str) -> str:
-        data_type = self._types[name]
-        return f"get({data_type}_{array}, {self._names_by_type[data_type].index(name)})"
-
-
-def _places(names: Iterable[str]) -> Column:
-    """Counted from 0, and -1 for a name that the header lacks."""
-    wanted = constant_array(names, "string")
-    return F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+        return F.expr(csv_text.is_gap(self._texts[name], self._missing_tokens))

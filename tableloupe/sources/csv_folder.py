@@ -1,6 +1,5 @@
 """A folder of CSV files as one table whose columns match by header name, never by position."""
 
-import logging
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,9 +13,7 @@ from tableloupe.functions.columns import ColumnError
 from tableloupe.session import case_sensitive_twin
 from tableloupe.sources.csv_blocks import read_blocks, read_openings
 from tableloupe.sources.csv_columns import TypedColumns
-from tableloupe.sources.folders import DataFile, list_files, manifest, qualified
-
-log = logging.getLogger(__name__)
+from tableloupe.sources.folders import DataFile, Listing, list_files, qualified
 
 ORIGIN = ("file_path", "row_no")
 
@@ -63,21 +60,21 @@ class CsvFolder:
         folder: str | os.PathLike,
         pattern: str = "*.csv",
         missing_tokens: Iterable[str] = csv_text.MISSING_TOKENS,
-        files: Sequence[DataFile] | None = None,
+        files: Sequence[DataFile] | Listing | None = None,
     ):
         self.spark, self.path, self.missing_tokens = spark, qualified(spark, folder), tuple(missing_tokens)
-        self.files = list_files(spark, self.path, pattern) if files is None else sorted(files)
-        if files is None and not self.files:
+        if files is None and not (files := list_files(spark, self.path, pattern)):
             raise FileNotFoundError(f"No file in {folder} matches {pattern!r}")
+        self.files = files if isinstance(files, Listing) else Listing.of(spark, files)
 
     def manifest(self) -> DataFrame:
         """``file_path`` and ``size_bytes`` of the files."""
-        return manifest(self.spark, self.files)
+        return self.files.table
 
     @cached_property
     def blocks(self) -> DataFrame:
         """The files as blocks of whole records, malformed ones included; see :func:`read_blocks`."""
-        return read_blocks(self.spark, self.path, self.files)
+        return read_blocks(self.path, self.files)
 
     def records(self, **per_block: Column) -> DataFrame:
         """The rows of :func:`split_records`, where reading the ``fields`` of a malformed file is an error.
@@ -103,8 +100,7 @@ class CsvFolder:
         """
         named = self.records().select(*ORIGIN, "fields", F.posexplode_outer("header").alias("place", "name"))
         texts = named.selectExpr(*ORIGIN, "place", "name", "get(fields, place) AS text")
-        is_gap = csv_text.is_gap("text", self.missing_tokens)
-        return texts.withColumn("kind", F.expr(f"if(row_no = 0 OR {is_gap}, 0, {csv_text.kind('text')})"))
+        return texts.withColumn("kind", self._kind())
 
     @cached_property
     def names(self) -> list[str]:
@@ -115,26 +111,30 @@ class CsvFolder:
     @cached_property
     def profile(self) -> CsvProfile:
         """Names, types and counts, from one pass over all values. Only a row per column reaches the caller."""
-        in_header = F.col("row_no") == 0
-        # Values are pooled over all files. Only header lines keep their file, which puts the names in order.
-        header_of = F.when(in_header, F.col("file_path")).otherwise("").alias("file_path")
-        summaries = self.cells().groupBy("name", header_of).agg(
+        # Values are pooled by two numbers: a hash of their header and their place in it. Only header lines keep their
+        # names and file, which put the columns in order.
+        lines = self.records(layout=F.xxhash64("header"))
+        heading = F.when(F.col("row_no") == 0, F.struct("file_path", "header")).alias("heading")
+        lines = lines.select("layout", "row_no", heading, "fields")
+        cells = lines.select("layout", "row_no", "heading", F.posexplode_outer("fields").alias("place", "text"))
+        cells = cells.withColumns({"name": F.get("heading.header", "place"), "kind": self._kind()})
+        counted = cells.groupBy("layout", "place", "name", "heading.file_path", "kind").count()
+        per_place = counted.groupBy("layout", "place").agg(
+            F.max("name").alias("name"),
+            F.min("file_path").alias("file_path"),
             F.bit_or("kind").alias("kinds"),
-            F.count_if(F.col("kind") > 0).alias("n_values"),
-            F.count_if(~in_header & (F.col("place") == 0)).alias("n_rows"),
-            F.min("place").alias("place"),
+            F.expr("sum(if(kind > 0, count, 0)) AS n_values"),
+            F.expr("sum(if(file_path IS NULL AND place = 0, count, 0)) AS n_rows"),
         )
-        found = summaries.groupBy("name").agg(
-            F.min(F.when(F.col("file_path") != "", F.struct("file_path", "place"))).alias("first_seen"),
+        found = per_place.groupBy("name").agg(
+            F.min(F.struct("file_path", "place")).alias("first_seen"),
             F.bit_or("kinds").alias("kinds"),
             F.sum("n_values").alias("n_values"),
             F.sum("n_rows").alias("n_rows"),
         )
         rows = sorted(found.collect(), key=lambda row: row.first_seen)
         columns = [CsvColumn(row["name"], row.kinds, row.n_values) for row in rows]
-        profile = CsvProfile(sum(row.n_rows for row in rows), columns)
-        log.info("%d files in %s hold %d rows and %d columns", len(self.files), self.path, profile.n_rows, len(columns))
-        return profile
+        return CsvProfile(sum(row.n_rows for row in rows), columns)
 
     def load(self, declared: Mapping[str, str] | None = None, with_origin: bool = False) -> DataFrame:
         """The stacked table with every column of any header, typed from all its values unless ``declared``."""
@@ -158,20 +158,25 @@ class CsvFolder:
     def opening(self, n: int) -> "CsvFolder":
         """The same folder with each file cut off after ``n`` records. The rest of a large file is not read."""
         opening = self.with_files(self.files)
-        opening.blocks = read_openings(self.spark, self.path, self.files, n)
+        opening.blocks = read_openings(self.path, self.files, n)
         return opening
 
-    def with_files(self, files: Sequence[DataFile], spark: SparkSession | None = None) -> "CsvFolder":
+    def with_files(self, files: Listing, spark: SparkSession | None = None) -> "CsvFolder":
         """The same folder and rules, for other files or another session."""
         return CsvFolder(spark or self.spark, self.path, missing_tokens=self.missing_tokens, files=files)
 
+    def _kind(self) -> Column:
+        is_gap = csv_text.is_gap("text", self.missing_tokens)
+        return F.expr(f"if(row_no = 0 OR {is_gap}, 0, {csv_text.kind('text')})")
+
     def _named_columns(self, types: Mapping[str, str], with_origin: bool, all_fit: bool) -> DataFrame:
         if with_origin and (clash := set(ORIGIN) & set(types)):
             raise ColumnError(f"The files already have a column {min(clash)!r}")
         names = [*ORIGIN, *types] if with_origin else list(types)
         source = self
         if len({name.lower() for name in names}) < len(names):
-            source = self.with_files(self.files, case_sensitive_twin(self.spark))
+            twin = case_sensitive_twin(self.spark)
+            source = self.with_files(self.files.in_session(twin), twin)
         numbered = source.numbered_columns(types, all_fit)
         return (numbered if with_origin else numbered.drop(*ORIGIN)).toDF(*names)
 

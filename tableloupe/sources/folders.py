@@ -2,16 +2,21 @@
 
 import os
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableloupe.plans.checkpoints import measured_checkpoint
 from tableloupe.plans.small import small_table
 
+LISTING = "file_path string, size_bytes long"
+
 _SCHEME = re.compile(r"[a-z][a-z0-9]+:/")
 
 
@@ -20,6 +25,35 @@ class DataFile(NamedTuple):
     size: int
 
 
+class Listing(NamedTuple):
+    """A ``table`` of ``file_path`` within a folder and ``size_bytes``, with the totals that plan their reading."""
+
+    table: DataFrame
+    n_files: int
+    n_bytes: int
+    largest: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, files: Sequence[DataFile]) -> "Listing":
+        sizes = [file.size for file in files]
+        return cls(small_table(spark, files, LISTING), len(sizes), sum(sizes), max(sizes, default=0))
+
+    @classmethod
+    def measured(cls, files: DataFrame) -> "Listing":
+        """A listing that Spark computes. It stays on the cluster."""
+        n_bytes, largest = (F.zeroifnull(total("size_bytes")) for total in (F.sum, F.max))
+        table, totals = measured_checkpoint(files, n_files=F.count("*"), n_bytes=n_bytes, largest=largest)
+        return cls(table, **totals)
+
+    def in_session(self, spark: SparkSession) -> "Listing":
+        """The same listing for another session of the application."""
+        view = f"listing_{uuid.uuid4().hex}"
+        self.table.createGlobalTempView(view)
+        table = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        spark.catalog.dropGlobalTempView(view)
+        return self._replace(table=table)
+
+
 def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     """``path`` with the scheme that Spark would assume for it, so that every machine takes it to mean the same."""
     path = os.fspath(path)
@@ -45,7 +79,12 @@ def list_files(spark: SparkSession, folder: str | os.PathLike, pattern: str = "*
 
     Unlike Spark's own listing, this keeps empty files and those whose names start with an underscore.
     """
-    filesystem, root = open_folder(qualified(spark, folder))
+    return files_in(qualified(spark, folder), pattern)
+
+
+def files_in(uri: str, pattern: str) -> list[DataFile]:
+    """:func:`list_files` for a qualified folder, which needs no session."""
+    filesystem, root = open_folder(uri)
     entries = (entry for entry in filesystem.get_file_info(fs.FileSelector(root)) if entry.is_file)
     return sorted(DataFile(entry.base_name, entry.size) for entry in entries if is_data_file(entry.base_name, pattern))
 
@@ -54,12 +93,6 @@ def is_data_file(name: str, pattern: str) -> bool:
     return fnmatchcase(name, pattern) and not name.startswith(".")
 
 
-def manifest(spark: SparkSession, files: Iterable[DataFile]) -> DataFrame:
-    """A listing as a table of ``file_path`` within the folder and ``size_bytes``."""
-    return small_table(spark, files, "file_path string, size_bytes long")
-
-
-def files_not_in(seen: DataFrame, files: Iterable[DataFile]) -> list[DataFile]:
-    """The listed files whose names a table does not hold in its ``file_path`` column."""
-    unseen = manifest(seen.sparkSession, files).join(seen, "file_path", "left_anti")
-    return [DataFile(*row) for row in unseen.collect()]
+def files_not_in(seen: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a listing whose names a table does not hold in its ``file_path`` column."""
+    return files.join(seen.select("file_path"), "file_path", "left_anti")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableloupe.functions import csv_text
+from tableloupe.functions.columns import column
+from tableloupe.operators.reshape import melt
 from tableloupe.plans.small import small_table
 from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
-from tableloupe.sources.folders import files_not_in, list_files
+from tableloupe.sources.folders import LISTING, Listing, files_not_in, list_files
 from tableloupe.stores.parts import Parts
 
-_LEDGER = "file_path string, size_bytes long, load_no long"
+_LEDGER = f"{LISTING}, load_no long"
 _COLUMNS = "place int, name string, kinds int"
 
 
@@ -31,23 +33,22 @@ class CsvArchive:
 
     def sync(self, folder: str | os.PathLike, pattern: str = "*.csv") -> int:
         """Load the files whose names are not in the ledger yet, and return how many there were."""
-        files = list_files(self._spark, folder, pattern)
+        files = Listing.of(self._spark, list_files(self._spark, folder, pattern))
         if self._ledger.last_number():
-            files = files_not_in(self.loaded_files(), files)
-        if not files:
+            files = Listing.measured(files_not_in(self.loaded_files(), files.table))
+        if not files.n_files:
             return 0
-        source = CsvFolder(self._spark, folder, files=files)
-        kinds = self._kinds()
-        for column in source.profile.columns:
-            kinds[column.name] = kinds.get(column.name, 0) | column.kinds
+        source, kinds = CsvFolder(self._spark, folder, files=files), self._kinds()
+        names = list(dict.fromkeys([*kinds, *source.opening(0).names]))
 
-        load_no = len(self._ledger.numbers()) + 1
-        records = source.numbered_columns(dict.fromkeys(kinds, "string"))
-        number = self._records.write(records.withColumn("load_no", F.lit(load_no).cast("long")))
-        columns = [(place, name, kinds[name]) for place, name in enumerate(kinds)]
+        load_no = F.lit(len(self._ledger.numbers()) + 1).cast("long")
+        records = source.numbered_columns(dict.fromkeys(names, "string"))
+        number = self._records.write(records.withColumn("load_no", load_no))
+        found = _kinds_by_place(self._stored(len(names), [number]).drop(*ORIGIN, "load_no"))
+        columns = [(place, name, kinds.get(name, 0) | found.get(place, 0)) for place, name in enumerate(names)]
         self._columns.write(small_table(self._spark, columns, _COLUMNS).coalesce(1), number)
-        self._ledger.write(small_table(self._spark, [(*file, load_no) for file in files], _LEDGER), number)
-        return len(files)
+        self._ledger.write(files.table.withColumn("load_no", load_no), number)
+        return files.n_files
 
     def loaded_files(self) -> DataFrame:
         """The ledger: ``file_path``, ``size_bytes`` and ``load_no`` of every file taken in, with or without records."""
@@ -59,13 +60,23 @@ class CsvArchive:
         kinds = self._kinds()
         types = {name: csv_text.column_type(found) for name, found in kinds.items()} if types is None else types
         stored = {name: f"c{place}" for place, name in enumerate(kinds)}
-        schema = "file_path string, row_no long, load_no long" + "".join(f", {cell} string" for cell in stored.values())
-        records = Parts(self._spark, self._records.folder, schema).read(loads)
+        records = self._stored(len(kinds), loads)
         values = (csv_text.typed(stored.get(name, "string(NULL)"), data_type) for name, data_type in types.items())
         return records.selectExpr(*ORIGIN, "load_no", *values).toDF(*ORIGIN, "load_no", *types)
 
+    def _stored(self, n_columns: int, loads: list[int]) -> DataFrame:
+        schema = "file_path string, row_no long, load_no long" + "".join(f", c{i} string" for i in range(n_columns))
+        return Parts(self._spark, self._records.folder, schema).read(loads)
+
     def _kinds(self) -> dict[str, int]:
         """The kinds of field seen so far under each name, in the order of the stored columns."""
         last_load = self._ledger.last_number()
         rows = self._columns.read([last_load]).collect() if last_load else []
         return {name: kinds for _, name, kinds in sorted(rows)}
+
+
+def _kinds_by_place(texts: DataFrame) -> dict[int, int]:
+    if not texts.columns:
+        return {}
+    cells = melt(texts, texts.columns, column).where(F.col("value").isNotNull())
+    return dict(cells.groupBy("column_no").agg(F.bit_or(F.expr(csv_text.kind("value")))).collect())

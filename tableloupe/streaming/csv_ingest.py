@@ -1,74 +1,85 @@
 """Watching a folder and appending the records of arriving CSV files to a typed table."""
 
+import hashlib
 import os
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
 from tableloupe.functions.columns import quoted
-from tableloupe.session import settings
 from tableloupe.sources.csv_folder import CsvFolder
-from tableloupe.sources.folders import DataFile, files_not_in, is_data_file, list_files, open_folder, qualified
+from tableloupe.sources.folders import LISTING, DataFile, Listing, files_in, files_not_in, qualified
 from tableloupe.streaming.job import StreamJob
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 class CsvIngest:
     """Appends ``file_path``, ``row_no`` and the declared columns of every record, matched by header name.
 
-    Spark's file source decides which files form a batch and remembers that across restarts. Only their names are
-    taken from it; the files are read in blocks, like those of any other load. Each batch is stored under its own
-    number, so a replayed batch adds nothing. Files must appear whole, for example by being renamed into place.
+    Any change to the folder's listing starts a batch, which stores the files that the ledger does not hold yet.
+    Records count once their files are in the ledger, so a stopped or replayed batch loses and repeats nothing. Files
+    must appear whole, for example by being renamed into place.
     """
 
     def __init__(self, job: StreamJob, folder: str | os.PathLike, types: Mapping[str, str], pattern: str = "*.csv"):
         self._job, self._folder, self._types, self._pattern = job, qualified(job.spark, folder), dict(types), pattern
         declared = (f"{quoted(name)} {data_type}" for name, data_type in types.items())
         schema = T.StructType.fromDDL(", ".join(["file_path string, row_no long", *declared]))
-        self._batches, self._underscored = job.parts("table", schema), job.parts("underscored", schema)
+        self._records, self._ledger = job.parts("table", schema), job.parts("ledger", LISTING)
+        job.spark.dataSource.register(_WatchedFolder)
 
     def start(self, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped."""
-        # A recursive listing switches off partition discovery, which a subfolder such as year=2025 would set off.
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        arrivals = self._job.spark.readStream.load(self._folder, "binaryFile", _FILE_SCHEMA, **options)
-        self._store_underscored()
-        return self._job.start(arrivals.select("path", "length").writeStream.foreachBatch(self._store))
+        """Start the stream, or resume it where it stopped. At most ``files_per_batch`` files are stored at a time."""
+
+        def store(listed: DataFrame, _: int) -> None:
+            while self._store_next(listed, files_per_batch) == files_per_batch:
+                pass
+
+        source = self._job.spark.readStream.format(_WatchedFolder.name()).schema(LISTING)
+        return self._job.start(source.load(folder=self._folder, pattern=self._pattern).writeStream.foreachBatch(store))
 
     def run(self) -> None:
         """Run the stream until it ends, which by default is when it has stored all that has arrived."""
-        spark = self._job.spark
-        # Left alone, Spark starts a task for each file of a batch just to look up its size.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-        with settings(spark, listing):
-            self.start().awaitTermination()
+        self.start().awaitTermination()
 
     def table(self) -> DataFrame:
         """The records stored so far."""
-        return self._batches.read().union(self._underscored.read())
-
-    def _store(self, arrivals: DataFrame, batch_id: int) -> None:
-        by_folder = defaultdict(list)
-        for path, size in arrivals.collect():
-            folder, name = path.rsplit("/", 1)
-            by_folder[folder].append(DataFile(name, size))
-        root = open_folder(self._folder)[1]
-        at_top = [file for folder, files in by_folder.items() if open_folder(folder)[1] == root for file in files]
-        self._batches.write(self._records(at_top), batch_id + 1)
-        self._store_underscored()
-
-    def _store_underscored(self) -> None:
-        """Spark's listing hides names that start with an underscore, so those are sought at each start and batch."""
-        if files := list_files(self._job.spark, self._folder, "_*"):
-            stored = self._underscored.read().select("file_path").distinct()
-            records = self._records(files_not_in(stored, files))
-            if not records.isEmpty():
-                self._underscored.write(records)
-
-    def _records(self, files: list[DataFile]) -> DataFrame:
-        data_files = [file for file in files if is_data_file(file.name, self._pattern)]
-        return CsvFolder(self._job.spark, self._folder, files=data_files).select(self._types, with_origin=True)
+        return self._records.read(self._ledger.numbers())
+
+    def _store_next(self, listed: DataFrame, max_files: int) -> int:
+        files = Listing.measured(files_not_in(self._ledger.read(), listed).orderBy("file_path").limit(max_files))
+        if files.n_files:
+            records = CsvFolder(listed.sparkSession, self._folder, files=files).select(self._types, with_origin=True)
+            self._ledger.write(files.table, self._records.write(records))
+        return files.n_files
+
+
+class _WatchedFolder(DataSource):
+    """A stream of a folder's listings. Spark's file source would hide most names that start with an underscore."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "tableloupe_watched_folder"
+
+    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
+        return _ListingReader(self.options["folder"], self.options["pattern"])
+
+
+class _ListingReader(DataSourceStreamReader):
+    def __init__(self, folder: str, pattern: str):
+        self._folder, self._pattern = folder, pattern
+
+    def initialOffset(self) -> dict:
+        return {"names": ""}
+
+    def latestOffset(self) -> dict:
+        names = "/".join(file.name for file in files_in(self._folder, self._pattern))
+        return {"names": hashlib.sha256(names.encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(None)]
+
+    def read(self, partition: InputPartition) -> Iterator[DataFile]:
+        return iter(files_in(self._folder, self._pattern))

@@ -1,13 +1,14 @@
 """Reading, typing and auditing folders of CSV files. All file contents are made up for the tests."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tableloupe import limits
 from tableloupe.functions.columns import ColumnError
 from tableloupe.session import settings
-from tableloupe.sources import csv_audit
+from tableloupe.sources import csv_audit, csv_blocks
 from tableloupe.sources.csv_checked import checked_load
 from tableloupe.sources.csv_folder import CsvFolder
 from tableloupe.sources.folders import list_files
@@ -74,6 +75,11 @@ def test_a_filter_neither_sees_header_lines_nor_repeats_the_parse(exports):
     assert_rows(filtered.select("id", "x"), [(3, 7)])
 
 
+def test_only_the_selected_columns_are_converted(exports):
+    assert plan_of(exports.load()).count("INSET") == 4
+    assert plan_of(exports.load().select("x")).count("INSET") == 1
+
+
 def test_types_come_from_all_values(spark, tmp_path):
     columns = {
         "spaced": ([" +7 ", "-007"], "bigint", [7, -7]),
@@ -225,6 +231,14 @@ def test_preview_reads_long_records_whole_and_stops_there(spark, tmp_path):
     assert_rows(preview.select("field"), [(field,), ("1",)])
 
 
+def test_a_long_record_makes_the_preview_read_only_its_own_file_again(spark, tmp_path):
+    texts = {"a.csv": "a\n" + "1\n" * 400_000, "z.csv": 'a\n"' + "line\n" * 120_000 + '"\n2\n'}
+    with patch.object(csv_blocks, "_with_bytes", wraps=csv_blocks._with_bytes) as fetch:
+        CsvFolder(spark, write_folder(tmp_path, texts)).opening(2)
+    fetched = [sorted(row.file_path for row in call.args[0].collect()) for call in fetch.call_args_list]
+    assert fetched == [["a.csv", "z.csv"], ["z.csv"], ["z.csv"]]
+
+
 @pytest.mark.parametrize("text", ["", "a,b\n"])
 def test_a_folder_without_records(spark, tmp_path, text):
     folder = CsvFolder(spark, write_folder(tmp_path, {"a.csv": text}))
