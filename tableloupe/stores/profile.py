@@ -9,7 +9,8 @@ from tableloupe.functions.cells import finite, number
 from tableloupe.functions.columns import numeric_columns
 from tableloupe.operators.moments import merge_moments, moment_aggregates, pearson
 from tableloupe.operators.reshape import for_each_column, melt
-from tableloupe.stores.parts import Parts
+from tableloupe.plans.small import small_table
+from tableloupe.stores.revisions import Revisions
 
 _STATE = """
     delivery string, column_name string, n_rows long, n_present long, n_finite long, total double,
@@ -20,30 +21,27 @@ _STATE = """
 class StoredProfile:
     """Counts, means, extremes and correlations with a target, for a table that arrives in named deliveries.
 
-    The store holds one row of mergeable statistics per delivery and numeric column. An update writes a new version
-    of those few rows, so earlier deliveries are never read again and a stop leaves the last version in place.
+    The store holds one row of mergeable statistics per delivery and numeric column. An update writes only those of
+    its delivery, so earlier ones are neither read nor written again and a stop leaves the profile as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, target: str):
-        self._versions = Parts(spark, path, _STATE)
-        self._target = target
+        self._spark, self._stored, self._target = spark, Revisions(spark, path), target
 
     def update(self, delivery: str, rows: DataFrame) -> None:
         """Take in a delivery, in place of an earlier one of the same name."""
-        others = self._versions.latest().where(F.col("delivery") != delivery)
-        state = others.unionByName(self._statistics(rows).withColumn("delivery", F.lit(delivery)))
-        self._versions.write(state.coalesce(1))
+        self._stored.write(self._statistics(rows).withColumn("delivery", F.lit(delivery)), "delivery")
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries taken in so far."""
-        return sorted(name for (name,) in self._versions.latest().select("delivery").distinct().collect())
+        return sorted(name for (name,) in self._state().select("delivery").distinct().collect())
 
     def read(self) -> DataFrame:
         """Per ``column_name``: ``missing_count``, ``n``, ``mean``, ``min_value``, ``max_value`` and ``corr``.
 
         As in a stacked table, the rows of a delivery that lacks a column count as gaps in it.
         """
-        state = self._versions.latest()
+        state = self._state()
         merged = merge_moments(
             state,
             ["column_name"],
@@ -63,6 +61,9 @@ class StoredProfile:
             F.when(with_itself, 1.0).otherwise(pearson()).alias("corr"),
         )
 
+    def _state(self) -> DataFrame:
+        return self._stored.read() if self._stored.exists() else small_table(self._spark, [], _STATE)
+
     def _statistics(self, rows: DataFrame) -> DataFrame:
         names = numeric_columns(rows)
         target = finite(rows, self._target) if self._target in rows.columns else F.lit(None).cast("double")

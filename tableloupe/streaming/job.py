@@ -4,14 +4,13 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tableloupe.functions.columns import column
 from tableloupe.session import settings
 from tableloupe.sources.folders import qualified
 from tableloupe.stores.parts import Parts
+from tableloupe.stores.revisions import Revisions
 
 # These hold unless the session says otherwise.
 _STREAM_DEFAULTS = {
@@ -21,8 +20,6 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result here waits for a watermark, so old keys can be forgotten along with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -34,19 +31,12 @@ def read_feed(
     return spark.readStream.schema(schema).options(**options).parquet(os.fspath(folder))
 
 
-def first_deliveries(feed: DataFrame, key: str, arrives_by: str | None = None, disorder: str = "1 day") -> DataFrame:
+def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     """Each row of an at-least-once feed once, given that rows with the same ``key`` are copies.
 
-    By default every key is remembered for good, so rows may come in any order. If first deliveries come in the
-    order of the time column ``arrives_by``, give or take ``disorder``, only the keys of that span are remembered:
-    anything older must be a copy.
+    Every key is remembered for good, so rows may come in any order and however late.
     """
-    if arrives_by is None:
-        return feed.dropDuplicates([key])
-    # A watermark starts in 1970 and would drop any earlier row as late.
-    arrival = F.greatest(column(feed, arrives_by).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    timed = feed.withColumn("__arrival", arrival).withWatermark("__arrival", disorder)
-    return timed.dropDuplicates([key, "__arrival"]).drop("__arrival")
+    return feed.dropDuplicates([key])
 
 
 class StreamJob:
@@ -84,6 +74,22 @@ class StreamJob:
         """The latest version of the table."""
         return self.parts("table").latest()
 
+    def revise(self, totals: DataFrame, *keys: str) -> StreamingQuery:
+        """After each batch, store those rows of a running aggregate per ``keys`` that the batch has changed.
+
+        A batch that is replayed after a stop stores the same figures once more, which does no harm.
+        """
+        revisions = Revisions(self.spark, f"{self.folder}/table")
+
+        def store(changed: DataFrame, _: int) -> None:
+            revisions.write(changed, *keys)
+
+        return self.start(totals.writeStream.outputMode("update").foreachBatch(store))
+
+    def revised(self) -> DataFrame:
+        """The latest row of every key."""
+        return Revisions(self.spark, f"{self.folder}/table").read()
+
     def baseline(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """Figures computed at the first start and stored, so that restarts neither rescan history nor shift them."""
         stored = self.parts("baseline")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableloupe.functions.bins import Bins
 from tableloupe.functions.cells import all_finite, is_present, number
-from tableloupe.functions.columns import column, quoted
+from tableloupe.functions.columns import column, free_name, quoted
 from tableloupe.operators.boxes import BoxPlot, Fences
 from tableloupe.operators.correlation import named_correlations, target_moments
 from tableloupe.operators.histograms import histogram
@@ -70,15 +70,14 @@ def track_histogram(
 def track_daily_means(
     job: StreamJob, feed: DataFrame, key: str, by: str, means: Mapping[str, str], times: EventTimes
 ) -> StreamingQuery:
-    """Publish, per day and group, ``n`` timely rows, ``n_late`` others, and the mean of each column in ``means``.
+    """Revise, per day and group, ``n`` timely rows, ``n_late`` others, and the mean of each column in ``means``.
 
     ``means`` maps result names to columns. A late row is counted, however old its day is, but left out of the means.
-    First deliveries must come in order of receipt, give or take a day, which keeps the state at a day's keys plus
-    one row per day and group.
+    Rows may come in any order, and a batch writes only the days and groups that it changes.
     """
     usable = feed.where(is_present(feed, by) & is_present(feed, times.happened_at))
     narrow = _narrowed(usable, key, by, times.happened_at, times.received_at, *means.values())
-    rows = first_deliveries(narrow, key, arrives_by=times.received_at)
+    rows = first_deliveries(narrow, key)
     happened_at = column(rows, times.happened_at)
     is_late = column(rows, times.received_at) > happened_at + F.expr(f"INTERVAL {times.late_after_hours:d} HOURS")
     days = rows.groupBy(happened_at.cast("date").alias(times.day), column(rows, by)).agg(
@@ -86,7 +85,7 @@ def track_daily_means(
         F.count_if(is_late).alias("n_late"),
         *(F.avg(F.when(~is_late, number(rows, name))).alias(heading) for heading, name in means.items()),
     )
-    return job.publish(days)
+    return job.revise(days, times.day, by)
 
 
 def announce_matches(
@@ -102,8 +101,8 @@ def announce_outliers(
 ) -> StreamingQuery:
     """Append each row beyond the historical box-plot fences of its group, once, with ``side`` and ``fence``."""
     fences = Fences(job.baseline(lambda: BoxPlot(history, name, by, reach).fences.table))
-    flagged = fences.outliers(feed, name, by).withColumnsRenamed({"__side": "side", "__fence": "fence"})
-    return job.append(first_deliveries(flagged, key))
+    added = {f"__{figure}": free_name(figure, feed.columns) for figure in ("side", "fence")}
+    return job.append(first_deliveries(fences.outliers(feed, name, by).withColumnsRenamed(added), key))
 
 
 def _narrowed(feed: DataFrame, *names: str) -> DataFrame:

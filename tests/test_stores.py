@@ -10,6 +10,7 @@ from tableloupe.stores.corrections import CorrectedValues
 from tableloupe.stores.csv_archive import CsvArchive
 from tableloupe.stores.parts import Parts
 from tableloupe.stores.profile import StoredProfile
+from tableloupe.stores.revisions import Revisions
 from tests.plain_csv import write_folder
 from tests.support import INF, NAN, assert_rows, table
 
@@ -41,6 +42,14 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path):
     assert (parts.numbers(), parts.latest().count(), parts.read().count()) == ([1, 2], 3, 5)
 
 
+def test_revisions_replace_all_rows_of_their_keys(spark, tmp_path):
+    revisions = Revisions(spark, tmp_path, whole_every=3)
+    for rows in ([("a", 1), ("a", 2), (None, 3)], [("b", 4), ("b", 5)], [("a", 6)], [], [(None, 7)]):
+        revisions.write(table(spark, "key string, value long", rows), "key")
+    assert_rows(revisions.read(), [("a", 6), ("b", 4), ("b", 5), (None, 7)])
+    assert not any("/00000002-" in path for path in revisions.read().inputFiles())
+
+
 def test_archive_takes_each_file_once_and_accepts_new_columns(spark, tmp_path):
     folder, archive = write_folder(tmp_path / "in", {}), CsvArchive(spark, tmp_path / "archive")
     assert archive.sync(folder) == archive.read({"n": "bigint"}).count() == 0

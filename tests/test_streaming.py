@@ -113,7 +113,18 @@ def test_daily_means_revise_old_days_and_count_late_reports(job):
     start = partial(monitors.track_daily_means, key="id", by="g", means={"mean_y": "y"}, times=times)
     for rows in deliveries:
         deliver(job, start, rows, "id long, g string, y double, sold timestamp_ntz, got timestamp_ntz", None)
-    assert_rows(job.published(), [(date(2025, 1, 1), "a", 3, 1, 15), (date(2024, 4, 6), "b", 0, 1, None)])
+    assert_rows(job.revised(), [(date(2025, 1, 1), "a", 3, 1, 15), (date(2024, 4, 6), "b", 0, 1, None)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_daily_means_take_files_in_any_order_and_write_only_changed_days(job, files_per_batch):
+    days = [datetime(2025, 1, 1) + timedelta(days=number) for number in range(10)]
+    schema, times = "id long, g string, at timestamp_ntz", monitors.EventTimes("at", "at")
+    start = partial(monitors.track_daily_means, key="id", by="g", means={}, times=times)
+    deliver(job, start, [(i, "a", days[i % 10]) for i in range(60)], schema, files_per_batch)
+    deliver(job, start, [(60, "a", days[0]), (1, "a", days[1])], schema, None)
+    assert_rows(job.revised(), [(day.date(), "a", 6 + (day == days[0]), 0) for day in days])
+    assert job.parts("table").latest().count() == 1
 
 
 def test_reports_from_before_1970_count_once(job):
@@ -121,7 +132,7 @@ def test_reports_from_before_1970_count_once(job):
     start = partial(monitors.track_daily_means, key="id", by="g", means={}, times=monitors.EventTimes("at", "at"))
     for ids in ([1, 2], [2, 3], [3, 4]):
         deliver(job, start, [(i, "a", long_ago) for i in ids], "id long, g string, at timestamp_ntz", None)
-    assert_rows(job.published(), [(long_ago.date(), "a", 4, 0)])
+    assert_rows(job.revised(), [(long_ago.date(), "a", 4, 0)])
 
 
 def test_arriving_files_are_stored_once(job, tmp_path):
@@ -140,3 +151,18 @@ def test_arriving_files_are_stored_once(job, tmp_path):
     expected = [("á [1] 5%.csv", 1, 1, 2.5), ("á [1] 5%.csv", 2, None, None)]
     expected += [("_a.csv", 1, 3, None), ("b.csv", 1, 4, 7)]
     assert_rows(ingest.table(), expected)
+
+
+def test_a_running_ingest_stores_each_underscored_file_once(spark, tmp_path):
+    folder, expected = write_folder(tmp_path / "in", {}), []
+    ingest = CsvIngest(StreamJob(spark, tmp_path / "job", every="100 milliseconds"), folder, {"Id": "bigint"})
+    for names in (["_year=2025.csv", "_late.csv"], ["_after_restart.csv"]):
+        query = ingest.start()
+        try:
+            for name in names:
+                write_folder(tmp_path, {name: "Id\n1"}).joinpath(name).rename(folder / name)
+                query.processAllAvailable()
+                expected.append((name, 1, 1))
+                assert_rows(ingest.table(), expected)
+        finally:
+            query.stop()
