@@ -1,7 +1,5 @@
 """Reports on a folder of CSV files with house sales, as the agencies export or upload them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tableloupe.reports.housing import EXPORT_COLUMNS, EXPORT_STUDY, export_types, with_table_names
@@ -11,8 +9,6 @@ from tableloupe.sources.csv_folder import ORIGIN, CsvFolder
 from tableloupe.sources.folders import list_files
 from tableloupe.study import study_folder
 
-log = logging.getLogger(__name__)
-
 
 def export_study(spark: SparkSession, folder: str) -> DataFrame:
     """All figures of the price study, straight from the files: gaps, histogram, correlations, box plot and means."""
@@ -27,10 +23,13 @@ def stacked_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of the stacked files that have gaps, worst first. The counts of all columns are logged."""
-    files = CsvFolder(spark, folder)
-    log.info("Missing values per column: %s", files.profile.missing_counts)
-    return csv_audit.missing_report(files)
+    """The columns of the stacked files that have gaps, worst first."""
+    return csv_audit.missing_report(CsvFolder(spark, folder))
+
+
+def export_gap_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each column of the stacked files, with its missing count, zero included, and the number of rows."""
+    return csv_audit.missing_counts(CsvFolder(spark, folder))
 
 
 def checked_uploads(spark: SparkSession, folder: str, destination: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableloupe.functions.cells import is_missing
 from tableloupe.operators import gap_analysis, missing, repair, reshape
-from tableloupe.plans.checkpoints import checkpoint_folder
+from tableloupe.plans.checkpoints import scratch_path
 from tableloupe.reports.housing import PRICE, houses, inspections
 from tableloupe.stores.parts import Parts
 
@@ -74,13 +74,17 @@ def filled_frontage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair.fill_with_group_median(table, "lot_frontage", "neighborhood")
 
 
-def write_complete_houses(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+def write_complete_houses(spark: SparkSession, sf_dir: str, destination: str) -> DataFrame:
     """Write a gap-free copy of the houses and return what each column cost.
 
-    The copy replaces the table in ``destination``, by default one in the application's checkpoint folder. Read it with
-    ``Parts(spark, destination).latest()``.
+    The copy replaces the table in ``destination``. Read it with ``Parts(spark, destination).latest()``.
     """
     cases = repair.complete_cases(houses(spark, sf_dir))
-    copy = Parts(spark, destination or f"{checkpoint_folder(spark)}/complete-houses", cases.table.schema)
+    copy = Parts(spark, destination, cases.table.schema)
     copy.write(cases.table)
     return cases.costs.withColumn("n_rows_written", F.lit(copy.latest().count()).cast("long"))
+
+
+def try_complete_houses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A trial of :func:`write_complete_houses` into a scratch table, to see the costs before a real one is replaced."""
+    return write_complete_houses(spark, sf_dir, scratch_path(spark, "complete-houses"))

@@ -1,6 +1,6 @@
 """Reports that pick, mark, order or stack the rows of the house tables."""
 
-import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,12 @@ from tableloupe.functions.predicates import flag
 from tableloupe.operators import missing, repair, reshape, rows, summaries
 from tableloupe.reports.housing import EXPENSIVE, PRICE, has_air, houses, is_expensive, listings
 
-log = logging.getLogger(__name__)
+
+class PricedHouses(NamedTuple):
+    """The ``rows`` that have a price, and a ``summary``: the missing prices and the size before and after."""
+
+    rows: DataFrame
+    summary: DataFrame
 
 
 def prices(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,11 +48,15 @@ def price_against_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.withColumn("price_pct", percent(number(table, PRICE), F.lit(EXPENSIVE)))
 
 
-def priced_houses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rows that have a price. The number of missing prices and the size before and after are logged."""
+def drop_unpriced(spark: SparkSession, sf_dir: str) -> PricedHouses:
+    """Drop the rows without a price, and tell what that costs."""
     table = houses(spark, sf_dir)
-    log.info("Dropping unpriced rows: %s", missing.drop_summary(table, PRICE).first().asDict())
-    return missing.drop_missing(table, PRICE)
+    return PricedHouses(missing.drop_missing(table, PRICE), missing.drop_summary(table, PRICE))
+
+
+def priced_houses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of :func:`drop_unpriced`."""
+    return drop_unpriced(spark, sf_dir).rows
 
 
 def expensive_houses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def test_exports_are_stacked_under_the_names_of_the_typed_tables(spark, folder):
     assert_rows(stacked, [(1, None, None, 5), (2, None, None, INF), (None, None, None, 7.5), (3, "RL", None, None)])
     gaps = [("MSZoning", 3, 75, 1), ("Id", 1, 25, 2), ("SalePrice", 1, 25, 3)]
     assert_rows(exports.export_gap_report(spark, folder), gaps)
+    assert_rows(exports.export_gap_counts(spark, folder), [(name, count, 4) for name, count, *_ in gaps])
 
 
 def test_uploads_are_checked_even_if_there_are_none(spark, folder, tmp_path):
@@ -52,6 +53,32 @@ def test_the_latest_report_sets_the_price(spark, tmp_path):
     assert_rows(prices, [(9, 1, None, "kept"), (10, 800_000, 2, "filled"), (11, 600_000, 3, "inserted")])
 
 
+def test_the_study_of_exports(spark, tmp_path):
+    folder = write_folder(tmp_path, {"a.csv": "SalePrice,CentralAir,MSZoning\n700000,Y,RL\n5,Y,RL\nNA,N,RM\n"})
+    figures = {row[:3]: row.value for row in exports.export_study(spark, str(folder)).collect()}
+    assert (figures["expensive", "", "rows"], figures["mean", "RL", "SalePrice"]) == (1, 350_002.5)
+
+
+def test_the_house_profile_covers_all_deliveries(spark, tmp_path):
+    deliveries = [(name, table(spark, "sale_price double", [(price,), (NAN,)])) for name, price in (("a", 1), ("b", 3))]
+    assert_rows(upkeep.update_house_profile(spark, deliveries, str(tmp_path)), [("sale_price", 2, 2, 2, 1, 3, 1)])
+
+
+def test_profiles_and_outliers_of_sale_reports(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    table(spark, SALE_REPORT_SCHEMA, REPORTS).write.parquet(inbox)
+    history = table(spark, "central_air string, sale_price double", [("Y", 580_000), ("Y", 640_000)])
+    gaps, correlations, histogram, outliers = (StreamJob(spark, tmp_path / name) for name in "abcd")
+    feeds.track_report_gaps(gaps, inbox).awaitTermination()
+    feeds.track_price_correlations(correlations, inbox).awaitTermination()
+    feeds.track_price_histogram(histogram, inbox, history).awaitTermination()
+    feeds.announce_price_outliers(outliers, inbox, history).awaitTermination()
+    assert_rows(gaps.published().where("position = 1"), [("lot_area", 2, 40, 1)])
+    assert_rows(correlations.published().dropna(), [("living_area", -(0.75**0.5), 3)])
+    assert_rows(histogram.published().where("n_stream > 0"), [(20, 0, 1), (60, 0, 2)])
+    assert_rows(outliers.appended().select("report_id", "side", "fence"), [(1, "high", 670_000)])
+
+
 def test_streams_over_sale_reports(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     table(spark, SALE_REPORT_SCHEMA, REPORTS).write.parquet(inbox)
@@ -59,4 +86,4 @@ def test_streams_over_sale_reports(spark, tmp_path):
     feeds.announce_expensive_sales(alerts, inbox).awaitTermination()
     feeds.track_daily_zone_means(daily, inbox).awaitTermination()
     assert_rows(alerts.appended(), [(1, 10, "RL", 700_000, SOLD)])
-    assert_rows(daily.published(), [(date(2025, 1, 1), "RL", 2, 1, 650_000, 150, 900)])
+    assert_rows(daily.revised(), [(date(2025, 1, 1), "RL", 2, 1, 650_000, 150, 900)])

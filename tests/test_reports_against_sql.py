@@ -46,7 +46,7 @@ STATED = {
     gaps.price_with_and_without_gaps: gaps_sql.PRICE_WITH_AND_WITHOUT_GAPS,
     gaps.unpriced_rows_bias: gaps_sql.UNPRICED_ROWS_BIAS,
     gaps.filled_frontage: gaps_sql.FILLED_FRONTAGE,
-    gaps.write_complete_houses: gaps_sql.COMPLETE_HOUSES_COSTS,
+    gaps.try_complete_houses: gaps_sql.COMPLETE_HOUSES_COSTS,
     distributions.price_histogram: distributions_sql.PRICE_HISTOGRAM,
     distributions.price_histogram_per_zone: distributions_sql.PRICE_HISTOGRAM_PER_ZONE,
     distributions.measure_histograms: distributions_sql.MEASURE_HISTOGRAMS,
