@@ -32,7 +32,9 @@ class Texts:
     @classmethod
     def of(cls, texts: pa.Array, before: bytes = b"", after: bytes = b"") -> "Texts":
         """The ``texts``, each between ``before`` and ``after``. Null is the empty text."""
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        texts = texts.cast(pa.large_binary())
+        if texts.null_count:
+            texts = texts.fill_null(b"")
         if before or after:
             head, tail, nothing = (pa.scalar(part, pa.large_binary()) for part in (before, after, b""))
             texts = pc.binary_join_element_wise(head, texts, tail, nothing)
@@ -74,7 +76,9 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for each pair, laid end to end."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    places = np.repeat(starts - offsets[:-1], lengths)
+    places += np.arange(len(places))
+    return places
 
 
 def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:

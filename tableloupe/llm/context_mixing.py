@@ -10,26 +10,34 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from tableloupe.llm.arrays import GOLDEN, Texts, byte_windows, offsets_of, owners, ranges, run_sums, span_hashes
-from tableloupe.llm.batches import as_bytes, portions
+from tableloupe.llm.batches import portions
 
 _END = b"\n"
+_FOLDED = bytes(ord(" ") if bytes([byte]).isspace() else byte for byte in bytes(range(256)).lower())
 _BYTE_ORDERS, _ENDING_BYTES = (2, 4), 3
 # How many times fewer slots than the largest table each context has, as a power of two.
 _SMALLER_BY = np.array([4, 2, 0, 0])
+_N_TREES = 640
 _HIGH_BYTES = np.array([0, 0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF], np.uint32)
 _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
 _STATE = np.dtype([("log_odds", np.int8), ("level", np.uint8)])
-_SPELLED = np.dtype([("log_odds", np.int8, 3), ("level", np.uint8), ("cell", np.int32)])
 _MAP_CELLS = 4096
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 14, 48, 32
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 14, 64, 32
 _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 
+# Mixed log odds are rounded to fine steps. Per step and outcome, these tables hold the loss and its slope.
+_STEPS_PER_NAT = 64
+_CHANCES = 1 / (1 + np.exp(np.linspace(_MAX_LOG_ODDS, -_MAX_LOG_ODDS, 2 * _MAX_LOG_ODDS * _STEPS_PER_NAT + 1)))
+_LOSSES = -np.log(np.column_stack([1 - _CHANCES, _CHANCES])).astype(np.float32).ravel()
+_ERRORS = np.column_stack([-_CHANCES, 1 - _CHANCES]).astype(np.float32).ravel()
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -45,9 +53,13 @@ class Tokens:
 
     @classmethod
     def of(cls, cells: pa.Array) -> "Tokens":
-        streams = [b" ".join([*cell.lower().split(), _END]) for cell in as_bytes(cells)]
-        texts = Texts(np.frombuffer(b"".join(streams), np.uint8), offsets_of([len(stream) for stream in streams]))
-        edges = np.append(0, np.flatnonzero((texts.data == ord(" ")) | (texts.data == ord(_END))) + 1)
+        raw = Texts.of(cells, after=b" " + _END)
+        data = np.frombuffer(bytearray(raw.data).translate(_FOLDED), np.uint8)
+        data[raw.offsets[1:] - 1] = ord(_END)
+        ends_token = (data == ord(" ")) | (data == ord(_END))
+        surplus = np.flatnonzero((data == ord(" ")) & np.roll(ends_token, 1))
+        texts = Texts(np.delete(data, surplus), raw.offsets - np.searchsorted(surplus, raw.offsets))
+        edges = np.append(0, np.flatnonzero(np.delete(ends_token, surplus)) + 1)
         encoded = texts.cut(edges).dictionary_encode()
         offsets = np.searchsorted(edges, texts.offsets)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, np.diff(texts.offsets))
@@ -57,70 +69,87 @@ class Tokens:
 class Contexts:
     """How bytes become decisions, and in which cell each context counts one: twice its slot plus its outcome.
 
-    The decisions follow a Huffman tree for the byte before, which takes about three per byte instead of eight. Those
-    of a pair of bytes are ``decisions[firsts[pair]:][:lengths[pair]]``, each twice its tree node plus its outcome.
+    The decisions follow a Huffman tree for the word's last two bytes, which takes under three per byte instead of
+    eight. With ``code`` the sum of ``trees[last_two]`` and the byte, they are the ``lengths[code]`` from
+    ``decisions[firsts[code]]`` on, each twice its tree node plus its outcome.
     """
 
+    trees: np.ndarray
     decisions: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
     table_bits: int
 
     @classmethod
-    def build(cls, pair_counts: np.ndarray, table_bits: int) -> "Contexts":
-        """``pair_counts[a, b]`` tells roughly how often byte ``b`` follows ``a``. Every byte gets a code."""
-        flat = _huffman_paths(np.ones(256))
-        trees = [_huffman_paths(row + row.sum() / 65536) if row.any() else flat for row in pair_counts]
-        lengths = np.array([len(path) for tree in trees for path in tree])
-        decisions = np.array([decision for tree in trees for path in tree for decision in path], np.int16)
-        return cls(decisions, offsets_of(lengths), lengths, table_bits)
+    def build(cls, tokens: pa.Array, counts: np.ndarray, table_bits: int) -> "Contexts":
+        """Shape the trees after some common tokens. Rare pairs of bytes share a tree, and every byte gets a code."""
+        words = Texts.of(tokens)
+        last_two, weights = (_histories(words) >> 16).astype(np.intp), np.repeat(counts, np.diff(words.offsets))
+        totals, trees = np.bincount(last_two, weights, 1 << 16), np.zeros(1 << 16, np.intp)
+        common = np.argsort(-totals, kind="stable")[: min(np.count_nonzero(totals), _N_TREES - 1)]
+        trees[common] = 256 * np.arange(1, len(common) + 1)
+        followers = np.bincount(trees[last_two] + words.data, weights, 256 * (len(common) + 1)).reshape(-1, 256)
+        paths = [path for row in followers for path in _huffman_paths(row + (row.sum() + 1) / 65536)]
+        lengths = np.array([len(path) for path in paths])
+        return cls(trees, np.fromiter(chain.from_iterable(paths), np.int16), offsets_of(lengths), lengths, table_bits)
 
     @cached_property
     def regions(self) -> np.ndarray:
         """The first cell of each context, and the number of all cells."""
         return 2 * offsets_of((1 << (self.table_bits - _SMALLER_BY)) + 256)
 
-    def count(self, table: np.ndarray, tokens: Tokens, amount: int = 1) -> None:
-        """Add ``amount`` to the cells of every decision of the ``tokens``."""
-        repeats, done, spelled = (amount * np.bincount(tokens.numbers)).astype(table.dtype), 0, []
-        for lengths, cells in self.inside_words(tokens):
-            amounts = np.repeat(repeats[done : done + len(lengths)], lengths)
+    def count_inside(self, table: np.ndarray, distinct: pa.Array, counts: np.ndarray) -> None:
+        """Add the decisions of tokens that occur ``counts`` times to the cells of the first three contexts."""
+        done = 0
+        for lengths, cells in self.inside_words(distinct):
+            amounts = np.repeat(counts[done : done + len(lengths)].astype(table.dtype), lengths)
             for row in cells:
                 np.add.at(table, row, amounts)
-            spelled.append((lengths, cells[-1]))
             done += len(lengths)
+
+    def count_across(self, table: np.ndarray, tokens: Tokens, amount: int = 1) -> None:
+        """Add ``amount`` for every decision of the running ``tokens`` to the cells of the last context."""
+        spelled = ((lengths, cells) for lengths, (cells,) in self.inside_words(tokens.distinct, byte_orders=()))
         lengths, word_cells = map(np.concatenate, zip(*spelled))
         sequence = _Sequence(self, tokens, lengths)
         for places in np.array_split(np.arange(len(tokens.numbers)), tokens.n_bytes.sum() // _BYTES_AT_ONCE + 1):
             decisions, shifts, _ = sequence.expand(places)
             cells = self.across_words(word_cells.take(decisions, mode="clip"), shifts)
-            np.add.at(table, cells, table.dtype.type(amount))
-
-    def inside_words(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For portions of the distinct tokens: their numbers of decisions, and the first three contexts' cells."""
-        for words in map(Texts.of, portions(tokens.distinct, _BYTES_AT_ONCE)):
-            here, starts = np.arange(len(words.data)), np.repeat(words.offsets[:-1], np.diff(words.offsets))
-            # The four bytes before each byte, the nearest highest, and zero before the start of its word.
-            history = byte_windows(np.append(np.zeros(4, np.uint8), words.data), "<u4")[: len(here)]
-            history = (history & _HIGH_BYTES.take(here - starts, mode="clip")).astype(np.uint64)
-            pairs = (history >> 24 << 8 | words.data).view(np.int64)
-            lengths = self.lengths.take(pairs)
+            np.add.at(table, cells.astype(np.intp), table.dtype.type(amount))
+
+    def inside_words(
+        self, distinct: pa.Array, byte_orders: tuple[int, ...] = _BYTE_ORDERS
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For portions of the tokens: their numbers of decisions, and the cells of the byte orders and of the word."""
+        for words in map(Texts.of, portions(distinct, _BYTES_AT_ONCE)):
+            history = _histories(words)
+            codes = self.trees.take((history >> 16).view(np.int64)) + words.data
+            lengths = self.lengths.take(codes)
             byte_of, offsets = owners(lengths), offsets_of(lengths)
-            shifts = (self.firsts.take(pairs) - offsets[:-1]).take(byte_of, mode="clip")
-            decisions = self.decisions.take(shifts + np.arange(len(shifts)), mode="clip")
-            hashes = [*(history >> 32 - 8 * order for order in _BYTE_ORDERS), span_hashes(words.data, starts, here)]
-            roots = [self.root_cells(number, row) + int(self.regions[number]) for number, row in enumerate(hashes)]
+            shifts = (self.firsts.take(codes) - offsets[:-1]).take(byte_of, mode="clip")
+            decisions = self.decisions.take(shifts + np.arange(len(shifts)), mode="clip").astype(np.int32)
+            starts = np.repeat(words.offsets[:-1], np.diff(words.offsets))
+            hashes = {context: history >> (32 - 8 * order) for context, order in enumerate(byte_orders)}
+            hashes[len(_BYTE_ORDERS)] = span_hashes(words.data, starts, np.arange(len(starts)))
+            roots = [self.root_cells(context, row) + int(self.regions[context]) for context, row in hashes.items()]
             yield np.diff(offsets.take(words.offsets)), [row.take(byte_of, mode="clip") + decisions for row in roots]
 
     def across_words(self, word_cells: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         """The cells of the last context: those of the word so far, shifted by a hash of the ending before it."""
-        return (word_cells + shifts & (2 << self.table_bits) - 1) + int(self.regions[-2])
+        return ((word_cells + shifts) & ((2 << self.table_bits) - 1)) + int(self.regions[-2])
 
     def root_cells(self, context: int, hashes: np.ndarray) -> np.ndarray:
         """Where in its region a context's tree starts."""
         return 2 * (hashes * GOLDEN >> int(64 - self.table_bits + _SMALLER_BY[context])).astype(np.int32)
 
 
+def _histories(words: Texts) -> np.ndarray:
+    """The four bytes before each byte as one number, the nearest highest, and zero before the start of its word."""
+    ages = np.arange(len(words.data)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
+    windows = byte_windows(np.append(np.zeros(4, np.uint8), words.data), "<u4")[: len(ages)]
+    return (windows & _HIGH_BYTES.take(ages, mode="clip")).astype(np.uint64)
+
+
 class _Sequence:
     """The decisions of running text, as places among those of its distinct tokens."""
 
@@ -154,37 +183,40 @@ class Predictions:
     """What the slots of all four contexts hold for the decisions of some tokens."""
 
     def __init__(self, contexts: Contexts, states: np.ndarray, tokens: Tokens):
-        self._contexts, self._states, lengths, spelled = contexts, states, [], []
-        for own_lengths, cells in contexts.inside_words(tokens):
-            rows = np.empty(len(cells[-1]), _SPELLED)
+        """A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell."""
+        # numpy puts an array of its own into huge pages, which speeds up the scattered reads.
+        self._contexts, self._states, lengths, spelled = contexts, states.view(np.int16).copy().view(_STATE), [], []
+        for own_lengths, cells in contexts.inside_words(tokens.distinct):
+            rows = np.empty((len(cells[-1]), 8), np.int8)
             for context, row in enumerate(cells):
-                found = states.take(row >> 1, mode="clip")
-                rows["log_odds"][:, context] = found["log_odds"]
-            rows["level"], rows["cell"] = found["level"], cells[-1]
+                found = self._states.take(row >> 1, mode="clip")
+                rows[:, context] = found["log_odds"]
+            rows[:, 3], rows.view(np.int32)[:, 1] = found["level"], cells[-1]
             lengths.append(own_lengths)
-            spelled.append(rows.view(np.int64))
-        self._spelled = np.concatenate(spelled).view(_SPELLED)
+            spelled.append(rows)
+        self._spelled = np.concatenate(spelled).view(np.int32)
         self._sequence = _Sequence(contexts, tokens, np.concatenate(lengths))
 
-    def at(self, places: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        """Each context's log odds, the gates and the word cells of the tokens at ``places``, and where each starts."""
+    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The four log odds, gate and word cell of each decision of the tokens at ``places``, and where each starts."""
         decisions, shifts, lengths = self._sequence.expand(places)
-        rows = self._spelled.take(decisions, mode="clip")
-        cells = rows["cell"].copy()
+        inside, cells = self._spelled.take(decisions, 0, mode="clip").T.copy()
         across = self._states.take(self._contexts.across_words(cells, shifts) >> 1, mode="clip")
-        log_odds = [row.astype(np.float32) for row in (*rows["log_odds"].T, across["log_odds"])]
-        return log_odds, rows["level"] * _CONFIDENCE_LEVELS + across["level"], cells, offsets_of(lengths)
+        log_odds = inside.view(np.int8).reshape(-1, 4)
+        gates = log_odds[:, 3].astype(np.uint8) * _CONFIDENCE_LEVELS + across["level"]
+        log_odds[:, 3] = across["log_odds"]
+        return log_odds.astype(np.float32), gates, cells, offsets_of(lengths)
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """A weight per context and gate. The map, which starts empty, corrects the sum by word cell and sign."""
+    """A weight per gate and context. The map, which starts empty, corrects the sum by word cell and sign."""
 
     weights: np.ndarray
 
     @classmethod
     def even(cls) -> "Mixer":
-        return cls(np.full((len(_SMALLER_BY), _CONFIDENCE_LEVELS**2), 0.3, np.float32))
+        return cls(np.full((_CONFIDENCE_LEVELS**2, len(_SMALLER_BY)), 0.3, np.float32))
 
     def after_reading(self, predictions: Predictions, places: np.ndarray) -> "Mixer":
         """This mixer after learning from the tokens at ``places``: its weights averaged over the second half."""
@@ -202,7 +234,7 @@ class Mixer:
         """
         sizes, nats = np.diff(offsets), np.zeros(len(offsets) - 1)
         for texts in np.array_split(np.argsort(-sizes), -(-len(sizes) // _TEXTS_AT_ONCE)):
-            weights, maps = np.tile(self.weights, len(texts)), np.zeros(len(texts) * _MAP_CELLS, np.float32)
+            weights, maps = np.tile(self.weights, (len(texts), 1)), np.zeros(len(texts) * _MAP_CELLS, np.float32)
             for done in range(0, sizes[texts[0]], _TOKENS_PER_STEP):
                 texts = texts[sizes[texts] > done]
                 lengths = np.minimum(sizes[texts] - done, _TOKENS_PER_STEP)
@@ -214,7 +246,7 @@ class Mixer:
 def _read(
     weights: np.ndarray,
     maps: np.ndarray,
-    log_odds: list[np.ndarray],
+    log_odds: np.ndarray,
     gates: np.ndarray,
     cells: np.ndarray,
     offsets: np.ndarray,
@@ -226,21 +258,24 @@ def _read(
     """
     sizes = np.diff(offsets)
     text_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    gates = (text_of * _CONFIDENCE_LEVELS**2 + gates).astype(np.intp)
-    mixed = _LOG_ODDS_UNIT * sum(row.take(gates, mode="clip") * inputs for row, inputs in zip(weights, log_odds))
-    entries = (text_of * _MAP_CELLS + (cells & _MAP_CELLS - 2) + (mixed > 0)).astype(np.intp)
-    refined = (mixed + maps.take(entries, mode="clip")).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    against = 1 - 2 * (cells & 1).astype(np.float32)
-    inverse_chance = 1 + np.exp(against * refined)
-
-    errors = against / inverse_chance - against
+    gates = text_of * _CONFIDENCE_LEVELS**2 + gates
+    terms = (weights.take(gates, 0, mode="clip") * log_odds).T
+    mixed = _LOG_ODDS_UNIT * ((terms[0] + terms[1]) + (terms[2] + terms[3]))
+    entries = (text_of * _MAP_CELLS + (cells & (_MAP_CELLS - 2)) + (mixed > 0)).astype(np.intp)
+    refined = np.minimum(np.maximum(mixed + maps.take(entries, mode="clip"), -_MAX_LOG_ODDS), _MAX_LOG_ODDS)
+    steps = (refined * _STEPS_PER_NAT + (_MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5)).astype(np.int32)
+    results = (2 * steps + (cells & 1)).astype(np.intp)
+
+    errors = _ERRORS.take(results, mode="clip")
     np.add.at(maps, entries, _MAP_RATE * errors)
     n_lessons = sizes // learn_every
-    lessons = ranges(0 * sizes, n_lessons) * learn_every + np.repeat(offsets[:-1], n_lessons)
-    gates, errors = gates.take(lessons), errors.take(lessons) * (_WEIGHT_RATE * _LOG_ODDS_UNIT)
-    for row, inputs in zip(weights, log_odds):
-        row += np.bincount(gates, errors * inputs.take(lessons), len(row)).clip(-_LARGEST_UPDATE, _LARGEST_UPDATE)
-    return run_sums(np.log(inverse_chance), offsets, np.float32)
+    lessons = ranges(np.zeros_like(sizes), n_lessons) * learn_every + np.repeat(offsets[:-1], n_lessons)
+    gates, errors = gates.take(lessons).astype(np.intp), errors.take(lessons) * (_WEIGHT_RATE * _LOG_ODDS_UNIT)
+    updates = np.zeros((len(sizes) * _CONFIDENCE_LEVELS**2, weights.shape[1]), np.float32)
+    for update, inputs in zip(updates.T, log_odds.take(lessons, 0).T):
+        np.add.at(update, gates, errors * inputs)
+    weights[: len(updates)] += np.minimum(np.maximum(updates, -_LARGEST_UPDATE), _LARGEST_UPDATE)
+    return run_sums(_LOSSES.take(results, mode="clip"), offsets, np.float32)
 
 
 def _huffman_paths(weights: np.ndarray) -> list[list[int]]:

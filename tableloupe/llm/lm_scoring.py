@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.limits import BROADCAST_BYTES
-from tableloupe.llm.arrays import Texts, run_sums
+from tableloupe.llm.arrays import run_sums
 from tableloupe.llm.batches import ROW_KEY, Rows, annotate, slices
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
 from tableloupe.llm.training import bounded_sample, count_table
@@ -25,9 +25,10 @@ from tableloupe.plans.checkpoints import columnar_copy
 _SMOOTHING = 0.5
 _SLICE_BYTES = 6 << 20
 _TOKEN_OVERHEAD_BYTES = 48
+_TREE_SHAPING_TOKENS = 1 << 16
 # The mixer warms up against counts that leave its sample out, so the sample must be a small part of the corpus.
-_LARGEST_WARM_UP_SHARE = 0.1
-_WARM_UP_PASSES = 2
+_LARGEST_WARM_UP_SHARE = 0.2
+_WARM_UP_DRAWS = 1 << 17
 _SCANNED = "n_bytes long, bits double, n_tokens long, n_frequent long, log_counts double, rare array<binary>"
 
 
@@ -81,7 +82,7 @@ class CorpusModel:
 
 
 def train_corpus_model(
-    docs: DataFrame, text: str = "text", max_table_bits: int = 22, warm_up_bytes: int = 1 << 19
+    docs: DataFrame, text: str = "text", max_table_bits: int = 22, warm_up_bytes: int = 2 << 20
 ) -> CorpusModel:
     """Count the words and contexts of all ``docs``; a null text is empty. Without rows, every byte is equally likely.
 
@@ -94,18 +95,27 @@ def train_corpus_model(
     vocabulary = columnar_copy(partial.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct, n_bytes, frequent = _summary(vocabulary)
 
-    contexts = Contexts.build(_byte_pairs(frequent), min(max(n_tokens.bit_length() + 4, 12), max_table_bits))
+    table_bits = min(max(n_tokens.bit_length() + 4, 12), max_table_bits)
+    commonest = frequent.sort_by([("n", "descending"), ("token", "ascending")])[:_TREE_SHAPING_TOKENS]
+    contexts = Contexts.build(commonest["token"].combine_chunks(), commonest["n"].to_numpy(), table_bits)
 
-    def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        contexts.count(table, Tokens.of(batch["text"]))
+    def add_words(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        contexts.count_inside(table, batch["text"].cast(pa.large_binary()), batch["n"].to_numpy())
 
-    counts = count_table(texts, add, int(contexts.regions[-1]), _SLICE_BYTES)
+    def add_texts(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        contexts.count_across(table, Tokens.of(batch["text"]))
+
+    n_inside, n_cells = contexts.regions[-2:].tolist()
+    counts = count_table(texts, add_texts, n_cells, _SLICE_BYTES)
+    counts[:n_inside] = count_table(vocabulary.toDF("text", "n"), add_words, n_inside, dtype=np.uint64)
     states, mixer = slot_states(counts), Mixer.even()
     if n_tokens:
         sample_bytes = min(warm_up_bytes, int(n_bytes * _LARGEST_WARM_UP_SHARE))
         sample = Tokens.of(bounded_sample(texts.withColumn("label", F.lit(0)), sample_bytes).texts)
-        contexts.count(counts, sample, amount=-1)
-        order = np.random.default_rng(0).permutation(np.tile(np.arange(len(sample.numbers)), _WARM_UP_PASSES))
+        contexts.count_inside(counts, sample.distinct, -np.bincount(sample.numbers))
+        contexts.count_across(counts, sample, amount=-1)
+        n_draws = min(2 * len(sample.numbers), _WARM_UP_DRAWS)
+        order = np.random.default_rng(0).integers(len(sample.numbers), size=n_draws)
         mixer = mixer.after_reading(Predictions(contexts, slot_states(counts), sample), order)
     shared = context.broadcast(frequent), contexts, context.broadcast(states)
     return CorpusModel(vocabulary, n_tokens, n_distinct, *shared, mixer)
@@ -128,15 +138,6 @@ def _summary(vocabulary: DataFrame) -> tuple[int, int, int, pa.Table]:
     return int(n_tokens.sum()), int(n_distinct.sum()), int(n_bytes.sum()), frequent.toArrow().combine_chunks()
 
 
-def _byte_pairs(frequent: pa.Table) -> np.ndarray:
-    """How often each byte follows each other one in the frequent tokens. A first byte follows zero."""
-    tokens = Texts.of(frequent["token"].combine_chunks())
-    before = np.roll(tokens.data, 1).astype(np.int64)
-    before[tokens.offsets[:-1]] = 0
-    weights = np.repeat(frequent["n"].to_numpy(), np.diff(tokens.offsets))
-    return np.bincount(before << 8 | tokens.data, weights, 1 << 16).reshape(256, 256)
-
-
 def _look_up(tokens: Tokens, frequent: pa.Table) -> tuple:
     """Per text: how many of its tokens are frequent, the sum of their log counts, and the other tokens."""
     distinct = tokens.distinct.cast(pa.binary())

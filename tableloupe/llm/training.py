@@ -59,24 +59,28 @@ def bounded_sample(examples: DataFrame, max_bytes: int) -> Sample:
 
 
 def count_table(
-    examples: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], n_cells: int, max_bytes: int = SLICE_BYTES
+    examples: DataFrame,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    n_cells: int,
+    max_bytes: int = SLICE_BYTES,
+    dtype: type = np.uint32,
 ) -> np.ndarray:
     """A table of ``n_cells`` counts, to which ``add`` has added every batch of ``examples``; they have a ``text``.
 
-    Each task counts into a table of its own. Those are summed chunk by chunk on the executors, so that only one
-    table is fetched however many tasks there are.
+    Each task counts into a table of its own, of ``dtype``. Those are summed chunk by chunk on the executors, so that
+    only one table is fetched however many tasks there are.
     """
     n_chunks = -(-n_cells // _CHUNK_CELLS)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(n_chunks * _CHUNK_CELLS, np.uint32)
+        table = np.zeros(n_chunks * _CHUNK_CELLS, dtype)
         for batch in slices(batches, "text", max_bytes):
             add(table, batch)
         yield _packed((chunk, cells) for chunk, cells in enumerate(table.reshape(n_chunks, -1)) if cells.any())
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(_CHUNK_CELLS, np.int64))
-        for chunk, cells in _unpacked(batches, np.uint32):
+        sums = defaultdict(lambda: np.zeros(_CHUNK_CELLS, np.uint64))
+        for chunk, cells in _unpacked(batches, dtype):
             sums[chunk] += cells
         yield _packed((chunk, cells.astype(np.float32)) for chunk, cells in sums.items())
 
@@ -93,6 +97,7 @@ def _packed(chunks: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[int, np.ndarray]]:
+    size = _CHUNK_CELLS * np.dtype(dtype).itemsize
     for batch in batches:
         for chunk, cells in zip(batch["chunk"].to_pylist(), batch["cells"]):
-            yield chunk, np.frombuffer(pa.decompress(cells.as_buffer(), 4 * _CHUNK_CELLS, "zstd"), dtype)
+            yield chunk, np.frombuffer(pa.decompress(cells.as_buffer(), size, "zstd"), dtype)

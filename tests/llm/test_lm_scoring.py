@@ -20,9 +20,11 @@ def tokens_of(text):
 
 
 def code_lengths(texts, training):
-    contexts = Contexts.build(np.zeros((256, 256)), 16)
+    seen = Tokens.of(pa.array(training))
+    contexts = Contexts.build(seen.distinct[:0], np.zeros(0), 16)
     counts, tokens = np.zeros(contexts.regions[-1], np.float32), Tokens.of(pa.array(texts))
-    contexts.count(counts, Tokens.of(pa.array(training)))
+    contexts.count_inside(counts, seen.distinct, np.bincount(seen.numbers))
+    contexts.count_across(counts, seen)
     return Mixer.even().bits(Predictions(contexts, slot_states(counts), tokens), tokens.offsets)
 
 
