@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from array import array
-from itertools import batched
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,14 @@ from tableloupe.llm.arrays import Texts
 
 _CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 32
-_WORDS_PER_CALL = 2048
 _END = b"\xff"
 
+# ASCII and Latin-1 letters after at most one space, which byte-level BPE never splits before merging.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# Byte-level BPE writes a visible byte as that Latin-1 character, and the others as the characters from 256 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, and ``end_id`` after each."""
@@ -34,7 +40,7 @@ class WordEncoder:
         texts = Texts.of(cells, after=_END)
         cut = np.zeros(len(texts.data) + 1, bool)
         if self._splits_words:
-            cut[1:-2] = _starts_word(texts.data[:-2], texts.data[1:-1], texts.data[2:])
+            cut[1:-2] = _starts_word(texts.data)
         cut[texts.offsets] = cut[texts.offsets[1:] - 1] = True
         edges = np.flatnonzero(cut)
         words = texts.cut(edges).dictionary_encode()
@@ -43,13 +49,17 @@ class WordEncoder:
         return ids.data.view(np.uint32), np.diff(ids.offsets.take(np.searchsorted(edges, texts.offsets))) // 4
 
     def _packed_ids(self, words: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(packed) if ids is None), _WORDS_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = packed[place]
+        known, merge = self._known, self._tokenizer.model.tokenize
+        packed = list(map(known.get, words))
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            word = words[place]
+            if self._splits_words and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(charmap_decode(word, "strict", _BYTE_CHARACTERS)[0])]
+            else:
+                ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            packed[place] = array("I", ids).tobytes()
+            if len(known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                known[word] = packed[place]
         return packed
 
 
@@ -62,15 +72,20 @@ def _splits_words(definition: dict) -> bool:
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split.get("add_prefix_space")
-        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" ,.") for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in added)
     )
 
 
-def _starts_word(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """A space beside a visible ASCII character, or a comma or full stop after an ASCII letter."""
-
-    def within(values: np.ndarray, first: str, last: str) -> np.ndarray:
-        return (values >= ord(first)) & (values <= ord(last))
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """For all bytes but the first and last, whether the tokenizer is sure to split before them.
 
-    spaces = (byte == ord(" ")) & (within(before, "!", "~") | within(after, "!", "~"))
-    return spaces | ((byte == ord(",")) | (byte == ord("."))) & within(before | 32, "a", "z")
+    It does so before a space beside a visible character, after a lone line break, and at the end of a run of letters.
+    Only ASCII is judged, and a bar after a letter may be part of a special token.
+    """
+    visible, letter = (data > ord(" ")) & (data < 127), ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    byte = data[1:-1]
+    lone_break = (byte == ord("\n")) & visible[:-2] & visible[2:]
+    starts = (byte == ord(" ")) & (visible[:-2] | visible[2:])
+    starts[1:] |= lone_break[:-1]
+    return starts | letter[:-2] & ~letter[1:-1] & (byte < 127) & (byte != ord("|"))

@@ -14,7 +14,7 @@ from tableloupe.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, table
 
-FRAGMENTS = [*" \n\t\r\u00a0\u2003\x1c.,'!aZé1日", "  ", "'s", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\x1c.,'!|aZéàíßÀ×1日", "  ", "'s", "ll", "<|endoftext|>"]
 
 
 def definition(name="byte_bpe_50k.json"):
@@ -25,7 +25,7 @@ def definition(name="byte_bpe_50k.json"):
 def test_encoding_by_words_equals_encoding_whole_texts(name):
     encoder, whole = WordEncoder(definition(name), end_id=7), Tokenizer.from_str(definition(name))
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=600, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, lengths = encoder.encode(pa.array(texts))
