@@ -129,9 +129,10 @@ def _summarise(pieces: DataFrame) -> DataFrame:
     """What each piece holds if it starts outside quotes, and if it starts inside them."""
     # Latin-1 has one character per byte, so lengths in it are byte offsets.
     text = "decode(bytes, 'ISO-8859-1')"
-    split = pieces.withColumns(
-        {"outside": F.expr(csv_text.records(text)), "inside": F.expr(csv_text.records(f"""concat('"', {text})"""))}
-    )
+    opened = f"""concat('"', {text})"""
+    # Without a quote nothing closes the open one, and the piece starts no record.
+    inside = f"""if(contains(bytes, X'22'), {csv_text.records(opened)}, array('"'))"""
+    split = pieces.withColumns({"outside": F.expr(csv_text.records(text)), "inside": F.expr(inside)})
     return split.selectExpr(
         "file_path",
         "start",

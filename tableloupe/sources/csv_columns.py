@@ -35,9 +35,11 @@ class TypedColumns:
 
     def value(self, name: str) -> Column:
         """The typed field; null if it is a gap or does not fit its type."""
-        text, data_type = self._texts[name], self._types[name]
-        typed = f"try_cast({text} AS {data_type})" if self._all_fit else csv_text.typed(text, data_type)
-        return F.expr(f"if({csv_text.is_gap(text, self._missing_tokens)}, NULL, {typed})")
+        data_type = self._types[name]
+        typed = f"try_cast(text AS {data_type})" if self._all_fit else csv_text.typed("text", data_type)
+        value = f"if({csv_text.is_gap('text', self._missing_tokens)}, NULL, {typed})"
+        # The lambda keeps the conversions out of one fused method, which would soon be too long for the JVM to compile.
+        return F.expr(f"transform(array({self._texts[name]}), text -> {value})[0]")
 
     def is_gap(self, name: str) -> Column:
         return F.expr(csv_text.is_gap(self._texts[name], self._missing_tokens))
