@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableloupe.llm.batches import Rows, annotate, as_bytes
-from tableloupe.llm.crf import Chain, ChainCrf
-from tableloupe.llm.page_blocks import N_RELATIONS, Page
+from tableloupe.llm.crf import ChainCrf
+from tableloupe.llm.page_blocks import Page
+from tableloupe.llm.page_features import N_RELATIONS, chain_of
 from tableloupe.llm.page_layouts import Layout
 from tableloupe.llm.training import bounded_sample
 
@@ -21,10 +22,12 @@ def train_on_labelled_pages(pages: DataFrame, html: str = "html", sample_bytes:
     return _fit(_sampled_pages(pages, html, sample_bytes))
 
 
-def train_on_crawl(pages: DataFrame, html: str = "html", sample_bytes: int = 1 << 20, n_layouts: int = 800) -> ChainCrf:
+def train_on_crawl(
+    pages: DataFrame, html: str = "html", sample_bytes: int = 1 << 20, n_layouts: int = 1600
+) -> ChainCrf:
     """Learn without hand labels, from ``n_layouts`` labelled pages that hold the prose of ``sample_bytes`` of pages."""
     blocks = (block for page in _sampled_pages(pages, html, sample_bytes) for block in page.blocks)
-    # Features do not tell lengths beyond some dozens of words apart, so longer blocks make several paragraphs.
+    # A long block makes several paragraphs, which bounds the size of a layout.
     prose = [b.text[at : at + 1000] for b in blocks if not b.link_chars for at in range(0, len(b.text), 1000)]
     return _fit(Page(Layout(prose or ["No prose was found."], seed).html()) for seed in range(n_layouts))
 
@@ -41,7 +44,8 @@ def extract_main_text(
 
     def main_text(cell: bytes) -> str:
         page = Page(cell.decode(errors="replace"))
-        labels = model.decode(page.features(), page.relations())
+        features, relations, _ = chain_of(page)
+        labels = model.decode(features, relations)
         return " ".join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
 
     def compute(cells: pa.Array) -> list:
@@ -57,5 +61,4 @@ def _sampled_pages(pages: DataFrame, html: str, sample_bytes: int) -> Iterable[P
 
 
 def _fit(pages: Iterable[Page]) -> ChainCrf:
-    chains = [Chain(page.features(), page.relations(), [block.is_main for block in page.blocks]) for page in pages]
-    return ChainCrf.fit(chains, N_RELATIONS)
+    return ChainCrf.fit([chain_of(page) for page in pages], N_RELATIONS)

@@ -1,17 +1,18 @@
-"""The leaf blocks of a web page: runs of visible text between block-level tags, with features of their place."""
+"""The leaf blocks of a web page: runs of visible text between block-level tags, and where they lie."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # On a labelled page, data-main="1" marks an element as main text and data-main="0" takes a part of it out again.
 LABEL_ATTRIBUTE = "data-main"
 
 _LANDMARKS = set("article aside dialog footer form header main menu nav".split())
-_CONTAINERS = _LANDMARKS | set("center details div fieldset section td".split())
+_CONTAINERS = _LANDMARKS | set("center details div fieldset section td tr".split())
 _TEXT_TAGS = set("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th".split())
-_BLOCK_TAGS = _CONTAINERS | _TEXT_TAGS | set("dl figure ol table tr ul".split())
+_BLOCK_TAGS = _CONTAINERS | _TEXT_TAGS | set("dl figure ol table ul".split())
 _INVISIBLE = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -22,23 +23,28 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words that sites commonly use in class, id and role attributes, by the part of a page that they name.
 HINTS = {
-    "advert": "ad ads adsense advert advertisement advertising adverts promo promoted promotion sponsor sponsored",
+    "advert": "ad ads adsense advert advertisement advertising adverts banner promo promoted sponsor sponsored",
     "comments": "comment commentlist comments discussion feedback replies reply respond responses",
     "content": "article body content entry main post prose story text",
     "footer": "bottom colophon contentinfo copyright foot footer imprint legal",
     "form": "form login newsletter search signup subscribe subscription",
-    "header": "banner brand header logo masthead topbar",
+    "header": "header",
+    "masthead": "brand logo masthead topbar",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share sharing social tags toolbar",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
 }
 _PART_OF = {word: part for part, words in HINTS.items() for word in words.split()}
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"(?:(?<![A-Za-z0-9])[A-Za-z]|(?<=[a-z])[A-Z])(?:[a-z]++|[A-Z]++)(?![0-9]++[a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# How a block lies to the one before: in the same container, in another of the same kind, or in another kind.
-N_RELATIONS = 3
+
+class Container(NamedTuple):
+    """An element that structures a page: the number of the container around it, and its tag and class."""
+
+    parent: int
+    look: str
 
 
 @dataclass(eq=False, slots=True)
@@ -57,6 +63,10 @@ class Block:
     link_chars: int
     element: _Element
 
+    @property
+    def prose_chars(self) -> int:
+        return max(len(self.text) - self.link_chars, 0)
+
     @property
     def is_main(self) -> bool:
         """The label, on a labelled page."""
@@ -69,7 +79,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack, self._open, self._parents = [_Element("body")], Counter(), [0]
+        self.containers, self._stack, self._open = [Container(0, "")], [_Element("body")], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         # Marked sections and endless numbers make the parser raise. It is not closed, so a cut-off tag stays unread.
         self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff").replace("<![", "<!")) + " ")
@@ -104,38 +114,6 @@ class Page(HTMLParser):
             self._pieces.append(data)
             self._link_chars += self._in_link * len(data)
 
-    def features(self) -> list[list[str]]:
-        """Per block, the names of its features: its ancestors, its text, and how it lies to the bulk of the prose."""
-        prose = Counter()
-        for block in self.blocks:
-            prose[block.element.container] += max(len(block.text) - block.link_chars, 0)
-        plain = [block for block in self.blocks if "in:furniture" not in block.element.ancestry] or self.blocks
-        bulk = max((block.element.container for block in plain), key=prose.get, default=0)
-        titled = next((block.element.container for block in plain if block.element.tag == "h1"), None)
-        below = [titled == 0]
-        for container, parent in enumerate(self._parents[1:], 1):
-            below.append(container == titled or below[parent])
-        used = frozenset().union(*(block.element.ancestry for block in plain))
-        marks = [mark for mark in ("in:article", "in:main", "in:content") if mark in used]
-
-        described = []
-        for block in self.blocks:
-            element, text = block.element, block.text
-            side = f"{marks[0]}:{marks[0] in element.ancestry}" if marks else "unmarked"
-            links = f"links:{min(-(-4 * block.link_chars // len(text)), 4)}"
-            title = f"below-title:{None if titled is None else below[element.container]}"
-            place = f"bulk:{element.container == bulk}"
-            own = [f"tag:{element.tag}", f"nearest:{element.marker}", f"words:{min(text.count(' '), 64).bit_length()}"]
-            own += [f"sentence:{text[-1] in '.!?。'}", f"rights:{'©' in text}", side, links, title, place]
-            own += [f"{side}&{links}", f"{side}&{title}&{place}", f"{element.marker}&{element.tag}"]
-            described.append([*element.ancestry, *own])
-        return described
-
-    def relations(self) -> list[int]:
-        """For each block but the first, how it lies to the one before."""
-        pairs = ((a.element, b.element) for a, b in zip(self.blocks, self.blocks[1:]))
-        return [0 if a.container == b.container else 1 if a.marker == b.marker else 2 for a, b in pairs]
-
     def _push(self, tag: str, values: dict[str, str | None], hidden: bool) -> None:
         parent, parts = self._stack[-1], set()
         if values:
@@ -144,8 +122,8 @@ class Page(HTMLParser):
         marker = _marker(tag, parts, parent)
         container = parent.container
         if marker != "headline" and (tag in _CONTAINERS or marker):
-            self._parents.append(container)
-            container = len(self._parents) - 1
+            self.containers.append(Container(container, f"{tag}.{values.get('class')}.{marker}"))
+            container = len(self.containers) - 1
         is_main = values[LABEL_ATTRIBUTE] != "0" if LABEL_ATTRIBUTE in values else parent.is_main
         ancestry = parent.ancestry | {f"in:{name}" for name in (tag, marker) if name}
         marker, hidden = marker or parent.marker, hidden or parent.hidden

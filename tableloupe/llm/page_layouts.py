@@ -9,7 +9,8 @@ from random import Random
 
 from tableloupe.llm.page_blocks import HINTS, LABEL_ATTRIBUTE
 
-_LANDMARK_OF = {"header": "header", "menu": "nav", "sidebar": "aside", "footer": "footer", "form": "form"}
+_LANDMARK_OF = {"header": "header", "masthead": "header", "menu": "nav", "sidebar": "aside"}
+_LANDMARK_OF |= {"footer": "footer", "form": "form"}
 _NEUTRAL_NAMES = "box col container grid inner page row section wrap wrapper".split()
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
@@ -20,22 +21,26 @@ class Layout:
     def __init__(self, paragraphs: list[str], seed: int):
         self._paragraphs, self._random = paragraphs, Random(seed)
         self._style = self._random.choice(["landmarks", "landmarks", "names", "names", "bare", "bare"])
-        self._in_tables = self._style == "bare" and self._chance(0.3)
+        self._in_tables = self._style == "bare" and self._chance(0.4)
+        ways = ["<p>{0}</p>", '<div class="line">{0}</div>', "<div><p>{0}</p></div>", "{0}<br><br>"]
+        (self._paragraph,) = self._random.choices(ways, [7, 1, 1, 7 if self._in_tables else 1])
 
     def html(self) -> str:
         if self._chance(0.06):
             return f"<div{_MAIN}>{self._text() if self._chance(0.3) else self._story()}</div>"
-        middle = self._parts(menu=0.15, advert=0.15) + self._article() + self._parts(comments=0.4, sidebar=0.2)
+        middle = self._parts(menu=0.15, advert=0.15) + self._article()
+        middle += self._parts(("comments", "sidebar"), comments=0.5, sidebar=0.2)
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._style == "landmarks" else self._box("content", middle)
-        top = self._parts(notice=0.3, header=0.6, menu=0.8, advert=0.4, sidebar=0.2)
+        top = self._parts(notice=0.3, header=0.45, masthead=0.2, menu=0.8, advert=0.4, sidebar=0.2)
         page = top + middle + self._parts(sidebar=0.4, comments=0.2, advert=0.3, form=0.3, footer=0.8, notice=0.2)
         if self._style != "bare" and self._chance(0.06):
             return self._random.choice(["<form>{}</form>", '<div class="has-sidebar">{}</div>']).format(page)
-        return self._box(None, page) if self._chance(0.4) else page
+        return self._box("content" if self._chance(0.15) else None, page) if self._chance(0.4) else page
 
     def _article(self) -> str:
-        title = f"<h1>{self._words(12)}</h1>" if self._chance(0.85) else ""
+        titles = ["<h1>{}</h1>", "<h2>{}</h2>", '<h1><a href="#">{}</a></h1>', "<div><h1>{}</h1></div>", ""]
+        title = self._random.choices(titles, [10, 2, 1, 2, 12 if self._in_tables else 3])[0].format(self._words(12))
         if self._style != "bare" and self._chance(0.25):
             title = self._box("header", title)
         sections = [self._story() for _ in range(self._random.choice([1, 1, 1, 2, 3]))]
@@ -48,14 +53,15 @@ class Layout:
             inside += self._parts(footer=0.15, notice=0.05, comments=0.15)
         if self._style == "landmarks":
             return f"<article{_MAIN}>{inside}</article>"
-        return self._box("content", inside, _MAIN)
+        return self._box("content" if self._chance(0.8) else None, inside, _MAIN)
 
     def _story(self) -> str:
-        paragraph = "<div>{0}</div>" if self._chance(0.1) else "<p>{0}</p>"
+        paragraph, variety = self._paragraph, self._random.choice([0, 0.4])
         others = [
             "<h2>{1}</h2><p>{0}</p>",
             "<h3>{1}</h3><p>{0}</p>",
             '<p>{1} <a href="#">{2}</a> {0}</p>',
+            '<p><a href="#">{1}</a> {2}</p>',
             "<ul><li>{1}</li><li>{2}</li></ul>",
             "<ol><li>{0}</li><li>{1}</li></ol>",
             "<dl><dt>{1}</dt><dd>{0}</dd></dl>",
@@ -65,20 +71,23 @@ class Layout:
             "<figure><img><figcaption>{1}</figcaption></figure>",
             "<table><tr><th>{1}</th><td>{2}</td></tr></table>",
         ]
-        shapes = [self._random.choice(others) if self._chance(0.3) else paragraph for _ in self._some(0, 7)]
+        shapes = [self._random.choice(others) if self._chance(variety) else paragraph for _ in self._some(0, 7)]
         return "".join(shape.format(self._text(), self._words(8), self._words(4)) for shape in [paragraph, *shapes])
 
-    def _parts(self, **chances: float) -> str:
-        return "".join(self._box(part, self._fill(part), _NOT_MAIN) for part in chances if self._chance(chances[part]))
+    def _parts(self, unnamed: tuple[str, ...] = ("menu",), **chances: float) -> str:
+        """Some of the parts that are not main text. Even a page that names its parts leaves a few unnamed."""
+        parts = [part for part, chance in chances.items() if self._chance(chance)]
+        names = [None if part in unnamed and self._chance(0.3) else part for part in parts]
+        return "".join(self._box(name, self._fill(part), _NOT_MAIN) for name, part in zip(names, parts))
 
     def _fill(self, part: str) -> str:
         heading = self._random.choice(["", "<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(self._words(3))
         prose = self._random.choice(["{}", "<p>{}</p>", '<p>{} <a href="#">{}</a></p>'])
-        prose = prose.format(self._words(25) + "." if self._chance(0.6) else self._text(), self._words(3))
+        prose = prose.format(self._words(25) + "." if self._chance(0.8) else self._text(), self._words(3))
         match part:
             case "menu":
                 return self._links()
-            case "header":
+            case "header" | "masthead":
                 name = self._random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"])
                 return name.format(self._words(3)) + self._random.choice(["", prose, self._links()])
             case "sidebar":

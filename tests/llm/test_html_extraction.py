@@ -33,6 +33,8 @@ LAYOUTS = {
     "wrapped in a form": f"<form><nav>{MENU}</nav><article><h1>Title</h1><p>{A}<p>{B}<p>{C}</article></form>",
     "tagged article": f"""<nav>{MENU}</nav><article class="post tag-social has-comments"><h1>Title</h1>
         <section><p>{A}</p></section><section><p>{B}</p><p>{C}</p></section></article><p>{prose(5, 12)}</p>""",
+    "wrapped paragraphs": f"""<div><h1>Site</h1></div><div>{MENU}</div><div><div class="c3ad9f"><h2>Title</h2>
+        <div><p>{A}</p></div><div><p>{B}</p></div><div><p>{C}</p></div></div><div><h3>More</h3>{MENU}</div></div>""",
     "cut off": f'<nav>{MENU}</nav><article><h1>Title</h1><p><b>{A}<br>{B}</span></div><p>{C}<a href="/x',
 }
 
