@@ -40,10 +40,16 @@ class Rows:
 
     def restore(self, frame: DataFrame, results: dict[str, Column] | None = None) -> DataFrame:
         """The caller's columns of ``frame`` and the ``results``, which replace any columns of the same name."""
-        results = {name.lower(): value.alias(name) for name, value in (results or {}).items()}
-        names = enumerate(self._df.columns)
-        columns = [results.pop(name.lower(), F.col(f"c{number}").alias(name)) for number, name in names]
-        return frame.select(*columns, *results.values())
+        results = results or {}
+        columns = {place: F.col(f"c{place}").alias(self._df.columns[place]) for place in self.places_beside(results)}
+        for extra, (name, value) in enumerate(results.items(), len(self._df.columns)):
+            columns[self._df.columns.index(name) if name in self._df.columns else extra] = value.alias(name)
+        return frame.select(*(columns[place] for place in sorted(columns)))
+
+    def places_beside(self, results: Iterable[str]) -> list[int]:
+        """The places of the caller's columns whose names differ from those of the ``results`` in more than case."""
+        taken = {name.lower() for name in results}
+        return [place for place, name in enumerate(self._df.columns) if name.lower() not in taken]
 
 
 def slices(
@@ -75,19 +81,19 @@ def annotate(
     Of the columns of ``df`` those in ``keep`` stay, by default all. A new column replaces one of the same name.
     """
     rows, added = Rows(df), T.StructType.fromDDL(schema)
-    taken = {name.lower() for name in added.names}
-    kept = [name for name in (df.columns if keep is None else keep) if name.lower() not in taken]
-    sent = kept if text in kept else [*kept, text]
-    source = rows.frame.select(*(rows[name].cast("string") if name == text else rows[name] for name in sent))
+    kept = [place for place in rows.places_beside(added.names) if keep is None or df.columns[place] in keep]
+    sent = list(dict.fromkeys([*(f"c{place}" for place in kept), rows.name_of(text)]))
+    source = rows.frame.withColumn(rows.name_of(text), rows[text].cast("string")).select(*sent)
     result = T.StructType(source.schema.fields[: len(kept)] + added.fields)
-    text_at, n_kept, types, names = sent.index(text), len(kept), to_arrow_schema(added).types, result.names
+    text_at, n_kept = sent.index(rows.name_of(text)), len(kept)
+    types, names = to_arrow_schema(added).types, result.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_at, max_bytes):
             computed = [pa.array(cells, kind) for cells, kind in zip(compute(batch.column(text_at)), types)]
             yield pa.record_batch(batch.columns[:n_kept] + computed, names=names)
 
-    return source.mapInArrow(run, result).toDF(*kept, *added.names)
+    return source.mapInArrow(run, result).toDF(*(df.columns[place] for place in kept), *added.names)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
