@@ -15,7 +15,7 @@ from tableloupe.llm import (
     vector_search,
 )
 from tableloupe.llm.token_store import TokenStore
-from tableloupe.plans.checkpoints import scratch_path
+from tableloupe.plans.checkpoints import columnar_copy, scratch_path
 from tableloupe.plans.lookup import Lookup
 
 
@@ -69,7 +69,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's chance of being good, learned from the labels of four fifths. From 0.3 on it counts as good."""
     docs, held_out = read_table(spark, sf_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     labels = read_table(spark, sf_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    scored = quality.train_quality_model(Lookup(labels, ["doc_id"]).attach(docs)).score(docs, keep=["doc_id"])
+    examples = columnar_copy(Lookup(labels, ["doc_id"]).attach(docs))
+    scored = quality.train_quality_model(examples).score(docs, keep=["doc_id"])
     return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
