@@ -111,11 +111,13 @@ class Contexts:
         """Add ``amount`` for every decision of the running ``tokens`` to the cells of the last context."""
         spelled = ((lengths, cells) for lengths, (cells,) in self.inside_words(tokens.distinct, byte_orders=()))
         lengths, word_cells = map(np.concatenate, zip(*spelled))
-        sequence = _Sequence(self, tokens, lengths)
-        for places in np.array_split(np.arange(len(tokens.numbers)), tokens.n_bytes.sum() // _BYTES_AT_ONCE + 1):
-            decisions, shifts, _ = sequence.expand(places)
+        pairs, repeats = np.unique(tokens.numbers.astype(np.int64) << 32 | self.shifts(tokens), return_counts=True)
+        sequence = _Sequence(lengths, pairs >> 32, pairs.astype(np.int32))
+        amounts = (amount * repeats).astype(table.dtype)
+        for places in np.array_split(np.arange(len(pairs)), tokens.n_bytes.sum() // _BYTES_AT_ONCE + 1):
+            decisions, shifts, lengths = sequence.expand(places)
             cells = self.across_words(word_cells.take(decisions, mode="clip"), shifts)
-            np.add.at(table, cells.astype(np.intp), table.dtype.type(amount))
+            np.add.at(table, cells.astype(np.intp), np.repeat(amounts.take(places), lengths))
 
     def inside_words(
         self, distinct: pa.Array, byte_orders: tuple[int, ...] = _BYTE_ORDERS
@@ -134,8 +136,17 @@ class Contexts:
             roots = [self.root_cells(context, row) + int(self.regions[context]) for context, row in hashes.items()]
             yield np.diff(offsets.take(words.offsets)), [row.take(byte_of, mode="clip") + decisions for row in roots]
 
+    def shifts(self, tokens: Tokens) -> np.ndarray:
+        """For each running token, a hash of the ending of the one before."""
+        words = Texts.of(tokens.distinct)
+        starts, last_letters = words.offsets[:-1], words.offsets[1:] - 2
+        letters = (words.data.take(np.maximum(last_letters - back, starts)) for back in range(_ENDING_BYTES))
+        endings = sum(row.astype(np.uint64) << (8 * back) for back, row in enumerate(letters))
+        # Every text follows an end mark, and so does the first once the last is rolled to the front.
+        return np.roll(self.root_cells(-1, endings).take(tokens.numbers), 1)
+
     def across_words(self, word_cells: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-        """The cells of the last context: those of the word so far, shifted by a hash of the ending before it."""
+        """The cells of the last context: those of the word so far, moved on by the token's shift."""
         return ((word_cells + shifts) & ((2 << self.table_bits) - 1)) + int(self.regions[-2])
 
     def root_cells(self, context: int, hashes: np.ndarray) -> np.ndarray:
@@ -151,16 +162,10 @@ def _histories(words: Texts) -> np.ndarray:
 
 
 class _Sequence:
-    """The decisions of running text, as places among those of its distinct tokens."""
+    """The decisions of the tokens with these ``numbers``, as places among those of the distinct tokens."""
 
-    def __init__(self, contexts: Contexts, tokens: Tokens, lengths: np.ndarray):
-        self._firsts, self._lengths = offsets_of(lengths).take(tokens.numbers), lengths.take(tokens.numbers)
-        words = Texts.of(tokens.distinct)
-        starts, last_letters = words.offsets[:-1], words.offsets[1:] - 2
-        letters = (words.data.take(np.maximum(last_letters - back, starts)) for back in range(_ENDING_BYTES))
-        endings = sum(row.astype(np.uint64) << 8 * back for back, row in enumerate(letters))
-        # Every text follows an end mark, and so does the first once the last is rolled to the front.
-        self._shifts = np.roll(contexts.root_cells(-1, endings).take(tokens.numbers), 1)
+    def __init__(self, lengths: np.ndarray, numbers: np.ndarray, shifts: np.ndarray):
+        self._firsts, self._lengths, self._shifts = offsets_of(lengths).take(numbers), lengths.take(numbers), shifts
 
     def expand(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The decisions of the tokens at ``places``, the shift of each, and how many each token has."""
@@ -195,7 +200,7 @@ class Predictions:
             lengths.append(own_lengths)
             spelled.append(rows)
         self._spelled = np.concatenate(spelled).view(np.int32)
-        self._sequence = _Sequence(contexts, tokens, np.concatenate(lengths))
+        self._sequence = _Sequence(np.concatenate(lengths), tokens.numbers, contexts.shifts(tokens))
 
     def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The four log odds, gate and word cell of each decision of the tokens at ``places``, and where each starts."""

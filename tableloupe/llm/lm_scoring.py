@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +19,11 @@ from tableloupe.llm.arrays import run_sums
 from tableloupe.llm.batches import ROW_KEY, Rows, annotate, slices
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
 from tableloupe.llm.training import bounded_sample, count_table
+from tableloupe.llm.word_index import WordIndex
 from tableloupe.plans.checkpoints import columnar_copy
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 9 << 20
 _TOKEN_OVERHEAD_BYTES = 48
 _TREE_SHAPING_TOKENS = 1 << 16
 # The mixer warms up against counts that leave its sample out, so the sample must be a small part of the corpus.
@@ -57,7 +57,8 @@ class CorpusModel:
         def compute(cells: pa.Array) -> tuple:
             tokens = Tokens.of(cells)
             bits = mixer.bits(Predictions(contexts, states.value, tokens), tokens.offsets)
-            return tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, frequent.value)
+            counts, *index = frequent.value
+            return tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, WordIndex(*index), counts)
 
         keyed = Rows(docs).keyed(doc_id, text)
         scanned = columnar_copy(annotate(keyed, "text", compute, _SCANNED, [*ROW_KEY, "doc_id"], _SLICE_BYTES))
@@ -117,12 +118,13 @@ def train_corpus_model(
         n_draws = min(2 * len(sample.numbers), _WARM_UP_DRAWS)
         order = np.random.default_rng(0).integers(len(sample.numbers), size=n_draws)
         mixer = mixer.after_reading(Predictions(contexts, slot_states(counts), sample), order)
-    shared = context.broadcast(frequent), contexts, context.broadcast(states)
+    index = WordIndex().extended(frequent["token"].combine_chunks().cast(pa.large_binary()))
+    shared = context.broadcast((frequent["n"].to_numpy(), *index)), contexts, context.broadcast(states)
     return CorpusModel(vocabulary, n_tokens, n_distinct, *shared, mixer)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 3 * _SLICE_BYTES):
+    for batch in slices(batches, "text", 4 * _SLICE_BYTES):
         tokens = Tokens.of(batch["text"])
         yield pa.record_batch([tokens.distinct.cast(pa.binary()), np.bincount(tokens.numbers)], names=["token", "n"])
 
@@ -138,12 +140,11 @@ def _summary(vocabulary: DataFrame) -> tuple[int, int, int, pa.Table]:
     return int(n_tokens.sum()), int(n_distinct.sum()), int(n_bytes.sum()), frequent.toArrow().combine_chunks()
 
 
-def _look_up(tokens: Tokens, frequent: pa.Table) -> tuple:
+def _look_up(tokens: Tokens, frequent: WordIndex, counts: np.ndarray) -> tuple:
     """Per text: how many of its tokens are frequent, the sum of their log counts, and the other tokens."""
-    distinct = tokens.distinct.cast(pa.binary())
-    places = pc.index_in(distinct, value_set=frequent["token"]).fill_null(len(frequent)).to_numpy()
-    log_counts = np.append(np.log10(frequent["n"].to_numpy() + _SMOOTHING), 0).take(places).take(tokens.numbers)
-    rare = np.flatnonzero((places == len(frequent)).take(tokens.numbers))
-    rare_offsets = np.searchsorted(rare, tokens.offsets)
-    others = pa.ListArray.from_arrays(rare_offsets.astype(np.int32), distinct.take(tokens.numbers.take(rare)))
+    places = frequent.find(tokens.distinct)
+    log_counts = np.log10(np.append(counts + _SMOOTHING, 1)[places]).take(tokens.numbers)
+    rare = np.flatnonzero((places < 0).take(tokens.numbers))
+    rare_offsets, others = np.searchsorted(rare, tokens.offsets), tokens.distinct.take(tokens.numbers.take(rare))
+    others = pa.ListArray.from_arrays(rare_offsets.astype(np.int32), others.cast(pa.binary()))
     return np.diff(tokens.offsets - rare_offsets), run_sums(log_counts, tokens.offsets), others
