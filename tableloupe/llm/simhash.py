@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableloupe.functions.constants import constant_array
 from tableloupe.llm.arrays import GOLDEN, ranges, scramble
 from tableloupe.llm.batches import Rows, annotate, as_bytes
 from tableloupe.llm.components import connected_components, merge_roots
@@ -22,6 +23,7 @@ from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
 from tableloupe.plans.lookup import Lookup
 
 _SEED = 42
+_BITS = np.int64(1) << np.arange(64)
 _PIVOTS = scramble(np.arange(1, 33, dtype=np.uint64) * GOLDEN)
 _SHINGLES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 19
@@ -139,7 +141,9 @@ def _small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> tup
     Cut the bits that vary in a bucket into ``max_distance + 1`` parts, and two close fingerprints agree on one part.
     Crowded buckets, such as those of a large family of near copies, are cut again until none is left.
     """
-    pending, settled, n_rows = nodes.withColumn("masks", _part_masks(F.lit(-1).cast("long"), max_distance + 1)), [], 0
+    parts = max_distance + 1
+    first_masks = constant_array((int(_BITS[part::parts].sum()) for part in range(parts)), "long")
+    pending, settled, n_rows = nodes.withColumn("masks", first_masks), [], 0
     while True:
         copies = pending.select("fingerprint", "node", F.explode("masks").alias("mask"))
         copies = copies.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -148,7 +152,7 @@ def _small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> tup
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = copies.groupBy("mask", "bits").agg(F.count("*").alias("n_rows"), varying.alias("varying"))
         crowded = sizes.where(F.col("n_rows") > bucket_rows)
-        crowded = crowded.withColumn("masks", _part_masks(F.col("varying"), max_distance + 1))
+        crowded = crowded.withColumn("masks", _part_masks(F.col("varying"), parts))
         crowded = Lookup(crowded, ["mask", "bits"], weight="n_rows")
         if not crowded.n_keys:
             return reduce(DataFrame.unionByName, settled, copies), n_rows
@@ -159,8 +163,7 @@ def _small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> tup
 
 def _part_masks(varying: Column, parts: int) -> Column:
     """One mask per part: all the bits outside ``varying``, and every ``parts``-th of those inside."""
-    every_bit = F.array(*(F.lit(int(bit)).cast("long") for bit in np.int64(1) << np.arange(64)))
-    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(varying) != 0)
+    bits = F.filter(constant_array(_BITS.tolist(), "long"), lambda bit: bit.bitwiseAND(varying) != 0)
 
     def mask(part: Column) -> Column:
         own = F.filter(bits, lambda _, position: position % parts == part)
