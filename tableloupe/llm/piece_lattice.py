@@ -144,7 +144,7 @@ class Lattice:
 
     def _weigh_arcs(self, words: Texts, log_weights: np.ndarray) -> None:
         """Sum the weights of all paths backwards from the words' ends, and give each arc its chance at its node."""
-        sources = owners(self._degrees)
+        self._sources = sources = owners(self._degrees)
         targets, onward = sources + self._steps, np.zeros(len(words.data))
         nodes, starts = words.offsets[1:] - 2, words.offsets[:-1]
         while len(nodes):
@@ -199,7 +199,7 @@ class Lattice:
         firsts, ends = np.searchsorted(places, free_from), np.searchsorted(places, self._offsets[1:])
         lengths = np.minimum(np.searchsorted(costs, costs[firsts] + int(_NOISE_REACH / _UNIT)), ends) - firsts
         steps, row_of = ranges(firsts, lengths), owners(lengths)
-        nodes = places[steps] + self._node_shift[np.searchsorted(self._edges, places[steps], "right") - 1]
+        nodes = self._sources.take(arcs.take(steps))
         fork_of, others = owners(self._degrees[nodes]), ranges(self._firsts[nodes], self._degrees[nodes])
         leaves = others != arcs[steps][fork_of]
         fork_of, others = fork_of.compress(leaves), others.compress(leaves)
@@ -209,7 +209,10 @@ class Lattice:
         names = (places[steps] - self._offsets[row_of]) << 32 | self._pieces[others]
         perturbed = _gumbel(scramble(~seeds)[row_of] + names.view(np.uint64) * GOLDEN) - spent * _UNIT
         for row, (start, end) in enumerate(pairwise(np.searchsorted(row_of, np.arange(len(seeds) + 1)).tolist())):
-            for best in (start + np.argsort(perturbed[start:end])[-n_wanted:]).tolist():
+            chosen = range(start, end)
+            if len(chosen) > n_wanted:
+                chosen = (start + perturbed[start:end].argpartition(-n_wanted)[-n_wanted:]).tolist()
+            for best in chosen:
                 yield row, np.logaddexp(-perturbed[best], -values[row]), int(places[steps[best]]), int(others[best])
 
 
