@@ -81,6 +81,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
+def with_cuts(edges: np.ndarray, every: int) -> np.ndarray:
+    """The ``edges`` and, in ranges that are longer, one more after ``every`` so many bytes."""
+    long = np.flatnonzero(np.diff(edges) > every)
+    n_cuts = (edges[long + 1] - edges[long] - 1) // every
+    cuts = np.repeat(edges[long], n_cuts) + every * ranges(np.ones_like(long), n_cuts)
+    return np.insert(edges, np.repeat(long + 1, n_cuts), cuts) if len(long) else edges
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The sum of each run of ``values``; zero for an empty run."""
     sums, filled = np.zeros(len(offsets) - 1, dtype), np.diff(offsets) > 0

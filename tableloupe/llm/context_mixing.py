@@ -15,7 +15,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from tableloupe.llm.arrays import GOLDEN, Texts, byte_windows, offsets_of, owners, ranges, run_sums, span_hashes
+from tableloupe.llm.arrays import (
+    GOLDEN,
+    Texts,
+    byte_windows,
+    offsets_of,
+    owners,
+    ranges,
+    run_sums,
+    span_hashes,
+    with_cuts,
+)
 from tableloupe.llm.batches import portions
 
 _END = b"\n"
@@ -24,6 +34,8 @@ _BYTE_ORDERS, _ENDING_BYTES = (2, 4), 3
 # How many times fewer slots than the largest table each context has, as a power of two.
 _SMALLER_BY = np.array([4, 2, 0, 0])
 _N_TREES = 640
+# The contexts inside a word start anew after this many bytes, which bounds the decisions of a step.
+_LONGEST_PIECE = 64
 _HIGH_BYTES = np.array([0, 0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF], np.uint32)
 _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
@@ -64,6 +76,22 @@ class Tokens:
         offsets = np.searchsorted(edges, texts.offsets)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets, np.diff(texts.offsets))
 
+    def in_pieces(self) -> "Tokens":
+        """The same texts with each overlong token cut into several."""
+        pieces, firsts = _pieces(self.distinct)
+        if len(pieces) == len(self.distinct):
+            return self
+        n_pieces = np.diff(firsts).take(self.numbers)
+        numbers = ranges(firsts.take(self.numbers), n_pieces)
+        return Tokens(pieces, numbers, offsets_of(n_pieces).take(self.offsets), self.n_bytes)
+
+
+def _pieces(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all ``tokens``, and where those of each start."""
+    words = Texts.of(tokens)
+    edges = with_cuts(words.offsets, _LONGEST_PIECE)
+    return words.cut(edges), offsets_of(-(-np.diff(words.offsets) // _LONGEST_PIECE))
+
 
 @dataclass(frozen=True)
 class Contexts:
@@ -100,8 +128,9 @@ class Contexts:
 
     def count_inside(self, table: np.ndarray, distinct: pa.Array, counts: np.ndarray) -> None:
         """Add the decisions of tokens that occur ``counts`` times to the cells of the first three contexts."""
-        done = 0
-        for lengths, cells in self.inside_words(distinct):
+        pieces, firsts = _pieces(distinct)
+        counts, done = np.repeat(counts, np.diff(firsts)), 0
+        for lengths, cells in self.inside_words(pieces):
             amounts = np.repeat(counts[done : done + len(lengths)].astype(table.dtype), lengths)
             for row in cells:
                 np.add.at(table, row, amounts)

@@ -114,12 +114,11 @@ class LineIndex:
 
         whole = rows[text].cast("string")
         marked = drops.attach(rows.keyed(doc_id, text), "left")
-        marked = marked.withColumn("lines", F.split(F.coalesce(whole, F.lit("")), "\n"))
-        kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-        shorter = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+        # Bound to a lambda's variable, the text is split once even where Catalyst copies this into a filter.
+        shorter = F.transform(F.array(F.split(whole, "\n")), _without_dropped)[0]
         results = {
             text: F.when(F.col("dropped").isNull(), whole).otherwise(shorter),
-            "n_lines": F.size("lines").cast("long"),
+            "n_lines": F.size(F.split(F.coalesce(whole, F.lit("")), "\n")).cast("long"),
             "n_dropped": F.zeroifnull(F.array_size("dropped")).cast("long"),
         }
         return rows.restore(marked, results)
@@ -196,6 +195,11 @@ def drop_repeated_lines(
     return index.clean(docs, doc_id, text)
 
 
+def _without_dropped(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+
 def _filter_row(shard: tuple, slots: bytes | None) -> pa.Table:
     return pa.table({"shard": [shard[0].as_py()], "slots": pa.array([slots], pa.binary())})
 

@@ -56,7 +56,8 @@ class CorpusModel:
 
         def compute(cells: pa.Array) -> tuple:
             tokens = Tokens.of(cells)
-            bits = mixer.bits(Predictions(contexts, states.value, tokens), tokens.offsets)
+            pieces = tokens.in_pieces()
+            bits = mixer.bits(Predictions(contexts, states.value, pieces), pieces.offsets)
             counts, *index = frequent.value
             return tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, WordIndex(*index), counts)
 
@@ -104,7 +105,7 @@ def train_corpus_model(
         contexts.count_inside(table, batch["text"].cast(pa.large_binary()), batch["n"].to_numpy())
 
     def add_texts(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        contexts.count_across(table, Tokens.of(batch["text"]))
+        contexts.count_across(table, Tokens.of(batch["text"]).in_pieces())
 
     n_inside, n_cells = contexts.regions[-2:].tolist()
     counts = count_table(texts, add_texts, n_cells, _SLICE_BYTES)
@@ -112,7 +113,7 @@ def train_corpus_model(
     states, mixer = slot_states(counts), Mixer.even()
     if n_tokens:
         sample_bytes = min(warm_up_bytes, int(n_bytes * _LARGEST_WARM_UP_SHARE))
-        sample = Tokens.of(bounded_sample(texts.withColumn("label", F.lit(0)), sample_bytes).texts)
+        sample = Tokens.of(bounded_sample(texts.withColumn("label", F.lit(0)), sample_bytes).texts).in_pieces()
         contexts.count_inside(counts, sample.distinct, -np.bincount(sample.numbers))
         contexts.count_across(counts, sample, amount=-1)
         n_draws = min(2 * len(sample.numbers), _WARM_UP_DRAWS)

@@ -15,12 +15,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, owners, ranges, scramble
+from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, owners, ranges, scramble, with_cuts
 
 # Probabilities and their logarithms are whole multiples of this, so that sums do not depend on a text's neighbours.
 _UNIT = 2.0**-32
 # Gumbel noise from 53 random bits spans about 41, so a branch this far below its hypothesis can never come first.
 _NOISE_REACH = 48
+# Words are worked through a byte at a time, all at once, so an endless one is cut into words of this many bytes.
+_LONGEST_WORD = 4096
+_INSIDE_CHARACTER = 0b10
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,10 @@ class Lattice:
         cut = np.ones(len(texts.data) + 1, bool)
         cut[1:-1] = ~vocabulary.adjacent.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         cut[texts.offsets] = True
-        self._edges = np.flatnonzero(cut)
+        self._edges = with_cuts(np.flatnonzero(cut), _LONGEST_WORD)
+        forced = np.flatnonzero(~cut.take(self._edges))
+        for _ in range(3):
+            self._edges[forced] -= texts.data[self._edges[forced]] >> 6 == _INSIDE_CHARACTER
         self._row_of_word = owners(np.diff(np.searchsorted(self._edges, texts.offsets)))
         encoded = texts.cut(self._edges).dictionary_encode()
         # A byte that UTF-8 never uses gives each word its end node.

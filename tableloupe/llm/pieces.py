@@ -56,7 +56,7 @@ def sample_segmentations(
 
     Samples depend only on the text, the key and ``seed``: a retried task or a repeated row gives the same again, and
     a null key is a key like any other. Texts are not normalized. A null or empty text has one sample without ids.
-    Other columns are ignored.
+    A word of over 4,096 bytes always has a border between pieces after that many. Other columns are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")

@@ -23,7 +23,7 @@ def prose(seed: int, n_words: int = 60, language: str = "aa") -> str:
     return " ".join("".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(n_words)) + "."
 
 
-LONG_TEXT = "\n".join(prose(seed, 500) for seed in range(9000, 9200))
+LONG_TEXT = "\n".join(prose(seed, 500) for seed in range(9000, 9200)) + " " + "kaki" * 50_000
 
 # Null, empty, blank, letterless, non-ASCII and very long texts, a null id, a repeated row and a repeated id.
 ODD_ROWS = [

@@ -46,7 +46,7 @@ def test_samples_follow_the_law_of_drawing_without_replacement(spark, vocabulary
 
 
 def test_odd_rows_give_distinct_samples_that_decode_exactly(spark, vocabulary):
-    rows = [*ODD_ROWS, (1, "a" * 3000), (2, "  two  spaces "), (3, "<s> <0x41> ﬁ")]
+    rows = [*ODD_ROWS, (1, "a" * 3000), (4, "но" * 3000), (2, "  two  spaces "), (3, "<s> <0x41> ﬁ")]
     found = decode_pieces(sample_segmentations(documents(spark, rows), vocabulary), vocabulary).collect()
     n_possible = {901: 1, 902: 1, 903: 2}
     expected = [(key, text or "") for key, text in rows for _ in range(n_possible.get(key, 3))]

@@ -46,8 +46,8 @@ def test_scores_beyond_64_bits_are_cut(spark):
 
 
 def test_quantizing_leaves_out_incomplete_vectors(spark):
-    vectors = table(spark, "x array<float>", [([0.5, -0.001],), ([NAN, 1.0],), ([-INF],), ([None, 1.0],), (None,)])
-    assert_rows(vectors.select(quantized(F.col("x"))), [([128, -1],), *[(None,)] * 4])
+    vectors = table(spark, "x array<float>", [([0.5, -0.001, 1e38],), ([NAN],), ([-INF],), ([None, 1.0],), (None,)])
+    assert_rows(vectors.select(quantized(F.col("x"))), [([128, -1, 2**63 - 1],), *[(None,)] * 4])
 
 
 def test_no_rows(spark):
