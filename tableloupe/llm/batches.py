@@ -92,6 +92,8 @@ def annotate(
         for batch in slices(batches, text_at, max_bytes):
             computed = [pa.array(cells, kind) for cells, kind in zip(compute(batch.column(text_at)), types)]
             yield pa.record_batch(batch.columns[:n_kept] + computed, names=names)
+        # The worker process lives on for later stages.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, result).toDF(*(df.columns[place] for place in kept), *added.names)
 

@@ -17,8 +17,9 @@ class FilterFull(Exception):
 class CuckooFilter:
     """Buckets of four 16-bit tags, where zero is a free slot. About one in 10,000 absent hashes is reported present."""
 
-    def __init__(self, stored: bytes):
-        self._table = np.frombuffer(stored, "<u2").reshape(-1, _SLOTS).copy()
+    def __init__(self, stored: bytes | bytearray):
+        """The filter lives in ``stored``, so only one in a ``bytearray`` can change."""
+        self._table = np.frombuffer(stored, "<u2").reshape(-1, _SLOTS)
         self._mask = np.uint64(len(self._table) - 1)
 
     @classmethod
@@ -26,7 +27,7 @@ class CuckooFilter:
         """A filter that is large enough for ``hashes`` and holds them."""
         n_buckets = 1 << int(len(hashes) / _SLOTS / _FIRST_LOAD + 1).bit_length()
         while True:
-            fresh = cls(bytes(2 * _SLOTS * n_buckets))
+            fresh = cls(bytearray(2 * _SLOTS * n_buckets))
             try:
                 fresh.insert(hashes)
                 return fresh

@@ -10,11 +10,13 @@ A line's key is the line without ASCII white space at its ends and with A to Z l
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ _TABLES = {
     "filters": "shard long, slots binary",
 }
 _SETTINGS = "min_chars int, min_docs int, n_shards int"
+_LINE = pa.struct({"line_no": pa.int32(), "key": pa.binary()})
+_SLICE_BYTES = 4 << 20
+# The seed of Spark's xxhash64, so that tasks and plans place a key alike.
+_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ class LineIndex:
         """
         rows = Rows(docs)
         repeated = Lookup(self.counts.where(F.col("n_docs") >= self.min_docs), ["key"], weight="n_docs")
-        confirmed = repeated.attach(self._passing_filters(self._keyed_lines(rows, doc_id, text)))
+        confirmed = repeated.attach(self._passing_filters(rows, doc_id, text))
         surplus = confirmed.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         drops = Lookup(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("dropped")), ROW_KEY)
 
@@ -123,9 +129,9 @@ class LineIndex:
         }
         return rows.restore(marked, results)
 
-    def _keyed_lines(self, rows: Rows, doc_id: str, text: str) -> DataFrame:
-        """The row key, ``doc_id``, ``line_no`` and ``key`` of every line that is long enough."""
-        min_chars = self.min_chars
+    def _keyed_lines(self, rows: Rows, doc_id: str, text: str, filters: Broadcast | None = None) -> DataFrame:
+        """The row key, ``doc_id``, ``line_no`` and ``key`` of the lines that are long enough and pass any filters."""
+        min_chars, n_shards = self.min_chars, self.n_shards
 
         def keys(cell: bytes) -> Iterator[tuple[int, bytes]]:
             for line_no, line in enumerate(cell.lower().split(b"\n")):
@@ -134,11 +140,16 @@ class LineIndex:
                     yield line_no, hashlib.blake2b(key, digest_size=16).digest()
 
         def compute(cells: pa.Array) -> list:
-            return [[list(keys(cell)) for cell in as_bytes(cells)]]
+            lines = pa.array([list(keys(cell)) for cell in as_bytes(cells)], pa.list_(_LINE))
+            if filters is None:
+                return [lines]
+            passing = np.flatnonzero(_probe(lines.values.field("key"), filters.value, n_shards))
+            offsets = np.searchsorted(passing, lines.offsets.to_numpy()).astype(np.int32)
+            return [pa.ListArray.from_arrays(offsets, lines.values.take(passing))]
 
         keyed = rows.keyed(doc_id, text).withColumn("doc_id", F.col("doc_id").cast("long"))
         schema, keep = "lines array<struct<line_no: int, key: binary>>", [*ROW_KEY, "doc_id"]
-        return annotate(keyed, "text", compute, schema, keep).select(*keep, F.inline("lines"))
+        return annotate(keyed, "text", compute, schema, keep, _SLICE_BYTES).select(*keep, F.inline("lines"))
 
     def _address(self) -> list[Column]:
         return [F.xxhash64("key").alias("hash"), F.pmod(F.xxhash64("key"), F.lit(self.n_shards)).alias("shard")]
@@ -162,29 +173,18 @@ class LineIndex:
             filters = columnar_copy(filters.dropna().union(rebuilt))
         return replace(self, references=references, counts=counts, filters=filters)
 
-    def _passing_filters(self, lines: DataFrame) -> DataFrame:
-        """The ``lines`` whose key may be repeated. Filters go to the lines if they are small; else keys go to them."""
-        spark = lines.sparkSession
+    def _passing_filters(self, rows: Rows, doc_id: str, text: str) -> DataFrame:
+        """The keyed lines that may be repeated. Filters go to the lines if they are small; else keys go to them."""
+        spark = self.filters.sparkSession
         (size,) = self.filters.agg(F.zeroifnull(F.sum(F.octet_length("slots")))).first()
-        if size > BROADCAST_BYTES.of(spark):
-            keys = lines.groupBy("key").agg(F.count("*").alias("n_lines")).select("*", *self._address())
-            shards = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-            passing = shards.applyInArrow(_probe_shard, "key binary, n_lines long")
-            return Lookup(passing, ["key"], weight="n_lines").attach(lines).drop("n_lines")
-
-        shared = spark.sparkContext.broadcast({shard: bytes(slots) for shard, slots in self.filters.collect()})
-
-        def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {shard: CuckooFilter(slots) for shard, slots in shared.value.items()}
-            for batch in batches:
-                hashes, shards = batch["hash"].to_numpy(), batch["shard"].to_numpy()
-                passes = np.zeros(len(batch), bool)
-                for shard in filters.keys() & set(shards.tolist()):
-                    passes[shards == shard] = filters[shard].contains(hashes[shards == shard])
-                yield batch.filter(passes)
-
-        addressed = lines.select("*", *self._address())
-        return addressed.mapInArrow(probe, addressed.schema).select(*lines.columns)
+        if size <= BROADCAST_BYTES.of(spark):
+            filters = spark.sparkContext.broadcast({shard: bytes(slots) for shard, slots in self.filters.collect()})
+            return self._keyed_lines(rows, doc_id, text, filters)
+        lines = columnar_copy(self._keyed_lines(rows, doc_id, text))
+        keys = lines.groupBy("key").agg(F.count("*").alias("n_lines")).select("*", *self._address())
+        shards = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        passing = shards.applyInArrow(_probe_shard, "key binary, n_lines long")
+        return Lookup(passing, ["key"], weight="n_lines").attach(lines).drop("n_lines")
 
 
 def drop_repeated_lines(
@@ -212,7 +212,7 @@ def _edit_filter(shard: tuple, crossings: pa.Table, stored: pa.Table) -> pa.Tabl
     """A shard's filter after its deletions and insertions, or null slots if it has run full."""
     if not len(stored):
         return _new_filter(shard, crossings)
-    edited = CuckooFilter(stored["slots"][0].as_py())
+    edited = CuckooFilter(bytearray(stored["slots"][0].as_py()))
     hashes, enters = crossings["hash"].to_numpy(), crossings["enters"].to_numpy().astype(bool)
     edited.delete(np.sort(hashes[~enters]))
     try:
@@ -222,6 +222,14 @@ def _edit_filter(shard: tuple, crossings: pa.Table, stored: pa.Table) -> pa.Tabl
     return _filter_row(shard, edited.to_bytes())
 
 
+def _probe(keys: pa.Array, filters: dict[int, bytes], n_shards: int) -> np.ndarray:
+    hashes = np.array([xxhash.xxh64_intdigest(key, _SEED) for key in keys.to_pylist()], np.uint64).view(np.int64)
+    shards, passes = hashes % n_shards, np.zeros(len(keys), bool)
+    for shard in filters.keys() & set(shards.tolist()):
+        passes[shards == shard] = CuckooFilter(filters[shard]).contains(hashes[shards == shard])
+    return passes
+
+
 def _probe_shard(keys: pa.Table, stored: pa.Table) -> pa.Table:
     passes = np.zeros(len(keys), bool)
     if len(stored):

@@ -72,13 +72,14 @@ def sample_segmentations(
         for batch in slices(batches, "text", _SLICE_BYTES):
             cells = batch["text"].cast(pa.large_binary())
             spaced = pc.if_else(pc.equal(pc.binary_length(cells), 0), cells, pc.binary_replace_slice(cells, 0, 0, b" "))
-            lattice = Lattice(Texts.of(spaced), vocabulary)
-            samples, thresholds = lattice.sample(batch["seed"].to_numpy().view(np.uint64), k)
+            seeds = batch["seed"].to_numpy().view(np.uint64)
+            samples, thresholds = Lattice(Texts.of(spaced), vocabulary).sample(seeds, k)
             for number, (numbers, ids, log_probabilities) in enumerate(samples, 1):
                 columns = [batch["doc_id"].take(numbers), np.full(len(ids), number, np.int32), ids, log_probabilities]
                 columns.append(_log_inclusion(log_probabilities - thresholds[numbers]))
                 columns.append(pc.equal(_spelled(ids, vocabulary), spaced.take(numbers)))
                 yield pa.record_batch(columns, names=names)
+            pa.default_memory_pool().release_unused()
 
     return keyed.mapInArrow(encode, f"doc_id {keyed.dtypes[0][1]}, {_SAMPLES}")
 

@@ -32,7 +32,7 @@ def assert_cleans(cleaned, rows):
 
 def test_filter_forgets_only_what_is_deleted():
     stay, go, absent = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 20_000))
-    held = CuckooFilter(CuckooFilter.holding(np.append(stay, go)).to_bytes())
+    held = CuckooFilter(bytearray(CuckooFilter.holding(np.append(stay, go)).to_bytes()))
     assert held.contains(go).all() and held.contains(absent).mean() < 0.001
     held.delete(go)
     assert held.contains(stay).all() and held.contains(go).mean() < 0.001
@@ -65,5 +65,10 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path):
     assert sum(np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in shrunk.filters.collect()) == 2
 
 
+def test_a_column_that_differs_only_by_case_is_not_taken_for_the_text(spark):
+    docs = documents(spark, [(n, FOOTER) for n in range(3)]).selectExpr("'other' AS Text", "*")
+    assert_rows(drop_repeated_lines(docs).select("doc_id", "text"), [(0, ""), (1, ""), (2, FOOTER)])
+
+
 def test_no_rows(spark):
     assert drop_repeated_lines(documents(spark)).count() == 0
