@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 return the columns that they were given, whatever those are called. No documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,27 @@ from tableloupe.llm.batches import Rows
 from tableloupe.llm.reports import read_spread, read_table
 from tableloupe.plans.checkpoints import columnar_copy
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, so Spark's default costs an executor hundreds of megabytes.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name one, and drop the documents that the model rejects.
 
@@ -23,6 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.restore(judged.where(~F.col("rejected")))
 
 
+@_in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that three or more documents share only in the last. All rows stay; ``n_chars`` follows the text."""
     rows = Rows(docs)
@@ -33,17 +57,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rows.restore(cleaned, {"n_chars": n_chars})
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by SimHash fingerprints at most two bits apart, keep one row with the smallest id."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark, window_words=13, min_percent=5)
 
 
+@_in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Three distinct SentencePiece segmentations of each document, each checked by decoding it."""
     return pieces.sample_segmentations(docs, pieces.load_vocabulary(), k=3)
