@@ -11,9 +11,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tableloupe.llm.arrays import Texts
+from tableloupe.llm.word_index import WordIndex
 
-_CACHED_WORDS = 1 << 20
-_LONGEST_CACHED_WORD = 32
+_CACHE_BYTES = 64 << 20
+_WORDS_AT_ONCE = 1 << 14
 _END = b"\xff"
 
 # ASCII and Latin-1 letters after at most one space, which byte-level BPE never splits before merging.
@@ -33,7 +34,8 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_words = _splits_words(json.loads(definition))
-        self._known = {_END: array("I", [end_id]).tobytes()}
+        self._known = WordIndex().extended(pa.array([_END], pa.large_binary()))
+        self._ids = pa.array([array("I", [end_id]).tobytes()], pa.large_binary())
 
     def encode(self, cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null is the empty text."""
@@ -44,22 +46,29 @@ class WordEncoder:
         cut[texts.offsets] = cut[texts.offsets[1:] - 1] = True
         edges = np.flatnonzero(cut)
         words = texts.cut(edges).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids = Texts.of(packed.take(words.indices))
+        ids = Texts.of(self._packed_ids(words.dictionary).take(words.indices))
         return ids.data.view(np.uint32), np.diff(ids.offsets.take(np.searchsorted(edges, texts.offsets))) // 4
 
-    def _packed_ids(self, words: np.ndarray) -> list[bytes]:
-        known, merge = self._known, self._tokenizer.model.tokenize
-        packed = list(map(known.get, words))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            word = words[place]
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. New words are remembered until the cache is full."""
+        pa.default_memory_pool().release_unused()
+        places = self._known.find(words)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
+        parts = (new[at : at + _WORDS_AT_ONCE].to_numpy(False) for at in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *(pa.array(self._tokenized(part), pa.large_binary()) for part in parts)])
+        if ids.nbytes + new.nbytes + self._known.words.nbytes <= _CACHE_BYTES:
+            self._known, self._ids = self._known.extended(new), ids
+        return ids.take(places)
+
+    def _tokenized(self, words: np.ndarray) -> list[bytes]:
+        merge, packed = self._tokenizer.model.tokenize, []
+        for word in words:
             if self._splits_words and _PLAIN_WORD.fullmatch(word):
                 ids = [token.id for token in merge(charmap_decode(word, "strict", _BYTE_CHARACTERS)[0])]
             else:
                 ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            packed[place] = array("I", ids).tobytes()
-            if len(known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                known[word] = packed[place]
+            packed.append(array("I", ids).tobytes())
         return packed
 
 
