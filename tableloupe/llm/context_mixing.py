@@ -41,7 +41,7 @@ _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
 _STATE = np.dtype([("log_odds", np.int8), ("level", np.uint8)])
 _MAP_CELLS = 4096
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 14, 64, 32
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 16, 384, 32
 _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 
 # Mixed log odds are rounded to fine steps. Per step and outcome, these tables hold the loss and its slope.
