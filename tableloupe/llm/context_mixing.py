@@ -44,11 +44,10 @@ _MAP_CELLS = 4096
 _BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 16, 384, 32
 _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 
-# Mixed log odds are rounded to fine steps. Per step and outcome, these tables hold the loss and its slope.
+# The log odds against an outcome are rounded to fine steps. Per step, these tables hold the loss and its slope.
 _STEPS_PER_NAT = 64
 _CHANCES = 1 / (1 + np.exp(np.linspace(_MAX_LOG_ODDS, -_MAX_LOG_ODDS, 2 * _MAX_LOG_ODDS * _STEPS_PER_NAT + 1)))
-_LOSSES = -np.log(np.column_stack([1 - _CHANCES, _CHANCES])).astype(np.float32).ravel()
-_ERRORS = np.column_stack([-_CHANCES, 1 - _CHANCES]).astype(np.float32).ravel()
+_LOSSES, _MAP_STEPS = -np.log1p(-_CHANCES).astype(np.float32), (-_MAP_RATE * _CHANCES).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -176,7 +175,10 @@ class Contexts:
 
     def across_words(self, word_cells: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         """The cells of the last context: those of the word so far, moved on by the token's shift."""
-        return ((word_cells + shifts) & ((2 << self.table_bits) - 1)) + int(self.regions[-2])
+        cells = word_cells + shifts
+        cells &= (2 << self.table_bits) - 1
+        cells += int(self.regions[-2])
+        return cells
 
     def root_cells(self, context: int, hashes: np.ndarray) -> np.ndarray:
         """Where in its region a context's tree starts."""
@@ -291,25 +293,45 @@ def _read(
     The map learns from all decisions. Weights that are already warm need only every ``learn_every``-th.
     """
     sizes = np.diff(offsets)
-    text_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    gates = text_of * _CONFIDENCE_LEVELS**2 + gates
-    terms = (weights.take(gates, 0, mode="clip") * log_odds).T
-    mixed = _LOG_ODDS_UNIT * ((terms[0] + terms[1]) + (terms[2] + terms[3]))
-    entries = (text_of * _MAP_CELLS + (cells & (_MAP_CELLS - 2)) + (mixed > 0)).astype(np.intp)
-    refined = np.minimum(np.maximum(mixed + maps.take(entries, mode="clip"), -_MAX_LOG_ODDS), _MAX_LOG_ODDS)
-    steps = (refined * _STEPS_PER_NAT + (_MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5)).astype(np.int32)
-    results = (2 * steps + (cells & 1)).astype(np.intp)
-
-    errors = _ERRORS.take(results, mode="clip")
-    np.add.at(maps, entries, _MAP_RATE * errors)
+    own_gates = np.repeat(np.arange(len(sizes), dtype=np.int32) * _CONFIDENCE_LEVELS**2, sizes)
+    entries = own_gates * (_MAP_CELLS // _CONFIDENCE_LEVELS**2)
+    own_gates += gates
+    terms = weights.take(own_gates, 0, mode="clip")
+    terms *= log_odds
+    # Read as complex numbers, the four terms are summed in two passes instead of three.
+    halves = np.add(*terms.view(np.complex64).T)
+    mixed = halves.real + halves.imag
+    mixed *= _LOG_ODDS_UNIT
+    entries += cells & (_MAP_CELLS - 2)
+    entries += mixed > 0
+    entries = entries.astype(np.intp)
+    mixed += maps.take(entries, mode="clip")
+
+    signs = cells << 31
+    against = _flip(mixed, signs)
+    against *= _STEPS_PER_NAT
+    against += _MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5
+    steps = against.astype(np.intp)
+    changes = _flip(_MAP_STEPS.take(steps, mode="clip"), signs)
+    np.add.at(maps, entries, changes)
+
     n_lessons = sizes // learn_every
-    lessons = ranges(np.zeros_like(sizes), n_lessons) * learn_every + np.repeat(offsets[:-1], n_lessons)
-    gates, errors = gates.take(lessons).astype(np.intp), errors.take(lessons) * (_WEIGHT_RATE * _LOG_ODDS_UNIT)
+    lessons = np.repeat(offsets[:-1] - learn_every * offsets_of(n_lessons)[:-1], n_lessons)
+    lessons += np.arange(0, learn_every * len(lessons), learn_every)
+    taught = own_gates.take(lessons, mode="clip").astype(np.intp)
+    errors = changes.take(lessons, mode="clip") * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE)
     updates = np.zeros((len(sizes) * _CONFIDENCE_LEVELS**2, weights.shape[1]), np.float32)
-    for update, inputs in zip(updates.T, log_odds.take(lessons, 0).T):
-        np.add.at(update, gates, errors * inputs)
-    weights[: len(updates)] += np.minimum(np.maximum(updates, -_LARGEST_UPDATE), _LARGEST_UPDATE)
-    return run_sums(_LOSSES.take(results, mode="clip"), offsets, np.float32)
+    for update, inputs in zip(updates.view(np.complex64).T, log_odds.take(lessons, 0).view(np.complex64).T):
+        np.add.at(update, taught, errors * inputs)
+    weights[: len(updates)] += updates.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE, out=updates)
+    return run_sums(_LOSSES.take(steps, mode="clip"), offsets, np.float32)
+
+
+def _flip(values: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Negate in place the ``values`` whose entry in ``signs`` has the sign bit set."""
+    bits = values.view(np.int32)
+    bits ^= signs
+    return values
 
 
 def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
