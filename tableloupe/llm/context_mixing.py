@@ -312,7 +312,8 @@ def _read(
     against *= _STEPS_PER_NAT
     against += _MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5
     steps = against.astype(np.intp)
-    changes = _flip(_MAP_STEPS.take(steps, mode="clip"), signs)
+    # A table that was pickled for a task has a copy of its dtype, with which ``add.at`` is thirty times slower.
+    changes = _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs)
     np.add.at(maps, entries, changes)
 
     n_lessons = sizes // learn_every

@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,36 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def code_lengths(texts, training):
+def predicted(texts, training):
     seen = Tokens.of(pa.array(training))
     contexts = Contexts.build(seen.distinct[:0], np.zeros(0), 16)
     counts, tokens = np.zeros(contexts.regions[-1], np.float32), Tokens.of(pa.array(texts))
     contexts.count_inside(counts, seen.distinct, np.bincount(seen.numbers))
     contexts.count_across(counts, seen)
-    return Mixer.even().bits(Predictions(contexts, slot_states(counts), tokens), tokens.offsets)
+    return Predictions(contexts, slot_states(counts), tokens), tokens.offsets
+
+
+def code_lengths(texts, training):
+    return Mixer.even().bits(*predicted(texts, training))
+
+
+def plain_code_length(predictions, first, end):
+    """One decision at a time and without rounding: predict 32 tokens, then learn from them."""
+    weights, corrections, bits = np.full((64, 4), 0.3), Counter(), 0.0
+    for start in range(first, end, 32):
+        log_odds, gates, cells, _ = predictions.at(np.arange(start, min(start + 32, end)))
+        updates, changes = np.zeros_like(weights), Counter()
+        for number, (inputs, gate, cell) in enumerate(zip(log_odds / 10, gates, cells)):
+            mixed, outcome = weights[gate] @ inputs, cell % 2
+            entry = cell // 2 % 2048, mixed > 0
+            chance = 1 / (1 + math.exp(-np.clip(mixed + corrections[entry], -12, 12)))
+            bits -= math.log2(chance if outcome else 1 - chance)
+            changes[entry] += 0.12 * (outcome - chance)
+            if number % 8 == 0 and number + 8 <= len(cells):
+                updates[gate] += 0.004 * (outcome - chance) * inputs
+        weights += updates.clip(-0.1, 0.1)
+        corrections.update(changes)
+    return bits
 
 
 def test_word_counts_match_brute_force(spark, either_plan):
@@ -57,6 +80,13 @@ def test_probabilities_of_all_texts_sum_to_one():
     assert 0.95 < np.exp2(-code_lengths(texts, ["a", "ab b", "", "ba"] * 500)).sum() <= 1.0001
 
 
+def test_code_lengths_match_a_plain_mixer():
+    texts = [prose(1, 200), None, prose(2, 70, "bb"), PHRASE]
+    predictions, offsets = predicted(texts, [prose(n) for n in range(50)])
+    expected = [plain_code_length(predictions, first, end) for first, end in pairwise(offsets)]
+    assert Mixer.even().bits(predictions, offsets) == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_text_is_learned_while_it_is_read_and_affects_no_other():
     training, strange = [prose(n) for n in range(50)], prose(1, 96, "bb") + " "
     once, four_times, _ = code_lengths([strange, strange * 4, prose(2, 300)], training)
