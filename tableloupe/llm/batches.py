@@ -1,19 +1,22 @@
 """Running array code over a text column, a bounded number of bytes at a time, whatever else the table holds."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableloupe.functions.columns import type_of
+from tableloupe.session import settings
 
 SLICE_BYTES = 1 << 19
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ROW_KEY = ["id_hash", "text_hash"]
 
@@ -52,6 +55,14 @@ class Rows:
         return [place for place, name in enumerate(self._df.columns) if name.lower() not in taken]
 
 
+def small_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager:
+    """Inside the ``with`` block, Spark hands Python ``max_bytes`` at a time, unless the session has its own limit.
+
+    A batch is held several times over outside the heap, so Spark's default costs an executor hundreds of megabytes.
+    """
+    return settings(spark, {} if spark.conf.get(_BATCH_SETTING, None) else {_BATCH_SETTING: max_bytes})
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], text: str | int, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

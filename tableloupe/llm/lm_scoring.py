@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tableloupe.limits import BROADCAST_BYTES
 from tableloupe.llm.arrays import run_sums
-from tableloupe.llm.batches import ROW_KEY, Rows, annotate, slices
+from tableloupe.llm.batches import ROW_KEY, Rows, annotate, slices, small_batches
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
 from tableloupe.llm.training import bounded_sample, count_table
 from tableloupe.llm.word_index import WordIndex
 from tableloupe.plans.checkpoints import columnar_copy
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 9 << 20
+_SLICE_BYTES = 4 << 20
 _TOKEN_OVERHEAD_BYTES = 48
 _TREE_SHAPING_TOKENS = 1 << 16
 # The mixer warms up against counts that leave its sample out, so the sample must be a small part of the corpus.
@@ -62,7 +62,8 @@ class CorpusModel:
             return tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, WordIndex(*index), counts)
 
         keyed = Rows(docs).keyed(doc_id, text)
-        scanned = columnar_copy(annotate(keyed, "text", compute, _SCANNED, [*ROW_KEY, "doc_id"], _SLICE_BYTES))
+        with small_batches(docs.sparkSession, _SLICE_BYTES):
+            scanned = columnar_copy(annotate(keyed, "text", compute, _SCANNED, [*ROW_KEY, "doc_id"], _SLICE_BYTES))
 
         # Frequent words were looked up in place, which leaves the join with no hot key.
         rare = scanned.select(*ROW_KEY, "rare").distinct().select(*ROW_KEY, F.explode("rare").alias("token"))
@@ -94,7 +95,8 @@ def train_corpus_model(
     rows, context = Rows(docs), docs.sparkSession.sparkContext
     texts = rows.frame.select(F.coalesce(rows[text].cast("string"), F.lit("")).alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token binary, n long")
-    vocabulary = columnar_copy(partial.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        vocabulary = columnar_copy(partial.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct, n_bytes, frequent = _summary(vocabulary)
 
     table_bits = min(max(n_tokens.bit_length() + 4, 12), max_table_bits)
@@ -108,7 +110,8 @@ def train_corpus_model(
         contexts.count_across(table, Tokens.of(batch["text"]).in_pieces())
 
     n_inside, n_cells = contexts.regions[-2:].tolist()
-    counts = count_table(texts, add_texts, n_cells, _SLICE_BYTES)
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        counts = count_table(texts, add_texts, n_cells, _SLICE_BYTES)
     counts[:n_inside] = count_table(vocabulary.toDF("text", "n"), add_words, n_inside, dtype=np.uint64)
     states, mixer = slot_states(counts), Mixer.even()
     if n_tokens:
@@ -125,9 +128,10 @@ def train_corpus_model(
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 4 * _SLICE_BYTES):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         tokens = Tokens.of(batch["text"])
         yield pa.record_batch([tokens.distinct.cast(pa.binary()), np.bincount(tokens.numbers)], names=["token", "n"])
+    pa.default_memory_pool().release_unused()
 
 
 def _summary(vocabulary: DataFrame) -> tuple[int, int, int, pa.Table]:

@@ -8,6 +8,7 @@ import pytest
 
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
 from tableloupe.llm.lm_scoring import train_corpus_model
+from tableloupe.session import settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -74,6 +75,16 @@ def test_familiar_text_takes_fewer_bits(spark):
     assert unseen.bits_per_byte < 2 and foreign.bits_per_byte > 5
 
 
+def test_batch_size_changes_no_score_and_the_session_keeps_its_own(spark):
+    setting, docs = "spark.sql.execution.arrow.maxBytesPerBatch", documents(spark, TRAINING)
+    before = spark.conf.get(setting, None)
+    expected = train_corpus_model(docs).score(docs).collect()
+    assert spark.conf.get(setting, None) == before
+    with settings(spark, {setting: 4096}):
+        assert_rows(train_corpus_model(docs).score(docs), expected, tolerance=1e-6)
+        assert spark.conf.get(setting) == "4096"
+
+
 def test_probabilities_of_all_texts_sum_to_one():
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("ab", repeat=size)]
     texts = [" ".join(chosen) for size in range(4) for chosen in product(words, repeat=size)]
