@@ -27,3 +27,6 @@ TASK_ROWS = Limit("spark.tableloupe.taskRows", 500_000)
 
 # A CSV file above this size is read in blocks of about this size, by several tasks.
 CSV_BLOCK_BYTES = Limit("spark.tableloupe.csvBlockBytes", 8 * 1024 * 1024)
+
+# The context counts of a language model get a shard for every so many bytes of training text.
+CONTEXT_SHARD_BYTES = Limit("spark.tableloupe.contextShardBytes", 4 * 1024 * 1024)

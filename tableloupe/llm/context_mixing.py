@@ -1,19 +1,19 @@
 """Logistic context mixing (Mahoney, 2005) for the texts of one task.
 
-A byte is coded as a few binary decisions. For each decision, four hashed contexts look up how often it went either
+A byte is coded as a few binary decisions. For each decision, four contexts look up how often it went either
 way: the word's last two bytes, its last four, the word so far, and that together with the ending of the word before.
 Their log odds are mixed by weights that a gate picks from how much the last two contexts have seen, and an adaptive
 map refines the sum. Weights and map go on learning while a text is read, separately for each text.
 """
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tableloupe.llm.arrays import (
     GOLDEN,
@@ -23,6 +23,7 @@ from tableloupe.llm.arrays import (
     owners,
     ranges,
     run_sums,
+    scramble,
     span_hashes,
     with_cuts,
 )
@@ -31,8 +32,9 @@ from tableloupe.llm.batches import portions
 _END = b"\n"
 _FOLDED = bytes(ord(" ") if bytes([byte]).isspace() else byte for byte in bytes(range(256)).lower())
 _BYTE_ORDERS, _ENDING_BYTES = (2, 4), 3
-# How many times fewer slots than the largest table each context has, as a power of two.
-_SMALLER_BY = np.array([4, 2, 0, 0])
+_N_CONTEXTS = 4
+# A word's first bytes are a run of their own, so that the words after one ending spread over many families.
+_HEADER_BYTES, _HEAD_BYTES = 4, 2
 _N_TREES = 640
 # The contexts inside a word start anew after this many bytes, which bounds the decisions of a step.
 _LONGEST_PIECE = 64
@@ -92,6 +94,77 @@ def _pieces(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.cut(edges), offsets_of(-(-np.diff(words.offsets) // _LONGEST_PIECE))
 
 
+class Runs:
+    """What some tokens ask of the four contexts, as runs: bytes that are each predicted from all before them.
+
+    A run is ``spelled`` as a header, the bytes of its word that are given, and those to predict. The header holds the
+    number of given bytes, the kind of context and any ending of the word before. ``uses`` has, per context, a row of
+    runs for each byte of the distinct tokens (the byte orders), each distinct token, or each distinct pair.
+    """
+
+    def __init__(self, tokens: Tokens):
+        self.tokens, self.uses, words, parts = tokens, [], Texts.of(tokens.distinct), []
+        self.pair_numbers, pairs = pd.factorize(tokens.numbers.astype(np.int64) << 32 | _endings_before(tokens))
+
+        def numbered(runs: pa.Array, numbers: np.ndarray) -> np.ndarray:
+            parts.append(runs)
+            return numbers.astype(np.int32) + sum(map(len, parts[:-1]))
+
+        windows = _histories(words) | words.data.astype(np.uint64) << 32
+        for context, order in enumerate(_BYTE_ORDERS):
+            numbers, grams = pd.factorize(windows >> (32 - 8 * order))
+            runs = _headed(np.full(len(grams), context << 3 | order), _low_bytes(grams, order + 1))
+            self.uses.append(numbered(runs, numbers)[:, None])
+        alone = np.zeros(len(words), np.int64), tokens.distinct
+        paired = pairs & 0xFFFFFFFF, tokens.distinct.take(pairs >> 32)
+        for context, (endings, bodies) in enumerate([alone, paired], len(_BYTE_ORDERS)):
+            headers = endings << 8 | context << 3
+            heads = _headed(headers, pc.binary_slice(bodies, 0, _HEAD_BYTES)).dictionary_encode()
+            heads = numbered(heads.dictionary, heads.indices.to_numpy())
+            tails = numbered(_headed(headers | _HEAD_BYTES, bodies), np.arange(len(bodies)))
+            self.uses.append(np.column_stack([heads, tails]))
+        self.spelled = pa.concat_arrays(parts)
+
+    def counts(self, copies: np.ndarray) -> np.ndarray:
+        """How often each run occurs if there are so many ``copies`` of each text."""
+        repeats = np.repeat(copies, np.diff(self.tokens.offsets))
+        of_words, of_pairs = np.bincount(self.tokens.numbers, repeats), np.bincount(self.pair_numbers, repeats)
+        of_bytes = np.repeat(of_words, pc.binary_length(self.tokens.distinct).to_numpy())
+        counts = np.zeros(len(self.spelled))
+        for uses, amounts in zip(self.uses, [of_bytes, of_bytes, of_words, of_pairs]):
+            counts += np.bincount(uses.ravel(), np.repeat(amounts, uses.shape[1]), len(counts))
+        return counts.astype(np.int64)
+
+
+def families(runs: pa.Array) -> np.ndarray:
+    """A hash of each run's header and given bytes. Runs of different families share no context."""
+    texts = Texts.of(runs)
+    padded = np.append(texts.data, np.zeros(8, np.uint8))
+    fronts = np.ndarray(len(texts.data), "<u8", padded, strides=(1,))[texts.offsets[:-1]]
+    sizes = np.minimum(_HEADER_BYTES + (fronts & 7), np.diff(texts.offsets).view(np.uint64))
+    return scramble(fronts << (64 - 8 * sizes))
+
+
+def _endings_before(tokens: Tokens) -> np.ndarray:
+    """For each running token, the ending of the one before as a number."""
+    words = Texts.of(tokens.distinct)
+    starts, last_letters = words.offsets[:-1], words.offsets[1:] - 2
+    letters = (words.data.take(np.maximum(last_letters - back, starts)) for back in range(_ENDING_BYTES))
+    endings = sum(row.astype(np.int64) << (8 * back) for back, row in enumerate(letters))
+    # Every text follows an end mark, and so does the first once the last is rolled to the front.
+    return np.roll(endings.take(tokens.numbers), 1)
+
+
+def _low_bytes(numbers: np.ndarray, size: int) -> pa.Array:
+    data = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].ravel()
+    edges = np.arange(0, len(data) + 1, size)
+    return Texts(data, edges).cut(edges)
+
+
+def _headed(headers: np.ndarray, bodies: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(_low_bytes(headers, _HEADER_BYTES), bodies, pa.scalar(b"", pa.large_binary()))
+
+
 @dataclass(frozen=True)
 class Contexts:
     """How bytes become decisions, and in which cell each context counts one: twice its slot plus its outcome.
@@ -105,10 +178,9 @@ class Contexts:
     decisions: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
-    table_bits: int
 
     @classmethod
-    def build(cls, tokens: pa.Array, counts: np.ndarray, table_bits: int) -> "Contexts":
+    def build(cls, tokens: pa.Array, counts: np.ndarray) -> "Contexts":
         """Shape the trees after some common tokens. Rare pairs of bytes share a tree, and every byte gets a code."""
         words = Texts.of(tokens)
         last_two, weights = (_histories(words) >> 16).astype(np.intp), np.repeat(counts, np.diff(words.offsets))
@@ -118,71 +190,34 @@ class Contexts:
         followers = np.bincount(trees[last_two] + words.data, weights, 256 * (len(common) + 1)).reshape(-1, 256)
         paths = [path for row in followers for path in _huffman_paths(row + (row.sum() + 1) / 65536)]
         lengths = np.array([len(path) for path in paths])
-        return cls(trees, np.fromiter(chain.from_iterable(paths), np.int16), offsets_of(lengths), lengths, table_bits)
-
-    @cached_property
-    def regions(self) -> np.ndarray:
-        """The first cell of each context, and the number of all cells."""
-        return 2 * offsets_of((1 << (self.table_bits - _SMALLER_BY)) + 256)
-
-    def count_inside(self, table: np.ndarray, distinct: pa.Array, counts: np.ndarray) -> None:
-        """Add the decisions of tokens that occur ``counts`` times to the cells of the first three contexts."""
-        pieces, firsts = _pieces(distinct)
-        counts, done = np.repeat(counts, np.diff(firsts)), 0
-        for lengths, cells in self.inside_words(pieces):
-            amounts = np.repeat(counts[done : done + len(lengths)].astype(table.dtype), lengths)
-            for row in cells:
-                np.add.at(table, row, amounts)
-            done += len(lengths)
-
-    def count_across(self, table: np.ndarray, tokens: Tokens, amount: int = 1) -> None:
-        """Add ``amount`` for every decision of the running ``tokens`` to the cells of the last context."""
-        spelled = ((lengths, cells) for lengths, (cells,) in self.inside_words(tokens.distinct, byte_orders=()))
-        lengths, word_cells = map(np.concatenate, zip(*spelled))
-        pairs, repeats = np.unique(tokens.numbers.astype(np.int64) << 32 | self.shifts(tokens), return_counts=True)
-        sequence = _Sequence(lengths, pairs >> 32, pairs.astype(np.int32))
-        amounts = (amount * repeats).astype(table.dtype)
-        for places in np.array_split(np.arange(len(pairs)), tokens.n_bytes.sum() // _BYTES_AT_ONCE + 1):
-            decisions, shifts, lengths = sequence.expand(places)
-            cells = self.across_words(word_cells.take(decisions, mode="clip"), shifts)
-            np.add.at(table, cells.astype(np.intp), np.repeat(amounts.take(places), lengths))
-
-    def inside_words(
-        self, distinct: pa.Array, byte_orders: tuple[int, ...] = _BYTE_ORDERS
-    ) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For portions of the tokens: their numbers of decisions, and the cells of the byte orders and of the word."""
-        for words in map(Texts.of, portions(distinct, _BYTES_AT_ONCE)):
-            history = _histories(words)
-            codes = self.trees.take((history >> 16).view(np.int64)) + words.data
-            lengths = self.lengths.take(codes)
-            byte_of, offsets = owners(lengths), offsets_of(lengths)
-            shifts = (self.firsts.take(codes) - offsets[:-1]).take(byte_of, mode="clip")
-            decisions = self.decisions.take(shifts + np.arange(len(shifts)), mode="clip").astype(np.int32)
-            starts = np.repeat(words.offsets[:-1], np.diff(words.offsets))
-            hashes = {context: history >> (32 - 8 * order) for context, order in enumerate(byte_orders)}
-            hashes[len(_BYTE_ORDERS)] = span_hashes(words.data, starts, np.arange(len(starts)))
-            roots = [self.root_cells(context, row) + int(self.regions[context]) for context, row in hashes.items()]
-            yield np.diff(offsets.take(words.offsets)), [row.take(byte_of, mode="clip") + decisions for row in roots]
-
-    def shifts(self, tokens: Tokens) -> np.ndarray:
-        """For each running token, a hash of the ending of the one before."""
-        words = Texts.of(tokens.distinct)
-        starts, last_letters = words.offsets[:-1], words.offsets[1:] - 2
-        letters = (words.data.take(np.maximum(last_letters - back, starts)) for back in range(_ENDING_BYTES))
-        endings = sum(row.astype(np.uint64) << (8 * back) for back, row in enumerate(letters))
-        # Every text follows an end mark, and so does the first once the last is rolled to the front.
-        return np.roll(self.root_cells(-1, endings).take(tokens.numbers), 1)
-
-    def across_words(self, word_cells: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-        """The cells of the last context: those of the word so far, moved on by the token's shift."""
-        cells = word_cells + shifts
-        cells &= (2 << self.table_bits) - 1
-        cells += int(self.regions[-2])
-        return cells
-
-    def root_cells(self, context: int, hashes: np.ndarray) -> np.ndarray:
-        """Where in its region a context's tree starts."""
-        return 2 * (hashes * GOLDEN >> int(64 - self.table_bits + _SMALLER_BY[context])).astype(np.int32)
+        return cls(trees, np.fromiter(chain.from_iterable(paths), np.int16), offsets_of(lengths), lengths)
+
+    def cells(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+        """The runs' numbers of decisions, the cell of each, and the number of cells: two per context and node."""
+        texts = Texts.of(runs)
+        starts = texts.offsets[:-1]
+        skipped = _HEADER_BYTES + (texts.data.take(starts) & 7)
+        sizes = np.maximum(np.diff(texts.offsets) - skipped, 0)
+        places, starts = ranges(starts + skipped, sizes), np.repeat(starts, sizes)
+        ages = places - starts - _HEADER_BYTES
+        last, second_last = (texts.data.take(places - back) * (ages >= back) for back in (1, 2))
+        lengths, decisions = self._spell(last.astype(np.intp) << 8 | second_last, texts.data.take(places))
+        # The hash alone does not tell how many zero bytes a context ends in.
+        keys = np.repeat(span_hashes(texts.data, starts, places).view(np.int64) + (ages << 8), lengths)
+        slots, distinct = pd.factorize(keys + (decisions >> 1))
+        return np.diff(offsets_of(lengths).take(offsets_of(sizes))), 2 * slots + (decisions & 1), 2 * len(distinct)
+
+    def word_cells(self, words: Texts) -> np.ndarray:
+        """For each decision of the words, twice a hash of the word so far and the node, plus the outcome."""
+        lengths, decisions = self._spell((_histories(words) >> 16).view(np.int64), words.data)
+        starts = np.repeat(words.offsets[:-1], np.diff(words.offsets))
+        hashes = span_hashes(words.data, starts, np.arange(len(starts)))
+        return np.repeat(2 * (hashes * GOLDEN >> 42).astype(np.int32), lengths) + decisions
+
+    def _spell(self, last_two: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes = self.trees.take(last_two) + data
+        lengths = self.lengths.take(codes)
+        return lengths, self.decisions.take(ranges(self.firsts.take(codes), lengths), mode="clip")
 
 
 def _histories(words: Texts) -> np.ndarray:
@@ -192,52 +227,46 @@ def _histories(words: Texts) -> np.ndarray:
     return (windows & _HIGH_BYTES.take(ages, mode="clip")).astype(np.uint64)
 
 
-class _Sequence:
-    """The decisions of the tokens with these ``numbers``, as places among those of the distinct tokens."""
+def slot_states(counts: np.ndarray) -> np.ndarray:
+    """Each row of two counts in two bytes: the log odds, and a level that grows with their sum."""
+    (zeros, ones), states = counts.T.astype(np.float32, order="C"), np.zeros(len(counts), _STATE)
+    log_odds = np.log((ones + 0.4) / (zeros + 0.4)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    states["log_odds"] = np.rint(log_odds / _LOG_ODDS_UNIT)
+    states["level"] = np.minimum(np.ceil(np.log2(zeros + ones + 1) / 1.5), _CONFIDENCE_LEVELS - 1)
+    return states.view(np.int16)
 
-    def __init__(self, lengths: np.ndarray, numbers: np.ndarray, shifts: np.ndarray):
-        self._firsts, self._lengths, self._shifts = offsets_of(lengths).take(numbers), lengths.take(numbers), shifts
 
-    def expand(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The decisions of the tokens at ``places``, the shift of each, and how many each token has."""
-        lengths = self._lengths.take(places)
-        return ranges(self._firsts.take(places), lengths), np.repeat(self._shifts.take(places), lengths), lengths
-
-
-def slot_states(table: np.ndarray) -> np.ndarray:
-    """Each slot's two counts in two bytes: the log odds, and a level that grows with their sum."""
-    counts, states = table.reshape(-1, 2), np.zeros(len(table) // 2, _STATE)
-    for start in range(0, len(states), 1 << 16):
-        part, (zeros, ones) = states[start : start + (1 << 16)], np.maximum(counts[start : start + (1 << 16)].T, 0)
-        log_odds = np.log((ones + 0.4) / (zeros + 0.4)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        part["log_odds"] = np.rint(log_odds / _LOG_ODDS_UNIT)
-        part["level"] = np.minimum(np.ceil(np.log2(zeros + ones + 1) / 1.5), _CONFIDENCE_LEVELS - 1)
-    return states
+class Predictions:
+    """What the slots of all four contexts hold for the decisions of some tokens, whose texts start at ``offsets``."""
 
+    def __init__(self, contexts: Contexts, runs: Runs, states: np.ndarray, firsts: np.ndarray, lengths: np.ndarray):
+        """The decisions of run ``i`` have the ``lengths[i]`` states from ``firsts[i]`` on.
 
-class Predictions:
-    """What the slots of all four contexts hold for the decisions of some tokens."""
-
-    def __init__(self, contexts: Contexts, states: np.ndarray, tokens: Tokens):
-        """A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell."""
-        # numpy puts an array of its own into huge pages, which speeds up the scattered reads.
-        self._contexts, self._states, lengths, spelled = contexts, states.view(np.int16).copy().view(_STATE), [], []
-        for own_lengths, cells in contexts.inside_words(tokens.distinct):
-            rows = np.empty((len(cells[-1]), 8), np.int8)
-            for context, row in enumerate(cells):
-                found = self._states.take(row >> 1, mode="clip")
+        A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell.
+        """
+        *of_bytes, of_words, of_pairs = runs.uses
+        self.offsets, self._numbers, self._pair_numbers = runs.tokens.offsets, runs.tokens.numbers, runs.pair_numbers
+        self._states, self._pair_firsts, self._pair_lengths = states, firsts.take(of_pairs), lengths.take(of_pairs)
+        self._lengths = lengths.take(of_words).sum(1, dtype=np.int64)
+        self._firsts = offsets_of(self._lengths)
+        spelled, word, byte = np.empty((self._firsts[-1], 8), np.int8), 0, 0
+        for words in map(Texts.of, portions(runs.tokens.distinct, _BYTES_AT_ONCE)):
+            rows = spelled[self._firsts[word] : self._firsts[word + len(words)]]
+            uses = [*(own[byte : byte + len(words.data)] for own in of_bytes), of_words[word : word + len(words)]]
+            for context, own in enumerate(map(np.ravel, uses)):
+                found = states.take(ranges(firsts.take(own), lengths.take(own))).view(_STATE)
                 rows[:, context] = found["log_odds"]
-            rows[:, 3], rows.view(np.int32)[:, 1] = found["level"], cells[-1]
-            lengths.append(own_lengths)
-            spelled.append(rows)
-        self._spelled = np.concatenate(spelled).view(np.int32)
-        self._sequence = _Sequence(np.concatenate(lengths), tokens.numbers, contexts.shifts(tokens))
+            rows[:, 3], rows.view(np.int32)[:, 1] = found["level"], contexts.word_cells(words)
+            word, byte = word + len(words), byte + len(words.data)
+        self._spelled = spelled.view(np.int32)
 
     def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The four log odds, gate and word cell of each decision of the tokens at ``places``, and where each starts."""
-        decisions, shifts, lengths = self._sequence.expand(places)
-        inside, cells = self._spelled.take(decisions, 0, mode="clip").T.copy()
-        across = self._states.take(self._contexts.across_words(cells, shifts) >> 1, mode="clip")
+        words, pairs = self._numbers.take(places), self._pair_numbers.take(places)
+        lengths = self._lengths.take(words)
+        inside, cells = self._spelled.take(ranges(self._firsts.take(words), lengths), 0, mode="clip").T.copy()
+        paired = ranges(self._pair_firsts.take(pairs, 0).ravel(), self._pair_lengths.take(pairs, 0).ravel())
+        across = self._states.take(paired, mode="clip").view(_STATE)
         log_odds = inside.view(np.int8).reshape(-1, 4)
         gates = log_odds[:, 3].astype(np.uint8) * _CONFIDENCE_LEVELS + across["level"]
         log_odds[:, 3] = across["log_odds"]
@@ -252,7 +281,7 @@ class Mixer:
 
     @classmethod
     def even(cls) -> "Mixer":
-        return cls(np.full((_CONFIDENCE_LEVELS**2, len(_SMALLER_BY)), 0.3, np.float32))
+        return cls(np.full((_CONFIDENCE_LEVELS**2, _N_CONTEXTS), 0.3, np.float32))
 
     def after_reading(self, predictions: Predictions, places: np.ndarray) -> "Mixer":
         """This mixer after learning from the tokens at ``places``: its weights averaged over the second half."""

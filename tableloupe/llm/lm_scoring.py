@@ -1,24 +1,25 @@
 """Scoring texts with a context-mixing language model learned from a corpus, beside a unigram baseline.
 
-Word counts and context counts cover every training text. The word counts stay a table of any size. The context
-counts are hashed into tables that grow with the corpus up to a limit, so that every executor can hold them.
+Word counts and context counts cover every training text, and both stay tables of any size.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableloupe.limits import BROADCAST_BYTES
 from tableloupe.llm.arrays import run_sums
-from tableloupe.llm.batches import ROW_KEY, Rows, annotate, slices, small_batches
-from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
-from tableloupe.llm.training import bounded_sample, count_table
+from tableloupe.llm.batches import ROW_KEY, Rows, slices, small_batches
+from tableloupe.llm.context_counts import ContextCounts
+from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens
 from tableloupe.llm.word_index import WordIndex
 from tableloupe.plans.checkpoints import columnar_copy
 
@@ -26,22 +27,19 @@ _SMOOTHING = 0.5
 _SLICE_BYTES = 4 << 20
 _TOKEN_OVERHEAD_BYTES = 48
 _TREE_SHAPING_TOKENS = 1 << 16
-# The mixer warms up against counts that leave its sample out, so the sample must be a small part of the corpus.
-_LARGEST_WARM_UP_SHARE = 0.2
 _WARM_UP_DRAWS = 1 << 17
 _SCANNED = "n_bytes long, bits double, n_tokens long, n_frequent long, log_counts double, rare array<binary>"
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """``vocabulary (token, n)`` holds all word counts. Its ``frequent`` rows and the ``states`` are broadcast."""
+    """``vocabulary (token, n)`` holds all word counts. Its ``frequent`` rows are broadcast."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
     frequent: Broadcast
-    contexts: Contexts
-    states: Broadcast
+    counts: ContextCounts
     mixer: Mixer
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,18 +50,19 @@ class CorpusModel:
         and ``score`` that under the mixing model, whose code length is ``bits``. A null or blank text is the end
         mark alone. Rows are scored one by one, also if their id is null or repeated. Other columns are ignored.
         """
-        frequent, contexts, states, mixer = self.frequent, self.contexts, self.states, self.mixer
+        frequent, mixer, kept, added = self.frequent, self.mixer, [*ROW_KEY, "doc_id"], T.StructType.fromDDL(_SCANNED)
+        types, names = to_arrow_schema(added).types, kept + added.names
 
-        def compute(cells: pa.Array) -> tuple:
-            tokens = Tokens.of(cells)
-            pieces = tokens.in_pieces()
-            bits = mixer.bits(Predictions(contexts, states.value, pieces), pieces.offsets)
+        def compute(rows: pa.RecordBatch, tokens: Tokens, predictions: Predictions) -> pa.Table:
+            bits = mixer.bits(predictions, predictions.offsets)
             counts, *index = frequent.value
-            return tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, WordIndex(*index), counts)
+            figures = tokens.n_bytes, bits, np.diff(tokens.offsets), *_look_up(tokens, WordIndex(*index), counts)
+            return pa.table([*rows.select(kept).columns, *map(pa.array, figures, types)], names=names)
 
-        keyed = Rows(docs).keyed(doc_id, text)
+        keyed = Rows(docs).keyed(doc_id, text).select(*kept, F.col("text").cast("string"))
+        schema = T.StructType(keyed.select(kept).schema.fields + added.fields)
         with small_batches(docs.sparkSession, _SLICE_BYTES):
-            scanned = columnar_copy(annotate(keyed, "text", compute, _SCANNED, [*ROW_KEY, "doc_id"], _SLICE_BYTES))
+            scanned = columnar_copy(self.counts.read(keyed, compute, schema))
 
         # Frequent words were looked up in place, which leaves the join with no hot key.
         rare = scanned.select(*ROW_KEY, "rare").distinct().select(*ROW_KEY, F.explode("rare").alias("token"))
@@ -84,12 +83,10 @@ class CorpusModel:
         )
 
 
-def train_corpus_model(
-    docs: DataFrame, text: str = "text", max_table_bits: int = 22, warm_up_bytes: int = 2 << 20
-) -> CorpusModel:
+def train_corpus_model(docs: DataFrame, text: str = "text", warm_up_bytes: int = 2 << 20) -> CorpusModel:
     """Count the words and contexts of all ``docs``; a null text is empty. Without rows, every byte is equally likely.
 
-    A context has at most ``2 ** max_table_bits`` slots. The mixer learns anew on each text that it scores; the
+    Every context has counts of its own. The mixer learns anew on each text that it scores; the
     weights it starts from are fitted on ``warm_up_bytes`` of the training texts.
     """
     rows, context = Rows(docs), docs.sparkSession.sparkContext
@@ -99,32 +96,27 @@ def train_corpus_model(
         vocabulary = columnar_copy(partial.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct, n_bytes, frequent = _summary(vocabulary)
 
-    table_bits = min(max(n_tokens.bit_length() + 4, 12), max_table_bits)
     commonest = frequent.sort_by([("n", "descending"), ("token", "ascending")])[:_TREE_SHAPING_TOKENS]
-    contexts = Contexts.build(commonest["token"].combine_chunks(), commonest["n"].to_numpy(), table_bits)
+    contexts = Contexts.build(commonest["token"].combine_chunks(), commonest["n"].to_numpy())
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        counts = ContextCounts.of(texts, n_bytes, contexts)
+        mixer = _warmed_up(counts, warm_up_bytes) if n_tokens else Mixer.even()
+    index = WordIndex().extended(frequent["token"].combine_chunks().cast(pa.large_binary()))
+    shared = context.broadcast((frequent["n"].to_numpy(), *index))
+    return CorpusModel(vocabulary, n_tokens, n_distinct, shared, counts, mixer)
 
-    def add_words(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        contexts.count_inside(table, batch["text"].cast(pa.large_binary()), batch["n"].to_numpy())
 
-    def add_texts(table: np.ndarray, batch: pa.RecordBatch) -> None:
-        contexts.count_across(table, Tokens.of(batch["text"]).in_pieces())
+def _warmed_up(counts: ContextCounts, max_bytes: int) -> Mixer:
+    """A mixer fitted on ``max_bytes`` of the first training block, against counts that leave that block out."""
 
-    n_inside, n_cells = contexts.regions[-2:].tolist()
-    with small_batches(docs.sparkSession, _SLICE_BYTES):
-        counts = count_table(texts, add_texts, n_cells, _SLICE_BYTES)
-    counts[:n_inside] = count_table(vocabulary.toDF("text", "n"), add_words, n_inside, dtype=np.uint64)
-    states, mixer = slot_states(counts), Mixer.even()
-    if n_tokens:
-        sample_bytes = min(warm_up_bytes, int(n_bytes * _LARGEST_WARM_UP_SHARE))
-        sample = Tokens.of(bounded_sample(texts.withColumn("label", F.lit(0)), sample_bytes).texts).in_pieces()
-        contexts.count_inside(counts, sample.distinct, -np.bincount(sample.numbers))
-        contexts.count_across(counts, sample, amount=-1)
-        n_draws = min(2 * len(sample.numbers), _WARM_UP_DRAWS)
-        order = np.random.default_rng(0).integers(len(sample.numbers), size=n_draws)
-        mixer = mixer.after_reading(Predictions(contexts, slot_states(counts), sample), order)
-    index = WordIndex().extended(frequent["token"].combine_chunks().cast(pa.large_binary()))
-    shared = context.broadcast((frequent["n"].to_numpy(), *index)), contexts, context.broadcast(states)
-    return CorpusModel(vocabulary, n_tokens, n_distinct, *shared, mixer)
+    def fit(rows: pa.RecordBatch, tokens: Tokens, predictions: Predictions) -> pa.Table:
+        n_read = predictions.offsets[max(np.searchsorted(np.cumsum(tokens.n_bytes), max_bytes), 1)]
+        order = np.random.default_rng(0).integers(n_read, size=min(2 * n_read, _WARM_UP_DRAWS))
+        return pa.table({"weights": [Mixer.even().after_reading(predictions, order).weights.ravel()]})
+
+    first = replace(counts, blocks=counts.blocks.orderBy("block").limit(1))
+    weights = first.read_held_out(fit, "weights array<float>").collect()[0].weights
+    return Mixer(np.array(weights, np.float32).reshape(Mixer.even().weights.shape))
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens, slot_states
+from tableloupe.limits import CONTEXT_SHARD_BYTES
+from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Runs, Tokens, slot_states
 from tableloupe.llm.lm_scoring import train_corpus_model
 from tableloupe.session import settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -21,12 +22,45 @@ def tokens_of(text):
 
 
 def predicted(texts, training):
-    seen = Tokens.of(pa.array(training))
-    contexts = Contexts.build(seen.distinct[:0], np.zeros(0), 16)
-    counts, tokens = np.zeros(contexts.regions[-1], np.float32), Tokens.of(pa.array(texts))
-    contexts.count_inside(counts, seen.distinct, np.bincount(seen.numbers))
-    contexts.count_across(counts, seen)
-    return Predictions(contexts, slot_states(counts), tokens), tokens.offsets
+    seen, asked = Runs(Tokens.of(pa.array(training))), Runs(Tokens.of(pa.array(texts)))
+    contexts, n_seen = Contexts.build(seen.spelled[:0], np.zeros(0)), len(seen.spelled)
+    lengths, cells, n_cells = contexts.cells(pa.concat_arrays([seen.spelled, asked.spelled]))
+    amounts = np.repeat(seen.counts(np.ones(len(training))), lengths[:n_seen])
+    states = slot_states(np.bincount(cells[: len(amounts)], amounts, n_cells).reshape(-1, 2))[cells >> 1]
+    firsts = np.cumsum(lengths) - lengths
+    return Predictions(contexts, asked, states, firsts[n_seen:], lengths[n_seen:]), asked.tokens.offsets
+
+
+def plain_decisions(text, contexts):
+    """The four contexts, each with the tree node, and the outcome of every decision of a text of short words."""
+    words = [word + b" " for word in text.encode().lower().split()] + [b"\n"]
+    for before, word in pairwise([b"\n ", *words]):
+        ending = before[:-1].rjust(3, before[:1])[-3:]
+        for place, byte in enumerate(word):
+            last = word[:place].rjust(4, b"\0")[-4:]
+            code = contexts.trees[last[3] << 8 | last[2]] + byte
+            for decision in contexts.decisions[contexts.firsts[code] : contexts.firsts[code + 1]].tolist():
+                seen = last[2:], last, word[:place], (ending, word[:place])
+                yield [(kind, own, decision // 2) for kind, own in enumerate(seen)], decision % 2
+
+
+def plain_inputs(texts, training, contexts):
+    """Per text, the log odds and gates that counting every context in a dictionary gives."""
+    decisions = (decision for text in training for decision in plain_decisions(text, contexts))
+    counts = Counter((key, outcome) for keys, outcome in decisions for key in keys)
+    for text in texts:
+        found = [(counts[key, 0], counts[key, 1]) for keys, _ in plain_decisions(text, contexts) for key in keys]
+        log_odds, levels = slot_states(np.array(found)).view(np.int8).reshape(-1, 2).T
+        yield text, log_odds.tolist(), (8 * levels[2::4] + levels[3::4]).tolist()
+
+
+def inputs_reader():
+    def read(rows, tokens, predictions):
+        found = [predictions.at(np.arange(first, end)) for first, end in pairwise(predictions.offsets)]
+        log_odds, gates = ([own[part].ravel().astype(np.int64) for own in found] for part in (0, 1))
+        return pa.table({"text": rows["text"], "log_odds": log_odds, "gates": gates})
+
+    return read, "text string, log_odds array<long>, gates array<long>"
 
 
 def code_lengths(texts, training):
@@ -67,6 +101,17 @@ def test_word_counts_match_brute_force(spark, either_plan):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+@pytest.mark.parametrize("shard_bytes", [CONTEXT_SHARD_BYTES.default, 200])
+def test_every_context_has_counts_of_its_own(spark, shard_bytes):
+    training = [prose(n % 25) for n in range(30)] + ["", "a\0b a\0\0c ab é"]
+    texts = [prose(n, language=language) for n in range(20, 55) for language in ("aa", "bb")] + training[-2:]
+    with settings(spark, {CONTEXT_SHARD_BYTES.key: shard_bytes}):
+        counts = train_corpus_model(documents(spark, enumerate(training))).counts
+        found = counts.read(documents(spark, enumerate(texts)).select("text"), *inputs_reader()).collect()
+    assert counts.n_shards * shard_bytes >= sum(map(len, training))
+    assert sorted(map(tuple, found)) == sorted(plain_inputs(texts, training, counts.contexts.value))
+
+
 def test_familiar_text_takes_fewer_bits(spark):
     texts = [PHRASE, " ".join(reversed(PHRASE.split())), prose(1000), prose(1000, language="bb")]
     found = train_corpus_model(documents(spark, TRAINING)).score(documents(spark, enumerate(texts)))
