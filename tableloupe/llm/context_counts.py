@@ -84,9 +84,7 @@ class ContextCounts:
         def answer(counted: pa.Table) -> pa.Table:
             return _answers(contexts.value, counted)
 
-        answers = self.parcels.groupBy("shard").applyInArrow(answer, _ANSWERS)
-        answers = answers.join(self.blocks.select(F.col("block").alias("block")), "block", "left_semi")
-        return self._read(self.blocks, answers, reader, schema)
+        return self._read(self.blocks, self.parcels.groupBy("shard").applyInArrow(answer, _ANSWERS), reader, schema)
 
     def _read(self, blocks: DataFrame, answers: DataFrame, reader: Reader, schema: T.StructType | str) -> DataFrame:
         contexts, n_shards = self.contexts, self.n_shards

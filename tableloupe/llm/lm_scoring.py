@@ -5,7 +5,7 @@ Word counts and context counts cover every training text, and both stay tables o
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,6 @@ _SMOOTHING = 0.5
 _SLICE_BYTES = 4 << 20
 _TOKEN_OVERHEAD_BYTES = 48
 _TREE_SHAPING_TOKENS = 1 << 16
-_WARM_UP_DRAWS = 1 << 17
 _SCANNED = "n_bytes long, bits double, n_tokens long, n_frequent long, log_counts double, rare array<binary>"
 
 
@@ -83,11 +82,11 @@ class CorpusModel:
         )
 
 
-def train_corpus_model(docs: DataFrame, text: str = "text", warm_up_bytes: int = 2 << 20) -> CorpusModel:
+def train_corpus_model(docs: DataFrame, text: str = "text") -> CorpusModel:
     """Count the words and contexts of all ``docs``; a null text is empty. Without rows, every byte is equally likely.
 
     Every context has counts of its own. The mixer learns anew on each text that it scores; the
-    weights it starts from are fitted on ``warm_up_bytes`` of the training texts.
+    weights it starts from are fitted on every token of the distinct training texts.
     """
     rows, context = Rows(docs), docs.sparkSession.sparkContext
     texts = rows.frame.select(F.coalesce(rows[text].cast("string"), F.lit("")).alias("text"))
@@ -100,23 +99,23 @@ def train_corpus_model(docs: DataFrame, text: str = "text", warm_up_bytes: int =
     contexts = Contexts.build(commonest["token"].combine_chunks(), commonest["n"].to_numpy())
     with small_batches(docs.sparkSession, _SLICE_BYTES):
         counts = ContextCounts.of(texts, n_bytes, contexts)
-        mixer = _warmed_up(counts, warm_up_bytes) if n_tokens else Mixer.even()
+        mixer = _warmed_up(counts) if n_tokens else Mixer.even()
     index = WordIndex().extended(frequent["token"].combine_chunks().cast(pa.large_binary()))
     shared = context.broadcast((frequent["n"].to_numpy(), *index))
     return CorpusModel(vocabulary, n_tokens, n_distinct, shared, counts, mixer)
 
 
-def _warmed_up(counts: ContextCounts, max_bytes: int) -> Mixer:
-    """A mixer fitted on ``max_bytes`` of the first training block, against counts that leave that block out."""
+def _warmed_up(counts: ContextCounts) -> Mixer:
+    """The mean, by tokens, of a mixer per training block, each fitted against counts that leave its block out."""
 
     def fit(rows: pa.RecordBatch, tokens: Tokens, predictions: Predictions) -> pa.Table:
-        n_read = predictions.offsets[max(np.searchsorted(np.cumsum(tokens.n_bytes), max_bytes), 1)]
-        order = np.random.default_rng(0).integers(n_read, size=min(2 * n_read, _WARM_UP_DRAWS))
-        return pa.table({"weights": [Mixer.even().after_reading(predictions, order).weights.ravel()]})
+        order = np.random.default_rng(0).permutation(predictions.offsets[-1])
+        weights = Mixer.even().after_reading(predictions, order).weights.ravel()
+        return pa.table({"place": np.arange(len(weights)), "weight": weights, "n": np.full(len(weights), len(order))})
 
-    first = replace(counts, blocks=counts.blocks.orderBy("block").limit(1))
-    weights = first.read_held_out(fit, "weights array<float>").collect()[0].weights
-    return Mixer(np.array(weights, np.float32).reshape(Mixer.even().weights.shape))
+    fitted = counts.read_held_out(fit, "place long, weight float, n long")
+    means = fitted.groupBy("place").agg(F.sum(F.col("weight").cast("double") * F.col("n")) / F.sum("n")).collect()
+    return Mixer(np.array([mean for _, mean in sorted(means)], np.float32).reshape(Mixer.even().weights.shape))
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

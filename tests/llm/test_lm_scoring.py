@@ -5,6 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tableloupe.limits import CONTEXT_SHARD_BYTES
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Runs, Tokens, slot_states
@@ -21,9 +22,9 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def predicted(texts, training):
+def predicted(texts, training, contexts=None):
     seen, asked = Runs(Tokens.of(pa.array(training))), Runs(Tokens.of(pa.array(texts)))
-    contexts, n_seen = Contexts.build(seen.spelled[:0], np.zeros(0)), len(seen.spelled)
+    contexts, n_seen = contexts or Contexts.build(seen.spelled[:0], np.zeros(0)), len(seen.spelled)
     lengths, cells, n_cells = contexts.cells(pa.concat_arrays([seen.spelled, asked.spelled]))
     amounts = np.repeat(seen.counts(np.ones(len(training))), lengths[:n_seen])
     states = slot_states(np.bincount(cells[: len(amounts)], amounts, n_cells).reshape(-1, 2))[cells >> 1]
@@ -112,6 +113,20 @@ def test_every_context_has_counts_of_its_own(spark, shard_bytes):
     assert sorted(map(tuple, found)) == sorted(plain_inputs(texts, training, counts.contexts.value))
 
 
+def test_starting_weights_are_fitted_on_every_training_text(spark):
+    docs = documents(spark, TRAINING[:200])
+    model, fitted, sizes = train_corpus_model(docs), [], []
+    folds = sorted(docs.select("text", F.pmod(F.xxhash64("text"), F.lit(5))).collect())
+    for fold in range(5):
+        own, others = ([text for text, number in folds if (number == fold) == side] for side in (True, False))
+        predictions, offsets = predicted(own, others, model.counts.contexts.value)
+        order = np.random.default_rng(0).permutation(offsets[-1])
+        fitted.append(Mixer.even().after_reading(predictions, order).weights)
+        sizes.append(len(order))
+    assert sum(sizes) == model.n_tokens
+    assert model.mixer.weights == pytest.approx(np.average(fitted, 0, sizes), abs=1e-6)
+
+
 def test_familiar_text_takes_fewer_bits(spark):
     texts = [PHRASE, " ".join(reversed(PHRASE.split())), prose(1000), prose(1000, language="bb")]
     found = train_corpus_model(documents(spark, TRAINING)).score(documents(spark, enumerate(texts)))
