@@ -288,23 +288,26 @@ class Mixer:
         weights, history = self.weights.copy(), []
         for step in np.array_split(places, len(places) // (4 * _TOKENS_PER_STEP) + 1):
             *seen, firsts = predictions.at(step)
-            _read(weights, np.zeros(_MAP_CELLS, np.float32), *seen, firsts[[0, -1]], learn_every=1)
+            _read(weights, np.zeros(_MAP_CELLS, np.float32), *seen, firsts[[0, -1]])
             history.append(weights.copy())
         return Mixer(np.mean(history[len(history) // 2 :], 0))
 
     def bits(self, predictions: Predictions, offsets: np.ndarray) -> np.ndarray:
         """The code length of each text. Each starts from its own copy of this mixer, so none depends on another.
 
-        Texts of similar length are read side by side: a step of tokens of each is predicted, then learned from.
+        Texts of similar length are read side by side: a step of tokens of each is predicted, then learned from. Steps
+        start at one token and are never longer than what has been read, so that short texts are learned from too.
         """
         sizes, nats = np.diff(offsets), np.zeros(len(offsets) - 1)
         for texts in np.array_split(np.argsort(-sizes), -(-len(sizes) // _TEXTS_AT_ONCE)):
             weights, maps = np.tile(self.weights, (len(texts), 1)), np.zeros(len(texts) * _MAP_CELLS, np.float32)
-            for done in range(0, sizes[texts[0]], _TOKENS_PER_STEP):
-                texts = texts[sizes[texts] > done]
-                lengths = np.minimum(sizes[texts] - done, _TOKENS_PER_STEP)
+            done, longest = 0, sizes[texts[0]]
+            while done < longest:
+                texts, step = texts[sizes[texts] > done], min(max(done, 1), _TOKENS_PER_STEP)
+                lengths = np.minimum(sizes[texts] - done, step)
                 *seen, firsts = predictions.at(ranges(offsets[texts] + done, lengths))
-                nats[texts] += _read(weights, maps, *seen, firsts[offsets_of(lengths)], learn_every=8)
+                nats[texts] += _read(weights, maps, *seen, firsts[offsets_of(lengths)])
+                done += step
         return nats / np.log(2)
 
 
@@ -315,12 +318,8 @@ def _read(
     gates: np.ndarray,
     cells: np.ndarray,
     offsets: np.ndarray,
-    learn_every: int,
 ) -> np.ndarray:
-    """Each text's loss on its run of decisions, after which its map and its weights take a gradient step.
-
-    The map learns from all decisions. Weights that are already warm need only every ``learn_every``-th.
-    """
+    """Each text's loss on its run of decisions, after which its map and its weights learn from every one."""
     sizes = np.diff(offsets)
     own_gates = np.repeat(np.arange(len(sizes), dtype=np.int32) * _CONFIDENCE_LEVELS**2, sizes)
     entries = own_gates * (_MAP_CELLS // _CONFIDENCE_LEVELS**2)
@@ -345,13 +344,9 @@ def _read(
     changes = _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs)
     np.add.at(maps, entries, changes)
 
-    n_lessons = sizes // learn_every
-    lessons = np.repeat(offsets[:-1] - learn_every * offsets_of(n_lessons)[:-1], n_lessons)
-    lessons += np.arange(0, learn_every * len(lessons), learn_every)
-    taught = own_gates.take(lessons, mode="clip").astype(np.intp)
-    errors = changes.take(lessons, mode="clip") * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE)
+    taught, errors = own_gates.astype(np.intp), changes * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE)
     updates = np.zeros((len(sizes) * _CONFIDENCE_LEVELS**2, weights.shape[1]), np.float32)
-    for update, inputs in zip(updates.view(np.complex64).T, log_odds.take(lessons, 0).view(np.complex64).T):
+    for update, inputs in zip(updates.view(np.complex64).T, log_odds.view(np.complex64).T):
         np.add.at(update, taught, errors * inputs)
     weights[: len(updates)] += updates.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE, out=updates)
     return run_sums(_LOSSES.take(steps, mode="clip"), offsets, np.float32)

@@ -83,7 +83,7 @@ class CorpusModel:
 
 
 def train_corpus_model(docs: DataFrame, text: str = "text") -> CorpusModel:
-    """Count the words and contexts of all ``docs``; a null text is empty. Without rows, every byte is equally likely.
+    """Count the words and contexts of all ``docs``; a null text is empty. Without rows, bytes start equally likely.
 
     Every context has counts of its own. The mixer learns anew on each text that it scores; the
     weights it starts from are fitted on every token of the distinct training texts.

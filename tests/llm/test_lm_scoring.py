@@ -69,19 +69,19 @@ def code_lengths(texts, training):
 
 
 def plain_code_length(predictions, first, end):
-    """One decision at a time and without rounding: predict 32 tokens, then learn from them."""
+    """One decision at a time and without rounding: predict 1, 1, 2, 4 and up to 32 tokens, then learn from them."""
     weights, corrections, bits = np.full((64, 4), 0.3), Counter(), 0.0
-    for start in range(first, end, 32):
-        log_odds, gates, cells, _ = predictions.at(np.arange(start, min(start + 32, end)))
+    starts = [first + done for done in (0, 1, 2, 4, 8, 16, *range(32, end - first, 32)) if first + done < end]
+    for start, stop in pairwise([*starts, end]):
+        log_odds, gates, cells, _ = predictions.at(np.arange(start, stop))
         updates, changes = np.zeros_like(weights), Counter()
-        for number, (inputs, gate, cell) in enumerate(zip(log_odds / 10, gates, cells)):
+        for inputs, gate, cell in zip(log_odds / 10, gates, cells):
             mixed, outcome = weights[gate] @ inputs, cell % 2
             entry = cell // 2 % 2048, mixed > 0
             chance = 1 / (1 + math.exp(-np.clip(mixed + corrections[entry], -12, 12)))
             bits -= math.log2(chance if outcome else 1 - chance)
             changes[entry] += 0.12 * (outcome - chance)
-            if number % 8 == 0 and number + 8 <= len(cells):
-                updates[gate] += 0.004 * (outcome - chance) * inputs
+            updates[gate] += 0.004 * (outcome - chance) * inputs
         weights += updates.clip(-0.1, 0.1)
         corrections.update(changes)
     return bits
@@ -165,8 +165,16 @@ def test_a_text_is_learned_while_it_is_read_and_affects_no_other():
     assert code_lengths(["x", None, strange], training)[2] == pytest.approx(once, rel=1e-6)
 
 
+def test_a_short_text_is_learned_while_it_is_read():
+    one, two, nine, ten = code_lengths(["schung " * n for n in (1, 2, 9, 10)], [prose(n) for n in range(50)])
+    assert ten - nine < 0.8 * (two - one)
+
+
 def test_empty_tables(spark):
     model = train_corpus_model(documents(spark))
-    scored = model.score(documents(spark, [(1, "ab")]))
-    assert_rows(scored, [(1, 2, 0, 0.0, -32 * math.log10(2), 32.0, 8.0)], tolerance=1e-5)
+    scored = model.score(documents(spark, [(1, "ab"), (2, "")]))
+    # The end mark meets two nodes at which "a" has moved the map by 1/16 nat. It agrees with "a" at one of them.
+    bits = 30 + math.log2(1 + math.exp(-1 / 16)) + math.log2(1 + math.exp(1 / 16))
+    expected = [(1, 2, 0, 0.0, -bits * math.log10(2), bits, bits / 4), (2, 1, 0, 0.0, -8 * math.log10(2), 8.0, 8.0)]
+    assert_rows(scored, expected, tolerance=1e-5)
     assert model.score(documents(spark)).count() == 0
