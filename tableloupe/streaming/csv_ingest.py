@@ -10,10 +10,13 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.streaming import StreamingQuery
 
 from tableloupe.functions.columns import quoted
+from tableloupe.plans.checkpoints import checkpoint
 from tableloupe.sources.csv_folder import CsvFolder
 from tableloupe.sources.folders import LISTING, DataFile, Listing, files_in, files_not_in, qualified
 from tableloupe.streaming.job import StreamJob
 
+_FILES_PER_TASK = 2_000
+
 
 class CsvIngest:
     """Appends ``file_path``, ``row_no`` and the declared columns of every record, matched by header name.
@@ -34,7 +37,8 @@ class CsvIngest:
         """Start the stream, or resume it where it stopped. At most ``files_per_batch`` files are stored at a time."""
 
         def store(listed: DataFrame, _: int) -> None:
-            while self._store_next(listed, files_per_batch) == files_per_batch:
+            arrived = checkpoint(files_not_in(self._ledger.read(), listed))
+            while self._store_next(arrived, files_per_batch) == files_per_batch:
                 pass
 
         source = self._job.spark.readStream.format(_WatchedFolder.name()).schema(LISTING)
@@ -79,7 +83,10 @@ class _ListingReader(DataSourceStreamReader):
         return {"names": hashlib.sha256(names.encode()).hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(None)]
+        """One listing per batch, shared out among tasks. An empty folder is one task without files."""
+        files = files_in(self._folder, self._pattern)
+        starts = range(0, len(files) or 1, _FILES_PER_TASK)
+        return [InputPartition(files[start : start + _FILES_PER_TASK]) for start in starts]
 
     def read(self, partition: InputPartition) -> Iterator[DataFile]:
-        return iter(files_in(self._folder, self._pattern))
+        return iter(partition.value)

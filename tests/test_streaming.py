@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableloupe.session import settings
 from tableloupe.stores.parts import Parts
 from tableloupe.streaming import monitors
-from tableloupe.streaming.csv_ingest import CsvIngest
+from tableloupe.streaming.csv_ingest import CsvIngest, _ListingReader
 from tableloupe.streaming.job import StreamJob, read_feed
 from tests.plain_csv import write_folder
 from tests.support import INF, NAN, assert_rows, table
@@ -153,6 +153,15 @@ def test_arriving_files_are_stored_once(job, tmp_path):
     assert_rows(ingest.table(), expected)
 
 
+def test_tasks_share_one_listing_of_a_large_folder(tmp_path):
+    names = [f"{prefix}{number}.csv" for prefix in ("", "_") for number in range(2100)]
+    reader = _ListingReader(f"file:{write_folder(tmp_path, dict.fromkeys(names, ''))}", "*.csv")
+    partitions = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    write_folder(tmp_path, {"next_batch.csv": ""})
+    assert len(partitions) > 1
+    assert [file.name for partition in partitions for file in reader.read(partition)] == sorted(names)
+
+
 def test_a_running_ingest_stores_each_underscored_file_once(spark, tmp_path):
     folder, expected = write_folder(tmp_path / "in", {}), []
     ingest = CsvIngest(StreamJob(spark, tmp_path / "job", every="100 milliseconds"), folder, {"Id": "bigint"})
