@@ -6,6 +6,7 @@ priority is the highest perturbed value among its completions, which makes the A
 """
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
@@ -15,15 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, owners, ranges, scramble, with_cuts
+from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, owners, ranges, scramble
 
 # Probabilities and their logarithms are whole multiples of this, so that sums do not depend on a text's neighbours.
 _UNIT = 2.0**-32
 # Gumbel noise from 53 random bits spans about 41, so a branch this far below its hypothesis can never come first.
 _NOISE_REACH = 48
-# Words are worked through a byte at a time, all at once, so an endless one is cut into words of this many bytes.
-_LONGEST_WORD = 4096
-_INSIDE_CHARACTER = 0b10
+# Words are worked through a byte at a time, all at once. Past this many bytes a plain loop per word is faster.
+_LONG_WORD = 512
 
 
 @dataclass(frozen=True)
@@ -79,10 +79,7 @@ class Lattice:
         cut = np.ones(len(texts.data) + 1, bool)
         cut[1:-1] = ~vocabulary.adjacent.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         cut[texts.offsets] = True
-        self._edges = with_cuts(np.flatnonzero(cut), _LONGEST_WORD)
-        forced = np.flatnonzero(~cut.take(self._edges))
-        for _ in range(3):
-            self._edges[forced] -= texts.data[self._edges[forced]] >> 6 == _INSIDE_CHARACTER
+        self._edges = np.flatnonzero(cut)
         self._row_of_word = owners(np.diff(np.searchsorted(self._edges, texts.offsets)))
         encoded = texts.cut(self._edges).dictionary_encode()
         # A byte that UTF-8 never uses gives each word its end node.
@@ -153,6 +150,10 @@ class Lattice:
         self._sources = sources = owners(self._degrees)
         targets, onward = sources + self._steps, np.zeros(len(words.data))
         nodes, starts = words.offsets[1:] - 2, words.offsets[:-1]
+        long = nodes - starts >= _LONG_WORD
+        for start, last in zip(starts[long].tolist(), nodes[long].tolist()):
+            self._sum_long_word(onward, log_weights, start, last)
+        nodes, starts = nodes[~long], starts[~long]
         while len(nodes):
             degrees = self._degrees.take(nodes)
             arcs, node_of = ranges(self._firsts.take(nodes), degrees), owners(degrees)
@@ -168,6 +169,14 @@ class Lattice:
         self._limits = np.minimum(running[1:] - running.take(self._firsts).take(sources), 2**32 - 1).astype(np.uint32)
         self._limits[self._firsts[1:].compress(self._inner) - 1] = 2**32 - 1
 
+    def _sum_long_word(self, onward: np.ndarray, log_weights: np.ndarray, start: int, last: int) -> None:
+        """Fill in ``onward`` for the nodes of one word, from its ``last`` back to its ``start``."""
+        sums, weights, firsts, steps = map(memoryview, (onward, log_weights, self._firsts, self._steps))
+        for node in range(last, start - 1, -1):
+            through = [weights[arc] + sums[node + steps[arc]] for arc in range(firsts[node], firsts[node + 1])]
+            top = max(through)
+            sums[node] = top + math.log(sum([math.exp(value - top) for value in through]))
+
     def _complete(self, path: np.ndarray, free_from: np.ndarray, seeds: np.ndarray) -> None:
         """Follow the best child from ``free_from`` on, which is a draw by the arcs' chances, in all words at once."""
         places = np.maximum(self._edges[:-1], free_from.take(self._row_of_word))
@@ -175,6 +184,12 @@ class Lattice:
         places = places.take(words)
         nodes = places + self._node_shift.take(words)
         keys = (seeds - self._offsets[:-1].view(np.uint64) * GOLDEN).take(self._row_of_word.take(words))
+        sizes = self._edges[1:].take(words) - places
+        long = np.flatnonzero(sizes > _LONG_WORD)
+        if len(long):
+            for word in long.tolist():
+                self._complete_long_word(path, places[word], nodes[word], sizes[word], keys[word])
+            nodes, places, keys = (np.delete(values, long) for values in (nodes, places, keys))
         while len(nodes):
             draws = scramble(keys + places.view(np.uint64) * GOLDEN).astype(np.uint32)
             arcs = self._firsts.take(nodes)
@@ -188,6 +203,18 @@ class Lattice:
             going = np.flatnonzero(self._inner.take(nodes))
             nodes, places, keys = nodes.take(going), places.take(going), keys.take(going)
 
+    def _complete_long_word(self, path: np.ndarray, place: int, node: int, size: int, key: np.uint64) -> None:
+        """The same draws for the last ``size`` bytes of one word, which start at ``place`` and ``node``."""
+        draws = scramble(key + np.arange(place, place + size).view(np.uint64) * GOLDEN).astype(np.uint32)
+        draws, firsts, limits, steps = map(memoryview, (draws, self._firsts[node:], self._limits, self._steps))
+        taken, done = memoryview(path[place:]), 0
+        while done < len(draws):
+            arc = firsts[done]
+            while draws[done] > limits[arc]:
+                arc += 1
+            taken[done] = arc
+            done += steps[arc]
+
     def _branches(
         self,
         places: np.ndarray,

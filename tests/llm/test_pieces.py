@@ -1,7 +1,9 @@
 import math
 import os
 from collections import Counter, defaultdict
+from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -57,6 +59,22 @@ def test_odd_rows_give_distinct_samples_that_decode_exactly(spark, vocabulary):
     assert len({(row.doc_id, tuple(row.ids)) for row in found}) == len(found) - 3
 
 
+def test_pieces_may_span_any_place_of_a_very_long_word(spark, vocabulary):
+    text, surfaces = b" " + b"a" * 9000, vocabulary.surfaces.to_pylist()
+    weights, totals = dict(zip(surfaces, vocabulary.log_weights)), [0.0]
+    longest = max(map(len, surfaces))
+    for end in range(1, len(text) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if text[start:end] in weights]
+        totals.append(np.logaddexp.reduce([totals[start] + weights[text[start:end]] for start in starts]))
+    found = sample_segmentations(documents(spark, [(key, text[1:].decode()) for key in range(30)]), vocabulary)
+    borders = []
+    for row in found.collect():
+        assert row.round_trip
+        assert row.log_probability == pytest.approx(vocabulary.log_weights[row.ids].sum() - totals[-1], abs=1e-6)
+        borders.append(set(accumulate(len(surfaces[piece]) for piece in row.ids)))
+    assert set.intersection(*borders) == {len(text)}
+
+
 def test_samples_depend_only_on_key_and_seed(spark, vocabulary):
     docs = documents(spark, [(key, prose(key % 5)) for key in range(40)])
     first = sample_segmentations(docs, vocabulary).collect()
