@@ -1,31 +1,63 @@
 """The counts of all contexts of a corpus, as a table in shards whose number grows with the corpus.
 
-Texts travel in blocks. A block sends each shard one parcel with the runs that belong there, and gets one back with
+Texts travel in blocks. A few blocks send each shard one parcel with their runs that belong there, and each gets back
 what the counts say about their decisions. Every context has counts of its own, and no task holds more than a shard.
+
+All answers together are larger than the texts. So a shard writes down its answer to each distinct run once, on a sheet,
+and the blocks are served from the sheets in waves, each of which frees its disk space for the next.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableloupe.limits import CONTEXT_SHARD_BYTES
 from tableloupe.llm.arrays import Texts, offsets_of, ranges
 from tableloupe.llm.batches import slices, small_batches
-from tableloupe.llm.context_mixing import Contexts, Predictions, Runs, Tokens, families, slot_states
-from tableloupe.plans.checkpoints import checkpoint, measured_checkpoint
+from tableloupe.llm.context_mixing import Contexts, Predictions, Runs, Tokens, families, openings, slot_states
+from tableloupe.plans.checkpoints import columnar_copy, packed_copy, short_lived_shuffles, temporary_copies
 
 _BLOCK_BYTES = 4 << 20
+# With thousands of shards, what a single block has for one of them is too little to compress.
+_BLOCKS_PER_PARCEL = 8
 _N_FOLDS = 5
+# Text that would fill more shards than this is read in a wave per fold.
+_SHARDS_AT_ONCE = 16
 _RUNS_AT_ONCE = 4096
-_PARCELS = "block long, shard long, sizes binary, runs binary, counts binary"
+_FAMILY_BITS, _OPENING_BITS = 16, 24
+# Runs laid end to end, the ``n_runs`` of one block after those of another, and their counts if they are to be learned.
+_RUNS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "n_runs": pa.list_(pa.int64()),
+        "sizes": pa.binary(),
+        "runs": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
+_PARCELS = _RUNS.append(pa.field("blocks", pa.list_(pa.int64())))
 _ANSWERS = "block long, shard long, lengths binary, states binary"
+# The answers to some distinct runs and, for each of the blocks that asked, the places of its runs among them.
+_SHEETS = pa.schema(
+    {
+        "shard": pa.int64(),
+        "lengths": pa.binary(),
+        "states": pa.binary(),
+        "blocks": pa.list_(pa.int64()),
+        "places": pa.list_(pa.binary()),
+    }
+)
 
 # Turns the rows of a block, their tokens and the predictions for these into result rows.
 Reader = Callable[[pa.RecordBatch, Tokens, Predictions], pa.Table]
@@ -33,31 +65,44 @@ Reader = Callable[[pa.RecordBatch, Tokens, Predictions], pa.Table]
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """The training texts in ``blocks``, and the ``parcels`` that tell how often each run occurs in each block."""
+    """``totals`` has a row per shard, with its distinct runs and how often each occurs in the training texts."""
 
     contexts: Broadcast
-    blocks: DataFrame
-    parcels: DataFrame
+    totals: DataFrame
     n_shards: int
 
     @classmethod
-    def of(cls, texts: DataFrame, n_bytes: int, contexts: Contexts) -> "ContextCounts":
-        """Count a column ``text`` of ``n_bytes``. A hash of the text picks its block, so order does not matter."""
+    def count_and_read(
+        cls, texts: DataFrame, n_bytes: int, contexts: Contexts, reader: Reader, schema: T.StructType | str
+    ) -> tuple["ContextCounts", DataFrame]:
+        """Count a column ``text`` of ``n_bytes``, and apply ``reader`` to the blocks of its distinct texts.
+
+        Each fifth of the blocks is predicted from the counts of the others. A hash of the text picks its block, so
+        order does not matter.
+        """
         spark, n_blocks = texts.sparkSession, _N_FOLDS * (n_bytes // (_N_FOLDS * _BLOCK_BYTES) + 1)
         n_shards = max(n_bytes // CONTEXT_SHARD_BYTES.of(spark) + 1, 4 * spark.sparkContext.defaultParallelism)
+        shared, both = spark.sparkContext.broadcast(contexts), pa.unify_schemas([_RUNS, _SHEETS])
 
         def pack(rows: pa.Table) -> pa.Table:
             (batch,) = rows.select(["text", "copies"]).sort_by("text").combine_chunks().to_batches()
             return pa.table({"block": rows["block"][:1], "rows": [_packed_rows(batch)]})
 
+        def merge(counted: pa.Table) -> pa.Table:
+            shard = _Shard(counted)
+            return pa.Table.from_pylist([shard.totals(), *shard.sheets(shared.value)], both)
+
         distinct = texts.groupBy("text").agg(F.count("*").alias("copies"))
         dealt = distinct.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks))).repartition(n_blocks, "block")
-        blocks = checkpoint(dealt.groupBy("block").applyInArrow(pack, "block long, rows binary"))
-        parcels = checkpoint(_parcels(blocks, n_shards, counted=True))
-        return cls(spark.sparkContext.broadcast(contexts), blocks, parcels, n_shards)
+        with small_batches(spark, _BLOCK_BYTES), short_lived_shuffles(spark), temporary_copies(spark) as copy:
+            blocks = copy(dealt.groupBy("block").applyInArrow(pack, "block long, rows binary"))
+            parcels = _parcels(blocks, n_shards, counted=True)
+            merged = copy(parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(both)))
+            counts = cls(shared, packed_copy(merged.select(_RUNS.names).dropna()), n_shards)
+            return counts, counts._read(blocks, n_bytes, merged.select(_SHEETS.names).dropna(), reader, schema)
 
     def read(self, docs: DataFrame, reader: Reader, schema: T.StructType | str) -> DataFrame:
-        """Apply ``reader`` to blocks of ``docs``, whose ``text`` is predicted from all counts."""
+        """Apply ``reader`` to blocks of ``docs``, whose ``text`` is predicted from all counts, and store the result."""
         spark, contexts = docs.sparkSession, self.contexts
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,33 +110,29 @@ class ContextCounts:
                 yield pa.record_batch({"rows": [_packed_rows(batch)], "size": [batch["text"].nbytes]})
 
         def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
-            return _answers(contexts.value, counted, asked)
+            return pa.Table.from_pylist(_Shard(counted, asked).sheets(contexts.value) if len(asked) else [], _SHEETS)
 
         packed = docs.mapInArrow(pack, "rows binary, size long").withColumn("block", F.monotonically_increasing_id())
-        with small_batches(spark, _BLOCK_BYTES):
-            blocks, measured = measured_checkpoint(packed, n_bytes=F.zeroifnull(F.sum("size")))
-        # Far more text than the shards were sized for is shared among several copies of each.
-        n_lanes = max(measured["n_bytes"] // (self.n_shards * CONTEXT_SHARD_BYTES.of(spark)), 1)
-        counted = self.parcels.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        asked = _parcels(blocks, self.n_shards).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
-        shards = counted.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
-        return self._read(blocks, shards.applyInArrow(answer, _ANSWERS), reader, schema)
-
-    def read_held_out(self, reader: Reader, schema: T.StructType | str) -> DataFrame:
-        """Apply ``reader`` to the training blocks. Each fifth of them is predicted from the counts of the others."""
-        contexts = self.contexts
-
-        def answer(counted: pa.Table) -> pa.Table:
-            return _answers(contexts.value, counted)
-
-        return self._read(self.blocks, self.parcels.groupBy("shard").applyInArrow(answer, _ANSWERS), reader, schema)
-
-    def _read(self, blocks: DataFrame, answers: DataFrame, reader: Reader, schema: T.StructType | str) -> DataFrame:
+        with small_batches(spark, _BLOCK_BYTES), short_lived_shuffles(spark), temporary_copies(spark) as copy:
+            blocks = copy(packed)
+            (n_bytes,) = blocks.agg(F.zeroifnull(F.sum("size"))).first()
+            # Far more text than the shards were sized for is shared among several copies of each.
+            n_lanes = max(n_bytes // (self.n_shards * CONTEXT_SHARD_BYTES.of(spark)), 1)
+            counted = self.totals.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+            asked = _parcels(blocks, self.n_shards).withColumn("lane", F.pmod(F.hash("blocks"), F.lit(n_lanes)))
+            shards = counted.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
+            sheets = copy(shards.applyInArrow(answer, from_arrow_schema(_SHEETS)))
+            return self._read(blocks, n_bytes, sheets, reader, schema)
+
+    def _read(
+        self, blocks: DataFrame, n_bytes: int, sheets: DataFrame, reader: Reader, schema: T.StructType | str
+    ) -> DataFrame:
         contexts, n_shards = self.contexts, self.n_shards
+        n_waves = _N_FOLDS if n_bytes > _SHARDS_AT_ONCE * CONTEXT_SHARD_BYTES.of(blocks.sparkSession) else 1
 
         def predict(pieces: Tokens, answered: pa.Table) -> Predictions:
             runs = Runs(pieces)
-            places = _inverse(_dealt(families(runs.spelled), n_shards)[0])
+            places = _inverse(_dealt(runs.spelled, n_shards)[0])
             lengths = _unpacked(answered["lengths"], np.uint16)
             firsts, states = offsets_of(lengths).take(places), _unpacked(answered["states"], np.int16)
             return Predictions(contexts.value, runs, states, firsts, lengths.take(places))
@@ -103,72 +144,119 @@ class ContextCounts:
             pa.default_memory_pool().release_unused()
             return reader(rows, tokens, predictions)
 
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema)
+        def read_wave(wave: int) -> DataFrame:
+            own, answers = blocks.where(F.col("block") % n_waves == wave), _answers(sheets, wave, n_waves)
+            return columnar_copy(own.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema))
+
+        return reduce(DataFrame.union, map(read_wave, range(n_waves)))
 
 
 def _parcels(blocks: DataFrame, n_shards: int, counted: bool = False) -> DataFrame:
-    """The runs of each block by shard; if ``counted``, with how often they occur."""
+    """The runs of the blocks by shard; if ``counted``, with how often they occur in each block."""
 
-    def split(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        runs, parcels = Runs(Tokens.of(rows["text"]).in_pieces()), []
-        order, edges = _dealt(families(runs.spelled), n_shards)
+    def split(block: int, rows: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        runs = Runs(Tokens.of(rows["text"]).in_pieces())
+        order, edges = _dealt(runs.spelled, n_shards)
         spelled = Texts.of(runs.spelled.take(order))
+        sizes = np.diff(spelled.offsets).astype(np.uint8)
         counts = runs.counts(rows["copies"].to_numpy()).take(order) if counted else np.zeros(0, np.int64)
         for shard in np.flatnonzero(np.diff(edges)).tolist():
             start, end = edges[shard : shard + 2]
-            offsets = spelled.offsets[start : end + 1]
-            cells = np.diff(offsets).astype(np.uint8), spelled.data[offsets[0] : offsets[-1]], counts[start:end]
-            parcels.append((block, shard, *map(_packed, cells)))
-        return pa.record_batch(list(map(list, zip(*parcels))), names=["block", "shard", "sizes", "runs", "counts"])
+            data = spelled.data[spelled.offsets[start] : spelled.offsets[end]]
+            yield shard, (block, sizes[start:end], data, counts[start:end])
+
+    def parcel(shard: int, parts: list[tuple]) -> dict:
+        senders, sizes, data, counts = zip(*parts)
+        cells = [_packed(np.concatenate(own)) for own in (sizes, data)]
+        cells.append(_packed_numbers(np.concatenate(counts)) if counted else None)
+        return dict(zip(_PARCELS.names, (shard, list(map(len, sizes)), *cells, senders)))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield split(block, _unpacked_rows(rows))
-                pa.default_memory_pool().release_unused()
-
-    return blocks.mapInArrow(send, _PARCELS)
-
-
-def _answers(contexts: Contexts, counted: pa.Table, asked: pa.Table | None = None) -> pa.Table:
-    """A shard's answer to each parcel ``asked``; by default to the ``counted`` ones, each without its own fold."""
-    held_out = asked is None
-    tables, asked = ([counted], counted) if held_out else ([counted, asked], asked)
-    answers = {"lengths": [], "states": []}
-    if len(asked):
-        distinct, edges, numbers = _distinct_runs(pa.concat_tables(own.select(["sizes", "runs"]) for own in tables))
-        folds, questions = asked["block"].to_numpy() % (_N_FOLDS if held_out else 1), numbers[-len(asked) :]
-        totals, left_out = np.zeros(len(distinct)), np.zeros((folds.max() + 1, len(distinct)))
-        for parcel, own in enumerate(numbers[: len(counted)]):
-            counts = _unpacked([counted["counts"][parcel]], np.int64).astype(np.float64)
-            np.add.at(totals, own, counts)
-            if held_out:
-                np.add.at(left_out[folds[parcel]], own, counts)
-        wanted = np.zeros(left_out.shape, bool)
-        for fold, own in zip(folds, questions):
-            wanted[fold, own] = True
+        pending = (own for batch in batches for own in zip(batch["block"].to_pylist(), batch["rows"]))
+        for together in batched(pending, _BLOCKS_PER_PARCEL):
+            parts = defaultdict(list)
+            for block, rows in together:
+                for shard, part in split(block, _unpacked_rows(rows)):
+                    parts[shard].append(part)
+            parcels = pa.RecordBatch.from_pylist([parcel(shard, parts.pop(shard)) for shard in list(parts)], _PARCELS)
+            yield from slices([parcels], "runs", _BLOCK_BYTES)
+            pa.default_memory_pool().release_unused()
+
+    return blocks.mapInArrow(send, from_arrow_schema(_PARCELS))
 
-        portions = (slice(start, end) for start, end in pairwise(np.unique(edges)))
-        found = (_states(contexts, distinct[at], totals[at], left_out[:, at], wanted[:, at]) for at in portions)
-        lengths, *states = map(np.concatenate, zip(*found))
-        firsts = [offsets_of(lengths * row) for row in wanted]
-        for fold, own in zip(folds, questions):
-            sizes = lengths.take(own)
-            answers["lengths"].append(_packed(sizes.astype(np.uint16)))
-            answers["states"].append(_packed(states[fold].take(ranges(firsts[fold].take(own), sizes))))
+
+def _answers(sheets: DataFrame, wave: int, n_waves: int) -> DataFrame:
+    """What the ``sheets`` say to each block of one wave."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sheet in (row for batch in batches for row in batch.to_struct_array()):
+            lengths, states = _unpacked([sheet["lengths"]], np.uint16), _unpacked([sheet["states"]], np.int16)
+            shard, firsts, answers = sheet["shard"].as_py(), offsets_of(lengths), []
+            for block, cell in zip(sheet["blocks"].as_py(), sheet["places"]):
+                if block % n_waves == wave:
+                    own = _unpacked_places(cell)
+                    sizes = lengths.take(own)
+                    found = states.take(ranges(firsts.take(own), sizes))
+                    answers.append((block, shard, _packed(sizes), _packed(found)))
+            yield pa.record_batch(list(map(list, zip(*answers))), names=["block", "shard", "lengths", "states"])
         pa.default_memory_pool().release_unused()
-    columns = {name: pa.array(cells, pa.binary()) for name, cells in answers.items()}
-    return pa.table({"block": asked["block"], "shard": asked["shard"], **columns})
 
+    return sheets.where(F.exists("blocks", lambda block: block % n_waves == wave)).mapInArrow(send, _ANSWERS)
+
+
+class _Shard:
+    """The distinct runs that a shard has ``counted`` or is ``asked`` for. By default the counted blocks ask."""
+
+    def __init__(self, counted: pa.Table, asked: pa.Table | None = None):
+        held_out = asked is None
+        tables, asked = ([counted], counted) if held_out else ([counted, asked], asked)
+        parcels = pa.concat_tables(own.select(["n_runs", "sizes", "runs"]) for own in tables if len(own))
+        self._runs, self._edges, places = _distinct_runs(parcels)
+        self._shard, self._blocks = asked["shard"][0].as_py(), pc.list_flatten(asked["blocks"]).to_numpy()
+        self._folds = self._blocks % (_N_FOLDS if held_out else 1)
+        n_runs = pc.list_flatten(parcels["n_runs"]).to_numpy()
+        self._questions = np.split(places, np.cumsum(n_runs)[:-1])[-len(self._blocks) :]
+        self._totals, self._left_out = np.zeros(len(self._runs)), np.zeros((self._folds.max() + 1, len(self._runs)))
+        counts = np.concatenate([np.zeros(0), *map(_unpacked_numbers, counted["counts"])])
+        np.add.at(self._totals, places[: len(counts)], counts)
+        if held_out:
+            for fold, own, amounts in zip(self._folds, self._questions, np.split(counts, np.cumsum(n_runs))):
+                np.add.at(self._left_out[fold], own, amounts)
+
+    def totals(self) -> dict:
+        """The runs and counts of all counted blocks as those of one."""
+        runs = Texts.of(self._runs)
+        cells = _packed(np.diff(runs.offsets).astype(np.uint8)), _packed(runs.data), _packed_numbers(self._totals)
+        return dict(zip(_RUNS.names, (self._shard, [len(runs)], *cells)))
+
+    def sheets(self, contexts: Contexts) -> list[dict]:
+        """One sheet for all blocks, or, if the counted ones ask, one per fold that leaves this fold's counts out."""
+        wanted, sheets = np.zeros(self._left_out.shape, bool), []
+        for fold, own in zip(self._folds, self._questions):
+            wanted[fold, own] = True
+        found = (
+            _states(contexts, self._runs[at], self._totals[at], self._left_out[:, at], wanted[:, at])
+            for at in (slice(start, end) for start, end in pairwise(self._edges))
+        )
+        lengths, *states = zip(*found)
+        lengths = np.concatenate(lengths).astype(np.uint16)
+        for fold in np.unique(self._folds):
+            asking, on_sheet = np.flatnonzero(self._folds == fold), offsets_of(wanted[fold])
+            places = [_packed_places(on_sheet.take(self._questions[block])) for block in asking]
+            cells = _packed(lengths[wanted[fold]]), _packed(np.concatenate(states[fold]))
+            sheets.append(dict(zip(_SHEETS.names, (self._shard, *cells, self._blocks[asking].tolist(), places))))
+        pa.default_memory_pool().release_unused()
+        return sheets
 
-def _distinct_runs(parcels: pa.Table) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
-    """The distinct runs, the edges of portions that hold whole families, and the places of each parcel's runs."""
-    sizes = [_unpacked([cell], np.uint8) for cell in parcels["sizes"]]
-    runs = Texts(_unpacked(parcels["runs"], np.uint8), offsets_of(np.concatenate(sizes)))
+
+def _distinct_runs(parcels: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct runs, the edges of portions that hold whole families, and the places of the parcels' runs."""
+    runs = Texts(_unpacked(parcels["runs"], np.uint8), offsets_of(_unpacked(parcels["sizes"], np.uint8)))
     encoded = runs.cut(runs.offsets).dictionary_encode()
-    order, edges = _dealt(families(encoded.dictionary) >> 32, len(encoded.dictionary) // _RUNS_AT_ONCE + 1)
-    numbers = _inverse(order).take(encoded.indices.to_numpy())
-    return encoded.dictionary.take(order), edges, np.split(numbers, np.cumsum([len(own) for own in sizes])[:-1])
+    order, hashes = _alike_together(encoded.dictionary)
+    groups = hashes >> (64 - _FAMILY_BITS)
+    edges = np.unique(np.append(np.searchsorted(groups, groups[::_RUNS_AT_ONCE]), len(groups)))
+    return encoded.dictionary.take(order), edges, _inverse(order).take(encoded.indices.to_numpy())
 
 
 def _states(
@@ -185,10 +273,21 @@ def _states(
     return found
 
 
-def _dealt(hashes: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings the members of each group together, and the edges of the groups in it."""
-    groups = (hashes % n_groups).astype(np.min_scalar_type(n_groups))
-    return np.argsort(groups, kind="stable"), offsets_of(np.bincount(groups, minlength=n_groups))
+def _alike_together(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An order by family and opening, in which runs and their states compress well, and the families in that order."""
+    hashes, rest, place_bits = families(runs), 64 - _FAMILY_BITS, len(runs).bit_length()
+    keys = hashes >> rest << rest | openings(runs) << (rest - _OPENING_BITS)
+    # With its place in the low bits no two keys are equal, so every machine finds the same order.
+    keys = keys >> place_bits << place_bits | np.arange(len(runs), dtype=np.uint64)
+    order = np.sort(keys).view(np.int64) & ((1 << place_bits) - 1)
+    return order, hashes.take(order)
+
+
+def _dealt(runs: pa.Array, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the runs of each shard together, and the edges of the shards in it."""
+    order, hashes = _alike_together(runs)
+    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    return order.take(np.argsort(shards, kind="stable")), offsets_of(np.bincount(shards, minlength=n_shards))
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:
@@ -206,6 +305,28 @@ def _unpacked(cells: Iterable[pa.Scalar], dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(pa.decompress(own[8:], int.from_bytes(own[:8]), "zstd") for own in packed), dtype)
 
 
+def _packed_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers from zero up: how many bytes the largest needs, all lowest bytes, all second lowest, and so on."""
+    width = int(numbers.max()).bit_length() // 8 + 1
+    return _packed(np.append(np.uint8(width), numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T))
+
+
+def _unpacked_numbers(cell: pa.Scalar) -> np.ndarray:
+    data = _unpacked([cell], np.uint8)
+    return sum(row.astype(np.int64) << (8 * place) for place, row in enumerate(data[1:].reshape(data[0], -1)))
+
+
+def _packed_places(places: np.ndarray) -> bytes:
+    """Places that nearly ascend, as the steps between them with the sign in the lowest bit."""
+    steps = np.diff(places.astype(np.int64), prepend=0)
+    return _packed_numbers(steps << 1 ^ steps >> 63)
+
+
+def _unpacked_places(cell: pa.Scalar) -> np.ndarray:
+    steps = _unpacked_numbers(cell)
+    return np.cumsum(steps >> 1 ^ -(steps & 1))
+
+
 def _packed_rows(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

@@ -8,7 +8,7 @@ map refines the sum. Weights and map go on learning while a text is read, separa
 
 import heapq
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,7 @@ _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
 _STATE = np.dtype([("log_odds", np.int8), ("level", np.uint8)])
 _MAP_CELLS = 4096
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _TOKENS_PER_STEP = 1 << 16, 384, 32
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE, _TOKENS_PER_STEP = 1 << 16, 384, 32, 32
 _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 
 # The log odds against an outcome are rounded to fine steps. Per step, these tables hold the loss and its slope.
@@ -145,6 +145,14 @@ def families(runs: pa.Array) -> np.ndarray:
     return scramble(fronts << (64 - 8 * sizes))
 
 
+def openings(runs: pa.Array) -> np.ndarray:
+    """The three bytes after each run's given ones as a number, the first highest. Short runs read into the next."""
+    texts = Texts.of(runs)
+    starts, padded = texts.offsets[:-1], np.append(texts.data, np.zeros(8, np.uint8))
+    windows = np.ndarray(len(padded) - 3, ">u4", padded, strides=(1,))
+    return windows[starts + _HEADER_BYTES + (padded.take(starts) & 7)].astype(np.uint64) >> 8
+
+
 def _endings_before(tokens: Tokens) -> np.ndarray:
     """For each running token, the ending of the one before as a number."""
     words = Texts.of(tokens.distinct)
@@ -286,10 +294,16 @@ class Mixer:
     def after_reading(self, predictions: Predictions, places: np.ndarray) -> "Mixer":
         """This mixer after learning from the tokens at ``places``: its weights averaged over the second half."""
         weights, history = self.weights.copy(), []
-        for step in np.array_split(places, len(places) // (4 * _TOKENS_PER_STEP) + 1):
-            *seen, firsts = predictions.at(step)
-            _read(weights, np.zeros(_MAP_CELLS, np.float32), *seen, firsts[[0, -1]])
-            history.append(weights.copy())
+        n_steps = len(places) // (4 * _TOKENS_PER_STEP) + 1
+        starts = offsets_of(len(places) // n_steps + (np.arange(n_steps) < len(places) % n_steps))
+        for step in range(0, n_steps, _STEPS_AT_ONCE):
+            edges = starts[step : step + _STEPS_AT_ONCE + 1]
+            log_odds, gates, cells, firsts = predictions.at(places[edges[0] : edges[-1]])
+            gates, signs = gates.astype(np.intp), cells << 31
+            for start, end in pairwise(firsts.take(edges - edges[0]).tolist()):
+                seen = log_odds[start:end], gates[start:end]
+                _learn(weights, *seen, _judged(_mixed(weights, *seen), signs[start:end])[1])
+                history.append(weights.copy())
         return Mixer(np.mean(history[len(history) // 2 :], 0))
 
     def bits(self, predictions: Predictions, offsets: np.ndarray) -> np.ndarray:
@@ -324,32 +338,46 @@ def _read(
     own_gates = np.repeat(np.arange(len(sizes), dtype=np.int32) * _CONFIDENCE_LEVELS**2, sizes)
     entries = own_gates * (_MAP_CELLS // _CONFIDENCE_LEVELS**2)
     own_gates += gates
-    terms = weights.take(own_gates, 0, mode="clip")
+    own_gates = own_gates.astype(np.intp)
+    mixed = _mixed(weights, log_odds, own_gates)
+    entries += cells & (_MAP_CELLS - 2)
+    entries += mixed > 0
+    entries = entries.astype(np.intp)
+    mixed += maps.take(entries, mode="clip")
+
+    steps, changes = _judged(mixed, cells << 31)
+    np.add.at(maps, entries, changes)
+    _learn(weights[: len(sizes) * _CONFIDENCE_LEVELS**2], log_odds, own_gates, changes)
+    return run_sums(_LOSSES.take(steps, mode="clip"), offsets, np.float32)
+
+
+def _mixed(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    """Each decision's log odds, summed with the weights of its gate."""
+    terms = weights.take(gates, 0, mode="clip")
     terms *= log_odds
     # Read as complex numbers, the four terms are summed in two passes instead of three.
     halves = np.add(*terms.view(np.complex64).T)
     mixed = halves.real + halves.imag
     mixed *= _LOG_ODDS_UNIT
-    entries += cells & (_MAP_CELLS - 2)
-    entries += mixed > 0
-    entries = entries.astype(np.intp)
-    mixed += maps.take(entries, mode="clip")
+    return mixed
+
 
-    signs = cells << 31
+def _judged(mixed: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds against each outcome in fine steps, and the change that the map takes. Overwrites ``mixed``."""
     against = _flip(mixed, signs)
     against *= _STEPS_PER_NAT
     against += _MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5
     steps = against.astype(np.intp)
     # A table that was pickled for a task has a copy of its dtype, with which ``add.at`` is thirty times slower.
-    changes = _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs)
-    np.add.at(maps, entries, changes)
+    return steps, _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs)
 
-    taught, errors = own_gates.astype(np.intp), changes * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE)
-    updates = np.zeros((len(sizes) * _CONFIDENCE_LEVELS**2, weights.shape[1]), np.float32)
+
+def _learn(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray, changes: np.ndarray) -> None:
+    """Move each gate's weights by one bounded update from all its decisions."""
+    errors, updates = changes * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE), np.zeros(weights.shape, np.float32)
     for update, inputs in zip(updates.view(np.complex64).T, log_odds.view(np.complex64).T):
-        np.add.at(update, taught, errors * inputs)
-    weights[: len(updates)] += updates.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE, out=updates)
-    return run_sums(_LOSSES.take(steps, mode="clip"), offsets, np.float32)
+        np.add.at(update, gates, errors * inputs)
+    weights += updates.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE, out=updates)
 
 
 def _flip(values: np.ndarray, signs: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from tableloupe.llm.batches import ROW_KEY, Rows, slices, small_batches
 from tableloupe.llm.context_counts import ContextCounts
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Tokens
 from tableloupe.llm.word_index import WordIndex
-from tableloupe.plans.checkpoints import columnar_copy
+from tableloupe.plans.checkpoints import columnar_copy, short_lived_shuffles
 
 _SMOOTHING = 0.5
 _SLICE_BYTES = 4 << 20
@@ -60,8 +60,7 @@ class CorpusModel:
 
         keyed = Rows(docs).keyed(doc_id, text).select(*kept, F.col("text").cast("string"))
         schema = T.StructType(keyed.select(kept).schema.fields + added.fields)
-        with small_batches(docs.sparkSession, _SLICE_BYTES):
-            scanned = columnar_copy(self.counts.read(keyed, compute, schema))
+        scanned = self.counts.read(keyed, compute, schema)
 
         # Frequent words were looked up in place, which leaves the join with no hot key.
         rare = scanned.select(*ROW_KEY, "rare").distinct().select(*ROW_KEY, F.explode("rare").alias("token"))
@@ -91,29 +90,27 @@ def train_corpus_model(docs: DataFrame, text: str = "text") -> CorpusModel:
     rows, context = Rows(docs), docs.sparkSession.sparkContext
     texts = rows.frame.select(F.coalesce(rows[text].cast("string"), F.lit("")).alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token binary, n long")
-    with small_batches(docs.sparkSession, _SLICE_BYTES):
+    with small_batches(docs.sparkSession, _SLICE_BYTES), short_lived_shuffles(docs.sparkSession):
         vocabulary = columnar_copy(partial.repartition("token").groupBy("token").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct, n_bytes, frequent = _summary(vocabulary)
 
     commonest = frequent.sort_by([("n", "descending"), ("token", "ascending")])[:_TREE_SHAPING_TOKENS]
     contexts = Contexts.build(commonest["token"].combine_chunks(), commonest["n"].to_numpy())
-    with small_batches(docs.sparkSession, _SLICE_BYTES):
-        counts = ContextCounts.of(texts, n_bytes, contexts)
-        mixer = _warmed_up(counts) if n_tokens else Mixer.even()
+    counts, fitted = ContextCounts.count_and_read(texts, n_bytes, contexts, _fit, "place long, weight float, n long")
+    mixer = _mean_mixer(fitted) if n_tokens else Mixer.even()
     index = WordIndex().extended(frequent["token"].combine_chunks().cast(pa.large_binary()))
     shared = context.broadcast((frequent["n"].to_numpy(), *index))
     return CorpusModel(vocabulary, n_tokens, n_distinct, shared, counts, mixer)
 
 
-def _warmed_up(counts: ContextCounts) -> Mixer:
-    """The mean, by tokens, of a mixer per training block, each fitted against counts that leave its block out."""
+def _fit(rows: pa.RecordBatch, tokens: Tokens, predictions: Predictions) -> pa.Table:
+    order = np.random.default_rng(0).permutation(predictions.offsets[-1])
+    weights = Mixer.even().after_reading(predictions, order).weights.ravel()
+    return pa.table({"place": np.arange(len(weights)), "weight": weights, "n": np.full(len(weights), len(order))})
 
-    def fit(rows: pa.RecordBatch, tokens: Tokens, predictions: Predictions) -> pa.Table:
-        order = np.random.default_rng(0).permutation(predictions.offsets[-1])
-        weights = Mixer.even().after_reading(predictions, order).weights.ravel()
-        return pa.table({"place": np.arange(len(weights)), "weight": weights, "n": np.full(len(weights), len(order))})
 
-    fitted = counts.read_held_out(fit, "place long, weight float, n long")
+def _mean_mixer(fitted: DataFrame) -> Mixer:
+    """The mean, by tokens, of a mixer per training block, each fitted against counts that leave its block out."""
     means = fitted.groupBy("place").agg(F.sum(F.col("weight").cast("double") * F.col("n")) / F.sum("n")).collect()
     return Mixer(np.array([mean for _, mean in sorted(means)], np.float32).reshape(Mixer.even().weights.shape))
 

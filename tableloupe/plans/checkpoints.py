@@ -2,9 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tableloupe.session import settings
+
+# Parquet would look at a row group's size only every hundred rows, and writers and readers hold a whole group.
+_PACKED_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -41,3 +54,31 @@ def columnar_copy(df: DataFrame) -> DataFrame:
     numbered = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
     numbered.write.parquet(path)
     return df.sparkSession.read.schema(numbered.schema).parquet(path).toDF(*df.columns)
+
+
+def packed_copy(df: DataFrame) -> DataFrame:
+    """Write ``df`` once, for a table whose cells are compressed already and hold up to megabytes."""
+    return _written_packed(df, scratch_path(df.sparkSession, "packed"))
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``packed_copy`` that writes into a new folder, which is removed at the end of the ``with`` block."""
+    folder = scratch_path(spark, "temporary")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(made)
+    try:
+        yield lambda df: _written_packed(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.delete(made, True)
+
+
+def _written_packed(df: DataFrame, path: str) -> DataFrame:
+    df.write.options(**_PACKED_ROWS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside the ``with`` block, a query's shuffle files go when it ends, not at some later garbage collection."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

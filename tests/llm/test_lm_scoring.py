@@ -1,6 +1,9 @@
 import math
 from collections import Counter
+from contextlib import suppress
 from itertools import pairwise, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from tableloupe.limits import CONTEXT_SHARD_BYTES
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Runs, Tokens, slot_states
 from tableloupe.llm.lm_scoring import train_corpus_model
+from tableloupe.plans.checkpoints import checkpoint_folder
 from tableloupe.session import settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
@@ -64,6 +68,17 @@ def inputs_reader():
     return read, "text string, log_odds array<long>, gates array<long>"
 
 
+def working_files(spark):
+    """The size of every shuffle file and checkpointed file of a local session."""
+    shuffled = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    files = [file for folder in shuffled for file in Path(folder).rglob("shuffle_*.data")]
+    sizes = {}
+    for file in [*files, *Path(urlparse(checkpoint_folder(spark)).path).rglob("part-*")]:
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes
+
+
 def code_lengths(texts, training):
     return Mixer.even().bits(*predicted(texts, training))
 
@@ -127,6 +142,22 @@ def test_starting_weights_are_fitted_on_every_training_text(spark):
     assert model.mixer.weights == pytest.approx(np.average(fitted, 0, sizes), abs=1e-6)
 
 
+def test_training_and_scoring_leave_less_on_disk_than_the_text(spark):
+    rows = [(n, prose(n, 1500)) for n in range(200)]
+    docs, before = documents(spark, rows), working_files(spark)
+    scored = train_corpus_model(docs).score(docs)
+    assert scored.where("score < 0").count() == len(rows)
+    left = sum(size for file, size in working_files(spark).items() if file not in before)
+    assert 0 < left < sum(len(text) for _, text in rows)
+
+
+def test_reading_in_waves_changes_no_score(spark):
+    docs = documents(spark, TRAINING + ODD_ROWS[6:])
+    expected = train_corpus_model(docs).score(docs).collect()
+    with settings(spark, {CONTEXT_SHARD_BYTES.key: 4096}):
+        assert_rows(train_corpus_model(docs).score(docs), expected, tolerance=1e-6)
+
+
 def test_familiar_text_takes_fewer_bits(spark):
     texts = [PHRASE, " ".join(reversed(PHRASE.split())), prose(1000), prose(1000, language="bb")]
     found = train_corpus_model(documents(spark, TRAINING)).score(documents(spark, enumerate(texts)))

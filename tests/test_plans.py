@@ -1,7 +1,9 @@
 """The shape of plans: what is read, what is shuffled, and how hot keys are spread."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tableloupe import limits
 from tableloupe.operators.distribution import Distribution, holds_quantile
 from tableloupe.operators.missing import missing_counts
-from tableloupe.plans.checkpoints import checkpoint_folder
+from tableloupe.plans.checkpoints import checkpoint_folder, packed_copy, temporary_copies
 from tableloupe.plans.lookup import Lookup
 from tableloupe.reports import associations, distributions, gaps, rows
 from tableloupe.session import settings
@@ -97,3 +99,13 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster)
+
+
+def test_temporary_copies_go_even_after_an_error_and_others_stay(spark):
+    kept = packed_copy(spark.range(3))
+    with pytest.raises(InterruptedError), temporary_copies(spark) as copy:
+        files = [Path(urlparse(name).path) for name in copy(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise InterruptedError
+    assert not any(file.exists() for file in files)
+    assert_rows(kept, [(0,), (1,), (2,)])
