@@ -1,17 +1,16 @@
 """The counts of all contexts of a corpus, as a table in shards whose number grows with the corpus.
 
-Texts travel in blocks. A few blocks send each shard one parcel with their runs that belong there, and each gets back
+Texts travel in blocks, as tokens. A block sends each shard one parcel with its paths that belong there, and gets back
 what the counts say about their decisions. Every context has counts of its own, and no task holds more than a shard.
 
-All answers together are larger than the texts. So a shard writes down its answer to each distinct run once, on a sheet,
-and the blocks are served from the sheets in waves, each of which frees its disk space for the next.
+All answers together are larger than the texts. So a shard writes down its answer to each distinct path once, on a
+sheet, and the blocks are served from the sheets in waves, each of which frees its disk space for the next.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +24,43 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tableloupe.limits import CONTEXT_SHARD_BYTES
 from tableloupe.llm.arrays import Texts, offsets_of, ranges
 from tableloupe.llm.batches import slices, small_batches
-from tableloupe.llm.context_mixing import Contexts, Predictions, Runs, Tokens, families, openings, slot_states
+from tableloupe.llm.context_mixing import Contexts, Predictions, Runs, Tokens, slot_states
+from tableloupe.llm.decision_paths import DEALT_BITS, Paths, Ragged, changes, numbered, path_cells, path_lengths
 from tableloupe.plans.checkpoints import columnar_copy, packed_copy, short_lived_shuffles, temporary_copies
 
 _BLOCK_BYTES = 4 << 20
-# With thousands of shards, what a single block has for one of them is too little to compress.
-_BLOCKS_PER_PARCEL = 8
+# Packing a block or serving a sheet takes about as long as starting a task.
+_BLOCKS_PER_TASK, _SHEETS_PER_TASK = 4, 16
 _N_FOLDS = 5
 # Text that would fill more shards than this is read in a wave per fold.
 _SHARDS_AT_ONCE = 16
-_RUNS_AT_ONCE = 4096
-_FAMILY_BITS, _OPENING_BITS = 16, 24
-# Runs laid end to end, the ``n_runs`` of one block after those of another, and their counts if they are to be learned.
-_RUNS = pa.schema(
+_PATHS_AT_ONCE = 4096
+_SMALL_STATES = slot_states(np.arange(1 << 16, dtype="<u2").view(np.uint8).reshape(-1, 2))
+_LARGE_COUNT = 127
+# A path's mark is twice its count, plus one if it opens the next of the ``families``. Large counts are listed apart.
+_PARCELS = pa.schema(
     {
         "shard": pa.int64(),
-        "n_runs": pa.list_(pa.int64()),
-        "sizes": pa.binary(),
-        "runs": pa.binary(),
-        "counts": pa.binary(),
+        "block": pa.int64(),
+        "families": pa.binary(),
+        "turns": pa.binary(),
+        "marks": pa.binary(),
+        "large_counts": pa.binary(),
     }
 )
-_PARCELS = _RUNS.append(pa.field("blocks", pa.list_(pa.int64())))
-_ANSWERS = "block long, shard long, lengths binary, states binary"
-# The answers to some distinct runs and, for each of the blocks that asked, the places of its runs among them.
+_ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "states": pa.binary()})
+# The answers to some distinct paths, the blocks that asked for ``n_paths`` each, and the places of these fold by fold.
 _SHEETS = pa.schema(
     {
         "shard": pa.int64(),
         "lengths": pa.binary(),
         "states": pa.binary(),
         "blocks": pa.list_(pa.int64()),
+        "n_paths": pa.list_(pa.int64()),
         "places": pa.list_(pa.binary()),
     }
 )
+_BLOCKS = "rows binary, tokens array<binary>"
 
 # Turns the rows of a block, their tokens and the predictions for these into result rows.
 Reader = Callable[[pa.RecordBatch, Tokens, Predictions], pa.Table]
@@ -65,7 +68,7 @@ Reader = Callable[[pa.RecordBatch, Tokens, Predictions], pa.Table]
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """``totals`` has a row per shard, with its distinct runs and how often each occurs in the training texts."""
+    """``totals`` has a row per shard, with its distinct paths and how often each occurs in the training texts."""
 
     contexts: Broadcast
     totals: DataFrame
@@ -78,48 +81,55 @@ class ContextCounts:
         """Count a column ``text`` of ``n_bytes``, and apply ``reader`` to the blocks of its distinct texts.
 
         Each fifth of the blocks is predicted from the counts of the others. A hash of the text picks its block, so
-        order does not matter.
+        order does not matter. The reader's rows hold each text's number of ``copies``.
         """
         spark, n_blocks = texts.sparkSession, _N_FOLDS * (n_bytes // (_N_FOLDS * _BLOCK_BYTES) + 1)
         n_shards = max(n_bytes // CONTEXT_SHARD_BYTES.of(spark) + 1, 4 * spark.sparkContext.defaultParallelism)
-        shared, both = spark.sparkContext.broadcast(contexts), pa.unify_schemas([_RUNS, _SHEETS])
+        shared, both = spark.sparkContext.broadcast(contexts), pa.unify_schemas([_PARCELS, _SHEETS])
 
         def pack(rows: pa.Table) -> pa.Table:
             (batch,) = rows.select(["text", "copies"]).sort_by("text").combine_chunks().to_batches()
-            return pa.table({"block": rows["block"][:1], "rows": [_packed_rows(batch)]})
+            return pa.table({**_packed_block(batch, ["copies"]), "block": rows["block"][:1]})
 
         def merge(counted: pa.Table) -> pa.Table:
             shard = _Shard(counted)
-            return pa.Table.from_pylist([shard.totals(), *shard.sheets(shared.value)], both)
+            return pa.Table.from_pylist([*shard.totals(n_shards).to_pylist(), *shard.sheets()], both)
 
         distinct = texts.groupBy("text").agg(F.count("*").alias("copies"))
-        dealt = distinct.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks))).repartition(n_blocks, "block")
+        dealt = distinct.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
+        dealt = dealt.repartition(_n_tasks(dealt, n_blocks, _BLOCKS_PER_TASK), "block")
         with small_batches(spark, _BLOCK_BYTES), short_lived_shuffles(spark), temporary_copies(spark) as copy:
-            blocks = copy(dealt.groupBy("block").applyInArrow(pack, "block long, rows binary"))
-            parcels = _parcels(blocks, n_shards, counted=True)
+            blocks = copy(dealt.groupBy("block").applyInArrow(pack, f"{_BLOCKS}, block long"))
+            parcels = _sent(blocks, shared, n_shards, counted=True)
             merged = copy(parcels.groupBy("shard").applyInArrow(merge, from_arrow_schema(both)))
-            counts = cls(shared, packed_copy(merged.select(_RUNS.names).dropna()), n_shards)
+            counts = cls(shared, packed_copy(merged.select(_PARCELS.names).dropna()), n_shards)
             return counts, counts._read(blocks, n_bytes, merged.select(_SHEETS.names).dropna(), reader, schema)
 
-    def read(self, docs: DataFrame, reader: Reader, schema: T.StructType | str) -> DataFrame:
-        """Apply ``reader`` to blocks of ``docs``, whose ``text`` is predicted from all counts, and store the result."""
-        spark, contexts = docs.sparkSession, self.contexts
+    def read(
+        self, docs: DataFrame, reader: Reader, schema: T.StructType | str, keep: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Apply ``reader`` to blocks of ``docs``, whose ``text`` is predicted from all counts, and store the result.
+
+        The reader's rows hold the columns in ``keep``, by default all.
+        """
+        spark, kept = docs.sparkSession, list(docs.columns if keep is None else keep)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text", _BLOCK_BYTES):
-                yield pa.record_batch({"rows": [_packed_rows(batch)], "size": [batch["text"].nbytes]})
+                yield pa.record_batch({**_packed_block(batch, kept), "size": [batch["text"].nbytes]})
 
         def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(_Shard(counted, asked).sheets(contexts.value) if len(asked) else [], _SHEETS)
+            return pa.Table.from_pylist(_Shard(counted, asked).sheets() if len(asked) else [], _SHEETS)
 
-        packed = docs.mapInArrow(pack, "rows binary, size long").withColumn("block", F.monotonically_increasing_id())
+        packed = docs.mapInArrow(pack, f"{_BLOCKS}, size long").withColumn("block", F.monotonically_increasing_id())
         with small_batches(spark, _BLOCK_BYTES), short_lived_shuffles(spark), temporary_copies(spark) as copy:
             blocks = copy(packed)
             (n_bytes,) = blocks.agg(F.zeroifnull(F.sum("size"))).first()
             # Far more text than the shards were sized for is shared among several copies of each.
             n_lanes = max(n_bytes // (self.n_shards * CONTEXT_SHARD_BYTES.of(spark)), 1)
             counted = self.totals.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-            asked = _parcels(blocks, self.n_shards).withColumn("lane", F.pmod(F.hash("blocks"), F.lit(n_lanes)))
+            asked = _sent(blocks, self.contexts, self.n_shards)
+            asked = asked.withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
             shards = counted.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
             sheets = copy(shards.applyInArrow(answer, from_arrow_schema(_SHEETS)))
             return self._read(blocks, n_bytes, sheets, reader, schema)
@@ -127,193 +137,190 @@ class ContextCounts:
     def _read(
         self, blocks: DataFrame, n_bytes: int, sheets: DataFrame, reader: Reader, schema: T.StructType | str
     ) -> DataFrame:
-        contexts, n_shards = self.contexts, self.n_shards
-        n_waves = _N_FOLDS if n_bytes > _SHARDS_AT_ONCE * CONTEXT_SHARD_BYTES.of(blocks.sparkSession) else 1
+        contexts, shard_bytes = self.contexts, CONTEXT_SHARD_BYTES.of(blocks.sparkSession)
+        n_waves = _N_FOLDS if n_bytes > _SHARDS_AT_ONCE * shard_bytes else 1
+        n_tasks = _n_tasks(sheets, max(self.n_shards, n_bytes // shard_bytes), _SHEETS_PER_TASK)
 
         def predict(pieces: Tokens, answered: pa.Table) -> Predictions:
             runs = Runs(pieces)
-            places = _inverse(_dealt(runs.spelled, n_shards)[0])
-            lengths = _unpacked(answered["lengths"], np.uint16)
-            firsts, states = offsets_of(lengths).take(places), _unpacked(answered["states"], np.int16)
-            return Predictions(contexts.value, runs, states, firsts, lengths.take(places))
+            paths, firsts = contexts.value.paths(runs)
+            paths, places = paths.dealt()
+            found = Ragged(_joined(answered["states"], np.int16), offsets_of(path_lengths(paths.turns)))
+            states, edges = found.take(places)
+            edges = edges.take(firsts)
+            return Predictions(contexts.value, runs, states, edges[:-1], np.diff(edges))
 
         def read(block: pa.Table, answered: pa.Table) -> pa.Table:
-            rows = _unpacked_rows(block["rows"][0])
-            tokens = Tokens.of(rows["text"])
+            rows, tokens = _unpacked_block(block["rows"][0], block["tokens"][0])
             predictions = predict(tokens.in_pieces(), answered.sort_by("shard"))
             pa.default_memory_pool().release_unused()
             return reader(rows, tokens, predictions)
 
         def read_wave(wave: int) -> DataFrame:
-            own, answers = blocks.where(F.col("block") % n_waves == wave), _answers(sheets, wave, n_waves)
+            own, answers = blocks.where(F.col("block") % n_waves == wave), _answers(sheets, wave, n_waves, n_tasks)
             return columnar_copy(own.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema))
 
         return reduce(DataFrame.union, map(read_wave, range(n_waves)))
 
 
-def _parcels(blocks: DataFrame, n_shards: int, counted: bool = False) -> DataFrame:
-    """The runs of the blocks by shard; if ``counted``, with how often they occur in each block."""
+def _n_tasks(df: DataFrame, n_items: int, per_task: int) -> int:
+    """Enough tasks for at most ``per_task`` items each, and the same number for every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores * -(-n_items // (cores * per_task))
 
-    def split(block: int, rows: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        runs = Runs(Tokens.of(rows["text"]).in_pieces())
-        order, edges = _dealt(runs.spelled, n_shards)
-        spelled = Texts.of(runs.spelled.take(order))
-        sizes = np.diff(spelled.offsets).astype(np.uint8)
-        counts = runs.counts(rows["copies"].to_numpy()).take(order) if counted else np.zeros(0, np.int64)
-        for shard in np.flatnonzero(np.diff(edges)).tolist():
-            start, end = edges[shard : shard + 2]
-            data = spelled.data[spelled.offsets[start] : spelled.offsets[end]]
-            yield shard, (block, sizes[start:end], data, counts[start:end])
 
-    def parcel(shard: int, parts: list[tuple]) -> dict:
-        senders, sizes, data, counts = zip(*parts)
-        cells = [_packed(np.concatenate(own)) for own in (sizes, data)]
-        cells.append(_packed_numbers(np.concatenate(counts)) if counted else None)
-        return dict(zip(_PARCELS.names, (shard, list(map(len, sizes)), *cells, senders)))
+def _sent(blocks: DataFrame, contexts: Broadcast, n_shards: int, counted: bool = False) -> DataFrame:
+    """The paths of the blocks by shard; if ``counted``, with how often they occur in each block."""
+
+    def split(block: pa.StructScalar) -> pa.RecordBatch:
+        rows, tokens = _unpacked_block(block["rows"], block["tokens"])
+        runs = Runs(tokens.in_pieces())
+        paths, firsts = contexts.value.paths(runs)
+        paths, places = paths.dealt()
+        counts = np.zeros(len(paths.turns), np.int64)
+        if counted:
+            np.add.at(counts, places, np.repeat(runs.counts(rows["copies"].to_numpy()), np.diff(firsts)))
+        return _parcels(block["block"].as_py(), paths, counts, n_shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = (own for batch in batches for own in zip(batch["block"].to_pylist(), batch["rows"]))
-        for together in batched(pending, _BLOCKS_PER_PARCEL):
-            parts = defaultdict(list)
-            for block, rows in together:
-                for shard, part in split(block, _unpacked_rows(rows)):
-                    parts[shard].append(part)
-            parcels = pa.RecordBatch.from_pylist([parcel(shard, parts.pop(shard)) for shard in list(parts)], _PARCELS)
-            yield from slices([parcels], "runs", _BLOCK_BYTES)
-            pa.default_memory_pool().release_unused()
+        yield from (split(block) for batch in batches for block in batch.to_struct_array())
+        pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(send, from_arrow_schema(_PARCELS))
 
 
-def _answers(sheets: DataFrame, wave: int, n_waves: int) -> DataFrame:
+def _parcels(block: int, paths: Paths, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """A row for each shard that gets any of some dealt ``paths``."""
+    opens, large = changes(paths.families), np.flatnonzero(counts >= _LARGE_COUNT)
+    firsts = np.append(np.flatnonzero(opens), len(opens))
+    families = paths.families.take(firsts[:-1])
+    shards = (families >> (64 - DEALT_BITS)).view(np.int64) * n_shards >> DEALT_BITS
+    cuts = np.append(np.flatnonzero(changes(shards)), len(shards))
+    edges, marks = firsts.take(cuts), np.minimum(counts, _LARGE_COUNT).astype(np.uint8) * 2 + opens
+    parts = (families, cuts), (paths.turns, edges), (marks, edges), (counts.take(large), np.searchsorted(large, edges))
+    columns = shards.take(cuts[:-1]), np.full(len(cuts) - 1, block), *(Ragged(*part).rows for part in parts)
+    return pa.record_batch(list(columns), names=_PARCELS.names).cast(_PARCELS)
+
+
+def _answers(sheets: DataFrame, wave: int, n_waves: int, n_tasks: int) -> DataFrame:
     """What the ``sheets`` say to each block of one wave."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sheet in (row for batch in batches for row in batch.to_struct_array()):
-            lengths, states = _unpacked([sheet["lengths"]], np.uint16), _unpacked([sheet["states"]], np.int16)
-            shard, firsts, answers = sheet["shard"].as_py(), offsets_of(lengths), []
-            for block, cell in zip(sheet["blocks"].as_py(), sheet["places"]):
-                if block % n_waves == wave:
-                    own = _unpacked_places(cell)
-                    sizes = lengths.take(own)
-                    found = states.take(ranges(firsts.take(own), sizes))
-                    answers.append((block, shard, _packed(sizes), _packed(found)))
-            yield pa.record_batch(list(map(list, zip(*answers))), names=["block", "shard", "lengths", "states"])
+            states = Ragged(_unpacked(sheet["states"], np.int16), offsets_of(_unpacked(sheet["lengths"], np.uint8)))
+            blocks, n_paths = (sheet[name].values.to_numpy() for name in ("blocks", "n_paths"))
+            for fold in np.unique(blocks[blocks % n_waves == wave] % _N_FOLDS).tolist():
+                own, (found, edges) = blocks % _N_FOLDS == fold, states.take(_unpacked_places(sheet["places"][fold]))
+                answers = Ragged(found, edges.take(offsets_of(n_paths[own]))).rows
+                columns = [blocks[own], np.full(len(answers), sheet["shard"].as_py()), answers]
+                yield pa.record_batch(columns, names=_ANSWERS.names).cast(_ANSWERS)
         pa.default_memory_pool().release_unused()
 
-    return sheets.where(F.exists("blocks", lambda block: block % n_waves == wave)).mapInArrow(send, _ANSWERS)
+    asked = sheets.where(F.exists("blocks", lambda block: block % n_waves == wave))
+    return asked.coalesce(n_tasks).mapInArrow(send, from_arrow_schema(_ANSWERS))
 
 
 class _Shard:
-    """The distinct runs that a shard has ``counted`` or is ``asked`` for. By default the counted blocks ask."""
+    """The distinct paths that a shard has ``counted`` or is ``asked`` for. By default the counted blocks ask."""
 
     def __init__(self, counted: pa.Table, asked: pa.Table | None = None):
-        held_out = asked is None
-        tables, asked = ([counted], counted) if held_out else ([counted, asked], asked)
-        parcels = pa.concat_tables(own.select(["n_runs", "sizes", "runs"]) for own in tables if len(own))
-        self._runs, self._edges, places = _distinct_runs(parcels)
-        self._shard, self._blocks = asked["shard"][0].as_py(), pc.list_flatten(asked["blocks"]).to_numpy()
-        self._folds = self._blocks % (_N_FOLDS if held_out else 1)
-        n_runs = pc.list_flatten(parcels["n_runs"]).to_numpy()
-        self._questions = np.split(places, np.cumsum(n_runs)[:-1])[-len(self._blocks) :]
-        self._totals, self._left_out = np.zeros(len(self._runs)), np.zeros((self._folds.max() + 1, len(self._runs)))
-        counts = np.concatenate([np.zeros(0), *map(_unpacked_numbers, counted["counts"])])
-        np.add.at(self._totals, places[: len(counts)], counts)
-        if held_out:
-            for fold, own, amounts in zip(self._folds, self._questions, np.split(counts, np.cumsum(n_runs))):
-                np.add.at(self._left_out[fold], own, amounts)
-
-    def totals(self) -> dict:
-        """The runs and counts of all counted blocks as those of one."""
-        runs = Texts.of(self._runs)
-        cells = _packed(np.diff(runs.offsets).astype(np.uint8)), _packed(runs.data), _packed_numbers(self._totals)
-        return dict(zip(_RUNS.names, (self._shard, [len(runs)], *cells)))
-
-    def sheets(self, contexts: Contexts) -> list[dict]:
+        self._held_out = asked is None
+        tables, asked = ([counted], counted) if self._held_out else ([counted, asked], asked)
+        parcels = pa.concat_tables(own.select(_PARCELS.names[2:]) for own in tables if len(own))
+        marks = _joined(parcels["marks"], np.uint8)
+        numbers, self._families = numbered(_joined(parcels["families"], np.uint64))
+        sizes = np.diff(np.flatnonzero((marks & 1).view(bool)), append=len(marks))
+        keys = np.repeat(numbers.astype(np.uint64) << 32, sizes) | _joined(parcels["turns"], np.uint32)
+        places, self._keys = numbered(keys)
+        counts = (marks >> 1).astype(np.float64)
+        counts[marks >= 2 * _LARGE_COUNT] = _joined(parcels["large_counts"], np.int64)
+        self._totals = np.bincount(places, counts)
+
+        self._shard, self._blocks = asked["shard"][0].as_py(), asked["block"].to_numpy()
+        self._n_paths = pc.binary_length(asked["marks"]).to_numpy()
+        folds = np.repeat((self._blocks % _N_FOLDS).astype(np.uint8), self._n_paths)
+        places, counts = places[-len(folds) :], counts[-len(folds) :]
+        self._questions = [places[folds == fold] for fold in range(_N_FOLDS)]
+        self._left_out = [
+            np.bincount(own, counts[folds == fold], len(self._keys))
+            for fold, own in enumerate(self._questions if self._held_out else [])
+        ]
+
+    def totals(self, n_shards: int) -> pa.RecordBatch:
+        """The paths and counts of all counted blocks as those of one."""
+        paths = Paths(self._families.take(self._keys.view(np.int64) >> 32), self._keys.astype(np.uint32))
+        return _parcels(0, paths, self._totals.astype(np.int64), n_shards)
+
+    def sheets(self) -> list[dict]:
         """One sheet for all blocks, or, if the counted ones ask, one per fold that leaves this fold's counts out."""
-        wanted, sheets = np.zeros(self._left_out.shape, bool), []
-        for fold, own in zip(self._folds, self._questions):
-            wanted[fold, own] = True
+        n_sheets, lengths = _N_FOLDS if self._held_out else 1, path_lengths(self._keys.astype(np.uint32))
+        wanted, sheets = np.zeros((n_sheets, len(self._keys)), bool), []
+        for fold, own in enumerate(self._questions):
+            wanted[fold % n_sheets][own] = True
+        family_starts = np.searchsorted(self._keys, self._keys[::_PATHS_AT_ONCE] >> 32 << 32)
+        edges = np.unique(np.append(family_starts, len(lengths)))
         found = (
-            _states(contexts, self._runs[at], self._totals[at], self._left_out[:, at], wanted[:, at])
-            for at in (slice(start, end) for start, end in pairwise(self._edges))
+            _states(self._keys[at], self._totals[at], [own[at] for own in self._left_out], wanted[:, at])
+            for at in (slice(start, end) for start, end in pairwise(edges))
         )
-        lengths, *states = zip(*found)
-        lengths = np.concatenate(lengths).astype(np.uint16)
-        for fold in np.unique(self._folds):
-            asking, on_sheet = np.flatnonzero(self._folds == fold), offsets_of(wanted[fold])
-            places = [_packed_places(on_sheet.take(self._questions[block])) for block in asking]
-            cells = _packed(lengths[wanted[fold]]), _packed(np.concatenate(states[fold]))
-            sheets.append(dict(zip(_SHEETS.names, (self._shard, *cells, self._blocks[asking].tolist(), places))))
+        for sheet, states in enumerate(zip(*found)):
+            asking, on_sheet, places = self._blocks % n_sheets == sheet, offsets_of(wanted[sheet]), [None] * _N_FOLDS
+            if asking.any():
+                for fold in range(sheet, _N_FOLDS, n_sheets):
+                    places[fold] = _packed_places(on_sheet.take(self._questions[fold]))
+                cells = _packed(lengths.compress(wanted[sheet])), _packed(np.concatenate(states))
+                cells += self._blocks[asking], self._n_paths[asking].astype(np.int64), places
+                sheets.append(dict(zip(_SHEETS.names, (self._shard, *cells))))
         pa.default_memory_pool().release_unused()
         return sheets
 
 
-def _distinct_runs(parcels: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct runs, the edges of portions that hold whole families, and the places of the parcels' runs."""
-    runs = Texts(_unpacked(parcels["runs"], np.uint8), offsets_of(_unpacked(parcels["sizes"], np.uint8)))
-    encoded = runs.cut(runs.offsets).dictionary_encode()
-    order, hashes = _alike_together(encoded.dictionary)
-    groups = hashes >> (64 - _FAMILY_BITS)
-    edges = np.unique(np.append(np.searchsorted(groups, groups[::_RUNS_AT_ONCE]), len(groups)))
-    return encoded.dictionary.take(order), edges, _inverse(order).take(encoded.indices.to_numpy())
-
-
-def _states(
-    contexts: Contexts, runs: pa.Array, totals: np.ndarray, left_out: np.ndarray, wanted: np.ndarray
-) -> list[np.ndarray]:
-    """The runs' numbers of decisions, then per fold the states of the decisions of the runs that it wants."""
-    lengths, cells, n_cells = contexts.cells(runs)
-    table, firsts, found = np.bincount(cells, np.repeat(totals, lengths), n_cells), offsets_of(lengths), [lengths]
+def _states(keys: np.ndarray, totals: np.ndarray, left_out: list[np.ndarray], wanted: np.ndarray) -> list[np.ndarray]:
+    """Per sheet, the states of the decisions of the paths that it wants among those of some whole families."""
+    lengths, cells, n_cells = path_cells(keys)
+    table, firsts, found = np.bincount(cells, np.repeat(totals, lengths), n_cells), offsets_of(lengths), []
+    if not left_out:
+        asked = cells if wanted.all() else cells[np.repeat(wanted[0], lengths)]
+        return [_slot_states(table).take(asked >> 1, mode="clip")]
     for counts, own in zip(left_out, map(np.flatnonzero, wanted)):
-        asked, rest = cells.take(ranges(firsts.take(own), lengths.take(own))), table
-        if counts.any():
-            rest = table - np.bincount(asked, np.repeat(counts.take(own), lengths.take(own)), n_cells)
-        found.append(slot_states(rest.reshape(-1, 2).take(asked >> 1, 0)))
+        asked = cells.take(ranges(firsts.take(own), lengths.take(own)), mode="clip")
+        rest = table - np.bincount(asked, np.repeat(counts.take(own), lengths.take(own)), n_cells)
+        found.append(_slot_states(rest).take(asked >> 1, mode="clip"))
     return found
 
 
-def _alike_together(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """An order by family and opening, in which runs and their states compress well, and the families in that order."""
-    hashes, rest, place_bits = families(runs), 64 - _FAMILY_BITS, len(runs).bit_length()
-    keys = hashes >> rest << rest | openings(runs) << (rest - _OPENING_BITS)
-    # With its place in the low bits no two keys are equal, so every machine finds the same order.
-    keys = keys >> place_bits << place_bits | np.arange(len(runs), dtype=np.uint64)
-    order = np.sort(keys).view(np.int64) & ((1 << place_bits) - 1)
-    return order, hashes.take(order)
-
-
-def _dealt(runs: pa.Array, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings the runs of each shard together, and the edges of the shards in it."""
-    order, hashes = _alike_together(runs)
-    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
-    return order.take(np.argsort(shards, kind="stable")), offsets_of(np.bincount(shards, minlength=n_shards))
+def _slot_states(table: np.ndarray) -> np.ndarray:
+    """The state of each two cells. Nearly all have small counts, whose states are looked up."""
+    small, large = table.astype(np.int64).astype(np.uint8), np.flatnonzero(table > 255) >> 1
+    states = _SMALL_STATES.take(small.view("<u2"), mode="clip")
+    states[large] = slot_states(table.reshape(-1, 2).take(large, 0))
+    return states
 
 
-def _inverse(order: np.ndarray) -> np.ndarray:
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order), dtype=np.int32)
-    return places
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    parts = [Texts.of(chunk).data for chunk in column.chunks]
+    return (parts[0] if len(parts) == 1 else np.concatenate(parts)).view(dtype)
 
 
 def _packed(values: np.ndarray) -> bytes:
     return values.nbytes.to_bytes(8) + pa.compress(values, "zstd", asbytes=True)
 
 
-def _unpacked(cells: Iterable[pa.Scalar], dtype: type) -> np.ndarray:
-    packed = (cell.as_py() for cell in cells)
-    return np.frombuffer(b"".join(pa.decompress(own[8:], int.from_bytes(own[:8]), "zstd") for own in packed), dtype)
+def _unpacked(cell: pa.Scalar, dtype: type) -> np.ndarray:
+    packed = cell.as_buffer()
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8].to_pybytes()), "zstd"), dtype)
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
-    """Whole numbers from zero up: how many bytes the largest needs, all lowest bytes, all second lowest, and so on."""
-    width = int(numbers.max()).bit_length() // 8 + 1
-    return _packed(np.append(np.uint8(width), numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T))
+    """Numbers of up to 32 bits: how many bytes the largest needs, all lowest bytes, all second lowest, and so on."""
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    return _packed(np.append(np.uint8(width), numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].T))
 
 
 def _unpacked_numbers(cell: pa.Scalar) -> np.ndarray:
-    data = _unpacked([cell], np.uint8)
-    return sum(row.astype(np.int64) << (8 * place) for place, row in enumerate(data[1:].reshape(data[0], -1)))
+    data = _unpacked(cell, np.uint8)
+    rows = data[1:].reshape(data[0], -1)
+    return sum(row.astype(np.uint32) << (8 * place) for place, row in enumerate(rows)).astype(np.int64)
 
 
 def _packed_places(places: np.ndarray) -> bytes:
@@ -327,12 +334,18 @@ def _unpacked_places(cell: pa.Scalar) -> np.ndarray:
     return np.cumsum(steps >> 1 ^ -(steps & 1))
 
 
-def _packed_rows(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
+def _packed_block(batch: pa.RecordBatch, keep: list[str]) -> dict[str, list]:
+    """One row that holds the columns ``keep`` and the tokens of the column ``text``."""
+    rows, tokens, sink = batch.select(keep), Tokens.of(batch["text"]), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    words = Texts.of(tokens.distinct)
+    numbers = np.diff(words.offsets), tokens.numbers, tokens.offsets, tokens.n_bytes
+    return {"rows": [sink.getvalue().to_pybytes()], "tokens": [[_packed(words.data), *map(_packed_numbers, numbers)]]}
 
 
-def _unpacked_rows(cell: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(cell.as_py()).read_next_batch()
+def _unpacked_block(rows: pa.Scalar, tokens: pa.ListScalar) -> tuple[pa.RecordBatch, Tokens]:
+    data, sizes, *numbers = tokens
+    words = Texts(_unpacked(data, np.uint8), offsets_of(_unpacked_numbers(sizes)))
+    unpacked = Tokens(words.cut(words.offsets), *map(_unpacked_numbers, numbers))
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch(), unpacked

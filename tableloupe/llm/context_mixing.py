@@ -20,7 +20,6 @@ from tableloupe.llm.arrays import (
     Texts,
     byte_windows,
     offsets_of,
-    owners,
     ranges,
     run_sums,
     scramble,
@@ -28,6 +27,7 @@ from tableloupe.llm.arrays import (
     with_cuts,
 )
 from tableloupe.llm.batches import portions
+from tableloupe.llm.decision_paths import LONGEST_PATH, Paths, Ragged, bit_stream, numbered
 
 _END = b"\n"
 _FOLDED = bytes(ord(" ") if bytes([byte]).isspace() else byte for byte in bytes(range(256)).lower())
@@ -35,10 +35,11 @@ _BYTE_ORDERS, _ENDING_BYTES = (2, 4), 3
 _N_CONTEXTS = 4
 # A word's first bytes are a run of their own, so that the words after one ending spread over many families.
 _HEADER_BYTES, _HEAD_BYTES = 4, 2
+# A word on its own follows an ending that no word has. Its tail soon changes family, so that no shard gets them all.
+_ALONE, _FIRST_PATH_ALONE = 1 << 8 * _ENDING_BYTES, 6
 _N_TREES = 640
 # The contexts inside a word start anew after this many bytes, which bounds the decisions of a step.
 _LONGEST_PIECE = 64
-_HIGH_BYTES = np.array([0, 0xFF000000, 0xFFFF0000, 0xFFFFFF00, 0xFFFFFFFF], np.uint32)
 _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
 _STATE = np.dtype([("log_odds", np.int8), ("level", np.uint8)])
@@ -50,6 +51,7 @@ _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 _STEPS_PER_NAT = 64
 _CHANCES = 1 / (1 + np.exp(np.linspace(_MAX_LOG_ODDS, -_MAX_LOG_ODDS, 2 * _MAX_LOG_ODDS * _STEPS_PER_NAT + 1)))
 _LOSSES, _MAP_STEPS = -np.log1p(-_CHANCES).astype(np.float32), (-_MAP_RATE * _CHANCES).astype(np.float32)
+_WEIGHT_STEPS = np.repeat(_MAP_STEPS[:, None] * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE), _N_CONTEXTS, 1)
 
 
 @dataclass(frozen=True)
@@ -97,60 +99,47 @@ def _pieces(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Runs:
     """What some tokens ask of the four contexts, as runs: bytes that are each predicted from all before them.
 
-    A run is ``spelled`` as a header, the bytes of its word that are given, and those to predict. The header holds the
-    number of given bytes, the kind of context and any ending of the word before. ``uses`` has, per context, a row of
-    runs for each byte of the distinct tokens (the byte orders), each distinct token, or each distinct pair.
+    Between the ``edges`` lie the short and the long ``grams`` (a byte above the two or four before it), the ``heads``
+    (an ending above a word's first two bytes), and the tails: the rest of each distinct token, then of each distinct
+    pair of an ending and a token.
     """
 
     def __init__(self, tokens: Tokens):
-        self.tokens, self.uses, words, parts = tokens, [], Texts.of(tokens.distinct), []
-        self.pair_numbers, pairs = pd.factorize(tokens.numbers.astype(np.int64) << 32 | _endings_before(tokens))
-
-        def numbered(runs: pa.Array, numbers: np.ndarray) -> np.ndarray:
-            parts.append(runs)
-            return numbers.astype(np.int32) + sum(map(len, parts[:-1]))
-
-        windows = _histories(words) | words.data.astype(np.uint64) << 32
-        for context, order in enumerate(_BYTE_ORDERS):
-            numbers, grams = pd.factorize(windows >> (32 - 8 * order))
-            runs = _headed(np.full(len(grams), context << 3 | order), _low_bytes(grams, order + 1))
-            self.uses.append(numbered(runs, numbers)[:, None])
-        alone = np.zeros(len(words), np.int64), tokens.distinct
-        paired = pairs & 0xFFFFFFFF, tokens.distinct.take(pairs >> 32)
-        for context, (endings, bodies) in enumerate([alone, paired], len(_BYTE_ORDERS)):
-            headers = endings << 8 | context << 3
-            heads = _headed(headers, pc.binary_slice(bodies, 0, _HEAD_BYTES)).dictionary_encode()
-            heads = numbered(heads.dictionary, heads.indices.to_numpy())
-            tails = numbered(_headed(headers | _HEAD_BYTES, bodies), np.arange(len(bodies)))
-            self.uses.append(np.column_stack([heads, tails]))
-        self.spelled = pa.concat_arrays(parts)
+        self.tokens, words, ending_bits = tokens, Texts.of(tokens.distinct), 8 * _ENDING_BYTES
+        self.gram_numbers, long = pd.factorize(_grams(words), size_hint=1 << 16)
+        self.shorter, short = pd.factorize(long >> 16)
+        self.grams, pairs = (short, long), tokens.numbers.astype(np.int64) << ending_bits | _endings_before(tokens)
+        self.pair_numbers, pairs = numbered(pairs.view(np.uint64))
+        self.tail_words = np.append(np.arange(len(words)), pairs.view(np.int64) >> ending_bits)
+        endings = np.append(np.full(len(words), _ALONE, np.uint64), pairs & (_ALONE - 1))
+        first, second = (words.data.take(np.minimum(words.offsets[:-1] + age, words.offsets[1:] - 1)) for age in (0, 1))
+        fronts = (second.astype(np.uint16) << 8 | first).take(self.tail_words)
+        self.head_numbers, self.heads = pd.factorize(endings << 16 | fronts, size_hint=1 << 16)
+        self.edges = offsets_of([len(short), len(long), len(self.heads), len(self.tail_words)])
+
+    @property
+    def spelled(self) -> pa.Array:
+        """Each run as a header, the bytes of its word that are given, and those to predict.
+
+        The header holds the number of given bytes, the kind of context and any ending of the word before.
+        """
+        parts = [
+            _headed(np.full(len(grams), context << 3 | order), _low_bytes(grams, order + 1))
+            for context, (order, grams) in enumerate(zip(_BYTE_ORDERS, self.grams))
+        ]
+        endings, bodies = (self.heads >> 16).take(self.head_numbers), self.tokens.distinct.take(self.tail_words)
+        headers = np.where(endings == _ALONE, 2 << 3, endings << 8 | 3 << 3)
+        heads = _headed(headers, pc.binary_slice(bodies, 0, _HEAD_BYTES)).unique()
+        return pa.concat_arrays([*parts, heads, _headed(headers | _HEAD_BYTES, bodies)])
 
     def counts(self, copies: np.ndarray) -> np.ndarray:
         """How often each run occurs if there are so many ``copies`` of each text."""
-        repeats = np.repeat(copies, np.diff(self.tokens.offsets))
+        repeats = np.repeat(copies.astype(np.float64), np.diff(self.tokens.offsets))
         of_words, of_pairs = np.bincount(self.tokens.numbers, repeats), np.bincount(self.pair_numbers, repeats)
         of_bytes = np.repeat(of_words, pc.binary_length(self.tokens.distinct).to_numpy())
-        counts = np.zeros(len(self.spelled))
-        for uses, amounts in zip(self.uses, [of_bytes, of_bytes, of_words, of_pairs]):
-            counts += np.bincount(uses.ravel(), np.repeat(amounts, uses.shape[1]), len(counts))
-        return counts.astype(np.int64)
-
-
-def families(runs: pa.Array) -> np.ndarray:
-    """A hash of each run's header and given bytes. Runs of different families share no context."""
-    texts = Texts.of(runs)
-    padded = np.append(texts.data, np.zeros(8, np.uint8))
-    fronts = np.ndarray(len(texts.data), "<u8", padded, strides=(1,))[texts.offsets[:-1]]
-    sizes = np.minimum(_HEADER_BYTES + (fronts & 7), np.diff(texts.offsets).view(np.uint64))
-    return scramble(fronts << (64 - 8 * sizes))
-
-
-def openings(runs: pa.Array) -> np.ndarray:
-    """The three bytes after each run's given ones as a number, the first highest. Short runs read into the next."""
-    texts = Texts.of(runs)
-    starts, padded = texts.offsets[:-1], np.append(texts.data, np.zeros(8, np.uint8))
-    windows = np.ndarray(len(padded) - 3, ">u4", padded, strides=(1,))
-    return windows[starts + _HEADER_BYTES + (padded.take(starts) & 7)].astype(np.uint64) >> 8
+        of_grams, of_tails = np.bincount(self.gram_numbers, of_bytes), np.append(of_words, of_pairs)
+        counts = np.bincount(self.shorter, of_grams), of_grams, np.bincount(self.head_numbers, of_tails), of_tails
+        return np.concatenate(counts, dtype=np.int64, casting="unsafe")
 
 
 def _endings_before(tokens: Tokens) -> np.ndarray:
@@ -158,7 +147,7 @@ def _endings_before(tokens: Tokens) -> np.ndarray:
     words = Texts.of(tokens.distinct)
     starts, last_letters = words.offsets[:-1], words.offsets[1:] - 2
     letters = (words.data.take(np.maximum(last_letters - back, starts)) for back in range(_ENDING_BYTES))
-    endings = sum(row.astype(np.int64) << (8 * back) for back, row in enumerate(letters))
+    endings = sum(row.astype(np.int32) << (8 * back) for back, row in enumerate(letters))
     # Every text follows an end mark, and so does the first once the last is rolled to the front.
     return np.roll(endings.take(tokens.numbers), 1)
 
@@ -179,29 +168,59 @@ class Contexts:
 
     The decisions follow a Huffman tree for the word's last two bytes, which takes under three per byte instead of
     eight. With ``code`` the sum of ``trees[last_two]`` and the byte, they are the ``lengths[code]`` from
-    ``decisions[firsts[code]]`` on, each twice its tree node plus its outcome.
+    ``decisions[firsts[code]]`` on, each twice its tree node plus its outcome. The highest bits of ``outcomes[code]``
+    are the outcomes alone.
     """
 
     trees: np.ndarray
     decisions: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
+    outcomes: np.ndarray
 
     @classmethod
     def build(cls, tokens: pa.Array, counts: np.ndarray) -> "Contexts":
         """Shape the trees after some common tokens. Rare pairs of bytes share a tree, and every byte gets a code."""
         words = Texts.of(tokens)
-        last_two, weights = (_histories(words) >> 16).astype(np.intp), np.repeat(counts, np.diff(words.offsets))
+        last_two, weights = (_grams(words) >> 16).astype(np.uint16), np.repeat(counts, np.diff(words.offsets))
         totals, trees = np.bincount(last_two, weights, 1 << 16), np.zeros(1 << 16, np.intp)
         common = np.argsort(-totals, kind="stable")[: min(np.count_nonzero(totals), _N_TREES - 1)]
         trees[common] = 256 * np.arange(1, len(common) + 1)
         followers = np.bincount(trees[last_two] + words.data, weights, 256 * (len(common) + 1)).reshape(-1, 256)
         paths = [path for row in followers for path in _huffman_paths(row + (row.sum() + 1) / 65536)]
         lengths = np.array([len(path) for path in paths])
-        return cls(trees, np.fromiter(chain.from_iterable(paths), np.int16), offsets_of(lengths), lengths)
+        decisions, firsts = np.fromiter(chain.from_iterable(paths), np.int16), offsets_of(lengths)
+        bits = (decisions & 1).astype(np.uint64) << (63 - ranges(0, lengths)).view(np.uint64)
+        return cls(trees, decisions, firsts, lengths, np.add.reduceat(bits, firsts[:-1]))
+
+    def paths(self, runs: Runs) -> tuple[Paths, np.ndarray]:
+        """The paths that the decisions of the ``runs`` take, and where those of each run start."""
+        (short, long), codes = runs.grams, self.codes(runs.grams[0])
+        spelled = np.concatenate([codes, codes.take(runs.shorter).take(runs.gram_numbers)])
+        firsts = offsets_of(self.lengths.take(spelled))
+        words = Texts.of(runs.tokens.distinct).offsets + len(short)
+        fronts, middles = firsts.take(words), firsts.take(np.minimum(words[:-1] + _HEAD_BYTES, words[1:]))
+        head_words = np.empty(len(runs.heads), np.intp)
+        head_words[runs.head_numbers] = runs.tail_words
+        of_grams = firsts[: len(short)], firsts[1 : len(short) + 1]
+        kinds = [
+            (*of_grams, np.arange(len(short))),
+            (*of_grams, runs.shorter),
+            (fronts[:-1], middles, head_words),
+            (middles, fronts[1:], runs.tail_words),
+        ]
+        starts = np.concatenate([start.take(own) for start, _, own in kinds])
+        lengths = np.concatenate([(end - start).astype(np.int16).take(own) for start, end, own in kinds])
+        sizes = np.minimum(lengths, LONGEST_PATH)
+        alone = sizes[runs.edges[3] :][: len(middles)]
+        np.minimum(alone, _FIRST_PATH_ALONE, out=alone)
+        given = short & 0xFFFF, long & 0xFFFFFFFF, runs.heads >> 16, runs.heads
+        *families, of_tails = (scramble(own << 2 | kind) for kind, own in enumerate(given))
+        families = np.concatenate([*families, of_tails.take(runs.head_numbers)])
+        return Paths.cut(bit_stream(self.outcomes.take(spelled), firsts), families, starts, lengths, sizes)
 
     def cells(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-        """The runs' numbers of decisions, the cell of each, and the number of cells: two per context and node."""
+        """What ``path_cells`` gives for sorted paths, but for spelled runs in any order, at a hash per decision."""
         texts = Texts.of(runs)
         starts = texts.offsets[:-1]
         skipped = _HEADER_BYTES + (texts.data.take(starts) & 7)
@@ -209,30 +228,31 @@ class Contexts:
         places, starts = ranges(starts + skipped, sizes), np.repeat(starts, sizes)
         ages = places - starts - _HEADER_BYTES
         last, second_last = (texts.data.take(places - back) * (ages >= back) for back in (1, 2))
-        lengths, decisions = self._spell(last.astype(np.intp) << 8 | second_last, texts.data.take(places))
+        grams = texts.data.take(places).astype(np.uint64) << 16 | last.astype(np.uint64) << 8 | second_last
+        lengths, decisions = self.spell(grams)
         # The hash alone does not tell how many zero bytes a context ends in.
         keys = np.repeat(span_hashes(texts.data, starts, places).view(np.int64) + (ages << 8), lengths)
         slots, distinct = pd.factorize(keys + (decisions >> 1))
         return np.diff(offsets_of(lengths).take(offsets_of(sizes))), 2 * slots + (decisions & 1), 2 * len(distinct)
 
-    def word_cells(self, words: Texts) -> np.ndarray:
-        """For each decision of the words, twice a hash of the word so far and the node, plus the outcome."""
-        lengths, decisions = self._spell((_histories(words) >> 16).view(np.int64), words.data)
-        starts = np.repeat(words.offsets[:-1], np.diff(words.offsets))
-        hashes = span_hashes(words.data, starts, np.arange(len(starts)))
-        return np.repeat(2 * (hashes * GOLDEN >> 42).astype(np.int32), lengths) + decisions
+    def codes(self, grams: np.ndarray) -> np.ndarray:
+        """The code of the last byte of each short gram."""
+        return self.trees.take(grams.astype(np.uint16)) + (grams >> 16).view(np.int64)
 
-    def _spell(self, last_two: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        codes = self.trees.take(last_two) + data
+    def spell(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many decisions the last byte of each short gram takes, and all of these."""
+        codes = self.codes(grams)
         lengths = self.lengths.take(codes)
         return lengths, self.decisions.take(ranges(self.firsts.take(codes), lengths), mode="clip")
 
 
-def _histories(words: Texts) -> np.ndarray:
-    """The four bytes before each byte as one number, the nearest highest, and zero before the start of its word."""
-    ages = np.arange(len(words.data)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
-    windows = byte_windows(np.append(np.zeros(4, np.uint8), words.data), "<u4")[: len(ages)]
-    return (windows & _HIGH_BYTES.take(ages, mode="clip")).astype(np.uint64)
+def _grams(words: Texts) -> np.ndarray:
+    """Each byte above the four before it as one number, the nearest highest, and zero before the start of its word."""
+    grams = byte_windows(np.append(np.zeros(4, np.uint8), words.data), "<u8")
+    grams &= (1 << 40) - 1
+    for age in range(4):
+        grams[words.offsets[:-1] + age] &= (1 << 40) - (1 << 32 - 8 * age)
+    return grams[: len(words.data)]
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
@@ -248,37 +268,46 @@ class Predictions:
     """What the slots of all four contexts hold for the decisions of some tokens, whose texts start at ``offsets``."""
 
     def __init__(self, contexts: Contexts, runs: Runs, states: np.ndarray, firsts: np.ndarray, lengths: np.ndarray):
-        """The decisions of run ``i`` have the ``lengths[i]`` states from ``firsts[i]`` on.
+        """The decisions of run ``i`` have the ``lengths[i]`` states from ``firsts[i]`` on, up to the next run's.
 
-        A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell.
+        A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell: twice a
+        hash of the word so far and the node, plus the outcome.
         """
-        *of_bytes, of_words, of_pairs = runs.uses
         self.offsets, self._numbers, self._pair_numbers = runs.tokens.offsets, runs.tokens.numbers, runs.pair_numbers
-        self._states, self._pair_firsts, self._pair_lengths = states, firsts.take(of_pairs), lengths.take(of_pairs)
-        self._lengths = lengths.take(of_words).sum(1, dtype=np.int64)
-        self._firsts = offsets_of(self._lengths)
-        spelled, word, byte = np.empty((self._firsts[-1], 8), np.int8), 0, 0
+        self._states = Ragged(states, np.append(firsts, firsts[-1] + lengths[-1]))
+        uses = np.empty((len(runs.tail_words), 2), np.int32)
+        uses[:, 0], uses[:, 1] = runs.head_numbers + runs.edges[2], np.arange(*runs.edges[3:])
+        of_words, self._of_pairs = np.split(uses, [len(runs.tokens.distinct)])
+
+        sizes, decisions = contexts.spell(runs.grams[1] >> 16)
+        of_grams, gram_firsts = decisions.astype(np.int64) << 32, offsets_of(sizes)
+        for context, own in enumerate([runs.shorter, np.arange(*runs.edges[1:3])]):
+            of_grams.view(np.int8)[context::8] = self._states.take(own)[0].view(_STATE)["log_odds"]
+        edges = offsets_of(np.add(*lengths.take(of_words.T)))
+        spelled, word, byte = np.empty(edges[-1], np.int64), 0, 0
         for words in map(Texts.of, portions(runs.tokens.distinct, _BYTES_AT_ONCE)):
-            rows = spelled[self._firsts[word] : self._firsts[word + len(words)]]
-            uses = [*(own[byte : byte + len(words.data)] for own in of_bytes), of_words[word : word + len(words)]]
-            for context, own in enumerate(map(np.ravel, uses)):
-                found = states.take(ranges(firsts.take(own), lengths.take(own))).view(_STATE)
-                rows[:, context] = found["log_odds"]
-            rows[:, 3], rows.view(np.int32)[:, 1] = found["level"], contexts.word_cells(words)
+            rows, grams = spelled[edges[word] : edges[word + len(words)]], runs.gram_numbers[byte:][: len(words.data)]
+            own, starts = sizes.take(grams), np.repeat(words.offsets[:-1], np.diff(words.offsets))
+            hashes = (span_hashes(words.data, starts, np.arange(len(starts))) * GOLDEN >> 42).view(np.int64)
+            # One pass repeats both a byte's hash and, in the low half, how far its gram's decisions lie from its own.
+            both = np.repeat((hashes << 33) + (gram_firsts.take(grams) - offsets_of(own)[:-1]), own)
+            both += np.arange(len(both))
+            places = both & 0xFFFFFFFF
+            both -= places
+            np.add(of_grams.take(places, mode="clip"), both, out=rows)
+            rows.view(np.int16)[1::4] = self._states.take(of_words[word : word + len(words)].ravel())[0]
             word, byte = word + len(words), byte + len(words.data)
-        self._spelled = spelled.view(np.int32)
+        self._spelled = Ragged(spelled, edges)
 
     def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The four log odds, gate and word cell of each decision of the tokens at ``places``, and where each starts."""
-        words, pairs = self._numbers.take(places), self._pair_numbers.take(places)
-        lengths = self._lengths.take(words)
-        inside, cells = self._spelled.take(ranges(self._firsts.take(words), lengths), 0, mode="clip").T.copy()
-        paired = ranges(self._pair_firsts.take(pairs, 0).ravel(), self._pair_lengths.take(pairs, 0).ravel())
-        across = self._states.take(paired, mode="clip").view(_STATE)
-        log_odds = inside.view(np.int8).reshape(-1, 4)
-        gates = log_odds[:, 3].astype(np.uint8) * _CONFIDENCE_LEVELS + across["level"]
-        log_odds[:, 3] = across["log_odds"]
-        return log_odds.astype(np.float32), gates, cells, offsets_of(lengths)
+        spelled, firsts = self._spelled.take(self._numbers.take(places))
+        across, _ = self._states.take(self._of_pairs.take(self._pair_numbers.take(places), 0).ravel())
+        log_odds, cells = spelled.astype(np.int32), spelled.view(np.int32)[1::2].copy()
+        gates = (log_odds >> 24).astype(np.uint8) * _CONFIDENCE_LEVELS + (across >> 8).astype(np.uint8)
+        log_odds &= 0xFFFFFF
+        log_odds |= across.astype(np.int32) << 24
+        return log_odds.view(np.int8).reshape(-1, _N_CONTEXTS), gates, cells, firsts
 
 
 @dataclass(frozen=True)
@@ -293,17 +322,17 @@ class Mixer:
 
     def after_reading(self, predictions: Predictions, places: np.ndarray) -> "Mixer":
         """This mixer after learning from the tokens at ``places``: its weights averaged over the second half."""
-        weights, history = self.weights.copy(), []
+        weights, history = self.weights, []
         n_steps = len(places) // (4 * _TOKENS_PER_STEP) + 1
         starts = offsets_of(len(places) // n_steps + (np.arange(n_steps) < len(places) % n_steps))
         for step in range(0, n_steps, _STEPS_AT_ONCE):
             edges = starts[step : step + _STEPS_AT_ONCE + 1]
             log_odds, gates, cells, firsts = predictions.at(places[edges[0] : edges[-1]])
-            gates, signs = gates.astype(np.intp), cells << 31
+            inputs, gates = _against(log_odds, cells), gates.astype(np.intp)
             for start, end in pairwise(firsts.take(edges - edges[0]).tolist()):
-                seen = log_odds[start:end], gates[start:end]
-                _learn(weights, *seen, _judged(_mixed(weights, *seen), signs[start:end])[1])
-                history.append(weights.copy())
+                seen = inputs[start:end].astype(np.float32), gates[start:end]
+                weights = weights + _update(weights, *seen, _in_steps(_mixed(weights, *seen)))
+                history.append(weights)
         return Mixer(np.mean(history[len(history) // 2 :], 0))
 
     def bits(self, predictions: Predictions, offsets: np.ndarray) -> np.ndarray:
@@ -334,21 +363,28 @@ def _read(
     offsets: np.ndarray,
 ) -> np.ndarray:
     """Each text's loss on its run of decisions, after which its map and its weights learn from every one."""
-    sizes = np.diff(offsets)
+    sizes, signs, inputs = np.diff(offsets), cells << 31, _against(log_odds, cells).astype(np.float32)
+    weights = weights[: len(sizes) * _CONFIDENCE_LEVELS**2]
     own_gates = np.repeat(np.arange(len(sizes), dtype=np.int32) * _CONFIDENCE_LEVELS**2, sizes)
     entries = own_gates * (_MAP_CELLS // _CONFIDENCE_LEVELS**2)
     own_gates += gates
     own_gates = own_gates.astype(np.intp)
-    mixed = _mixed(weights, log_odds, own_gates)
+    mixed = _flip(_mixed(weights, inputs, own_gates), signs)
     entries += cells & (_MAP_CELLS - 2)
     entries += mixed > 0
     entries = entries.astype(np.intp)
     mixed += maps.take(entries, mode="clip")
 
-    steps, changes = _judged(mixed, cells << 31)
-    np.add.at(maps, entries, changes)
-    _learn(weights[: len(sizes) * _CONFIDENCE_LEVELS**2], log_odds, own_gates, changes)
-    return run_sums(_LOSSES.take(steps, mode="clip"), offsets, np.float32)
+    steps = _in_steps(_flip(mixed, signs))
+    # A table that was pickled for a task has a copy of its dtype, with which ``add.at`` is thirty times slower.
+    np.add.at(maps, entries, _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs))
+    weights += _update(weights, inputs, own_gates, steps)
+    return np.add.reduceat(_LOSSES.take(steps, mode="clip"), offsets[:-1])
+
+
+def _against(log_odds: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The log odds against each outcome: times four bytes of one, or of minus one where the outcome is one."""
+    return log_odds * (-(cells & 1) | 0x01010101).view(np.int8).reshape(log_odds.shape)
 
 
 def _mixed(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
@@ -356,28 +392,28 @@ def _mixed(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray) -> np.n
     terms = weights.take(gates, 0, mode="clip")
     terms *= log_odds
     # Read as complex numbers, the four terms are summed in two passes instead of three.
-    halves = np.add(*terms.view(np.complex64).T)
+    halves = terms.view(np.complex64)
+    halves = halves[:, 0] + halves[:, 1]
     mixed = halves.real + halves.imag
     mixed *= _LOG_ODDS_UNIT
     return mixed
 
 
-def _judged(mixed: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds against each outcome in fine steps, and the change that the map takes. Overwrites ``mixed``."""
-    against = _flip(mixed, signs)
+def _in_steps(against: np.ndarray) -> np.ndarray:
+    """The log odds against each outcome in fine steps. Overwrites them."""
     against *= _STEPS_PER_NAT
     against += _MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5
-    steps = against.astype(np.intp)
-    # A table that was pickled for a task has a copy of its dtype, with which ``add.at`` is thirty times slower.
-    return steps, _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs)
+    return against.astype(np.int32).astype(np.intp)
 
 
-def _learn(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray, changes: np.ndarray) -> None:
-    """Move each gate's weights by one bounded update from all its decisions."""
-    errors, updates = changes * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE), np.zeros(weights.shape, np.float32)
-    for update, inputs in zip(updates.view(np.complex64).T, log_odds.view(np.complex64).T):
-        np.add.at(update, gates, errors * inputs)
-    weights += updates.clip(-_LARGEST_UPDATE, _LARGEST_UPDATE, out=updates)
+def _update(weights: np.ndarray, inputs: np.ndarray, gates: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """One bounded change of each gate's weights from all its decisions."""
+    changes, update = _WEIGHT_STEPS.take(steps, 0, mode="clip"), np.zeros((len(weights), 2), np.complex64)
+    changes *= inputs
+    changes = changes.view(np.complex64)
+    for half in (0, 1):
+        np.add.at(update[:, half], gates, changes[:, half])
+    return np.minimum(np.maximum(update.view(np.float32), -_LARGEST_UPDATE), _LARGEST_UPDATE)
 
 
 def _flip(values: np.ndarray, signs: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ Word counts and context counts cover every training text, and both stay tables o
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tableloupe.llm.word_index import WordIndex
 from tableloupe.plans.checkpoints import columnar_copy, short_lived_shuffles
 
 _SMOOTHING = 0.5
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES, _SLICES_PER_SUM = 4 << 20, 8
 _TOKEN_OVERHEAD_BYTES = 48
 _TREE_SHAPING_TOKENS = 1 << 16
 _SCANNED = "n_bytes long, bits double, n_tokens long, n_frequent long, log_counts double, rare array<binary>"
@@ -60,7 +61,7 @@ class CorpusModel:
 
         keyed = Rows(docs).keyed(doc_id, text).select(*kept, F.col("text").cast("string"))
         schema = T.StructType(keyed.select(kept).schema.fields + added.fields)
-        scanned = self.counts.read(keyed, compute, schema)
+        scanned = self.counts.read(keyed, compute, schema, kept)
 
         # Frequent words were looked up in place, which leaves the join with no hot key.
         rare = scanned.select(*ROW_KEY, "rare").distinct().select(*ROW_KEY, F.explode("rare").alias("token"))
@@ -116,9 +117,13 @@ def _mean_mixer(fitted: DataFrame) -> Mixer:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    def count(batch: pa.RecordBatch) -> pa.Table:
         tokens = Tokens.of(batch["text"])
-        yield pa.record_batch([tokens.distinct.cast(pa.binary()), np.bincount(tokens.numbers)], names=["token", "n"])
+        return pa.table({"token": tokens.distinct.cast(pa.binary()), "n": np.bincount(tokens.numbers)})
+
+    for counts in batched(map(count, slices(batches, "text", _SLICE_BYTES)), _SLICES_PER_SUM):
+        sums = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("n", "sum")])
+        yield from pa.table({"token": sums["token"], "n": sums["n_sum"]}).to_batches()
     pa.default_memory_pool().release_unused()
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from contextlib import suppress
 from itertools import pairwise, product
 from pathlib import Path
+from random import Random
 from urllib.parse import urlparse
 
 import numpy as np
@@ -11,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableloupe.limits import CONTEXT_SHARD_BYTES
+from tableloupe.llm import context_counts
+from tableloupe.llm.arrays import offsets_of
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Runs, Tokens, slot_states
+from tableloupe.llm.decision_paths import Ragged, numbered, path_cells
 from tableloupe.llm.lm_scoring import train_corpus_model
 from tableloupe.plans.checkpoints import checkpoint_folder
 from tableloupe.session import settings
@@ -128,6 +132,60 @@ def test_every_context_has_counts_of_its_own(spark, shard_bytes):
     assert sorted(map(tuple, found)) == sorted(plain_inputs(texts, training, counts.contexts.value))
 
 
+def test_long_words_and_large_counts_are_counted_exactly(spark):
+    # Made-up addresses that part only after dozens of bytes, with counts on both sides of what a byte holds.
+    stem = "example.test/日本語/0123456789-qwertyuiop-zxcvbnm"
+    copies = {f"{stem}/a": 126, f"{stem}/b {stem}": 127, f"{stem[:30]}x {stem}/a": 256, prose(1): 70_000, prose(2): 1}
+    training = documents(spark, copies.items(), "text string, n int")
+    counts = train_corpus_model(training.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))).counts
+    contexts, expected = counts.contexts.value, Counter()
+    for text, n in copies.items():
+        for keys, outcome in plain_decisions(text, contexts):
+            expected.update({(key, outcome): n for key in keys})
+    texts = [*copies, f"{stem}/c {stem[::-1]}"]
+    found = counts.read(documents(spark, enumerate(texts)).select("text"), *inputs_reader()).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    for text, *inputs in found:
+        slots = [(expected[key, 0], expected[key, 1]) for keys, _ in plain_decisions(text, contexts) for key in keys]
+        log_odds, levels = slot_states(np.array(slots)).view(np.int8).reshape(-1, 2).T
+        assert inputs == [log_odds.tolist(), (8 * levels[2::4] + levels[3::4]).tolist()]
+
+
+def test_sorted_paths_share_the_same_slots_as_hashed_runs():
+    tokens = Tokens.of(pa.array([text for _, text in ODD_ROWS] + ["x" * 64, "\0a a\0 " + "語" * 100])).in_pieces()
+    runs, contexts = Runs(tokens), Contexts.build(tokens.distinct, np.bincount(tokens.numbers))
+    paths, firsts = contexts.paths(runs)
+    places, keys = numbered(numbered(paths.families)[0].astype(np.uint64) << 32 | paths.turns)
+    lengths, cells, n_cells = path_cells(keys)
+    cells, edges = Ragged(cells, offsets_of(lengths)).take(places)
+    hashed_lengths, hashed, n_hashed = contexts.cells(runs.spelled)
+    assert np.array_equal(np.diff(edges[firsts]), hashed_lengths) and np.array_equal(cells % 2, hashed % 2)
+    assert n_cells == n_hashed == 2 * len(np.unique(cells // 2 * n_hashed + hashed // 2))
+
+
+def test_scoring_splits_each_text_into_tokens_once(spark, monkeypatch):
+    docs, n_split = documents(spark, TRAINING), spark.sparkContext.accumulator(0)
+    model = train_corpus_model(docs)
+
+    class CountedTokens(Tokens):
+        @classmethod
+        def of(cls, cells):
+            n_split.add(len(cells))
+            return Tokens.of(cells)
+
+    monkeypatch.setattr(context_counts, "Tokens", CountedTokens)
+    assert len(model.score(docs).collect()) == n_split.value == len(TRAINING)
+
+
+def test_words_that_begin_alike_spread_over_the_shards(spark):
+    random = Random(0)
+    words = ["ht" + "".join(random.choices("abcdefghijklmnop", k=12)) for _ in range(20_000)]
+    with settings(spark, {CONTEXT_SHARD_BYTES.key: 8192}):
+        totals = train_corpus_model(documents(spark, [(1, " ".join(words))])).counts.totals.collect()
+    sizes = [sum(len(cell) for cell in row if isinstance(cell, bytes | bytearray)) for row in totals]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_starting_weights_are_fitted_on_every_training_text(spark):
     docs = documents(spark, TRAINING[:200])
     model, fitted, sizes = train_corpus_model(docs), [], []
