@@ -16,19 +16,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableloupe.limits import CONTEXT_SHARD_BYTES
-from tableloupe.llm.arrays import Texts, offsets_of, ranges
+from tableloupe.llm.arrays import Texts, offsets_of
 from tableloupe.llm.batches import slices, small_batches
 from tableloupe.llm.context_mixing import Contexts, Predictions, Runs, Tokens, slot_states
-from tableloupe.llm.decision_paths import DEALT_BITS, Paths, Ragged, changes, numbered, path_cells, path_lengths
+from tableloupe.llm.decision_paths import (
+    DEALT_BITS,
+    WINDOW,
+    Paths,
+    Ragged,
+    Spans,
+    changes,
+    numbered,
+    path_cells,
+    path_lengths,
+)
 from tableloupe.plans.checkpoints import columnar_copy, packed_copy, short_lived_shuffles, temporary_copies
 
 _BLOCK_BYTES = 4 << 20
+# A block asks for each of its words once. Where blocks change no result, slices of text are joined up to this size.
+_JOINED_BYTES = 10 << 20
 # Packing a block or serving a sheet takes about as long as starting a task.
 _BLOCKS_PER_TASK, _SHEETS_PER_TASK = 4, 16
 _N_FOLDS = 5
@@ -50,11 +62,12 @@ _PARCELS = pa.schema(
 )
 _ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "states": pa.binary()})
 # The answers to some distinct paths, the blocks that asked for ``n_paths`` each, and the places of these fold by fold.
+# Answers come in parts: per fold those that it alone needs, then the shared ones. Places count the shared ones first.
 _SHEETS = pa.schema(
     {
         "shard": pa.int64(),
-        "lengths": pa.binary(),
-        "states": pa.binary(),
+        "lengths": pa.list_(pa.binary()),
+        "states": pa.list_(pa.binary()),
         "blocks": pa.list_(pa.int64()),
         "n_paths": pa.list_(pa.int64()),
         "places": pa.list_(pa.binary()),
@@ -115,7 +128,8 @@ class ContextCounts:
         spark, kept = docs.sparkSession, list(docs.columns if keep is None else keep)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text", _BLOCK_BYTES):
+            for parts in _neighbours(slices(batches, "text", _BLOCK_BYTES)):
+                (batch,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
                 yield pa.record_batch({**_packed_block(batch, kept), "size": [batch["text"].nbytes]})
 
         def answer(counted: pa.Table, asked: pa.Table) -> pa.Table:
@@ -141,18 +155,9 @@ class ContextCounts:
         n_waves = _N_FOLDS if n_bytes > _SHARDS_AT_ONCE * shard_bytes else 1
         n_tasks = _n_tasks(sheets, max(self.n_shards, n_bytes // shard_bytes), _SHEETS_PER_TASK)
 
-        def predict(pieces: Tokens, answered: pa.Table) -> Predictions:
-            runs = Runs(pieces)
-            paths, firsts = contexts.value.paths(runs)
-            paths, places = paths.dealt()
-            found = Ragged(_joined(answered["states"], np.int16), offsets_of(path_lengths(paths.turns)))
-            states, edges = found.take(places)
-            edges = edges.take(firsts)
-            return Predictions(contexts.value, runs, states, edges[:-1], np.diff(edges))
-
         def read(block: pa.Table, answered: pa.Table) -> pa.Table:
             rows, tokens = _unpacked_block(block["rows"][0], block["tokens"][0])
-            predictions = predict(tokens.in_pieces(), answered.sort_by("shard"))
+            predictions = _predictions(contexts.value, tokens.in_pieces(), answered)
             pa.default_memory_pool().release_unused()
             return reader(rows, tokens, predictions)
 
@@ -169,6 +174,19 @@ def _n_tasks(df: DataFrame, n_items: int, per_task: int) -> int:
     return cores * -(-n_items // (cores * per_task))
 
 
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The ``batches`` in groups that each make a block. A batch that is too large for one stays on its own."""
+    group, size = [], 0
+    for batch in batches:
+        if group and size + batch.nbytes > _JOINED_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(batch)
+        size += batch.nbytes
+    if group:
+        yield group
+
+
 def _sent(blocks: DataFrame, contexts: Broadcast, n_shards: int, counted: bool = False) -> DataFrame:
     """The paths of the blocks by shard; if ``counted``, with how often they occur in each block."""
 
@@ -207,19 +225,49 @@ def _answers(sheets: DataFrame, wave: int, n_waves: int, n_tasks: int) -> DataFr
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sheet in (row for batch in batches for row in batch.to_struct_array()):
-            states = Ragged(_unpacked(sheet["states"], np.int16), offsets_of(_unpacked(sheet["lengths"], np.uint8)))
             blocks, n_paths = (sheet[name].values.to_numpy() for name in ("blocks", "n_paths"))
             for fold in np.unique(blocks[blocks % n_waves == wave] % _N_FOLDS).tolist():
+                lengths = _unpacked_parts(sheet["lengths"], fold, np.uint8).astype(np.int64)
+                states = Ragged(_unpacked_parts(sheet["states"], fold, np.int16), offsets_of(lengths))
                 own, (found, edges) = blocks % _N_FOLDS == fold, states.take(_unpacked_places(sheet["places"][fold]))
                 answers = Ragged(found, edges.take(offsets_of(n_paths[own]))).rows
                 columns = [blocks[own], np.full(len(answers), sheet["shard"].as_py()), answers]
                 yield pa.record_batch(columns, names=_ANSWERS.names).cast(_ANSWERS)
         pa.default_memory_pool().release_unused()
 
+    def if_needed(cell: Column, part: Column) -> Column:
+        return F.when((part % n_waves == wave) | (part == _N_FOLDS), cell)
+
     asked = sheets.where(F.exists("blocks", lambda block: block % n_waves == wave))
+    asked = asked.withColumns({name: F.transform(name, if_needed) for name in ("lengths", "states", "places")})
     return asked.coalesce(n_tasks).mapInArrow(send, from_arrow_schema(_ANSWERS))
 
 
+def _predictions(contexts: Contexts, pieces: Tokens, answered: pa.Table) -> Predictions:
+    """What the shards have ``answered`` to the paths of one block."""
+    runs = Runs(pieces)
+    states, edges = _run_states(*_answer_spans(contexts, runs), answered)
+    return Predictions(contexts, runs, states, edges[:-1], np.diff(edges))
+
+
+def _answer_spans(contexts: Contexts, runs: Runs) -> tuple[Spans, np.ndarray]:
+    """Where the states of each path lie among the answers of all shards, and where the paths of each run start."""
+    paths, firsts = contexts.paths(runs)
+    dealt, places = paths.dealt()
+    starts = offsets_of(path_lengths(dealt.turns).astype(np.int64))
+    return Spans(starts.take(places), path_lengths(paths.turns)), firsts
+
+
+def _run_states(spans: Spans, firsts: np.ndarray, answered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The states run by run with a spare window after them, and where those of each run start."""
+    chunks = map(Texts.of, answered["states"].chunks)
+    rows = [own.data[start:end].view(np.int16) for own in chunks for start, end in pairwise(own.offsets.tolist())]
+    rows = [*(rows[place] for place in np.argsort(answered["shard"].to_numpy())), np.zeros(WINDOW, np.int16)]
+    states = np.empty(spans.offsets[-1] + WINDOW, np.int16)
+    spans.of(np.concatenate(rows), out=states)
+    return states, spans.offsets.take(firsts)
+
+
 class _Shard:
     """The distinct paths that a shard has ``counted`` or is ``asked`` for. By default the counted blocks ask."""
 
@@ -253,48 +301,68 @@ class _Shard:
 
     def sheets(self) -> list[dict]:
         """One sheet for all blocks, or, if the counted ones ask, one per fold that leaves this fold's counts out."""
-        n_sheets, lengths = _N_FOLDS if self._held_out else 1, path_lengths(self._keys.astype(np.uint32))
-        wanted, sheets = np.zeros((n_sheets, len(self._keys)), bool), []
+        lengths, asked = path_lengths(self._keys.astype(np.uint32)), np.zeros((_N_FOLDS, len(self._keys)), bool)
         for fold, own in enumerate(self._questions):
-            wanted[fold % n_sheets][own] = True
+            asked[fold][own] = True
+        wanted = asked if self._held_out else asked.any(0, keepdims=True)
+        shared = (asked.sum(0, np.uint8) > 1) & (not self._held_out)
         family_starts = np.searchsorted(self._keys, self._keys[::_PATHS_AT_ONCE] >> 32 << 32)
-        edges = np.unique(np.append(family_starts, len(lengths)))
+        edges, sheets = np.unique(np.append(family_starts, len(lengths))), []
         found = (
             _states(self._keys[at], self._totals[at], [own[at] for own in self._left_out], wanted[:, at])
             for at in (slice(start, end) for start, end in pairwise(edges))
         )
         for sheet, states in enumerate(zip(*found)):
-            asking, on_sheet, places = self._blocks % n_sheets == sheet, offsets_of(wanted[sheet]), [None] * _N_FOLDS
-            if asking.any():
-                for fold in range(sheet, _N_FOLDS, n_sheets):
-                    places[fold] = _packed_places(on_sheet.take(self._questions[fold]))
-                cells = _packed(lengths.compress(wanted[sheet])), _packed(np.concatenate(states))
-                cells += self._blocks[asking], self._n_paths[asking].astype(np.int64), places
-                sheets.append(dict(zip(_SHEETS.names, (self._shard, *cells))))
+            if (asking := self._blocks % len(wanted) == sheet).any():
+                answers = Ragged(np.concatenate(states), offsets_of((lengths * wanted[sheet]).astype(np.int64)))
+                sheets.append(self._sheet(asking, answers, asked, shared))
         pa.default_memory_pool().release_unused()
         return sheets
 
+    def _sheet(self, asking: np.ndarray, answers: Ragged, asked: np.ndarray, shared: np.ndarray) -> dict:
+        """The sheet for the ``asking`` blocks, given which paths each fold ``asked`` for and which are ``shared``."""
+        lengths, states, places = ([None] * (_N_FOLDS + 1) for _ in range(3))
+        common, on_sheet = np.flatnonzero(shared), np.empty(len(shared), np.int32)
+
+        def write(part: int, paths: np.ndarray, first: int) -> None:
+            (found, edges), on_sheet[paths] = answers.take(paths), np.arange(first, first + len(paths), dtype=np.int32)
+            lengths[part], states[part] = _packed(np.diff(edges).astype(np.uint8)), _packed(found)
+
+        write(_N_FOLDS, common, 0)
+        for fold in np.unique(self._blocks[asking] % _N_FOLDS).tolist():
+            write(fold, np.flatnonzero(asked[fold] & ~shared), len(common))
+            places[fold] = _packed_places(on_sheet.take(self._questions[fold]))
+        cells = self._shard, lengths, states, self._blocks[asking], self._n_paths[asking].astype(np.int64), places
+        return dict(zip(_SHEETS.names, cells))
+
 
 def _states(keys: np.ndarray, totals: np.ndarray, left_out: list[np.ndarray], wanted: np.ndarray) -> list[np.ndarray]:
     """Per sheet, the states of the decisions of the paths that it wants among those of some whole families."""
     lengths, cells, n_cells = path_cells(keys)
-    table, firsts, found = np.bincount(cells, np.repeat(totals, lengths), n_cells), offsets_of(lengths), []
+    table = np.bincount(cells, np.repeat(totals, lengths), n_cells).astype(np.int64)
+    # Nearly all nodes have small counts, whose states are looked up.
+    small, is_large = table.astype(np.uint8), (table > 255).view(np.uint16) > 0
+    large = np.flatnonzero(is_large)
+    of_large = table.reshape(-1, 2).take(large, 0)
     if not left_out:
-        asked = cells if wanted.all() else cells[np.repeat(wanted[0], lengths)]
-        return [_slot_states(table).take(asked >> 1, mode="clip")]
-    for counts, own in zip(left_out, map(np.flatnonzero, wanted)):
-        asked = cells.take(ranges(firsts.take(own), lengths.take(own)), mode="clip")
-        rest = table - np.bincount(asked, np.repeat(counts.take(own), lengths.take(own)), n_cells)
-        found.append(_slot_states(rest).take(asked >> 1, mode="clip"))
-    return found
-
-
-def _slot_states(table: np.ndarray) -> np.ndarray:
-    """The state of each two cells. Nearly all have small counts, whose states are looked up."""
-    small, large = table.astype(np.int64).astype(np.uint8), np.flatnonzero(table > 255) >> 1
-    states = _SMALL_STATES.take(small.view("<u2"), mode="clip")
-    states[large] = slot_states(table.reshape(-1, 2).take(large, 0))
-    return states
+        states = _SMALL_STATES.take(small.view("<u2"), mode="clip")
+        states[large] = slot_states(of_large)
+        states = states.take(cells >> 1, mode="clip")
+        return [states if wanted.all() else states[np.repeat(wanted[0], lengths)]]
+    # Each fold gets a copy of the table, from which its own counts are taken away.
+    folds, paths = wanted.nonzero()
+    sizes, edges = lengths.take(paths).astype(np.intp), np.searchsorted(folds, np.arange(len(wanted) + 1))
+    spans, amounts = Spans(offsets_of(lengths).take(paths), sizes), np.array(left_out)[folds, paths].astype(np.int64)
+    asked = spans.of(np.append(cells.astype(np.int32), np.zeros(WINDOW, np.int32)))
+    asked = [asked[start:end].astype(np.intp) for start, end in pairwise(spans.offsets.take(edges))]
+    states, rests = np.empty((len(wanted), n_cells // 2), np.int16), []
+    for own, found, (first, end) in zip(asked, states, pairwise(edges)):
+        rest = table.copy()
+        np.subtract.at(rest, own, amounts[first:end].repeat(sizes[first:end]))
+        _SMALL_STATES.take(rest.astype(np.uint8).view("<u2"), out=found, mode="clip")
+        rests.append(rest.reshape(-1, 2).take(large, 0))
+    states[:, large] = slot_states(np.concatenate(rests)).reshape(len(wanted), -1)
+    return [found.take(own >> 1, mode="clip") for own, found in zip(asked, states)]
 
 
 def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -311,6 +379,10 @@ def _unpacked(cell: pa.Scalar, dtype: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8].to_pybytes()), "zstd"), dtype)
 
 
+def _unpacked_parts(parts: pa.ListScalar, fold: int, dtype: type) -> np.ndarray:
+    return np.concatenate([_unpacked(parts[part], dtype) for part in (_N_FOLDS, fold)])
+
+
 def _packed_numbers(numbers: np.ndarray) -> bytes:
     """Numbers of up to 32 bits: how many bytes the largest needs, all lowest bytes, all second lowest, and so on."""
     width = (int(numbers.max(initial=1)).bit_length() + 7) // 8

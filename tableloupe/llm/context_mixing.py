@@ -7,7 +7,9 @@ map refines the sum. Weights and map go on learning while a text is read, separa
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -15,19 +17,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tableloupe.llm.arrays import (
-    GOLDEN,
-    Texts,
-    byte_windows,
-    offsets_of,
-    ranges,
-    run_sums,
-    scramble,
-    span_hashes,
-    with_cuts,
-)
-from tableloupe.llm.batches import portions
-from tableloupe.llm.decision_paths import LONGEST_PATH, Paths, Ragged, bit_stream, numbered
+from tableloupe.llm.arrays import GOLDEN, Texts, byte_windows, offsets_of, ranges, scramble, span_hashes, with_cuts
+from tableloupe.llm.decision_paths import LONGEST_PATH, WINDOW, Paths, Spans, bit_stream, changes, numbered
 
 _END = b"\n"
 _FOLDED = bytes(ord(" ") if bytes([byte]).isspace() else byte for byte in bytes(range(256)).lower())
@@ -44,7 +35,9 @@ _CONFIDENCE_LEVELS = 8
 _LOG_ODDS_UNIT, _MAX_LOG_ODDS = 0.1, 12
 _STATE = np.dtype([("log_odds", np.int8), ("level", np.uint8)])
 _MAP_CELLS = 4096
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE, _TOKENS_PER_STEP = 1 << 16, 384, 32, 32
+_TOKENS_PER_STEP = 32
+# These sizes keep the working arrays in the processor's cache. They change no result.
+_BYTES_AT_ONCE, _TOKENS_AT_ONCE, _TEXTS_AT_ONCE, _STEPS_AT_ONCE, _BYTE_WINDOW = 1 << 14, 8192, 32, 32, 8
 _WEIGHT_RATE, _LARGEST_UPDATE, _MAP_RATE = 0.004, 0.1, 0.12
 
 # The log odds against an outcome are rounded to fine steps. Per step, these tables hold the loss and its slope.
@@ -52,6 +45,11 @@ _STEPS_PER_NAT = 64
 _CHANCES = 1 / (1 + np.exp(np.linspace(_MAX_LOG_ODDS, -_MAX_LOG_ODDS, 2 * _MAX_LOG_ODDS * _STEPS_PER_NAT + 1)))
 _LOSSES, _MAP_STEPS = -np.log1p(-_CHANCES).astype(np.float32), (-_MAP_RATE * _CHANCES).astype(np.float32)
 _WEIGHT_STEPS = np.repeat(_MAP_STEPS[:, None] * (_WEIGHT_RATE * _LOG_ODDS_UNIT / _MAP_RATE), _N_CONTEXTS, 1)
+_MAP_STEPS *= _STEPS_PER_NAT
+# As arrays, these need no conversion in each of the mixer's many short passes.
+_STEPS_PER_UNIT = np.array(_LOG_ODDS_UNIT * _STEPS_PER_NAT, np.float32)
+_EVEN_ODDS = np.array(_MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5, np.float32)
+_UPDATE_BOUNDS = np.array(-_LARGEST_UPDATE, np.float32), np.array(_LARGEST_UPDATE, np.float32)
 
 
 @dataclass(frozen=True)
@@ -196,8 +194,14 @@ class Contexts:
     def paths(self, runs: Runs) -> tuple[Paths, np.ndarray]:
         """The paths that the decisions of the ``runs`` take, and where those of each run start."""
         (short, long), codes = runs.grams, self.codes(runs.grams[0])
-        spelled = np.concatenate([codes, codes.take(runs.shorter).take(runs.gram_numbers)])
-        firsts = offsets_of(self.lengths.take(spelled))
+        of_short = self.outcomes.take(codes) | self.lengths.take(codes).view(np.uint64)
+        spelled = np.empty(len(short) + len(runs.gram_numbers), np.uint64)
+        spelled[: len(short)] = of_short
+        of_short.take(runs.shorter).take(runs.gram_numbers, out=spelled[len(short) :], mode="clip")
+        firsts = np.zeros(len(spelled) + 1, np.int64)
+        np.bitwise_and(spelled.view(np.int64), 255, out=firsts[1:])
+        np.cumsum(firsts, out=firsts)
+        spelled &= ~np.uint64(255)
         words = Texts.of(runs.tokens.distinct).offsets + len(short)
         fronts, middles = firsts.take(words), firsts.take(np.minimum(words[:-1] + _HEAD_BYTES, words[1:]))
         head_words = np.empty(len(runs.heads), np.intp)
@@ -217,7 +221,7 @@ class Contexts:
         given = short & 0xFFFF, long & 0xFFFFFFFF, runs.heads >> 16, runs.heads
         *families, of_tails = (scramble(own << 2 | kind) for kind, own in enumerate(given))
         families = np.concatenate([*families, of_tails.take(runs.head_numbers)])
-        return Paths.cut(bit_stream(self.outcomes.take(spelled), firsts), families, starts, lengths, sizes)
+        return Paths.cut(bit_stream(spelled, firsts), families, starts, lengths, sizes)
 
     def cells(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
         """What ``path_cells`` gives for sorted paths, but for spelled runs in any order, at a hash per decision."""
@@ -248,10 +252,12 @@ class Contexts:
 
 def _grams(words: Texts) -> np.ndarray:
     """Each byte above the four before it as one number, the nearest highest, and zero before the start of its word."""
-    grams = byte_windows(np.append(np.zeros(4, np.uint8), words.data), "<u8")
-    grams &= (1 << 40) - 1
-    for age in range(4):
-        grams[words.offsets[:-1] + age] &= (1 << 40) - (1 << 32 - 8 * age)
+    grams = byte_windows(np.append(np.zeros(7, np.uint8), words.data), "<u8")
+    unseen = np.zeros(len(grams), np.uint8)
+    for age in reversed(range(4)):
+        unseen[words.offsets[:-1] + age] = 32 - 8 * age
+    grams >>= unseen + 24
+    grams <<= unseen
     return grams[: len(words.data)]
 
 
@@ -268,46 +274,82 @@ class Predictions:
     """What the slots of all four contexts hold for the decisions of some tokens, whose texts start at ``offsets``."""
 
     def __init__(self, contexts: Contexts, runs: Runs, states: np.ndarray, firsts: np.ndarray, lengths: np.ndarray):
-        """The decisions of run ``i`` have the ``lengths[i]`` states from ``firsts[i]`` on, up to the next run's.
+        """The decisions of run ``i`` have the ``lengths[i]`` states from ``firsts[i]`` on.
 
-        A decision is spelled in eight bytes: three log odds, the word context's level, and its word cell: twice a
-        hash of the word so far and the node, plus the outcome.
+        Each decision of a distinct word is spelled in four bytes: three log odds, then the word context's part of the
+        gate, with the outcome as the sign bit.
         """
-        self.offsets, self._numbers, self._pair_numbers = runs.tokens.offsets, runs.tokens.numbers, runs.pair_numbers
-        self._states = Ragged(states, np.append(firsts, firsts[-1] + lengths[-1]))
-        uses = np.empty((len(runs.tail_words), 2), np.int32)
-        uses[:, 0], uses[:, 1] = runs.head_numbers + runs.edges[2], np.arange(*runs.edges[3:])
-        of_words, self._of_pairs = np.split(uses, [len(runs.tokens.distinct)])
+        self.offsets, self._pair_numbers, self._words = runs.tokens.offsets, runs.pair_numbers, runs.tokens.distinct
+        self._states = states if len(states) >= (firsts + lengths).max() + WINDOW else np.pad(states, (0, WINDOW))
+        heads, tails, n_words = runs.head_numbers + runs.edges[2], slice(*runs.edges[3:]), len(self._words)
+        uses = firsts.take(heads), firsts[tails], lengths.take(heads), lengths[tails]
+        of_words = np.stack([own[:n_words] for own in uses], 1)
+        self._edges = offsets_of(of_words[:, 2] + of_words[:, 3])
+        # Per pair: where the states of its head and tail start, how many they are, and where its word is spelled.
+        of_pairs = *(own[n_words:] for own in uses), self._edges.take(runs.tail_words[n_words:])
+        narrow = max(len(states), self._edges[-1]) < 1 << 31
+        self._of_pairs = np.array(of_pairs, np.int32 if narrow else np.int64).T.copy()
 
         sizes, decisions = contexts.spell(runs.grams[1] >> 16)
-        of_grams, gram_firsts = decisions.astype(np.int64) << 32, offsets_of(sizes)
+        self._grams, self._gram_sizes = runs.gram_numbers, sizes.astype(np.uint8)
+        of_grams = np.pad(decisions, (0, _BYTE_WINDOW)).astype(np.int32) << 16
         for context, own in enumerate([runs.shorter, np.arange(*runs.edges[1:3])]):
-            of_grams.view(np.int8)[context::8] = self._states.take(own)[0].view(_STATE)["log_odds"]
-        edges = offsets_of(np.add(*lengths.take(of_words.T)))
-        spelled, word, byte = np.empty(edges[-1], np.int64), 0, 0
-        for words in map(Texts.of, portions(runs.tokens.distinct, _BYTES_AT_ONCE)):
-            rows, grams = spelled[edges[word] : edges[word + len(words)]], runs.gram_numbers[byte:][: len(words.data)]
-            own, starts = sizes.take(grams), np.repeat(words.offsets[:-1], np.diff(words.offsets))
-            hashes = (span_hashes(words.data, starts, np.arange(len(starts))) * GOLDEN >> 42).view(np.int64)
-            # One pass repeats both a byte's hash and, in the low half, how far its gram's decisions lie from its own.
-            both = np.repeat((hashes << 33) + (gram_firsts.take(grams) - offsets_of(own)[:-1]), own)
-            both += np.arange(len(both))
-            places = both & 0xFFFFFFFF
-            both -= places
-            np.add(of_grams.take(places, mode="clip"), both, out=rows)
-            rows.view(np.int16)[1::4] = self._states.take(of_words[word : word + len(words)].ravel())[0]
-            word, byte = word + len(words), byte + len(words.data)
-        self._spelled = Ragged(spelled, edges)
+            found = Spans(firsts.take(own), sizes, _BYTE_WINDOW).of(self._states)
+            of_grams[: len(found)].view(np.int8)[context::4] = found.view(_STATE)["log_odds"]
+        self._spelled, self._decisions = (np.empty(self._edges[-1] + WINDOW, dtype) for dtype in (np.int32, np.int16))
+        gram_spans = offsets_of(sizes)[:-1] << 8 | sizes
+        for words, grams, place in self._portions():
+            spans = gram_spans.take(grams, mode="clip")
+            spelled = Spans(spans >> 8, spans & 255, _BYTE_WINDOW).of(of_grams)
+            self._decisions[place] = spelled >> 16
+            found = Spans(of_words[words, :2].ravel(), of_words[words, 2:].ravel()).of(self._states)
+            found += (found & -256) * (_CONFIDENCE_LEVELS - 1)
+            found |= self._decisions[place] * -(1 << 15)
+            spelled &= 0xFFFF
+            np.bitwise_or(spelled, found.astype(np.int32) << 16, out=self._spelled[place])
 
     def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The four log odds, gate and word cell of each decision of the tokens at ``places``, and where each starts."""
-        spelled, firsts = self._spelled.take(self._numbers.take(places))
-        across, _ = self._states.take(self._of_pairs.take(self._pair_numbers.take(places), 0).ravel())
-        log_odds, cells = spelled.astype(np.int32), spelled.view(np.int32)[1::2].copy()
-        gates = (log_odds >> 24).astype(np.uint8) * _CONFIDENCE_LEVELS + (across >> 8).astype(np.uint8)
-        log_odds &= 0xFFFFFF
-        log_odds |= across.astype(np.int32) << 24
-        return log_odds.view(np.int8).reshape(-1, _N_CONTEXTS), gates, cells, firsts
+        log_odds, gates, _, words = self.inputs(places)
+        return log_odds, gates, words.of(self._cells).astype(np.int32), words.offsets
+
+    def inputs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Spans]:
+        """Per decision the four log odds, the gate and a number with the outcome as sign bit; then the words' spans."""
+        pairs = self._of_pairs.take(self._pair_numbers.take(places), 0, mode="clip").T.astype(np.intp, order="C")
+        words = Spans(pairs[4], pairs[2] + pairs[3])
+        spelled = words.of(self._spelled)
+        across = Spans(_in_turns(*pairs[:2]), _in_turns(*pairs[2:4])).of(self._states).astype(np.int32)
+        gates = spelled >> 24
+        gates &= _CONFIDENCE_LEVELS**2 - 1
+        gates += across >> 8
+        across <<= 24
+        across |= spelled & 0xFFFFFF
+        return across.view(np.int8).reshape(-1, _N_CONTEXTS), gates, spelled, words
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        """The word cell of each spelled decision: twice a hash of the word so far and the node, plus the outcome."""
+        cells, self._decisions = self._decisions, None
+        for own, grams, place in self._portions():
+            words = Texts.of(self._words[own])
+            starts = np.repeat(words.offsets[:-1], np.diff(words.offsets))
+            hashes = (span_hashes(words.data, starts, np.arange(len(starts))) * GOLDEN >> 42).astype(np.int16)
+            cells[place] += np.repeat(2 * hashes, self._gram_sizes.take(grams, mode="clip"))
+            cells[place] &= _MAP_CELLS - 1
+        return cells
+
+    def _portions(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """Some distinct words at a time, the gram of each of their bytes, and where they are spelled."""
+        offsets = Texts.of(self._words).offsets
+        firsts = np.flatnonzero(changes(offsets[:-1] // _BYTES_AT_ONCE))
+        for first, end in pairwise([*firsts.tolist(), len(self._words)]):
+            yield slice(first, end), self._grams[offsets[first] : offsets[end]], slice(*self._edges[[first, end]])
+
+
+def _in_turns(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(first), first.dtype)
+    both[::2], both[1::2] = first, second
+    return both
 
 
 @dataclass(frozen=True)
@@ -327,11 +369,11 @@ class Mixer:
         starts = offsets_of(len(places) // n_steps + (np.arange(n_steps) < len(places) % n_steps))
         for step in range(0, n_steps, _STEPS_AT_ONCE):
             edges = starts[step : step + _STEPS_AT_ONCE + 1]
-            log_odds, gates, cells, firsts = predictions.at(places[edges[0] : edges[-1]])
-            inputs, gates = _against(log_odds, cells), gates.astype(np.intp)
-            for start, end in pairwise(firsts.take(edges - edges[0]).tolist()):
+            log_odds, gates, signs, words = predictions.inputs(places[edges[0] : edges[-1]])
+            inputs, gates = _against(log_odds, signs), gates.astype(np.intp)
+            for start, end in pairwise(words.offsets.take(edges - edges[0]).tolist()):
                 seen = inputs[start:end].astype(np.float32), gates[start:end]
-                weights = weights + _update(weights, *seen, _in_steps(_mixed(weights, *seen)))
+                weights = weights + _update(weights, *seen, _rounded(_mixed(weights, *seen)))
                 history.append(weights)
         return Mixer(np.mean(history[len(history) // 2 :], 0))
 
@@ -344,16 +386,28 @@ class Mixer:
         sizes, nats = np.diff(offsets), np.zeros(len(offsets) - 1)
         for texts in np.array_split(np.argsort(-sizes), -(-len(sizes) // _TEXTS_AT_ONCE)):
             weights, maps = np.tile(self.weights, (len(texts), 1)), np.zeros(len(texts) * _MAP_CELLS, np.float32)
-            done, longest = 0, sizes[texts[0]]
-            while done < longest:
-                texts, step = texts[sizes[texts] > done], min(max(done, 1), _TOKENS_PER_STEP)
-                lengths = np.minimum(sizes[texts] - done, step)
-                *seen, firsts = predictions.at(ranges(offsets[texts] + done, lengths))
-                nats[texts] += _read(weights, maps, *seen, firsts[offsets_of(lengths)])
-                done += step
+            for seen in _steps(predictions, offsets[texts], sizes[texts]):
+                losses = _read(weights, maps, *seen)
+                nats[texts[: len(losses)]] += losses
         return nats / np.log(2)
 
 
+def _steps(predictions: Predictions, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Step by step, the predictions for the texts that have tokens left, and where each starts. ``sizes`` descend."""
+    first_steps = [0, *(1 << power for power in range(_TOKENS_PER_STEP.bit_length() - 1))]
+    done = np.append(first_steps, np.arange(_TOKENS_PER_STEP, sizes[0] + _TOKENS_PER_STEP, _TOKENS_PER_STEP))
+    done = np.minimum(done[: np.searchsorted(done, sizes[0]) + 1, None], sizes)
+    cuts = np.flatnonzero(changes(done[:-1].sum(1) // _TOKENS_AT_ONCE))
+    for first, end in pairwise([*cuts.tolist(), len(done) - 1]):
+        lengths = done[first + 1 : end + 1] - done[first:end]
+        *seen, firsts = predictions.at(ranges((starts + done[first:end]).ravel(), lengths.ravel()))
+        firsts = firsts.take(offsets_of(lengths.ravel()))
+        for step, n_texts in enumerate(np.count_nonzero(lengths, 1).tolist()):
+            own = firsts[step * len(sizes) :][: n_texts + 1]
+            start, stop = int(own[0]), int(own[-1])
+            yield *(part[start:stop] for part in seen), own - start
+
+
 def _read(
     weights: np.ndarray,
     maps: np.ndarray,
@@ -363,57 +417,61 @@ def _read(
     offsets: np.ndarray,
 ) -> np.ndarray:
     """Each text's loss on its run of decisions, after which its map and its weights learn from every one."""
-    sizes, signs, inputs = np.diff(offsets), cells << 31, _against(log_odds, cells).astype(np.float32)
-    weights = weights[: len(sizes) * _CONFIDENCE_LEVELS**2]
-    own_gates = np.repeat(np.arange(len(sizes), dtype=np.int32) * _CONFIDENCE_LEVELS**2, sizes)
-    entries = own_gates * (_MAP_CELLS // _CONFIDENCE_LEVELS**2)
-    own_gates += gates
-    own_gates = own_gates.astype(np.intp)
-    mixed = _flip(_mixed(weights, inputs, own_gates), signs)
-    entries += cells & (_MAP_CELLS - 2)
+    sizes, signs = offsets[1:] - offsets[:-1], cells << 31
+    inputs, weights = _against(log_odds, signs).astype(np.float32), weights[: len(sizes) * _CONFIDENCE_LEVELS**2]
+    entries = np.arange(0, len(weights), _CONFIDENCE_LEVELS**2, np.int32).repeat(sizes)
+    gates += entries
+    gates = gates.astype(np.intp)
+    mixed = _flip(_mixed(weights, inputs, gates), signs)
+    cells &= _MAP_CELLS - 2
+    entries *= _MAP_CELLS // _CONFIDENCE_LEVELS**2
+    entries += cells
     entries += mixed > 0
     entries = entries.astype(np.intp)
-    mixed += maps.take(entries, mode="clip")
+    mixed += maps.take(entries, mode="wrap")
 
-    steps = _in_steps(_flip(mixed, signs))
+    steps = _rounded(_flip(mixed, signs))
     # A table that was pickled for a task has a copy of its dtype, with which ``add.at`` is thirty times slower.
-    np.add.at(maps, entries, _flip(_MAP_STEPS.view(np.float32).take(steps, mode="clip"), signs))
-    weights += _update(weights, inputs, own_gates, steps)
-    return np.add.reduceat(_LOSSES.take(steps, mode="clip"), offsets[:-1])
+    np.add.at(maps, entries, _flip(_MAP_STEPS.view(np.float32).take(steps, out=mixed, mode="clip"), signs))
+    losses = np.add.reduceat(_LOSSES.take(steps, out=mixed, mode="clip"), offsets[:-1])
+    weights += _update(weights, inputs, gates, steps)
+    return losses
 
 
-def _against(log_odds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The log odds against each outcome: times four bytes of one, or of minus one where the outcome is one."""
-    return log_odds * (-(cells & 1) | 0x01010101).view(np.int8).reshape(log_odds.shape)
+def _against(log_odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Turn ``log_odds`` against each outcome: times four bytes of one, or of minus one where the sign bit is set."""
+    factors = signs >> 31
+    factors |= 0x01010101
+    log_odds *= factors.view(np.int8).reshape(log_odds.shape)
+    return log_odds
 
 
 def _mixed(weights: np.ndarray, log_odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    """Each decision's log odds, summed with the weights of its gate."""
-    terms = weights.take(gates, 0, mode="clip")
+    """Each decision's log odds, summed with the weights of its gate, in fine steps."""
+    terms = weights.take(gates, 0, mode="wrap")
     terms *= log_odds
     # Read as complex numbers, the four terms are summed in two passes instead of three.
     halves = terms.view(np.complex64)
     halves = halves[:, 0] + halves[:, 1]
     mixed = halves.real + halves.imag
-    mixed *= _LOG_ODDS_UNIT
+    mixed *= _STEPS_PER_UNIT
     return mixed
 
 
-def _in_steps(against: np.ndarray) -> np.ndarray:
-    """The log odds against each outcome in fine steps. Overwrites them."""
-    against *= _STEPS_PER_NAT
-    against += _MAX_LOG_ODDS * _STEPS_PER_NAT + 0.5
-    return against.astype(np.int32).astype(np.intp)
+def _rounded(against: np.ndarray) -> np.ndarray:
+    """The nearest row of the tables for the fine steps against each outcome. Overwrites them."""
+    against += _EVEN_ODDS
+    return against.astype(np.intp)
 
 
 def _update(weights: np.ndarray, inputs: np.ndarray, gates: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """One bounded change of each gate's weights from all its decisions."""
-    changes, update = _WEIGHT_STEPS.take(steps, 0, mode="clip"), np.zeros((len(weights), 2), np.complex64)
-    changes *= inputs
-    changes = changes.view(np.complex64)
+    """One bounded change of each gate's weights from all its decisions. Overwrites the ``inputs``."""
+    inputs *= _WEIGHT_STEPS.take(steps, 0, mode="clip")
+    halves, update = inputs.view(np.complex64), np.zeros((len(weights), 2), np.complex64)
     for half in (0, 1):
-        np.add.at(update[:, half], gates, changes[:, half])
-    return np.minimum(np.maximum(update.view(np.float32), -_LARGEST_UPDATE), _LARGEST_UPDATE)
+        np.add.at(update[:, half], gates, halves[:, half])
+    update, (lowest, highest) = update.view(np.float32), _UPDATE_BOUNDS
+    return np.minimum(np.maximum(update, lowest, out=update), highest, out=update)
 
 
 def _flip(values: np.ndarray, signs: np.ndarray) -> np.ndarray:

@@ -9,13 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, scramble
+from tableloupe.llm.arrays import GOLDEN, Texts, offsets_of, ranges, scramble
 
 LONGEST_PATH = 31
 # Dealt paths ascend in so many leading bits of their family.
 DEALT_BITS = 24
+WINDOW = LONGEST_PATH + 1
+_WINDOWS_AT_ONCE, _RANGES_AT_ONCE = 1024, 1 << 15
 _DEPTHS = np.arange(LONGEST_PATH + 1, dtype=np.uint8)
-_BELOW = _DEPTHS < _DEPTHS[:, None]
 
 
 class Paths(NamedTuple):
@@ -33,18 +34,24 @@ class Paths(NamedTuple):
         A range's first path has one of the ``sizes``. Each further one has a hash of all before it as its family.
         """
         offsets = offsets_of((lengths - sizes + (2 * LONGEST_PATH - 1)) // LONGEST_PATH)
-        paths, places = cls(np.empty(offsets[-1], np.uint64), np.empty(offsets[-1], np.uint32)), offsets[:-1]
+        paths = cls(np.empty(offsets[-1], np.uint64), np.empty(offsets[-1], np.uint32))
+        for first in range(0, len(starts), _RANGES_AT_ONCE):
+            own = slice(first, first + _RANGES_AT_ONCE)
+            paths._fill(offsets[:-1][own], stream, families[own], starts[own], lengths[own], sizes[own])
+        return paths, offsets
+
+    def _fill(self, places: np.ndarray, stream: np.ndarray, *own: np.ndarray) -> None:
+        families, starts, lengths, sizes = own
         while len(places):
-            turns, unused = stream.take(starts >> 5), (LONGEST_PATH - sizes).astype(np.uint32)
+            turns, unused = stream.take(starts >> 5, mode="clip"), (LONGEST_PATH - sizes).astype(np.uint32)
             turns <<= starts.view(np.uint64) & 31
             turns >>= 32
             turns = (turns.astype(np.uint32) >> unused | 1) << unused
-            paths.families[places], paths.turns[places] = families, turns
-            rest = np.flatnonzero(lengths > sizes)
-            families, sizes = scramble(families.take(rest) + turns.take(rest) * GOLDEN), sizes.take(rest)
-            places, starts, lengths = places.take(rest) + 1, starts.take(rest) + sizes, lengths.take(rest) - sizes
+            self.families[places], self.turns[places] = families, turns
+            (rest,) = (lengths > sizes).nonzero()
+            families, sizes = scramble(families[rest] + turns[rest] * GOLDEN), sizes[rest]
+            places, starts, lengths = places[rest] + 1, starts[rest] + sizes, lengths[rest] - sizes
             sizes = np.minimum(lengths, LONGEST_PATH)
-        return paths, offsets
 
     def dealt(self) -> tuple["Paths", np.ndarray]:
         """The paths by family and first turns, with equal neighbours merged, and the place of each among those."""
@@ -56,7 +63,8 @@ class Paths(NamedTuple):
         order = _rough_order(keys)
         families, turns = self.families.take(order), self.turns.take(order)
         new = changes(families) | changes(turns)
-        return Paths(families[new], turns[new]), _places(order, new)
+        firsts = np.flatnonzero(new)
+        return Paths(families.take(firsts), turns.take(firsts)), _places(order, new)
 
 
 class Ragged:
@@ -73,11 +81,42 @@ class Ragged:
         return np.frombuffer(data or b"", self._dtype, offsets[-1]), offsets
 
 
+class Spans:
+    """Many short ranges of an array, to be laid end to end from ``offsets`` on.
+
+    They are copied in windows of one ``width``, so that the processor can fetch many from memory at once. What a
+    window holds beyond the end of its range is overwritten by the first windows of the ranges after it.
+    """
+
+    def __init__(self, starts: np.ndarray, lengths: np.ndarray, width: int = WINDOW):
+        (long,), lengths = (lengths > width).nonzero(), lengths.astype(np.int64, copy=False)
+        self.offsets, self._width = offsets_of(lengths), width
+        self._sources, self._targets = starts, self.offsets[:-1]
+        if len(long):
+            n_more = (lengths[long] - 1) // width
+            long, shifts = long.repeat(n_more), ranges(1, n_more) * width
+            self._sources, self._targets = (np.concatenate([at[long] + shifts, at]) for at in (starts, self._targets))
+
+    def of(self, values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """These ranges of ``values``. Both that and any ``out`` must go on for a window after each range."""
+        found = np.empty(self.offsets[-1] + self._width, values.dtype) if out is None else out
+        source, target = self._windows(values), self._windows(found)
+        for first in range(0, len(self._sources), _WINDOWS_AT_ONCE):
+            own = slice(first, first + _WINDOWS_AT_ONCE)
+            target[self._targets[own]] = source[self._sources[own]]
+        return found[: self.offsets[-1]]
+
+    def _windows(self, values: np.ndarray) -> np.ndarray:
+        window = f"V{self._width * values.itemsize}"
+        return np.ndarray(len(values) - self._width + 1, window, values, strides=values.strides)
+
+
 def bit_stream(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The 64 bits from every 32nd bit on, if the high halves of ``codes`` start at ``offsets``. Overwrites them."""
-    sums = np.zeros((offsets[-1] >> 5) + 2, np.uint64)
-    codes >>= offsets[:-1].astype(np.uint8) & 31
-    np.add.at(sums, offsets[:-1] >> 5, codes.view(np.uint64))
+    sums, starts = np.zeros((offsets[-1] >> 5) + 2, np.uint64), offsets[:-1].astype(np.uint8)
+    codes >>= starts & 31
+    lasts = np.append(np.flatnonzero(changes(starts & 32)[1:]), len(codes) - 1)
+    sums[: len(lasts)] = np.diff(np.cumsum(codes, out=codes).take(lasts), prepend=np.uint64(0))
     halves = (sums | np.roll(sums, 1) << 32) >> 32
     return halves[:-1] << 32 | halves[1:]
 
@@ -96,10 +135,23 @@ def path_cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     shared[1:] = np.maximum(33 - np.frexp(keys[1:] ^ keys[:-1])[1], 0)
     # Nodes are numbered depth by depth. One that a path shares with the path before is the last that was opened.
     opened = (_DEPTHS[:, None] >= shared) & (_DEPTHS[:, None] < lengths)
-    nodes, used = np.cumsum(opened.astype(np.int32), dtype=np.int32), _BELOW.take(lengths, 0)
-    outcomes = np.unpackbits(keys.astype(">u4").view(np.uint8)).reshape(used.shape)[used]
-    cells = 2 * nodes.reshape(opened.shape).T[used] + outcomes - 2
-    return lengths, cells.astype(np.intp), 2 * int(nodes[-1])
+    nodes, used = _running_counts(opened.ravel()), Spans(np.arange(0, opened.size, WINDOW), lengths)
+    cells = nodes.reshape(opened.shape).T.flatten()
+    cells -= 1
+    cells += cells
+    cells += np.unpackbits(keys.astype(">u4").view(np.uint8))
+    return lengths, used.of(cells).astype(np.intp), 2 * int(nodes[-1])
+
+
+def _running_counts(flags: np.ndarray) -> np.ndarray:
+    """How many ``flags`` are set up to each, in a type that holds twice as much. They come in fours."""
+    if np.count_nonzero(flags) >= 1 << 15:
+        return np.cumsum(flags, dtype=np.int32)
+    # One multiplication gives the running sums of the four quarters of a number.
+    fours, quarters = flags.astype("<u2").view("<u8"), 0x0001_0001_0001_0001
+    fours[1:] += np.cumsum(fours[:-1] * quarters >> 48)
+    fours *= quarters
+    return fours.view("<u2")
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,5 +183,5 @@ def _rough_order(keys: np.ndarray) -> np.ndarray:
 
 def _places(order: np.ndarray, new: np.ndarray) -> np.ndarray:
     places = np.empty(len(order), np.int32)
-    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    places[order] = np.cumsum(new.astype(np.int32), dtype=np.int32) - 1
     return places

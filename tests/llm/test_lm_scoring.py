@@ -15,7 +15,7 @@ from tableloupe.limits import CONTEXT_SHARD_BYTES
 from tableloupe.llm import context_counts
 from tableloupe.llm.arrays import offsets_of
 from tableloupe.llm.context_mixing import Contexts, Mixer, Predictions, Runs, Tokens, slot_states
-from tableloupe.llm.decision_paths import Ragged, numbered, path_cells
+from tableloupe.llm.decision_paths import Ragged, Spans, numbered, path_cells
 from tableloupe.llm.lm_scoring import train_corpus_model
 from tableloupe.plans.checkpoints import checkpoint_folder
 from tableloupe.session import settings
@@ -177,6 +177,34 @@ def test_scoring_splits_each_text_into_tokens_once(spark, monkeypatch):
     assert len(model.score(docs).collect()) == n_split.value == len(TRAINING)
 
 
+def test_scoring_joins_small_batches_into_one_block(spark):
+    docs = documents(spark, TRAINING).select("text")
+    counts = train_corpus_model(docs).counts
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        blocks = counts.read(docs.coalesce(1), lambda rows, *_: pa.table({"n": [len(rows)]}), "n long")
+    assert [row.n for row in blocks.collect()] == [len(TRAINING)]
+
+
+@pytest.mark.parametrize(("width", "dtype"), [(8, np.int16), (32, np.uint8), (32, np.int32)])
+def test_spans_copy_ranges_of_any_length(width, dtype):
+    random = np.random.default_rng(0)
+    values, starts = random.integers(0, 256, 1100 + width).astype(dtype), random.integers(0, 1001, 20_000)
+    lengths = random.choice([0, 1, 2, width - 1, width, width + 1, 2 * width, 100], len(starts))
+    expected = np.concatenate([values[start : start + length] for start, length in zip(starts, lengths)])
+    assert np.array_equal(Spans(starts, lengths, width).of(values), expected)
+
+
+@pytest.mark.parametrize("n_paths", [1, 1400, 4000])
+def test_every_node_gets_two_cells_however_many_there_are(n_paths):
+    keys = np.unique(np.random.default_rng(0).integers(0, 3 << 32, n_paths, np.uint64) | 1)
+    decisions = [(key >> 31 - depth, depth) for key in keys.tolist() for depth in range(31)]
+    nodes = [(turns // 2, depth) for turns, depth in decisions]
+    _, cells, n_cells = path_cells(keys)
+    assert (cells % 2).tolist() == [turns % 2 for turns, _ in decisions]
+    assert set(cells // 2) == set(range(n_cells // 2))
+    assert n_cells // 2 == len(set(nodes)) == len(set(zip(nodes, cells // 2)))
+
+
 def test_words_that_begin_alike_spread_over_the_shards(spark):
     random = Random(0)
     words = ["ht" + "".join(random.choices("abcdefghijklmnop", k=12)) for _ in range(20_000)]
